@@ -34,6 +34,8 @@ SUBJECTS: dict[str, list[Job]] = {
         ingest.backfill_weather,
         daily.revalidate_after_reload,
         repair.drop_repeated_loads,
+        repair.reload_changed_days,
+        repair.fill_weather_days,
         audits.unloadable_trips,
         audits.partition_content_diff,
         audits.partition_volume_alerts,
@@ -77,6 +79,7 @@ SUBJECTS: dict[str, list[Job]] = {
         series.upsert_weather_hourly,
         series.fill_weather_gaps,
         series.daily_weather_summary,
+        series.weather_site_bias,
     ],
     "Permits": [
         events.latest_permits,

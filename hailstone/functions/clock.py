@@ -19,9 +19,20 @@ def slot_number(time: str, seconds: int) -> Column:
     return F.expr(f"floor(unix_timestamp({time}) / {seconds})")
 
 
+def slot_start(time: str, seconds: int) -> Column:
+    """The start of that slot."""
+    return F.expr(f"timestampadd(SECOND, floor(unix_timestamp({time}) / {seconds}) * {seconds}, {EPOCH})")
+
+
 def hour_start(time: str) -> Column:
     """The start of the clock hour that holds the time."""
-    return F.timestamp_add("HOUR", slot_number(time, HOUR), F.expr(EPOCH))
+    return slot_start(time, HOUR)
+
+
+def local_hour_start(utc_time: str, time_zone: str) -> Column:
+    """The start of the hour on a time zone's clock that holds a UTC clock time."""
+    # Unlike convert_timezone, from_utc_timestamp looks the zone up once and not for every row.
+    return hour_start(f"from_utc_timestamp(timestamp_seconds(unix_timestamp({utc_time})), '{time_zone}')")
 
 
 def month_start(time: str) -> Column:

@@ -1,4 +1,4 @@
-"""Missing values and money. Unlike the quality rules, these treat NaN as missing."""
+"""Helpers for single values. Unlike the quality rules, these treat NaN as missing."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def once(value: Column) -> Column:
+    """An expensive expression that is worked out once per row, just where it stands in the plan.
+
+    Spark copies a plain projection into every filter that uses it, and pushes those filters below
+    aggregations. It does neither across a generator. A select can hold only one such expression.
+    """
+    return F.explode(F.array(value))
+
+
 def present_value(field: StructField) -> Column:
     """The column with NaN turned into null."""
     name = quoted(field.name)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailstone import scratch
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str], bucket: Column | None
@@ -27,7 +29,7 @@ def running_totals(
             *(F.sum(name).over(whole).alias(f"{name}_in_all") for name in amounts),
         )
     bucket_keys = [*keys, "_bucket"]
-    bucketed = rows.withColumn("_bucket", bucket)
+    bucketed = scratch.save(rows.withColumn("_bucket", bucket))
     sums = bucketed.groupBy(*bucket_keys).agg(*(F.sum(name).alias(name) for name in amounts))
     across = running_totals(sums, keys, "_bucket", amounts, None).alias("across")
     inside = running_totals(bucketed, bucket_keys, order, amounts, None).alias("inside")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
+from hailstone.functions.values import once
 from hailstone.schemas import struct
 
 _STRICT_JSON = {
@@ -22,9 +23,7 @@ def parse_documents(rows: DataFrame, schema: StructType, body: str = "body") ->
     # makes it read on, so text that trails the object is noticed too.
     wrapper = struct(document=schema, complete=BooleanType(), broken=StringType())
     wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
-    # Spark copies a projected expression into every filter that uses it. It cannot do that across a
-    # generator, so each body is parsed once.
-    parsed = rows.withColumn("_parsed", F.explode(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))))
+    parsed = rows.withColumn("_parsed", once(F.from_json(wrapped, wrapper, _STRICT_JSON)))
     document = F.expr("CASE WHEN _parsed.complete AND _parsed.broken IS NULL THEN _parsed.document END")
     return parsed.withColumn("document", document).drop("_parsed")
 

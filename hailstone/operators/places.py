@@ -46,14 +46,15 @@ def tag_columns(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     case_sensitive = elements.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
     fold = str if case_sensitive else str.casefold
-    taken: set[str] = set()
-    tags = F.col("tags")
-    columns = []
+    names: dict[str, str] = {}
     for key in keys:
         name, number = f"tags.{key}", 1
-        while fold(name) in taken:
+        while fold(name) in names:
             number += 1
             name = f"tags.{key}#{number}"
-        taken.add(fold(name))
-        columns.append(tags[key].alias(name))
-    return elements.select("*", *columns)
+        names[fold(name)] = name
+    if not keys:
+        return elements
+    # By way of JSON, an element costs only as much as the few tags it has, not a lookup for every column.
+    values = F.from_json(F.to_json("tags"), schemas.struct(**dict.fromkeys(keys, schemas.STRING)))
+    return elements.select("*", F.inline(F.array(values))).toDF(*elements.columns, *names.values())

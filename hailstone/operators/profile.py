@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.functions.values import present_value
+from hailstone.functions.values import present_value, quoted
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -36,18 +36,17 @@ def column_profile(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """One row per column: its exact number of values, and an estimate of how many of them differ."""
-    measures = []
-    for field in rows.schema:
-        value = present_value(field)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        measures.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.count(value).alias("present_rows"),
-                F.hll_sketch_estimate(sketch).alias("distinct_values"),
-            )
+    values = map(present_value, rows.schema)
+    hashes = rows.select(*(F.when(value.isNotNull(), F.xxhash64(value)) for value in values)).toDF(*rows.columns)
+    measures = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr(f"count({quoted(name)}) AS present_rows"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {SKETCH_BITS})) AS distinct_values"),
         )
-    return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
+        for name in rows.columns
+    )
+    return hashes.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
 
 
 def missing_columns(rows: DataFrame, only_when: Mapping[str, Column] | None = None) -> Column:

@@ -17,6 +17,7 @@ from hailstone import scratch
 from hailstone.functions.geo import EARTH_RADIUS_M, earth_centred, great_circle_m
 from hailstone.operators.graph import connected_components
 from hailstone.operators.lookup import Lookup
+from hailstone.operators.ranking import first_rows
 
 LEAF_POINTS = 32
 
@@ -34,9 +35,7 @@ def nearest_within(
     Equal distances go to the lower id. Both columns are null if no target is within the radius.
     """
     # Of the targets at one position only the lowest id can win, or the next if that is the origin itself.
-    by_id = Window.partitionBy("lat", "lon").orderBy("id")
-    contenders = targets.select("id", "lat", "lon", F.row_number().over(by_id).alias("place"))
-    sites = scratch.save(_in_space(contenders.where("place <= 2")))
+    sites = scratch.save(_in_space(first_rows(targets, ["lat", "lon"], ["id"], 2, "_place")))
 
     side = 2.01 * radius_m
     searches = _in_space(origins).select(

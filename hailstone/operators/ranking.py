@@ -7,17 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailstone.functions.values import quoted
 
-def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], *measures: Column) -> DataFrame:
-    """One row per key: the one whose `version` columns are greatest, with null lowest.
 
-    `measures` are further aggregates over all the key's rows.
-    """
-    payload = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*payload), F.struct(*version)).alias("_winner")
-    grouped = rows.groupBy(*keys).agg(winner, *measures)
-    columns = [name if name in keys else f"_winner.{name}" for name in rows.columns]
-    return grouped.select(*columns, *grouped.columns[len(keys) + 1 :])
+def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """One row per key: the one whose `version` columns are greatest, with null lowest."""
+    return first_rows(rows, keys, [F.desc(name) for name in version], 1, "_place").drop("_place")
 
 
 def first_rows(
@@ -41,14 +36,13 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], count: int, seed: int, pla
     the next finishes after an exponential time divided by n (Renyi's representation).
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    # Spark's hash skips nulls, so their positions are hashed as well.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
     uniform = f"(shiftrightunsigned(xxhash64(_hash, i), 11) + 1) / {2**53}"
     wait = f"aggregate(sequence(1, _copy), 0D, (total, i) -> total - ln({uniform}) / (_copies - i + 1))"
-    copies = distinct.select(
-        "*",
-        F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"}), *rows.columns).alias(
-            "_hash"
-        ),
-        F.expr(f"explode(sequence(1, least(_copies, {count:d}))) AS _copy"),
+    waiting = (
+        distinct.withColumn("_hash", F.expr(f"xxhash64({seed:d}, {content})"))
+        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_copies, {count:d})))"))
+        .select(*rows.columns, F.expr(f"{wait} AS _wait"))
     )
-    waiting = copies.select(*rows.columns, F.expr(f"{wait} AS _wait"))
     return first_rows(waiting, keys, ["_wait"], count, place).drop("_wait")

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone import defaults, schemas
-from hailstone.functions.clock import hour_start, parse_minute
+from hailstone.functions.clock import local_hour_start, parse_minute
+from hailstone.functions.values import once
 from hailstone.operators.documents import complete_documents
 from hailstone.operators.quality import clean_rows
 from hailstone.rules import WEATHER_RULES
 
 _LISTS_LINE_UP = """array_size(hourly.time) = array_size(hourly.temperature_2m)
     AND array_size(hourly.time) = array_size(hourly.precipitation)"""
+_MEASURED = ("temp_c", "precip_mm")
 _HOURS = "arrays_zip(hourly.time, hourly.temperature_2m, hourly.precipitation)"
 
 
@@ -36,7 +38,7 @@ def hourly_rows(documents: DataFrame, *keep: str) -> DataFrame:
 
 def typed_hours(documents: DataFrame, *keep: str) -> DataFrame:
     """Like `hourly_rows`, with ``ts_utc`` as a clock time, or null where the text isn't a real time."""
-    return hourly_rows(documents, *keep).withColumn("ts_utc", parse_minute(F.col("ts_utc")))
+    return hourly_rows(documents, *keep).withColumn("ts_utc", once(parse_minute(F.col("ts_utc"))))
 
 
 def timed_readings(documents: DataFrame, *keep: str) -> DataFrame:
@@ -50,44 +52,46 @@ def is_well_formed() -> Column:
     return (F.expr(_LISTS_LINE_UP) & times_are_real).eqNullSafe(True)
 
 
-def slice_days(documents: DataFrame, *keep: str) -> DataFrame:
-    """One row per document and UTC day from its ``start_date`` to its ``end_date``, with that day's lists.
+def slice_days(documents: DataFrame) -> DataFrame:
+    """One row per document and UTC ``weather_date`` from its ``start_date`` to its ``end_date``.
 
-    The lists are cut inside the row, so nothing is shuffled and their order is kept.
+    ``hourly`` keeps that day's entries. The lists are cut inside the row, so nothing is shuffled and their
+    order stays.
     """
     dated_hours = F.transform(
         F.expr(_HOURS), lambda hour: hour.withField("day", parse_minute(hour["time"]).cast("date"))
     )
-    dated = documents.where(_LISTS_LINE_UP).withColumn("hours", dated_hours)
-    days = "filter(array_distinct(hours.day), day -> day BETWEEN start_date AND end_date)"
+    days = "filter(array_distinct(_hours.day), day -> day BETWEEN start_date AND end_date)"
     return (
-        dated.selectExpr(*keep, "hours", f"explode({days}) AS weather_date")
-        .withColumn("hours", F.expr("filter(hours, hour -> hour.day = weather_date)"))
-        .selectExpr(
-            *keep,
-            "weather_date",
-            "hours.time AS times",
-            "hours.temperature_2m AS temperatures",
-            "hours.precipitation AS precipitations",
-        )
+        documents.where(_LISTS_LINE_UP)
+        .withColumn("_hours", dated_hours)
+        .withColumn("weather_date", F.expr(f"explode({days})"))
+        .withColumn("_hours", F.expr("filter(_hours, hour -> hour.day = weather_date)"))
+        .withColumn("hourly", F.expr("struct(_hours.time, _hours.temperature_2m, _hours.precipitation)"))
+        .drop("_hours")
     )
 
 
-def local_readings(weather: DataFrame, time_zone: str = defaults.TIME_ZONE) -> DataFrame:
-    """The readings of all valid rows, each with the ``local_hour`` that holds it. NaN becomes null."""
-    return timed_readings(clean_rows(weather, WEATHER_RULES)).select(
-        hour_start(f"convert_timezone('UTC', '{time_zone}', ts_utc)").alias("local_hour"),
-        F.expr("nanvl(temp_c, NULL) AS temp_c"),
-        F.expr("nanvl(precip_mm, NULL) AS precip_mm"),
-    )
+def local_totals(weather: DataFrame, time_zone: str = defaults.TIME_ZONE) -> DataFrame:
+    """The readings of all valid rows as sums and counts by ``local_hour``, for `hourly_means` to add up."""
+    parts = {"readings": "1L"}
+    for name in _MEASURED:
+        parts |= {f"{name}_sum": f"nanvl({name}, NULL)", f"{name}_count": f"IF({name} != double('NaN'), 1L, 0L)"}
+    hours = hourly_rows(clean_rows(weather, WEATHER_RULES))
+    totals = hours.selectExpr("ts_utc", *(f"{value} AS {name}" for name, value in parts.items()))
+    if not weather.isStreaming:
+        # All sites report the same times, so adding them up first leaves few texts to parse and convert.
+        totals = totals.groupBy("ts_utc").agg(*(F.sum(name).alias(name) for name in parts))
+    timed = totals.withColumn("ts_utc", once(parse_minute(F.col("ts_utc")))).where("ts_utc IS NOT NULL")
+    return timed.select(local_hour_start("ts_utc", time_zone).alias("local_hour"), *parts)
 
 
-def mean_conditions() -> list[Column]:
-    """Mean temperature and precipitation, rounded so that the order of summing doesn't show."""
-    return [F.expr(f"round(avg({name}), 9) AS {name}") for name in ("temp_c", "precip_mm")]
+def hourly_means() -> list[Column]:
+    """The number of ``readings``, and their means, rounded so that the order of summing doesn't show."""
+    means = (f"round(sum({name}_sum) / nullif(sum({name}_count), 0), 9) AS {name}" for name in _MEASURED)
+    return [F.expr("coalesce(sum(readings), 0) AS readings"), *map(F.expr, means)]
 
 
 def city_weather(weather: DataFrame, time_zone: str = defaults.TIME_ZONE) -> DataFrame:
-    """One row per local hour: its number of ``readings`` over all sites, and their means."""
-    hours = local_readings(weather, time_zone).groupBy("local_hour")
-    return hours.agg(F.count("*").alias("readings"), *mean_conditions())
+    """One row per local hour: its readings over all sites, and their mean ``temp_c`` and ``precip_mm``."""
+    return local_totals(weather, time_zone).groupBy("local_hour").agg(*hourly_means())

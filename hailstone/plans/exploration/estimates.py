@@ -38,11 +38,13 @@ def routes_by_period(sketches: DataFrame) -> DataFrame:
 
 def approx_fare_quartiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
     """Estimate fare quartiles per monthly file and overall, within the given share of the ranks."""
-    trips = positive_trips(Landed(spark, data_dir).trip_files())
+    fares = positive_trips(Landed(spark, data_dir).trip_files()).select("file_month", "fare_amount")
     # Merging the tasks' summaries can add to their error, so they are kept finer than promised.
     quartiles = F.percentile_approx("fare_amount", [0.25, 0.5, 0.75], round(4 / rank_error))
-    estimates = trips.rollup("file_month").agg(F.count("*").alias("trips"), quartiles.alias("q"))
-    return estimates.selectExpr(
+    # A rollup of no rows is empty. One row without a fare makes sure of the overall figures.
+    levels = fares.union(spark.sql("SELECT '', NULL")).rollup("file_month")
+    estimates = levels.agg(F.count("fare_amount").alias("trips"), quartiles.alias("q"))
+    return estimates.where("trips > 0 OR file_month IS NULL").selectExpr(
         "coalesce(file_month, 'all') AS file_month",
         "trips",
         "q[0] AS fare_q1",

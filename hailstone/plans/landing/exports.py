@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.values import cents
+from hailstone.operators.layout import is_clustered
 from hailstone.rules import valid_trips
 from hailstone.session import run_together
 from hailstone.sources import text
@@ -16,12 +17,12 @@ from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS, Warehouse
 
 
-def export_parquet(rows: DataFrame | None, path: str, *partition_by: str) -> DataFrame:
+def export_parquet(rows: DataFrame | None, path: str, *partition_by: str, clustered: bool = False) -> DataFrame:
     """Replace any earlier export at `path` with the rows as Parquet, and return them as read back."""
     if rows is None:
         raise ValueError(f"There is nothing to export to {path}.")
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
-    table.overwrite(rows)
+    table.overwrite(rows, clustered=clustered)
     return table.read()
 
 
@@ -34,8 +35,9 @@ def export_text(rows: DataFrame, path: str, file_format: str) -> DataFrame:
 def export_clean_trips(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the valid trips as a day-partitioned Parquet folder, and confirm each day from its files."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    trips = valid_trips(warehouse.read(TRIPS))
-    written = export_parquet(trips, warehouse.path("export.clean_trips"), "partition_date")
+    trips, path = warehouse.read(TRIPS), warehouse.path("export.clean_trips")
+    by_day = is_clustered(trips, "partition_date")
+    written = export_parquet(valid_trips(trips), path, "partition_date", clustered=by_day)
     return written.groupBy("partition_date").agg(
         F.count("*").alias("trips"),
         F.min("tpep_pickup_datetime").alias("first_pickup"),

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from hailstone import defaults, schemas
 from hailstone.operators.documents import parse_documents
+from hailstone.operators.layout import is_clustered
 from hailstone.operators.ranking import latest
 from hailstone.operators.weather import hourly_rows, weather_documents
 from hailstone.periods import months_between
 from hailstone.plans.permits.events import land_permits
 from hailstone.plans.places.spatial import land_pois
 from hailstone.session import run_together
+from hailstone.sources import files
 from hailstone.sources.landed import Landed
 from hailstone.sources.literal import literal_frame
 from hailstone.sources.raw_folder import RawFolder
@@ -44,8 +46,9 @@ def land_trips(landed: Landed, folder: RawFolder, months: Sequence[str]) -> Data
     present = sorted(set(months).intersection(landed.trip_months()))
     if missing := [month for month in months if month not in present]:
         log.warning("Skipping months without a trip file: %s", ", ".join(missing))
+    trips = landed.trip_files(present).withColumn("folder_year", F.substring("file_month", 1, 4))
     table = folder.trip_table
-    table.replace(landed.trip_files(present).withColumn("folder_year", F.substring("file_month", 1, 4)))
+    table.replace(trips, clustered=is_clustered(trips, "file_month"))
     return table.read().where(F.col("file_month").isin(present)).drop("folder_year")
 
 
@@ -66,6 +69,7 @@ def land_weather(
     complete = parse_documents(responses, schemas.WEATHER_DOCUMENT).where("document IS NOT NULL")
     newest = latest(complete.drop("document"), list(request), ["fetched_at", "response_id"])
     path = folder.weather_path(lat, lon, first_day, last_day, "json")
+    files.check_replaceable(folder.spark, path)
     newest.select("body").write.mode("overwrite").text(path)
     return weather_documents(folder.spark.read.text(path, wholetext=True).toDF("body"))
 
@@ -115,10 +119,10 @@ def land_all_sources(
     flat_path = folder.weather_path(lat, lon, first_day, last_day, "parquet")
     datasets["weather_hourly"] = land_flat_weather(datasets["weather"], flat_path)
     counts = (
-        rows.selectExpr(f"'{name}' AS dataset", f"'{FILE_FORMATS[name]}' AS file_format", "count(*) AS records")
-        for name, rows in datasets.items()
+        datasets.get(name, spark.range(0)).selectExpr(f"'{name}'", f"'{file_format}'", "count(*)")
+        for name, file_format in FILE_FORMATS.items()
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts).toDF("dataset", "file_format", "records")
 
 
 def land_trip_months(

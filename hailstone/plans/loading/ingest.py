@@ -31,11 +31,10 @@ def loadable_trips(trip_files: DataFrame) -> DataFrame:
     return trips.withColumn("partition_date", F.expr("CAST(tpep_pickup_datetime AS DATE)"))
 
 
-def loadable_weather(responses: DataFrame) -> DataFrame:
-    """Each site's latest complete one-day document for each day, with that day as ``partition_date``."""
-    documents = weather_documents(responses.where("start_date = end_date"))
-    newest = latest(documents, ["start_date", "request_lat", "request_lon"], ["fetched_at", "response_id"])
-    return newest.selectExpr(*schemas.WEATHER_DOCUMENT.names, "start_date AS partition_date")
+def newest_documents(documents: DataFrame, day: str) -> DataFrame:
+    """Each site's latest document for each `day`, with that day as ``partition_date``."""
+    newest = latest(documents, [day, "request_lat", "request_lon"], ["fetched_at", "response_id"])
+    return newest.selectExpr(*schemas.WEATHER_DOCUMENT.names, f"{day} AS partition_date")
 
 
 def load_trip_day(landed: Landed, warehouse: Warehouse, day: date, force: bool = False) -> str:
@@ -64,7 +63,8 @@ def load_weather(
     landed: Landed, warehouse: Warehouse, period: Period = ALL_DAYS, force: bool = False
 ) -> list[DayLoad]:
     """Load every day of the period that has a readable download. A failed download empties nothing."""
-    incoming = loadable_weather(landed.weather_responses().where(period.covers("start_date")))
+    responses = landed.weather_responses().where("start_date = end_date").where(period.covers("start_date"))
+    incoming = newest_documents(weather_documents(responses), "start_date")
     return load_days(warehouse.writable(WEATHER), incoming, force=force)
 
 
@@ -75,6 +75,18 @@ def load_zones(landed: Landed, warehouse: Warehouse, loaded_at: datetime | None
     return "replace"
 
 
+def trip_report(warehouse: Warehouse, loads: list[DayLoad]) -> DataFrame:
+    """The `load_report` of the trip table, with each day's takings as the figure to check."""
+    takings = F.sum(cents("total_amount")).alias("total_cents_after")
+    return load_report(warehouse.raw_table(TRIPS), loads, takings).fillna({"total_cents_after": 0})
+
+
+def weather_report(warehouse: Warehouse, loads: list[DayLoad]) -> DataFrame:
+    """The `load_report` of the weather table, with each day's highest temperature as the figure to check."""
+    warmest = F.expr("max(array_max(array_remove(hourly.temperature_2m, double('NaN')))) AS max_temp_after")
+    return load_report(warehouse.raw_table(WEATHER), loads, warmest)
+
+
 def ingest_trips(
     spark: SparkSession,
     data_dir: str,
@@ -125,8 +137,7 @@ def backfill_trips(
     """Bring every day of the landed months up to date, and report each day's action, rows and takings."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     loads = load_trips(Landed(spark, data_dir), warehouse, Period(first_day, last_day), force)
-    takings = F.sum(cents("total_amount")).alias("total_cents_after")
-    return load_report(warehouse.raw_table(TRIPS), loads, takings).fillna({"total_cents_after": 0})
+    return trip_report(warehouse, loads)
 
 
 def backfill_weather(
@@ -141,5 +152,4 @@ def backfill_weather(
     """Bring every fetched day up to date, and report each day's action, rows and highest temperature."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     loads = load_weather(Landed(spark, data_dir), warehouse, Period(first_day, last_day), force)
-    warmest = F.expr("max(array_max(array_remove(hourly.temperature_2m, double('NaN')))) AS max_temp_after")
-    return load_report(warehouse.raw_table(WEATHER), loads, warmest)
+    return weather_report(warehouse, loads)

@@ -1,4 +1,4 @@
-"""Undo what careless loads did to the raw trip table."""
+"""Mend days of the raw tables that the regular loads leave wrong or empty."""
 
 from __future__ import annotations
 
@@ -7,10 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone import schemas
+from hailstone import schemas, scratch
 from hailstone.operators.lookup import Lookup
+from hailstone.operators.weather import slice_days, weather_documents
+from hailstone.periods import is_one_of
+from hailstone.plans.loading.audits import partition_content_diff
+from hailstone.plans.loading.ingest import loadable_trips, newest_documents, trip_report, weather_report
+from hailstone.plans.loading.reconcile import day_counts, load_days
+from hailstone.sources.landed import Landed
 from hailstone.sources.table import Table
-from hailstone.sources.warehouse import TRIPS, Warehouse
+from hailstone.sources.warehouse import TRIPS, WEATHER, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -46,3 +52,24 @@ def drop_repeated_loads(spark: SparkSession, data_dir: str, warehouse_dir: str |
         F.expr("sum(count) AS rows_after"), F.expr("sum(count - 1) AS repeats_kept")
     )
     return before.join(after, "partition_date")
+
+
+def reload_changed_days(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Reload exactly the days whose stored trips differ from their landed file, even with equal counts."""
+    differing = partition_content_diff(spark, data_dir, warehouse_dir).where("stored_only + incoming_only > 0")
+    days = [row.partition_date for row in differing.collect()]
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    incoming = loadable_trips(Landed(spark, data_dir).trip_files())
+    return trip_report(warehouse, load_days(warehouse.writable(TRIPS), incoming, days, force=True))
+
+
+def fill_weather_days(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the days that the raw weather table lacks from downloads of any length, cut into single days.
+
+    The daily load takes one-day downloads only, so history that was fetched by week or month needs this.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    table = warehouse.writable(WEATHER)
+    documents = slice_days(weather_documents(Landed(spark, data_dir).weather_responses()))
+    lacking = documents.where(~is_one_of("weather_date", day_counts(table.read())))
+    return weather_report(warehouse, load_days(table, scratch.save(newest_documents(lacking, "weather_date"))))

@@ -10,11 +10,14 @@ from hailstone.plans.sql import (
     ZONE_FAILURES,
     cents,
 )
+from hailstone.plans.weather.sql import SLICE_WEATHER_DAYS
 
 FILED_DAYS = """
 SELECT unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS partition_date
 FROM (SELECT DISTINCT (file_month || '-01')::DATE AS first_day FROM trip_files)"""
 RUN_DAY = "SELECT DATE '2025-01-01' AS partition_date"
+INCOMING_DAYS = "SELECT DISTINCT partition_date FROM incoming"
+COUNTS_AGREE = "stored_rows = incoming_rows AND stored_rows > 0"
 
 LOADABLE_WEATHER = f"""
 SELECT latitude, longitude, generationtime_ms, utc_offset_seconds, timezone, timezone_abbreviation, elevation,
@@ -24,7 +27,7 @@ QUALIFY row_number() OVER (
     PARTITION BY start_date, request_lat, request_lon ORDER BY fetched_at DESC, response_id DESC) = 1"""
 
 
-def load(table: str, incoming: str, days: str, when_nothing_arrives: str = "NULL") -> str:
+def load(table: str, incoming: str, days: str, skip_when: str = COUNTS_AGREE) -> str:
     """A WITH clause that defines each day's ``decided`` action and the table as ``loaded``."""
     return f"""
     WITH incoming AS ({incoming}),
@@ -34,9 +37,7 @@ def load(table: str, incoming: str, days: str, when_nothing_arrives: str = "NULL
             (SELECT count(*) FROM incoming i WHERE i.partition_date = d.partition_date) AS incoming_rows
         FROM ({days}) d),
     decided AS (
-        SELECT *, coalesce(CASE WHEN incoming_rows = 0 THEN {when_nothing_arrives} END,
-            CASE WHEN stored_rows = 0 THEN 'load' WHEN stored_rows = incoming_rows THEN 'skip'
-            ELSE 'reload' END) AS action
+        SELECT *, CASE WHEN {skip_when} THEN 'skip' WHEN stored_rows > 0 THEN 'reload' ELSE 'load' END AS action
         FROM counted),
     changed AS (SELECT partition_date FROM decided WHERE action <> 'skip'),
     loaded AS (
@@ -46,8 +47,8 @@ def load(table: str, incoming: str, days: str, when_nothing_arrives: str = "NULL
 
 TRIP_DAY_LOAD = load("yellow_trips", LOADABLE_TRIPS, RUN_DAY)
 TRIP_BACKFILL = load("yellow_trips", LOADABLE_TRIPS, FILED_DAYS)
-WEATHER_DAY_LOAD = load("weather", LOADABLE_WEATHER, RUN_DAY, "'skip'")
-WEATHER_BACKFILL = load("weather", LOADABLE_WEATHER, "SELECT DISTINCT partition_date FROM incoming")
+WEATHER_DAY_LOAD = load("weather", LOADABLE_WEATHER, RUN_DAY, "incoming_rows IN (0, stored_rows)")
+WEATHER_BACKFILL = load("weather", LOADABLE_WEATHER, INCOMING_DAYS)
 
 DAY_AFTER_LOAD = "SELECT loaded.*, action FROM loaded JOIN decided USING (partition_date)"
 INGEST_TRIPS = f"{TRIP_DAY_LOAD} {DAY_AFTER_LOAD}"
@@ -58,19 +59,22 @@ LOAD_REPORT = """partition_date, coalesce(stored_rows, rows_after) AS stored_row
     coalesce(incoming_rows, 0) AS incoming_rows, coalesce(action, 'untouched') AS action,
     coalesce(rows_after, 0) AS rows_after"""
 
-BACKFILL_TRIPS = f"""{TRIP_BACKFILL}
+TRIP_REPORT = f"""
 SELECT {LOAD_REPORT}, coalesce(total, 0)::BIGINT AS total_cents_after
 FROM decided FULL JOIN (
     SELECT partition_date, count(*) AS rows_after, sum({cents("total_amount")}) AS total
     FROM loaded GROUP BY ALL) USING (partition_date)"""
 
-BACKFILL_WEATHER = f"""{WEATHER_BACKFILL}
+WEATHER_REPORT = f"""
 SELECT {LOAD_REPORT}, max_temp_after
 FROM decided FULL JOIN (
     SELECT partition_date, count(*) AS rows_after,
         max(list_max([t FOR t IN hourly.temperature_2m IF NOT isnan(t)])) AS max_temp_after
     FROM loaded GROUP BY ALL) USING (partition_date)"""
 
+BACKFILL_TRIPS = TRIP_BACKFILL + TRIP_REPORT
+BACKFILL_WEATHER = WEATHER_BACKFILL + WEATHER_REPORT
+
 DAILY_RUN = f"""
 WITH sources AS (
     ({TRIP_DAY_LOAD}
@@ -157,3 +161,16 @@ SELECT id AS locationid,
     (SELECT min(zone) FROM new_zones WHERE locationid = id) AS new_zone,
     (SELECT count(*) FROM yellow_trips WHERE pulocationid = id OR dolocationid = id) AS trips
 FROM ids"""
+
+DIFFERING_DAYS = f"SELECT partition_date FROM ({PARTITION_CONTENT_DIFF}) WHERE stored_only + incoming_only > 0"
+RELOAD_CHANGED_DAYS = load("yellow_trips", LOADABLE_TRIPS, DIFFERING_DAYS, "false") + TRIP_REPORT
+
+LACKING_WEATHER = f"""
+SELECT d.latitude, d.longitude, generationtime_ms, utc_offset_seconds, timezone, timezone_abbreviation,
+    elevation, hourly_units, {{time: times, temperature_2m: temperatures, precipitation: precipitations}},
+    weather_date AS partition_date
+FROM ({SLICE_WEATHER_DAYS}) JOIN ({WEATHER_DOCUMENTS}) d USING (response_id)
+WHERE weather_date NOT IN (SELECT partition_date FROM weather)
+QUALIFY row_number() OVER (
+    PARTITION BY weather_date, request_lat, request_lon ORDER BY fetched_at DESC, response_id DESC) = 1"""
+FILL_WEATHER_DAYS = load("weather", LACKING_WEATHER, INCOMING_DAYS) + WEATHER_REPORT

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import hour_start
+from hailstone.operators.layout import is_clustered
 from hailstone.operators.lookup import Lookup
 from hailstone.operators.weather import city_weather
 from hailstone.periods import Period
@@ -15,9 +16,14 @@ from hailstone.rules import TRIP_SECONDS, valid_trips
 from hailstone.sources.warehouse import TRIPS, WEATHER, ZONES, Warehouse
 
 
+def zone_boroughs(zones: DataFrame) -> DataFrame:
+    """One ``borough`` per zone id, the smallest that isn't empty, so a repeated id multiplies nothing."""
+    return zones.groupBy("locationid").agg(F.expr("min(nullif(borough, '')) AS borough"))
+
+
 def borough_lookup(zones: DataFrame) -> Lookup:
-    """One ``borough`` per zone id, the smallest that isn't empty, so that a repeated id multiplies nothing."""
-    return Lookup(zones.groupBy("locationid").agg(F.expr("min(nullif(borough, '')) AS borough")), "locationid")
+    """The `zone_boroughs`, ready to be joined to trips."""
+    return Lookup(zone_boroughs(zones), "locationid")
 
 
 def weather_lookup(weather: DataFrame) -> Lookup:
@@ -66,7 +72,8 @@ def curated_trips(
     warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(first_day, last_day)
     # Weather is stored by UTC day and may run into the next one, so neighbouring days are needed too.
     weather = warehouse.read(WEATHER, period.widened(timedelta(days=2)))
-    rows = curate(warehouse.read(TRIPS, period), warehouse.read(ZONES), weather)
+    trips = warehouse.read(TRIPS, period)
+    rows = curate(trips, warehouse.read(ZONES), weather)
     table = warehouse.table("curated.trips", rows.schema, "partition_date")
-    table.replace(rows, table.days(period))
+    table.replace(rows, table.days(period), clustered=is_clustered(trips, "partition_date"))
     return table.read(period)

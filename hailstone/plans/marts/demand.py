@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone import scratch
-from hailstone.functions.clock import HOUR, MINUTE, hour_start, slot_number
+from hailstone.functions.clock import HOUR, MINUTE, hour_start, slot_number, slot_start
 from hailstone.operators.cumulative import running_totals
 from hailstone.operators.lookup import Lookup
 from hailstone.operators.weather import city_weather
-from hailstone.plans.marts.curated import borough_lookup, weather_lookup
+from hailstone.plans.marts.curated import borough_lookup, weather_lookup, zone_boroughs
 from hailstone.rules import timed_trips, valid_trips
 from hailstone.sources.landed import Landed
 from hailstone.sources.warehouse import TRIPS, WEATHER, ZONES, Warehouse
@@ -46,9 +46,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .agg(F.expr("sum(under_way) AS under_way"), F.expr("sum(pickups) AS pickups"))
         .withColumn("pickup_date", F.expr("CAST(at AS DATE)"))
     )
-    levels = running_totals(
-        scratch.save(instants), ["pickup_date"], "at", ["under_way"], slot_number("at", 10 * MINUTE)
-    )
+    levels = running_totals(instants, ["pickup_date"], "at", ["under_way"], slot_number("at", 10 * MINUTE))
     days = (
         levels.where("pickups > 0")
         .groupBy("pickup_date")
@@ -97,24 +95,24 @@ def event_pickups(permits: DataFrame, trips: DataFrame, zones: DataFrame) -> Dat
     A span's pickups are those before its end less those before its start. One running total per borough
     answers that for all events, so no trip is ever paired with an event, however many of them overlap.
     """
-    events = permits.where("end_date > start_date").select(*EVENT).distinct()
-    limits = events.selectExpr(
-        "*",
-        "nullif(lower(trim(event_borough)), '') AS borough",
-        """stack(4, end_date, 1, 0, start_date, -1, 0,
-            end_date - INTERVAL 7 DAYS, 0, 1, start_date - INTERVAL 7 DAYS, 0, -1) AS (at, now, earlier)""",
-    )
-    located = borough_lookup(zones).join(valid_trips(trips), "pulocationid", how="inner")
-    pickups = located.selectExpr("lower(trim(borough)) AS borough", "tpep_pickup_datetime AS at", "1 AS n")
+    events = permits.where("end_date > start_date").select(*EVENT)
+    limits = _span_limits(events)
+    # A pickup's exact time matters only in a minute that some limit cuts. All others are counted per minute.
+    cuts = limits.where(F.col("at") != slot_start("at", MINUTE)).select(slot_start("at", MINUTE), F.lit(True))
+    cut_minutes = Lookup(cuts.distinct().toDF("minute", "is_cut"), "minute")
+    boroughs = Lookup(zone_boroughs(zones).withColumn("borough", _comparable("borough")), "locationid")
+    located = boroughs.join(valid_trips(trips), "pulocationid", how="inner")
+    pickups = cut_minutes.join(located.withColumn("minute", slot_start("tpep_pickup_datetime", MINUTE)))
     instants = (
-        pickups.union(limits.selectExpr("borough", "at", "0"))
+        pickups.selectExpr("borough", "IF(is_cut, tpep_pickup_datetime, minute) AS at", "1 AS n")
+        .union(limits.selectExpr("borough", "at", "0"))
         .groupBy("borough", "at")
         .agg(F.expr("sum(n) AS n"), F.expr("min(n) = 0 AS is_limit"))
     )
-    totals = running_totals(scratch.save(instants), ["borough"], "at", ["n"], slot_number("at", HOUR))
+    totals = running_totals(instants, ["borough"], "at", ["n"], slot_number("at", HOUR))
     before = Lookup(totals.where("is_limit").selectExpr("borough", "at", "n_so_far - n AS n"), "borough", "at")
     return (
-        before.join(limits)
+        before.join(_span_limits(events.distinct()))
         .groupBy(*EVENT)
         .agg(
             F.expr("coalesce(sum(now * n), 0) AS pickups"),
@@ -147,3 +145,17 @@ def permit_window_pickups(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Count pickups in each permitted event's borough while it runs, against the same hours a week earlier."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return event_pickups(Landed(spark, data_dir).permits(), warehouse.read(TRIPS), warehouse.read(ZONES))
+
+
+def _span_limits(events: DataFrame) -> DataFrame:
+    """Four rows per event: the ends of its span and of the one a week earlier, with the sign each has."""
+    return events.withColumn("borough", _comparable("event_borough")).selectExpr(
+        "*",
+        """stack(4, end_date, 1, 0, start_date, -1, 0,
+            end_date - INTERVAL 7 DAYS, 0, 1, start_date - INTERVAL 7 DAYS, 0, -1) AS (at, now, earlier)""",
+    )
+
+
+def _comparable(borough: str) -> Column:
+    """A borough's name without case or outer spaces; null if nothing is left."""
+    return F.expr(f"nullif(lower(trim({borough})), '')")

@@ -85,9 +85,16 @@ def borough_flow_totals(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Trips and revenue between boroughs, with totals by origin, by destination and overall."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     routes = with_boroughs(revenue_by(warehouse.read(TRIPS), schemas.ROUTE), warehouse.read(ZONES))
-    totals = routes.cube("pickup_borough", "dropoff_borough").agg(
-        F.expr("array('pair', 'pickup', 'dropoff', 'all')[grouping_id()] AS grain"),
-        F.expr("sum(trips) AS trips"),
-        F.expr("sum(revenue_cents) AS revenue_cents"),
+    # A cube of no rows is empty. One row of zeros makes sure of the overall total.
+    zeros = spark.sql("SELECT 0L AS trips, 0L AS revenue_cents")
+    totals = (
+        routes.unionByName(zeros, allowMissingColumns=True)
+        .cube("pickup_borough", "dropoff_borough")
+        .agg(
+            F.expr("array('pair', 'pickup', 'dropoff', 'all')[grouping_id()] AS grain"),
+            F.expr("sum(trips) AS trips"),
+            F.expr("sum(revenue_cents) AS revenue_cents"),
+        )
     )
-    return totals.select("grain", "pickup_borough", "dropoff_borough", "trips", "revenue_cents")
+    reported = totals.where("trips > 0 OR grain = 'all'")
+    return reported.select("grain", "pickup_borough", "dropoff_borough", "trips", "revenue_cents")

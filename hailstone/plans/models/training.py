@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,28 +20,46 @@ def is_test(test_from: date) -> Column:
     return F.expr(f"tpep_pickup_datetime >= TIMESTAMP_NTZ '{test_from} 00:00:00'")
 
 
-def fit_on_cells(
+def fit_linear_score(
     training: DataFrame,
-    categories: Sequence[str],
-    bands: Sequence[str],
-    estimator: Callable[[int], Estimator],
-) -> PipelineModel | None:
-    """Fit a linear model of ``label``; None if there is nothing to learn from.
-
-    `categories` are one-hot encoded, with unseen and null values as one more. `bands` are numbers that have
-    been rounded, as has the label. Rows that agree in all of these become one cell with a ``weight``, so
-    the trips are scanned once, however many passes the fit takes. `estimator` gets the number of rows.
+    codes: Mapping[str, int],
+    numbers: Sequence[str],
+    estimator: LinearRegression | LogisticRegression,
+    *,
+    prior_rows: float,
+    untrained: float,
+) -> Column:
+    """Fit a linear model of ``label``, and return its score as an expression over the same columns.
+
+    `codes` names whole-number categories and how many levels each may have. Further levels wrap around, so
+    the model's size is fixed; null is a level, and one that training never saw adds nothing.
+    `numbers` should be rounded. Rows that then agree become one cell with a ``weight`` and their mean
+    label, or one cell per class, so the trips are scanned once, however many passes the fit takes.
+    `prior_rows` sets the ridge penalty: the evidence that a level needs before half its effect is believed.
+    Without training rows, the score is the constant `untrained`.
     """
-    cells, rows = scratch.save_and_measure(
-        training.groupBy(*categories, *bands, "label").agg(F.count("*").alias("weight")), F.sum("weight")
-    )
+    levels = {name: f"coalesce(int(pmod({name}, {size})), {size})" for name, size in codes.items()}
+    keys = [*(F.expr(level).alias(name) for name, level in levels.items()), *numbers]
+    if isinstance(estimator, LogisticRegression):
+        keys.append(F.expr("label AS class"))
+    cells = training.groupBy(*keys).agg(F.expr("avg(label) AS label"), F.expr("count(*) AS weight"))
+    weighted, rows = scratch.save_and_measure(cells, F.sum("weight"))
     if not rows:
-        return None
-    indices, flags = ([f"_{name}_{part}" for name in categories] for part in ("index", "flags"))
+        return F.lit(untrained)
+
+    indices, flags = ([f"{name}_{part}" for name in codes] for part in ("index", "flags"))
     stages = [
-        StringIndexer(inputCols=list(categories), outputCols=indices, handleInvalid="keep"),
+        StringIndexer(inputCols=list(codes), outputCols=indices),
         OneHotEncoder(inputCols=indices, outputCols=flags, dropLast=False),
-        VectorAssembler(inputCols=[*bands, *flags], outputCol="features"),
-        estimator(rows),
+        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
+        estimator.copy().setParams(weightCol="weight", regParam=prior_rows / rows, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    indexer, *_, model = Pipeline(stages=stages).fit(weighted).stages
+
+    # As plain arithmetic the score runs in generated code, without building a vector for every trip.
+    coefficients = (f"double('{value}')" for value in model.coefficients.toArray())
+    terms = [f"double('{model.intercept}')", *(f"{next(coefficients)} * {name}" for name in numbers)]
+    for (name, size), seen in zip(codes.items(), indexer.labelsArray, strict=True):
+        effects = {int(level): next(coefficients) for level in seen}
+        terms.append(f"array({', '.join(effects.get(level, '0D') for level in range(size + 1))})[{levels[name]}]")
+    return F.expr(" + ".join(terms))

@@ -6,7 +6,6 @@ import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +14,17 @@ from hailstone import defaults
 from hailstone.functions.clock import hour_start, is_weekend
 from hailstone.functions.values import cents, is_positive
 from hailstone.plans.marts.curated import weather_lookup
-from hailstone.plans.models.training import fit_on_cells, is_test
+from hailstone.plans.models.training import fit_linear_score, is_test
 from hailstone.rules import timed_trips, valid_trips
 from hailstone.schemas import ROUTE
 from hailstone.sources.warehouse import TRIPS, WEATHER, Warehouse
 
 MAX_MILES = 100
 
-# A zone or hour needs about this many trips before half of its own effect is believed.
+_ZONE_LEVELS = 512
 _PRIOR_TRIPS = 10
 # What is predicted when there are no training trips at all.
 _TYPICAL_SECONDS = 900.0
-_TYPICAL_GENEROSITY = 0.5
 
 
 def fit_tariff(trips: DataFrame) -> tuple[float, float, float] | None:
@@ -83,58 +81,55 @@ def predict_durations(trips: DataFrame, weather: DataFrame, test_from: date) ->
     near the median, which is what an absolute error rewards.
     """
     timed = timed_trips(trips).where(f"trip_distance <= {MAX_MILES}")
-    rows = weather_lookup(weather).join(timed, hour_start("tpep_pickup_datetime"))
-    rows = rows.withColumns(
-        {
-            "log_miles": F.expr("rint(ln(trip_distance + 0.25) * 20) / 20"),
-            "time_of_week": F.hour("tpep_pickup_datetime") + 24 * is_weekend("tpep_pickup_datetime").cast("int"),
-            "is_wet": F.expr("IF(precip_mm > 0, 1D, 0D)"),
-            "label": F.expr("rint(ln(seconds) * 10) / 10"),
-        }
-    )
-    model = fit_on_cells(
+    features = {
+        "log_miles": F.expr("rint(ln(trip_distance + 0.25) * 20) / 20"),
+        "hour_slot": F.hour("tpep_pickup_datetime") + 24 * is_weekend("tpep_pickup_datetime").cast("int"),
+        "is_wet": F.expr("IF(precip_mm > 0, 1D, 0D)"),
+        "label": F.expr("ln(seconds)"),
+    }
+    rows = weather_lookup(weather).join(timed, hour_start("tpep_pickup_datetime")).withColumns(features)
+    log_seconds = fit_linear_score(
         rows.where(~is_test(test_from)),
-        [*ROUTE, "time_of_week"],
+        {"pulocationid": _ZONE_LEVELS, "dolocationid": _ZONE_LEVELS, "hour_slot": 48},
         ["log_miles", "is_wet"],
-        lambda count: LinearRegression(weightCol="weight", regParam=_PRIOR_TRIPS / count, standardization=False),
+        LinearRegression(),
+        prior_rows=_PRIOR_TRIPS,
+        untrained=math.log(_TYPICAL_SECONDS),
     )
-    later = rows.where(is_test(test_from))
-    scored = model.transform(later) if model else later.withColumn("prediction", F.lit(math.log(_TYPICAL_SECONDS)))
-    return scored.selectExpr(
+    return rows.where(is_test(test_from)).select(
         "tpep_pickup_datetime",
         *ROUTE,
         "trip_distance",
-        "seconds AS actual_seconds",
-        "exp(prediction) AS predicted_seconds",
+        F.col("seconds").alias("actual_seconds"),
+        F.exp(log_seconds).alias("predicted_seconds"),
     )
 
 
 def predict_generous_tips(trips: DataFrame, test_from: date) -> DataFrame:
     """Score the test card trips with a logistic regression on vendor, tariff, zone, hour and fare."""
-    by_card = valid_trips(trips).where(is_positive("fare_amount"))
-    rows = by_card.where("payment_type = 1 AND nanvl(tip_amount, NULL) >= 0").withColumns(
-        {
-            "log_fare": F.expr("rint(ln(fare_amount) * 10) / 10"),
-            "pickup_hour": F.hour("tpep_pickup_datetime"),
-            "label": (5 * cents("tip_amount") >= cents("fare_amount")).cast("double"),
-        }
-    )
-    model = fit_on_cells(
+    features = {
+        "log_fare": F.expr("rint(ln(fare_amount) * 10) / 10"),
+        "pickup_hour": F.hour("tpep_pickup_datetime"),
+        "label": (5 * cents("tip_amount") >= cents("fare_amount")).cast("double"),
+    }
+    by_card = valid_trips(trips).where("payment_type = 1 AND nanvl(tip_amount, NULL) >= 0")
+    rows = by_card.where(is_positive("fare_amount")).withColumns(features)
+    log_odds = fit_linear_score(
         rows.where(~is_test(test_from)),
-        ["vendorid", "ratecodeid", "pulocationid", "pickup_hour"],
+        {"vendorid": 32, "ratecodeid": 128, "pulocationid": _ZONE_LEVELS, "pickup_hour": 24},
         ["log_fare"],
-        lambda count: LogisticRegression(
-            family="binomial", weightCol="weight", regParam=_PRIOR_TRIPS / 4 / count, standardization=False, tol=1e-4
-        ),
-    )
-    later = rows.where(is_test(test_from))
-    scored = (
-        model.transform(later).withColumn("probability", vector_to_array(F.col("probability"))[1])
-        if model
-        else later.withColumn("probability", F.lit(_TYPICAL_GENEROSITY))
+        LogisticRegression(family="binomial", tol=1e-4),
+        # A yes-or-no outcome weighs at most a quarter as much as a measurement.
+        prior_rows=_PRIOR_TRIPS / 4,
+        untrained=0.0,
     )
-    return scored.selectExpr(
-        "vendorid", "tpep_pickup_datetime", *ROUTE, "fare_amount", "label = 1 AS generous", "probability"
+    return rows.where(is_test(test_from)).select(
+        "vendorid",
+        "tpep_pickup_datetime",
+        *ROUTE,
+        "fare_amount",
+        F.expr("label = 1 AS generous"),
+        (1 / (1 + F.exp(-log_odds))).alias("probability"),
     )
 
 

@@ -6,6 +6,7 @@ from datetime import date
 from statistics import fmean, median
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,10 +123,9 @@ def _settled_groups(zones: DataFrame, groups: int) -> DataFrame:
     profiles, count = scratch.save_and_measure(zones.groupBy("profile").count(), F.count("*"))
     if count <= groups:
         return profiles.select("profile", F.row_number().over(Window.orderBy("profile")).alias("group"))
+    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for seed in range(_KMEANS_STARTS):
-        kmeans = KMeans(
-            k=groups, featuresCol="profile", weightCol="count", seed=seed, tol=0.0, maxIter=_KMEANS_MAX_STEPS
-        )
+        kmeans = KMeans(k=groups, weightCol="count", seed=seed, tol=0.0, maxIter=_KMEANS_MAX_STEPS)
         assigned, filled = scratch.save_and_measure(
             kmeans.fit(profiles).transform(profiles).selectExpr("profile", "prediction AS group"),
             F.expr("size(collect_set(group))"),

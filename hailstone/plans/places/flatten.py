@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hailstone import scratch
 from hailstone.operators.places import ELEMENT_COLUMNS, VERSION, map_elements, tag_columns
-from hailstone.operators.ranking import latest
 from hailstone.sources.landed import Landed
 from hailstone.sources.warehouse import Warehouse
 
@@ -57,7 +56,9 @@ def tag_profile(elements: DataFrame) -> DataFrame:
 def merged_places(elements: DataFrame) -> DataFrame:
     """Each place once, in its latest version, with the number of ``times_seen``."""
     known = elements.where("element_type IS NOT NULL AND id IS NOT NULL")
-    return latest(known, ["element_type", "id"], VERSION, F.count("*").alias("times_seen"))
+    newest = F.max_by(F.struct("extract_id", "fetched_at", "lat", "lon", "tags"), F.struct(*VERSION))
+    places = known.groupBy("element_type", "id").agg(newest.alias("newest"), F.count("*").alias("times_seen"))
+    return places.select("element_type", "id", "newest.*", "times_seen")
 
 
 def flatten_pois(spark: SparkSession, data_dir: str) -> DataFrame:

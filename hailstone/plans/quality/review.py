@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hailstone import defaults, schemas, scratch
 from hailstone.operators import quality
+from hailstone.operators.layout import is_clustered
 from hailstone.operators.ranking import sample_rows
 from hailstone.periods import ALL_DAYS, Period, is_one_of
 from hailstone.plans.quality.validation import validate_all, validate_table
@@ -54,9 +55,10 @@ def clean_table(warehouse: Warehouse, raw: RawTable) -> Table:
 def split_table(warehouse: Warehouse, raw: RawTable, period: Period) -> None:
     """Rebuild the period in both the clean table and the quarantine from a day-partitioned raw table."""
     clean = clean_table(warehouse, raw)
-    valid = quality.clean_rows(warehouse.read(raw, period), raw.rules)
+    rows = warehouse.read(raw, period)
+    valid = quality.clean_rows(rows, raw.rules).withColumn("origin", F.lit(PASSED_AT_ONCE))
     steps = [
-        partial(clean.replace, valid.withColumn("origin", F.lit(PASSED_AT_ONCE)), clean.days(period)),
+        partial(clean.replace, valid, clean.days(period), clustered=is_clustered(rows, "partition_date")),
         partial(validate_table, warehouse, raw, period),
     ]
     run_together(warehouse.spark, steps)

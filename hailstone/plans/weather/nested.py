@@ -21,9 +21,14 @@ log = logging.getLogger(__name__)
 
 def slice_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut weather documents of any date range into one nested document per UTC day."""
-    documents = weather_documents(Landed(spark, data_dir).weather_responses())
-    return slice_days(documents, "response_id", "latitude", "longitude").select(
-        "response_id", "weather_date", "latitude", "longitude", "times", "temperatures", "precipitations"
+    return slice_days(weather_documents(Landed(spark, data_dir).weather_responses())).selectExpr(
+        "response_id",
+        "weather_date",
+        "latitude",
+        "longitude",
+        "hourly.time AS times",
+        "hourly.temperature_2m AS temperatures",
+        "hourly.precipitation AS precipitations",
     )
 
 

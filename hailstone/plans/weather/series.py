@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hailstone import scratch
 from hailstone.functions.clock import EPOCH, HOUR, slot_number
 from hailstone.operators.batches import by_fetch_time
+from hailstone.operators.lookup import Lookup
 from hailstone.operators.ranking import latest
 from hailstone.operators.weather import timed_readings, weather_documents
 from hailstone.sources.landed import Landed
@@ -89,6 +91,23 @@ def summarise_days(readings: DataFrame) -> DataFrame:
     )
 
 
+def site_deviations(readings: DataFrame, max_bias_c: float) -> DataFrame:
+    """Per site and UTC day: how its temperatures differ from the mean of the other sites at the same times."""
+    known = scratch.save(readings.where(_PLAUSIBLE_TEMPERATURE).select(*READING, "temp_c"))
+    city = Lookup(known.groupBy("ts_utc").agg(F.expr("sum(temp_c) total"), F.expr("count(*) sites")), "ts_utc")
+    compared = city.join(known).where("sites > 1")
+    days = (
+        compared.withColumn("gap", F.expr("temp_c - (total - temp_c) / (sites - 1)"))
+        .groupBy(*SITE, F.expr("CAST(ts_utc AS DATE) AS weather_date"))
+        .agg(
+            F.expr("count(*) AS readings"),
+            F.expr("avg(gap) AS bias_c"),
+            F.expr("max(abs(gap)) AS largest_gap_c"),
+        )
+    )
+    return days.withColumn("is_suspect", F.expr(f"round(abs(bias_c), 6) > {max_bias_c}"))
+
+
 def upsert_weather_hourly(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
@@ -107,3 +126,8 @@ def fill_weather_gaps(spark: SparkSession, data_dir: str, *, max_hours_apart: in
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature range, rainfall and longest wet spell for each site."""
     return summarise_days(current_readings(Landed(spark, data_dir).weather_responses()))
+
+
+def weather_site_bias(spark: SparkSession, data_dir: str, *, max_bias_c: float = 3.0) -> DataFrame:
+    """Compare each site's day with the other sites, to find wrong temperatures that are within the limits."""
+    return site_deviations(current_readings(Landed(spark, data_dir).weather_responses()), max_bias_c)

@@ -54,3 +54,12 @@ lengths AS (
 SELECT request_lat, request_lon, weather_date, count(*) AS readings, min(temp) AS min_temp_c,
     max(temp) AS max_temp_c, sum(rain) AS precip_total_mm, max(wet)::INT AS longest_wet_hours
 FROM lengths GROUP BY ALL"""
+
+WEATHER_SITE_BIAS = f"""
+SELECT request_lat, request_lon, ts_utc::DATE AS weather_date, count(*) AS readings, avg(gap) AS bias_c,
+    max(abs(gap)) AS largest_gap_c, round(abs(bias_c), 6) > 3 AS is_suspect
+FROM (
+    SELECT *, temp_c - avg(temp_c) OVER (PARTITION BY ts_utc
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS gap
+    FROM ({UPSERT_WEATHER_HOURLY}) WHERE temp_c BETWEEN -60 AND 60)
+WHERE gap IS NOT NULL GROUP BY 1, 2, 3"""

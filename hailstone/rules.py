@@ -21,6 +21,15 @@ TRIP_RULES = (
     ),
 )
 
+TRIP_RULE_INPUTS = (
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "passenger_count",
+    "trip_distance",
+    "pulocationid",
+    "dolocationid",
+)
+
 WEATHER_RULES = (
     Rule(
         "Invalid or missing latitude/longitude",

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\.spark-staging-|\w+=")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for a path or URI."""
@@ -39,6 +42,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let Spark overwrite a path that holds anything but the output of an earlier write."""
+    if not exists(spark, path):
+        return
+    names = (entry.rpartition("/")[2] for entry in matching(spark, f"{path}/*"))
+    if not is_folder(spark, path) or not all(map(_WRITTEN_BY_SPARK.match, names)):
+        raise FileExistsError(f"{path} holds files that are not an earlier output; it is left as it is.")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is none."""
     file_system, located = locate(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailstone import schemas
+from hailstone.operators.layout import spread
 from hailstone.sources import files
 from hailstone.sources.raw_folder import RawFolder
 from hailstone.sources.zones import parse_zone_lines
@@ -54,7 +55,8 @@ class Landed:
 
     def weather_responses(self) -> DataFrame:
         """One row per weather download, with its JSON body."""
-        return self._either("weather_responses", schemas.WEATHER_RESPONSES, self._files.weather_responses)
+        from_files = self._files.weather_responses
+        return spread(self._either("weather_responses", schemas.WEATHER_RESPONSES, from_files))
 
     def permits(self) -> DataFrame:
         """One row per occurrence and download of a permitted event."""
@@ -62,7 +64,7 @@ class Landed:
 
     def poi_extracts(self) -> DataFrame:
         """One row per map download, with its JSON body."""
-        return self._either("poi_extracts", schemas.POI_EXTRACTS, self._files.poi_extracts)
+        return spread(self._either("poi_extracts", schemas.POI_EXTRACTS, self._files.poi_extracts))
 
     def areas(self) -> DataFrame:
         """The polygons of boroughs, zones and districts, which the user supplies as a table."""

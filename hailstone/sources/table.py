@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hailstone.functions.values import quoted
 from hailstone.operators.ranking import latest
 from hailstone.periods import ALL_DAYS, Period
 from hailstone.schemas import DATE, struct
@@ -32,7 +33,8 @@ class Table:
     """A Parquet folder with a declared schema. Rows are written by column name.
 
     The methods that speak of days need a date as the first partition column. Writing methods return the
-    number of rows written.
+    number of rows written. They shuffle the rows so that a small partition is one file and a large one is
+    split over many tasks, unless told that the rows are `clustered` by partition already.
     """
 
     spark: SparkSession
@@ -66,16 +68,17 @@ class Table:
         """Add rows to those already stored."""
         return self._write(rows, "append")[0]
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Replace the whole table."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")[0]
+        files.check_replaceable(self.spark, self.path)
+        return self._write(rows, "overwrite", clustered, partitionOverwriteMode="static")[0]
 
-    def replace(self, rows: DataFrame, days: Days = ()) -> int:
+    def replace(self, rows: DataFrame, days: Days = (), *, clustered: bool = False) -> int:
         """Replace the partitions that `rows` fall into, and empty whatever else is stored for `days`.
 
         Repeating the call repairs a stop at any point, provided `rows` don't come from this table.
         """
-        count, written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        count, written = self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
         replaced = {_partition_text(day) for day in days}
         for values in self._partitions() if replaced else ():
             if values[0] in replaced and values not in written:
@@ -122,7 +125,7 @@ class Table:
         if not folders:
             return literal_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*map(quoted, self.schema.names))
 
     def _empty(self, values: Sequence[str]) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
@@ -131,19 +134,22 @@ class Table:
         else:
             self.overwrite(literal_frame(self.spark, [], self.schema))
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> tuple[int, set[tuple[str, ...]]]:
-        """Write, and return the number of rows and the partition values that were written."""
-        if rows is None:
-            raise ValueError(f"There is no DataFrame to write to {self.path}.")
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition_by:
-            # Gathers small partitions into one file each, and splits large ones over many tasks.
+    def _write(
+        self, rows: DataFrame, mode: str, clustered: bool = False, **options: str
+    ) -> tuple[int, set[tuple[str, ...]]]:
+        """Write, and return the number of rows and the partition values that were written.
+
+        Both are observed in the writing stage, where Spark counts a retried task only once.
+        """
+        rows = rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
+        if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         values = ", ".join(f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in self.partition_by)
         seen = Observation()
-        observed = rows.observe(seen, F.expr("count(*) AS n"), F.expr(f"collect_set(array({values})) AS parts"))
-        observed.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
-        return seen.get["n"], {tuple(values) for values in seen.get["parts"]}
+        rows = rows.observe(seen, F.expr("count(*) AS count"), F.expr(f"collect_set(array({values})) AS parts"))
+        rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
+        written = seen.get
+        return written["count"], set(map(tuple, written["parts"]))
 
 
 class KeyedTable:

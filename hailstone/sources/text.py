@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hailstone.sources import files
+
 # Spark's default patterns stop at milliseconds.
 _TIMES = {
     "timeZone": "UTC",
@@ -36,6 +38,7 @@ def write_text(rows: DataFrame, path: str, file_format: str) -> None:
     In CSV, null is an empty field and empty text is a pair of quotes.
     """
     options = {**_options(file_format), "maxRecordsPerFile": _ROWS_PER_FILE}
+    files.check_replaceable(rows.sparkSession, path)
     rows.write.format(file_format).mode("overwrite").options(**options).save(path)
 
 

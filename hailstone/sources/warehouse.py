@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hailstone import rules, schemas, scratch
+from hailstone.operators.layout import is_clustered
 from hailstone.operators.quality import Rule
 from hailstone.periods import ALL_DAYS, Period
 from hailstone.sources import files
@@ -107,8 +108,9 @@ class Warehouse:
         snapshot = self._snapshot(raw)
         if snapshot is None:
             files.make_folder(self.spark, table.path)
-        else:
-            files.fill_once(self.spark, table.path, lambda: table.overwrite(snapshot))
+        elif not files.is_filled(self.spark, table.path):
+            with files.filling(self.spark, table.path):
+                table.overwrite(snapshot, clustered=raw.is_daily and is_clustered(snapshot, "partition_date"))
         table.recover()
         return table
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hailstone import schemas
 from hailstone.functions.clock import month_start
+from hailstone.rules import TRIP_RULE_INPUTS
 from hailstone.sources import files
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import Warehouse
@@ -48,12 +49,18 @@ class Stream:
         folder = f"{self._data_dir}/{source}.parquet"
         cores = self.spark.sparkContext.defaultParallelism
         if not files.is_folder(self.spark, folder):
-            rows, folder = self.spark.read.schema(schema).parquet(folder), self.warehouse.path(f"inbox.{source}")
+            rows = self.spark.read.schema(schema).parquet(folder)
+            folder = self.warehouse.path(f"inbox.{self.name}.{source}")
             files.fill_once(self.spark, folder, lambda: _write_pieces(rows, folder, _MIN_BATCHES * cores))
         waiting = files.matching(self.spark, f"{folder}/[^_.]*")
         per_batch = min(math.ceil(len(waiting) / _MIN_BATCHES), _MAX_FILES_PER_CORE * cores) or cores
         return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
+    def read_trips(self, *columns: str) -> DataFrame:
+        """The arriving raw trips, with only the columns that the rules need and the given ones."""
+        fields = [schemas.RAW_TRIPS[name] for name in (*TRIP_RULE_INPUTS, *columns)]
+        return self.read("yellow_trips", StructType(fields))
+
     def run(self, rows: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Pass each micro-batch and its id to `write_batch`. After a stop, the last one is passed again."""
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**self._trigger)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import hour_start
 from hailstone.functions.values import cents
 from hailstone.operators.quality import fails_any
-from hailstone.operators.weather import local_readings, mean_conditions
+from hailstone.operators.weather import hourly_means, local_totals
 from hailstone.rules import TRIP_RULES, valid_trips
-from hailstone.sources.warehouse import TRIPS, WEATHER
+from hailstone.sources.warehouse import WEATHER
 from hailstone.streaming.runner import Stream
 
 ALERT_MIN_REJECTS = 3
@@ -49,13 +49,9 @@ def hours_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
     The two sides meet in one aggregation, not in a join, so neither waits for the other or buffers rows.
     """
-    pickups = valid_trips(trips).select(hour_start("tpep_pickup_datetime").alias("local_hour"))
-    both = pickups.withColumn("is_trip", F.lit(True)).unionByName(
-        local_readings(weather), allowMissingColumns=True
-    )
-    return both.groupBy("local_hour").agg(
-        F.expr("count(is_trip) AS trips"), F.expr("count_if(is_trip IS NULL) AS readings"), *mean_conditions()
-    )
+    pickups = valid_trips(trips).select(hour_start("tpep_pickup_datetime").alias("local_hour"), F.expr("1 trip"))
+    both = pickups.unionByName(local_totals(weather), allowMissingColumns=True)
+    return both.groupBy("local_hour").agg(F.count("trip").alias("trips"), *hourly_means())
 
 
 def stream_hourly_zone_demand(
@@ -63,7 +59,7 @@ def stream_hourly_zone_demand(
 ) -> DataFrame:
     """Keep hourly pickups and revenue per zone up to date as trips arrive, late ones included."""
     stream = Stream(spark, data_dir, warehouse_dir, "hourly_zone_demand", every_seconds)
-    totals = zone_hours(stream.read("yellow_trips", TRIPS.schema))
+    totals = zone_hours(stream.read_trips("total_amount"))
     return stream.keep_current(totals, ["pulocationid", "window_start"], "window_start")
 
 
@@ -72,7 +68,7 @@ def stream_reject_rate_alerts(
 ) -> DataFrame:
     """Watch each vendor's reject rate over a sliding hour and flag spells of bad data."""
     stream = Stream(spark, data_dir, warehouse_dir, "reject_rates", every_seconds)
-    totals = reject_rates(stream.read("yellow_trips", TRIPS.schema))
+    totals = reject_rates(stream.read_trips("vendorid"))
     return stream.keep_current(totals, ["vendorid", "window_start"], "window_start")
 
 
@@ -81,5 +77,5 @@ def stream_trips_with_weather(
 ) -> DataFrame:
     """Combine the trip and weather streams into a live hourly view, whichever side arrives first."""
     stream = Stream(spark, data_dir, warehouse_dir, "trips_with_weather", every_seconds)
-    totals = hours_with_weather(stream.read("yellow_trips", TRIPS.schema), stream.read("weather", WEATHER.schema))
+    totals = hours_with_weather(stream.read_trips(), stream.read("weather", WEATHER.schema))
     return stream.keep_current(totals, ["local_hour"], "local_hour")
