@@ -56,5 +56,7 @@ def tag_columns(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         return elements
     # By way of JSON, an element costs only as much as the few tags it has, not a lookup for every column.
-    values = F.from_json(F.to_json("tags"), schemas.struct(**dict.fromkeys(keys, schemas.STRING)))
+    fields = schemas.struct(**dict.fromkeys(keys, schemas.STRING))
+    unused_key = max(keys, key=len) + "_"
+    values = F.from_json(F.to_json("tags"), fields, {"columnNameOfCorruptRecord": unused_key})
     return elements.select("*", F.inline(F.array(values))).toDF(*elements.columns, *names.values())

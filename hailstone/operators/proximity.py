@@ -69,15 +69,11 @@ def cluster_within(points: DataFrame, radius_m: float, leaf_points: int = LEAF_P
     located = scratch.save(_in_space(points))
     cells = scratch.save(_cells(located, side))
     components = connected_components(_cell_links(located, cells, side, radius_m, leaf_points))
-    labelled = scratch.save(
-        cells.join(components, cells["id"] == components["node"], "left").selectExpr(
-            "cell", "id", "points", "coalesce(component, id) AS component"
-        )
-    )
-    totals = [F.expr("min(id) AS cluster_id"), F.expr("sum(points) AS cluster_size")]
-    clusters = Lookup(labelled.groupBy("component").agg(*totals), "component")
-    members = located.select("id", _cell(side).alias("cell")).join(labelled.select("cell", "component"), "cell")
-    return clusters.join(members).select("id", "cluster_id", "cluster_size")
+    joined = cells.join(components, F.expr("id = node"), "left")
+    labels = Lookup(joined.selectExpr("cell", "id lowest", "points", "coalesce(component, id) label"), "cell")
+    totals = [F.expr("min(lowest) AS cluster_id"), F.expr("sum(points) AS cluster_size")]
+    clusters = Lookup(labels.rows.groupBy("label").agg(*totals), "label")
+    return clusters.join(labels.join(located, _cell(side))).select("id", "cluster_id", "cluster_size")
 
 
 def _narrow(searches: DataFrame, cells: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def land_flat_weather(documents: DataFrame, path: str) -> DataFrame:
     table = Table(documents.sparkSession, path, hours.schema)
     try:
         table.overwrite(hours)
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, OSError) as error:
         log.warning("Hourly weather was not written to %s: %s", path, error)
         return literal_frame(table.spark, [], hours.schema)
     return table.read()

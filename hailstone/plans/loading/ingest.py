@@ -15,6 +15,7 @@ from hailstone.operators.ranking import latest
 from hailstone.operators.weather import weather_documents
 from hailstone.periods import ALL_DAYS, Period, days_of, month_of
 from hailstone.plans.loading.reconcile import SKIP, DayLoad, load_days, load_report
+from hailstone.sources import files
 from hailstone.sources.landed import Landed
 from hailstone.sources.warehouse import TRIPS, WEATHER, ZONES, Warehouse
 
@@ -71,7 +72,10 @@ def load_weather(
 def load_zones(landed: Landed, warehouse: Warehouse, loaded_at: datetime | None = None) -> str:
     """Replace the zone table with the newest lookup, and return the action taken."""
     zones = landed.zones().withColumn("ingestion_date", F.lit(loaded_at or datetime.now(UTC)))
-    log.info("%s: replaced with %d rows", ZONES.name, warehouse.raw_table(ZONES).overwrite(zones))
+    table = warehouse.raw_table(ZONES)
+    with files.filling(warehouse.spark, table.path):
+        written = table.overwrite(zones)
+    log.info("%s: replaced with %d rows", ZONES.name, written)
     return "replace"
 
 

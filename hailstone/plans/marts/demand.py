@@ -46,7 +46,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .agg(F.expr("sum(under_way) AS under_way"), F.expr("sum(pickups) AS pickups"))
         .withColumn("pickup_date", F.expr("CAST(at AS DATE)"))
     )
-    levels = running_totals(instants, ["pickup_date"], "at", ["under_way"], slot_number("at", 10 * MINUTE))
+    levels = running_totals(instants, ["pickup_date"], "at", ["under_way"], slot_number("at", MINUTE))
     days = (
         levels.where("pickups > 0")
         .groupBy("pickup_date")

@@ -65,12 +65,15 @@ def trip_anomaly_scores(
 
 
 def _measures() -> dict[str, Column]:
-    """The peer group, and each measure on a scale that is logarithmic but also takes zeros and refunds."""
+    """The peer group, and each measure on a scale that is logarithmic but also takes zeros and refunds.
+
+    Time and fare are taken per mile and the tip per fare, so that a trip that is merely long stands out once.
+    """
     amounts = {
         "distance": "trip_distance",
-        "duration": f"{TRIP_SECONDS} / 60",
-        "fare": "fare_amount",
-        "tip": "tip_amount",
+        "duration": f"{TRIP_SECONDS} / 60 / (trip_distance + 1)",
+        "fare": "fare_amount / (trip_distance + 1)",
+        "tip": "tip_amount / (abs(fare_amount) + 1)",
         "surcharges": "total_amount - fare_amount - tip_amount",
     }
     return {

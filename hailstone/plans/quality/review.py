@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone import defaults, schemas, scratch
+from hailstone import defaults, scratch
 from hailstone.operators import quality
-from hailstone.operators.layout import is_clustered
 from hailstone.operators.ranking import sample_rows
 from hailstone.periods import ALL_DAYS, Period, is_one_of
-from hailstone.plans.quality.validation import validate_all, validate_table
-from hailstone.session import run_together
-from hailstone.sources.table import Table
+from hailstone.plans.quality.validation import PASSED_AT_ONCE, validate_all, validate_table
 from hailstone.sources.warehouse import TRIPS, RawTable, Warehouse
 
 log = logging.getLogger(__name__)
 
-PASSED_AT_ONCE = "validation"
 REVIEW_COLUMNS = (
     "vendorid",
     "tpep_pickup_datetime",
@@ -37,43 +33,33 @@ REVIEW_COLUMNS = (
 
 @dataclass(frozen=True)
 class Repair:
-    """A named fix for quarantined rows: the SQL expression that gives each repaired column its new value."""
+    """A named fix for quarantined rows: for each repaired column, its new value as a SQL expression."""
 
     name: str
     columns: Mapping[str, str]
 
+    @property
+    def origin(self) -> str:
+        """The partition for the rows that it releases. An edited repair gets a new one."""
+        return f"{self.name}_{zlib.crc32(repr(sorted(self.columns.items())).encode()):08x}"
 
-ASSUME_ONE_PASSENGER = Repair("one_passenger", {"passenger_count": "greatest(passenger_count, 1)"})
-
-
-def clean_table(warehouse: Warehouse, raw: RawTable) -> Table:
-    """A source's valid rows. Below each day, ``origin`` keeps what each validation or replay added apart."""
-    name = raw.name.replace("raw.", "stg.clean_")
-    return warehouse.table(name, schemas.struct(raw.schema, origin=schemas.STRING), "partition_date", "origin")
 
-
-def split_table(warehouse: Warehouse, raw: RawTable, period: Period) -> None:
-    """Rebuild the period in both the clean table and the quarantine from a day-partitioned raw table."""
-    clean = clean_table(warehouse, raw)
-    rows = warehouse.read(raw, period)
-    valid = quality.clean_rows(rows, raw.rules).withColumn("origin", F.lit(PASSED_AT_ONCE))
-    steps = [
-        partial(clean.replace, valid, clean.days(period), clustered=is_clustered(rows, "partition_date")),
-        partial(validate_table, warehouse, raw, period),
-    ]
-    run_together(warehouse.spark, steps)
+ASSUME_ONE_PASSENGER = Repair("one_passenger", {"passenger_count": "greatest(passenger_count, 1)"})
 
 
 def replay(warehouse: Warehouse, raw: RawTable, repair: Repair, period: Period = ALL_DAYS) -> int:
     """Move the quarantined rows that pass after the repair to the clean table, and return their number.
 
-    The clean table is written first and the quarantine trimmed after. A released row's clean partition is
-    named after the repair and the run that rejected the row, so a replay that is started again after a
-    stop overwrites its own earlier output. The rows that were clean already are neither read nor rewritten.
+    The clean table is written first and the quarantine trimmed after. Released rows go to partitions named
+    after the repair, so a replay that is started again after a stop overwrites its own earlier output.
+    The rows that were clean already are neither read nor rewritten.
     """
     quarantined = warehouse.quarantine.of(raw.name)
     quarantined.recover()
     records = quarantined.read(period)
+    runs = records.groupBy("ingestion_date").agg(F.countDistinct("ingestion_timestamp").alias("runs"))
+    if not runs.where("runs > 1").isEmpty():
+        raise ValueError(f"The quarantine holds {raw.name} several times over; validate without appending.")
     restored = records.select(F.struct("*").alias("_record"), quality.restored_columns(raw.schema))
     repaired = restored.withColumns({name: F.expr(value) for name, value in repair.columns.items()})
     judged, days = scratch.save_and_measure(
@@ -82,9 +68,8 @@ def replay(warehouse: Warehouse, raw: RawTable, repair: Repair, period: Period =
     )
     if not days:
         return 0
-    fingerprint = F.xxhash64("_record.ingestion_timestamp", F.lit(repr(sorted(repair.columns.items()))))
-    origin = F.concat(F.lit(f"{repair.name}_"), F.hex(fingerprint))
-    released = clean_table(warehouse, raw).replace(judged.where("NOT _fails").withColumn("origin", origin))
+    passing = judged.where("NOT _fails").withColumn("origin", F.lit(repair.origin))
+    released = warehouse.clean_table(raw).replace(passing)
     held = judged.where("_fails").select("_record.*")
     quarantined.rewrite(held.where(is_one_of("ingestion_date", days)), days)
     log.info("%s: %s released %d rows from quarantine", raw.name, repair.name, released)
@@ -115,9 +100,9 @@ def replay_quarantined_trips(
     """
     warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(run_date)
     if split_first:
-        split_table(warehouse, TRIPS, period)
+        validate_table(warehouse, TRIPS, period, write_clean=True)
     replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER, period)
-    clean = clean_table(warehouse, TRIPS).read(period).select("partition_date", "origin")
+    clean = warehouse.clean_table(TRIPS).read(period).select("partition_date", "origin")
     held = warehouse.quarantine.of(TRIPS.name).read(period).selectExpr("ingestion_date", "NULL")
     return (
         clean.union(held)

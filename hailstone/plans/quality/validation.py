@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from hailstone import defaults
 from hailstone.operators import quality
+from hailstone.operators.layout import is_clustered
 from hailstone.operators.quality import Rule
 from hailstone.periods import ALL_DAYS, Period
 from hailstone.rules import PERMIT_RULES
 from hailstone.session import run_together
+from hailstone.sources import files
 from hailstone.sources.landed import Landed
 from hailstone.sources.quarantine import Quarantine
 from hailstone.sources.warehouse import RAW_TABLES, TRIPS, WEATHER, ZONES, RawTable, Warehouse
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 
 TASKS = {"validate_trips": TRIPS, "validate_weather": WEATHER, "validate_zones": ZONES}
 PERMITS_SOURCE = "raw.permits"
+PASSED_AT_ONCE = "validation"
 
 
 @dataclass(frozen=True)
@@ -94,11 +97,23 @@ def validate_table(
     period: Period,
     *,
     append: bool = False,
+    write_clean: bool = False,
     checked_at: datetime | None = None,
 ) -> Validation:
-    """Validate a raw table's days in the period with that table's own rules."""
-    rows, replace = warehouse.read(raw, period), None if append else raw.scope(period)
-    return validate(rows, raw.rules, raw.name, warehouse.quarantine, replace=replace, checked_at=checked_at)
+    """Validate a raw table's days in the period with that table's own rules.
+
+    With `write_clean`, a daily table's valid rows are stored too. Once that clean table exists, every
+    validation rebuilds its days in it, so that a row is never both there and in the quarantine.
+    """
+    rows, clean = warehouse.read(raw, period), warehouse.clean_table(raw)
+    replace = None if append else raw.scope(period)
+    check = partial(validate, rows, raw.rules, raw.name, warehouse.quarantine)
+    steps = [partial(check, replace=replace, checked_at=checked_at)]
+    if raw.is_daily and (write_clean or files.exists(warehouse.spark, clean.path)):
+        valid = quality.clean_rows(rows, raw.rules).withColumn("origin", F.lit(PASSED_AT_ONCE))
+        by_day = is_clustered(rows, "partition_date")
+        steps.append(partial(clean.replace, valid, clean.days(period), clustered=by_day))
+    return run_together(warehouse.spark, steps)[0]
 
 
 def validate_all(warehouse: Warehouse, period: Period, append: bool = False) -> list[Validation]:
@@ -116,16 +131,17 @@ def validate_task(
     run_date: date,
     last_day: date | None = None,
     append: bool = False,
+    write_clean: bool = False,
 ) -> DataFrame:
     """Run the validation task of the given name from a date on, and return every checked row, tagged.
 
     The tasks are validate_trips, validate_weather and validate_zones. Rejects replace those stored for the
-    same days, unless they are to be appended.
+    same days, unless they are to be appended. The valid rows of trips and weather can be stored as well.
     """
     if task not in TASKS:
         raise ValueError(f"Unknown task {task!r}; choose from {', '.join(TASKS)}.")
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return validate_table(warehouse, TASKS[task], Period(run_date, last_day), append=append).tagged
+    warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(run_date, last_day)
+    return validate_table(warehouse, TASKS[task], period, append=append, write_clean=write_clean).tagged
 
 
 def validate_trips(

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from hailstone.session import is_local
 from hailstone.sources import files
 
-_RUN_FOLDER = f"hailstone-{uuid.uuid4().hex}"
+_PROCESS_ID = uuid.uuid4().hex
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,14 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below this process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path below a folder that this process makes for itself in the shared folder."""
+    own = f"{shared_folder(spark)}/hailstone-{_PROCESS_ID}"
+    _own_folders.add(own)
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
 
 
 def discard(spark: SparkSession) -> None:
-    """Remove what this process wrote through `new_folder`. Frames that read it stop working."""
-    file_system, path = files.locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    file_system.delete(path, True)
+    """Remove the folders that this process made through `new_folder`. Frames that read them stop working."""
+    while _own_folders:
+        file_system, path = files.locate(spark, _own_folders.pop())
+        file_system.delete(path, True)
 
 
 def save(rows: DataFrame) -> DataFrame:

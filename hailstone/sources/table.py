@@ -7,10 +7,11 @@ no transactions: a table must have one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from hailstone.schemas import DATE, struct
 from hailstone.sources import files
 from hailstone.sources.literal import literal_frame
 
+# How Spark spells partition values in folder names.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 Days = Iterable[date | None]
 
@@ -66,6 +69,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to those already stored."""
+        self.recover()
         return self._write(rows, "append")[0]
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> int:
@@ -78,12 +82,8 @@ class Table:
 
         Repeating the call repairs a stop at any point, provided `rows` don't come from this table.
         """
-        count, written = self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
-        replaced = {_partition_text(day) for day in days}
-        for values in self._partitions() if replaced else ():
-            if values[0] in replaced and values not in written:
-                self._empty(values)
-        return count
+        self.recover()
+        return self._swap(rows, days, clustered)
 
     def rewrite(self, rows: DataFrame, days: Days = ()) -> int:
         """Like `replace`, for rows that were computed from this very table.
@@ -100,7 +100,7 @@ class Table:
         pending = files.read_note(self.spark, self._pending_note)
         if not pending:
             return 0
-        count = self.replace(self._staged.read(), map(_parse_day, json.loads(pending)))
+        count = self._swap(self._staged.read(), map(_parse_day, json.loads(pending)))
         files.write_note(self.spark, self._pending_note, "")
         return count
 
@@ -113,7 +113,8 @@ class Table:
         return f"{self.path}/_rewrite/pending"
 
     def _folder(self, value: object) -> str:
-        return f"{self.path}/{self.partition_by[0]}={quote(_partition_text(value), safe='')}"
+        escaped = _ESCAPED_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", _partition_text(value))
+        return f"{self.path}/{self.partition_by[0]}={escaped}"
 
     def _partitions(self) -> list[tuple[str, ...]]:
         """The partition values, as text, of every innermost folder."""
@@ -127,6 +128,14 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*map(quoted, self.schema.names))
 
+    def _swap(self, rows: DataFrame, days: Days, clustered: bool = False) -> int:
+        count, written = self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
+        replaced = {_partition_text(day) for day in days}
+        for values in self._partitions() if replaced else ():
+            if values[0] in replaced and values not in written:
+                self._empty(values)
+        return count
+
     def _empty(self, values: Sequence[str]) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
         if values:
@@ -146,10 +155,10 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         values = ", ".join(f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in self.partition_by)
         seen = Observation()
-        rows = rows.observe(seen, F.expr("count(*) AS count"), F.expr(f"collect_set(array({values})) AS parts"))
+        rows = rows.observe(seen, F.expr("count(*) AS n"), F.expr(f"collect_set(array({values})) AS parts"))
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
         written = seen.get
-        return written["count"], set(map(tuple, written["parts"]))
+        return written["n"], set(map(tuple, written["parts"]))
 
 
 class KeyedTable:

@@ -84,13 +84,19 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table with `rows`, and return them as read back."""
         table = self.table(name, rows.schema)
-        log.info("%s: %d rows written", name, table.overwrite(rows))
+        written = table.overwrite(rows)
+        log.info("%s: %d rows written", name, written)
         return table.read()
 
     def raw_table(self, raw: RawTable) -> Table:
         """The warehouse's own folder for a raw table, without regard to any snapshot."""
         return self.table(raw.name, raw.schema, *(["partition_date"] if raw.is_daily else []))
 
+    def clean_table(self, raw: RawTable) -> Table:
+        """A daily table's valid rows. Below each day, ``origin`` keeps apart what each repair has added."""
+        schema = schemas.struct(raw.schema, origin=schemas.STRING)
+        return self.table(raw.name.replace("raw.", "stg.clean_"), schema, "partition_date", "origin")
+
     def read(self, raw: RawTable, period: Period = ALL_DAYS) -> DataFrame:
         """A raw table's rows in a period. A table without days is always read whole."""
         period = raw.scope(period)

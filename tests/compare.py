@@ -29,7 +29,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """The result of a statement over the folder's tables."""
     with connect(data_dir) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def records(rows: DataFrame) -> list[dict]:
