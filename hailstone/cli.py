@@ -23,6 +23,20 @@ from hailstone.sources import files, text
 # A scheduled run that forgot its date must fail rather than load the default day.
 _ALWAYS_REQUIRED = {"run_date"}
 
+_OPTION_HELP = {
+    "warehouse_dir": "folder of the maintained tables; without it, this is a trial run",
+    "run_date": "the day to load, and the first to validate, as YYYY-MM-DD",
+    "first_day": "first day of the range, as YYYY-MM-DD",
+    "last_day": "last day of the range, included",
+    "first_month": "first month of the range, as YYYY-MM",
+    "last_month": "last month of the range, included",
+    "force": "reload days even if their row counts agree",
+    "append": "add to the earlier rejects of the same days instead of replacing them",
+    "rules": "JSON file that maps each rule's label to the SQL condition under which a row fails",
+    "test_from": "first day whose trips are held out of training",
+    "every_seconds": "keep running, and look for new files at this interval",
+}
+
 
 def read_rules(path: str) -> list[Rule]:
     """Rules from a JSON object of labels and the SQL conditions under which a row fails."""
@@ -79,14 +93,17 @@ def _options(job: Job) -> list[tuple[inspect.Parameter, Any]]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: Any) -> None:
     if isinstance(kind, UnionType):
         kind = next(member for member in get_args(kind) if member is not NoneType)
-    settings = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS.get(kind, kind)}
-    if parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED:
-        settings["required"] = True
-    else:
-        settings["default"] = parameter.default
-        if isinstance(parameter.default, (str, int, float, date)):
-            settings["help"] = "default: %(default)s"
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
+    parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS.get(kind, kind)}
+    required = parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED
+    default = None if required else parameter.default
+    shown_default = " (default: %(default)s)" if isinstance(default, (str, int, float, date)) else ""
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        required=required,
+        default=default,
+        help=_OPTION_HELP.get(parameter.name, "") + shown_default,
+        **parsing,
+    )
 
 
 def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:

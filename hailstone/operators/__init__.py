@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators that know nothing about where their rows are kept."""
+"""DataFrame-to-DataFrame building blocks. They take any frame with the right columns, wherever it is kept.
+
+Most are lazy. Those that use an intermediate result twice, or must know its size, save it through
+``hailstone.scratch`` when they are called.
+"""

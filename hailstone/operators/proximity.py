@@ -8,7 +8,9 @@ only between cells that hold few of them.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from hailstone.operators.ranking import first_rows
 
 LEAF_POINTS = 32
 
+_AXES = "xyz"
 # A cell's side is this many times that of its children. A power of two, so that grids nest exactly.
 _SPLIT = 4
 # Far above the rounding error of a position, and far below what a map can tell apart.
@@ -38,9 +41,8 @@ def nearest_within(
     sites = scratch.save(_in_space(first_rows(targets, ["lat", "lon"], ["id"], 2, "_place")))
 
     side = 2.01 * radius_m
-    searches = _in_space(origins).select(
-        "*", F.lit(float(radius_m)).alias("bound"), _cells_around(side, radius_m).alias("cell")
-    )
+    searches = _in_space(origins).withColumn("bound", F.lit(float(radius_m)))
+    searches = searches.withColumn("cell", _cells_around("", "", radius_m, side))
     while True:
         side /= _SPLIT
         cells, fullest = scratch.save_and_measure(_cells(sites, side), F.expr("coalesce(max(points), 0)"))
@@ -78,36 +80,35 @@ def cluster_within(points: DataFrame, radius_m: float, leaf_points: int = LEAF_P
 
 def _narrow(searches: DataFrame, cells: DataFrame) -> DataFrame:
     """Move each search into those child cells that can still hold something nearer than it has seen."""
-    gap = _box_gap("a.{axis}", "a.{axis}")
-    children = searches.alias("a").join(cells.alias("b"), F.expr(f"a.cell = b.parent AND {gap} <= a.bound"))
+    gap = _gap_to_cell("a.", "a.")
+    children = searches.alias("a").join(cells.alias("b"), F.expr("a.cell = b.parent")).where(gap <= F.col("bound"))
     seen = children.select(
-        *(f"a.{name}" for name in ("id", "lat", "lon", *"xyz")),
+        *(f"a.{name}" for name in ("id", "lat", "lon", *_AXES)),
         "b.cell",
-        F.expr(f"{gap} AS gap"),
-        F.least("a.bound", F.when(F.expr("a.id != b.id"), _distance())).alias("bound"),
+        gap.alias("gap"),
+        F.least("bound", F.when(F.expr("a.id != b.id"), _distance())).alias("bound"),
     )
     tightened = seen.withColumn("bound", F.min("bound").over(Window.partitionBy("id")))
     return tightened.where("gap <= bound").drop("gap")
 
 
-def _cell_links(
-    points: DataFrame, cells: DataFrame, side: float, radius_m: float, leaf_points: int
-) -> DataFrame:
-    """The pairs of cells, named ``src`` and ``dst`` by their lowest ids, that hold two linked points."""
-    within_reach = f"{_box_gap('a.min_{axis}', 'a.max_{axis}')} <= {radius_m}"
-    linked = _distance() <= radius_m
-    middle = f"(cell.{{axis}} + 0.5D) * {side!r}D"
-    probes = cells.withColumn("near", _cells_around(side * _SPLIT, 2 * side, middle))
-    pairs = probes.alias("a").join(cells.alias("b"), F.expr("a.near = b.parent AND a.id < b.id"))
-    ends = [F.expr("a.id AS src"), F.expr("b.id AS dst")]
+def _cell_links(points: DataFrame, cells: DataFrame, side: float, radius_m: float, leaf_points: int) -> DataFrame:
+    """The pairs of cells, named ``src`` and ``dst`` by their lowest ids, that hold two linked points.
+
+    One point of each cell settles most pairs, and every pair of single positions. Of the others, sparse
+    pairs compare all their positions, and crowded ones are replaced by the pairs of their children.
+    """
+    within_reach, linked = _gap_to_cell("a.min_", "a.max_") <= radius_m, _distance() <= radius_m
+    probes = cells.withColumn("near", _cells_around("min_", "max_", radius_m, side * _SPLIT))
+    neighbours = probes.alias("a").join(cells.alias("b"), F.expr("a.near = b.parent AND a.id < b.id"))
+    pairs = neighbours.withColumns({"src": F.col("a.id"), "dst": F.col("b.id")})
     links = []
     while True:
-        # One point of each cell settles most pairs, and every pair of cells that are single positions.
-        is_crowded = f"a.points * b.points > {leaf_points**2} AND {side >= _SLACK_M}"
-        state = F.when(linked, "linked").otherwise(F.expr(f"IF({is_crowded}, 'crowded', 'sparse')"))
-        candidates = pairs.where(within_reach).where(linked | F.expr("a.is_spread OR b.is_spread"))
+        is_crowded = F.expr(f"a.points * double(b.points) > {leaf_points**2}") & F.lit(side >= _SLACK_M)
+        state = F.when(linked, "linked").when(is_crowded, "crowded").otherwise("sparse")
+        candidates = pairs.where(within_reach & (linked | F.expr("a.is_spread OR b.is_spread")))
         judged, crowded = scratch.save_and_measure(
-            candidates.select(*ends, F.expr("a.cell cell_a"), F.expr("b.cell cell_b"), state.alias("state")),
+            candidates.withColumn("state", state).selectExpr("src", "dst", "a.cell cell_a", "b.cell cell_b", "state"),
             F.expr("count_if(state = 'crowded')"),
         )
         settled = judged.where("state = 'linked'").select("src", "dst")
@@ -119,7 +120,6 @@ def _cell_links(
             return reduce(DataFrame.union, links)
         side /= _SPLIT
         pairs = _both_sides(undecided.where("state = 'crowded'"), _cells(points, side), "parent")
-        ends = ["src", "dst"]
 
 
 def _both_sides(pairs: DataFrame, parts: DataFrame, cell: str) -> DataFrame:
@@ -134,7 +134,7 @@ def _in_space(points: DataFrame) -> DataFrame:
 
 def _cells(points: DataFrame, side: float) -> DataFrame:
     """Per occupied cell: its parent, its number of points, their bounding box, and the lowest of them."""
-    box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz"]
+    box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
     return points.groupBy(_cell(side).alias("cell"), _cell(side * _SPLIT).alias("parent")).agg(
         F.expr("count(*) AS points"),
         F.expr("min(lat) < max(lat) OR min(lon) < max(lon) AS is_spread"),
@@ -145,27 +145,27 @@ def _cells(points: DataFrame, side: float) -> DataFrame:
     )
 
 
-def _cell(side: float) -> Column:
-    return F.expr(f"struct({', '.join(f'floor({axis} / {side!r}D) AS {axis}' for axis in 'xyz')})")
+def _cell(side: float, position: Iterable[str] = _AXES) -> Column:
+    """The grid cell that holds a position, which is given as one expression per axis."""
+    numbers = (f"floor(({value}) / {side!r}D) AS {axis}" for axis, value in zip(_AXES, position, strict=True))
+    return F.expr(f"struct({', '.join(numbers)})")
 
 
-def _cells_around(side: float, reach: float, centre: str = "{axis}") -> Column:
-    """Explode to the at most eight cells that come within `reach`, at most half their side, of a centre."""
-    corners = [(x, y, z) for x in "-+" for y in "-+" for z in "-+"]
-    cells = (
-        ", ".join(
-            f"floor(({centre.format(axis=axis)} {sign} {reach!r}D) / {side!r}D) AS {axis}"
-            for axis, sign in zip("xyz", corner, strict=True)
-        )
-        for corner in corners
-    )
-    return F.expr(f"explode(array_distinct(array({', '.join(f'struct({cell})' for cell in cells)})))")
+def _cells_around(low: str, high: str, reach_m: float, side: float) -> Column:
+    """Explode to the cells within reach of a box, which must be no more than two along each axis.
+
+    `low` and `high` are the prefixes of the columns that hold the box's corners.
+    """
+    reach = f"{reach_m + _SLACK_M!r}D"
+    corners = product(*((f"{low}{axis} - {reach}", f"{high}{axis} + {reach}") for axis in _AXES))
+    return F.explode(F.array_distinct(F.array(*(_cell(side, corner) for corner in corners))))
 
 
-def _box_gap(low: str, high: str) -> str:
-    """A lower bound on the distance from the box between `low` and `high` to any point of cell ``b``."""
-    term = f"pow(greatest(0, {low} - b.max_{{axis}}, b.min_{{axis}} - {high}), 2)"
-    return f"(sqrt({' + '.join(term.format(axis=axis) for axis in 'xyz')}) - {_SLACK_M})"
+def _gap_to_cell(low: str, high: str) -> Column:
+    """A lower bound on the distance from a box, given as for `_cells_around`, to any point of cell ``b``."""
+    gaps = (f"greatest(0, {low}{axis} - b.max_{axis}, b.min_{axis} - {high}{axis})" for axis in _AXES)
+    squares = " + ".join(f"pow({gap}, 2)" for gap in gaps)
+    return F.expr(f"sqrt({squares}) - {_SLACK_M!r}D")
 
 
 def _distance() -> Column:

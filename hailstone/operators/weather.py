@@ -13,7 +13,7 @@ from hailstone.rules import WEATHER_RULES
 _LISTS_LINE_UP = """array_size(hourly.time) = array_size(hourly.temperature_2m)
     AND array_size(hourly.time) = array_size(hourly.precipitation)"""
 _MEASURED = ("temp_c", "precip_mm")
-_HOURS = "arrays_zip(hourly.time, hourly.temperature_2m, hourly.precipitation)"
+_LISTS = "hourly.time, hourly.temperature_2m, hourly.precipitation"
 
 
 def weather_documents(responses: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def hourly_rows(documents: DataFrame, *keep: str) -> DataFrame:
 
     A document whose lists are absent or differ in length gives no rows; lists are never padded or cut.
     """
-    hours = documents.where(_LISTS_LINE_UP).selectExpr(*keep, f"posexplode({_HOURS}) AS (hour_index, hour)")
-    return hours.selectExpr(
+    hours = f"posexplode(arrays_zip({_LISTS})) AS (hour_index, hour)"
+    positions = documents.where(_LISTS_LINE_UP).selectExpr(*keep, hours)
+    return positions.selectExpr(
         *keep,
         "hour_index",
         "hour.time AS ts_utc",
@@ -58,17 +59,19 @@ def slice_days(documents: DataFrame) -> DataFrame:
     ``hourly`` keeps that day's entries. The lists are cut inside the row, so nothing is shuffled and their
     order stays.
     """
-    dated_hours = F.transform(
-        F.expr(_HOURS), lambda hour: hour.withField("day", parse_minute(hour["time"]).cast("date"))
-    )
-    days = "filter(array_distinct(_hours.day), day -> day BETWEEN start_date AND end_date)"
+    # A day's entries are looked for only from its first to its last, which keeps long documents linear.
+    first = "array_position(_day, weather_date)"
+    after_last = "size(_day) + 2 - array_position(reverse(_day), weather_date)"
+    own_hours = f"filter(slice(_hours, {first}, {after_last} - {first}), hour -> hour._day = weather_date)"
     return (
         documents.where(_LISTS_LINE_UP)
-        .withColumn("_hours", dated_hours)
-        .withColumn("weather_date", F.expr(f"explode({days})"))
-        .withColumn("_hours", F.expr("filter(_hours, hour -> hour.day = weather_date)"))
+        .withColumn("_day", once(F.transform("hourly.time", parse_minute).cast("array<date>")))
+        .withColumn("_hours", F.expr(f"arrays_zip({_LISTS}, _day)"))
+        .withColumn("weather_date", F.expr("explode(array_distinct(_day))"))
+        .where("weather_date BETWEEN start_date AND end_date")
+        .withColumn("_hours", F.expr(own_hours))
         .withColumn("hourly", F.expr("struct(_hours.time, _hours.temperature_2m, _hours.precipitation)"))
-        .drop("_hours")
+        .drop("_day", "_hours")
     )
 
 

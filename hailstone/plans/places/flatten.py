@@ -31,9 +31,8 @@ def widen(elements: DataFrame, max_tag_columns: int = MAX_TAG_COLUMNS) -> DataFr
 def tag_profile(elements: DataFrame) -> DataFrame:
     """Per tag key: how many elements fill it, with how many different values, and its commonest value."""
     # Each element also gives one row with a null key, so the same pass counts all elements.
-    tags = elements.selectExpr(
-        "inline(array_append(coalesce(map_entries(tags), array()), struct(NULL AS key, '' AS value)))"
-    )
+    marker = "struct(string(NULL) AS key, '' AS value)"
+    tags = elements.selectExpr(f"inline(concat(array({marker}), coalesce(map_entries(tags), array())))")
     values = tags.where("value IS NOT NULL").groupBy("key", "value").count()
     keys = scratch.save(
         values.groupBy("key").agg(

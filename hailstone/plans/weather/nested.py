@@ -6,13 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailstone.operators.weather import (
-    city_weather,
-    is_well_formed,
-    slice_days,
-    typed_hours,
-    weather_documents,
-)
+from hailstone.functions.values import once
+from hailstone.operators.layout import spread
+from hailstone.operators.weather import city_weather, is_well_formed, slice_days, typed_hours, weather_documents
 from hailstone.sources.landed import Landed
 from hailstone.sources.warehouse import WEATHER, Warehouse
 
@@ -39,13 +35,13 @@ def flatten_weather_typed(
 
     The number of refused rows is logged. In strict mode, any refused row fails the job.
     """
-    weather = Warehouse(spark, data_dir, warehouse_dir).read(WEATHER)
-    refused = weather.where(~is_well_formed()).count()
+    weather = spread(Warehouse(spark, data_dir, warehouse_dir).read(WEATHER))
+    judged = weather.withColumn("well_formed", once(is_well_formed()))
+    refused = judged.where("NOT well_formed").count()
     if refused and strict:
         raise ValueError(f"{refused} rows of {WEATHER.name} have malformed lists or times.")
     log.log(logging.WARNING if refused else logging.INFO, "%s: %d rows refused", WEATHER.name, refused)
-    hours = typed_hours(weather.where(is_well_formed()), "partition_date", "latitude", "longitude")
-    return hours.drop("hour_index")
+    return typed_hours(judged.where("well_formed"), "partition_date", "latitude", "longitude").drop("hour_index")
 
 
 def city_hourly_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -70,12 +71,12 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add rows to those already stored."""
         self.recover()
-        return self._write(rows, "append")[0]
+        return self._write(rows, "append")["rows"]
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Replace the whole table."""
         files.check_replaceable(self.spark, self.path)
-        return self._write(rows, "overwrite", clustered, partitionOverwriteMode="static")[0]
+        return self._write(rows, "overwrite", clustered, partitionOverwriteMode="static")["rows"]
 
     def replace(self, rows: DataFrame, days: Days = (), *, clustered: bool = False) -> int:
         """Replace the partitions that `rows` fall into, and empty whatever else is stored for `days`.
@@ -129,12 +130,19 @@ class Table:
         return reader.parquet(*folders).selectExpr(*map(quoted, self.schema.names))
 
     def _swap(self, rows: DataFrame, days: Days, clustered: bool = False) -> int:
-        count, written = self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
         replaced = {_partition_text(day) for day in days}
-        for values in self._partitions() if replaced else ():
-            if values[0] in replaced and values not in written:
-                self._empty(values)
-        return count
+        outdated = {values for values in self._partitions() if values[0] in replaced} if replaced else set()
+        measures = [self._written_partitions()] if outdated else []
+        written = self._write(rows, "overwrite", clustered, *measures, partitionOverwriteMode="dynamic")
+        for values in outdated.difference(map(tuple, written.get("partitions", ()))):
+            self._empty(values)
+        return written["rows"]
+
+    def _written_partitions(self) -> Column:
+        """An aggregate that lists the rows' partitions the way `_partitions` does."""
+        texts = (f"coalesce(nullif(string(p.{name}), ''), '{_NULL_PARTITION}')" for name in self.partition_by)
+        different = f"collect_set(struct({', '.join(self.partition_by)}))"
+        return F.expr(f"transform({different}, p -> array({', '.join(texts)}))").alias("partitions")
 
     def _empty(self, values: Sequence[str]) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
@@ -144,21 +152,19 @@ class Table:
             self.overwrite(literal_frame(self.spark, [], self.schema))
 
     def _write(
-        self, rows: DataFrame, mode: str, clustered: bool = False, **options: str
-    ) -> tuple[int, set[tuple[str, ...]]]:
-        """Write, and return the number of rows and the partition values that were written.
+        self, rows: DataFrame, mode: str, clustered: bool = False, *measures: Column, **options: str
+    ) -> dict[str, Any]:
+        """Write, and return the number of ``rows`` and the further measures of them.
 
-        Both are observed in the writing stage, where Spark counts a retried task only once.
+        All are observed in the writing stage, where Spark counts a retried task only once.
         """
         rows = rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
         if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
-        values = ", ".join(f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in self.partition_by)
-        seen = Observation()
-        rows = rows.observe(seen, F.expr("count(*) AS n"), F.expr(f"collect_set(array({values})) AS parts"))
+        observation = Observation()
+        rows = rows.observe(observation, F.count("*").alias("rows"), *measures)
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
-        written = seen.get
-        return written["n"], set(map(tuple, written["parts"]))
+        return observation.get
 
 
 class KeyedTable:

@@ -124,7 +124,7 @@ def test_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.conf.get.return_value = "hdfs:///shared"
-    assert scratch.new_folder(cluster, "step").startswith("hdfs:///shared/")
+    assert scratch.shared_folder(cluster) == "hdfs:///shared"
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster, "step")
