@@ -24,6 +24,7 @@ SUBJECTS: dict[str, list[Job]] = {
         land.land_weather_hourly,
         exports.export_clean_trips,
         exports.export_permits_text,
+        exports.register_tables,
     ],
     "Loading": [
         daily.daily_run,

@@ -1,9 +1,11 @@
-"""Publish tables as files for other teams."""
+"""Publish tables for other teams, as files or in the SQL catalog."""
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from hailstone.rules import valid_trips
 from hailstone.session import run_together
 from hailstone.sources import text
 from hailstone.sources.landed import Landed
+from hailstone.sources.literal import literal_frame
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def export_parquet(rows: DataFrame | None, path: str, *partition_by: str, clustered: bool = False) -> DataFrame:
     """Replace any earlier export at `path` with the rows as Parquet, and return them as read back."""
@@ -55,3 +60,28 @@ def export_permits_text(spark: SparkSession, data_dir: str, warehouse_dir: str |
         return written.select(F.lit(file_format).alias("file_format"), "*")
 
     return reduce(DataFrame.union, run_together(spark, [partial(export, name) for name in text.FORMATS]))
+
+
+def register_tables(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Make the warehouse's tables known to SQL under their names, such as raw.yellow_trips, and list them.
+
+    They are external tables: no data is copied. Run it again to pick up new tables and days.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    registered = []
+    for name in warehouse.table_names():
+        layer = name.partition(".")[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :path", {"path": warehouse.uri(layer)})
+        try:
+            if not spark.catalog.tableExists(name):
+                spark.catalog.createTable(name, warehouse.uri(name), "parquet")
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            log.warning("%s has no files yet and is left out", name)
+            continue
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
+        registered.append((name, warehouse.uri(name)))
+    return literal_frame(spark, registered, "table_name STRING, location STRING")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone import defaults, schemas
-from hailstone.functions.clock import hour_start, month_start
+from hailstone.functions.clock import HOUR, month_start, slot_number
 from hailstone.operators.batches import by_fetch_time
 from hailstone.sources.landed import Landed
 from hailstone.sources.raw_folder import RawFolder
@@ -34,10 +35,17 @@ def latest_starting(permits: DataFrame, limit: int) -> DataFrame:
     A plain top-k would send `limit` whole rows from every task to a single one. Counts per hour first show
     how far back the answer reaches, so that earlier rows are dropped where they are read.
     """
-    hours = permits.groupBy(hour_start("start_date").alias("hour")).count()
-    from_then_on = F.sum("count").over(Window.orderBy(F.desc("hour")))
-    needed = hours.withColumn("later", from_then_on - F.col("count")).where(f"later < {limit:d}")
-    contenders = permits.where(F.col("start_date") >= needed.select(F.min("hour")).scalar())
+    if limit < 1:
+        raise ValueError("The limit must be at least 1.")
+    hours = permits.where("start_date IS NOT NULL").groupBy(slot_number("start_date", HOUR)).count().collect()
+    first_hour, count = 0, 0
+    for hour, starts in sorted(hours, reverse=True):
+        if count < limit:
+            first_hour, count = hour, count + starts
+    contenders = permits.where(slot_number("start_date", HOUR) >= first_hour)
+    if (heats := math.isqrt(count // limit)) > 1:
+        # That last hour is crowded. With this many heats, the final is no larger than any one of them.
+        contenders = contenders.repartition(heats)
     order = [F.desc("start_date"), *(F.asc_nulls_last(c) for c in permits.columns if c != "start_date")]
     top = contenders.orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no"), "*")

@@ -44,6 +44,8 @@ WEATHER = RawTable("raw.weather", schemas.RAW_WEATHER, rules.WEATHER_RULES)
 ZONES = RawTable("raw.taxi_zones", schemas.RAW_ZONES, rules.ZONE_RULES)
 RAW_TABLES = (TRIPS, WEATHER, ZONES)
 
+TABLE_LAYERS = ("raw", "quarantine", "stg", "curated", "mart", "ops", "live")
+
 
 class Warehouse:
     """Parquet tables named ``layer.table``, each in the folder ``<root>/<layer>/<table>``.
@@ -73,6 +75,16 @@ class Warehouse:
         """The folder for a dotted name."""
         return f"{self.root}/{name.replace('.', '/')}"
 
+    def uri(self, name: str) -> str:
+        """The same as an absolute URI."""
+        file_system, located = files.locate(self.spark, self.path(name))
+        return file_system.makeQualified(located).toString()
+
+    def table_names(self) -> list[str]:
+        """The tables that have a folder."""
+        folders = files.matching(self.spark, f"{self.root}/{{{','.join(TABLE_LAYERS)}}}/[a-z]*")
+        return [".".join(folder.split("/")[-2:]) for folder in folders]
+
     def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         """A table, whether or not it has been written yet."""
         return Table(self.spark, self.path(name), schema.toNullable(), partition_by)

@@ -22,7 +22,10 @@ _PARSED_DOWNLOAD = schemas.struct(schemas.WEATHER_REQUEST, schemas.WEATHER_DOCUM
 
 
 def route_batch(rows: DataFrame, batch_id: int, *, raw: RawTable, clean: Table, quarantine: Table) -> None:
-    """Write each row to the clean table or to quarantine. A stop between the two writes repeats both."""
+    """Write each row to the clean table or to quarantine. A stop between the two writes repeats both.
+
+    Both writes read `rows`. Persist them first unless they come straight from Parquet, which is cheaper to reread.
+    """
     rejected = quality.rejected_rows(rows, raw.rules)
     records = quality.quarantine_records(rejected, raw.name, F.lit(datetime.now(UTC)))
     writes = [

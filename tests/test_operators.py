@@ -16,10 +16,11 @@ from hailstone.operators.lookup import Lookup
 from hailstone.operators.places import map_elements
 from hailstone.operators.ranking import sample_rows
 from hailstone.operators.spans import merge_spans
+from hailstone.plans.permits import events
 from hailstone.plans.places import flatten
 from hailstone.plans.weather import nested, series
 from hailstone.sources.literal import literal_frame
-from tests.builders import NAN, at, extract, frame, node, weather, write_tables
+from tests.builders import NAN, at, extract, frame, node, permit, weather, write_tables
 from tests.compare import assert_same_rows, records, tuples
 
 
@@ -84,6 +85,15 @@ def test_sample_gives_copies_the_same_chance_as_single_rows(spark):
     assert tuples(sample_rows(rows, ["id"], 2, 2, "place")) != drawn
 
 
+@pytest.mark.parametrize("limit", [1, 5, 6, 200, 1000])
+def test_latest_permits_cut_through_a_crowded_hour(spark, limit):
+    starts = ["2024-01-09 10:00"] * 5 + ["2024-01-08 10:30", "2024-01-08 10:00"] * 100 + ["2024-01-01 00:00"]
+    rows = [permit(number % 70, start) for number, start in enumerate(starts)]
+    wanted = sorted(rows, key=lambda row: (-row["start_date"].timestamp(), row["event_id"]))[:limit]
+    found = events.latest_starting(frame(spark, "permits", rows), limit)
+    assert_same_rows(records(found), [{"row_no": number, **row} for number, row in enumerate(wanted, 1)])
+
+
 def test_spans_merge_up_to_the_gap_and_under_a_long_span(spark):
     def span(first, last):
         return tuple(at("2025-03-09 01:30") + timedelta(minutes=minutes) for minutes in (first, last))

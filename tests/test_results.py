@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -26,14 +27,30 @@ def stated_result(job):
 STATED = {name: sql for name, job in JOBS.items() if (sql := stated_result(job))}
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def check(spark, name, folder):
     assert_matches_sql(JOBS[name](spark, folder).drop(*RUN_TIMES.get(name, [])), folder, STATED[name])
 
 
+@pytest.fixture(scope="class")
+def checks(request, spark):
+    """Start the class's selected checks, a few at a time: on tables this small, one job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryStatedResult:
+    @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+    @pytest.mark.parametrize("name", STATED)
+    def test_job_matches_its_sql(self, checks, name, tables):
+        checks[name, tables].result()
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("name", ["curated_trips", "fare_outliers", "permit_window_pickups", "pois_in_areas"])
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATED[name])
+    check(spark, name, awkward_dir)

@@ -15,7 +15,7 @@ from hailstone import schemas, scratch
 from hailstone.operators.conform import conform
 from hailstone.operators.documents import parse_documents
 from hailstone.plans.landing import exports, land
-from hailstone.plans.loading import daily
+from hailstone.plans.loading import daily, ingest
 from hailstone.plans.places import flatten
 from hailstone.sources import text
 from hailstone.sources.landed import Landed
@@ -23,7 +23,7 @@ from hailstone.sources.literal import literal_frame
 from hailstone.sources.raw_folder import RawFolder
 from hailstone.sources.warehouse import Warehouse
 from tests import awkward
-from tests.builders import NAN, at, day, document, frame, node, permit, trip, write_tables
+from tests.builders import NAN, at, csv_lines, day, document, frame, node, permit, trip, write_tables
 from tests.compare import records, tuples
 
 
@@ -160,3 +160,16 @@ def test_export_replaces_an_earlier_one_and_needs_input(spark, data_dir, warehou
         exports.export_parquet(None, warehouse_dir)
     with pytest.raises(ValueError, match="csv, json"):
         exports.export_text(spark.range(1), warehouse_dir, "xml")
+
+
+def test_registered_tables_answer_sql_and_pick_up_new_days(spark, data_dir, warehouse_dir):
+    write_tables(data_dir, trip_files=[trip(passenger_count=0), trip("2025-01-02 10:00")], zone_csv=csv_lines())
+    daily.daily_run(spark, data_dir, warehouse_dir)
+    registered = exports.register_tables(spark, data_dir, warehouse_dir)
+    assert [name for name, _ in tuples(registered)] == ["quarantine.dq_failures", "raw.taxi_zones", "raw.yellow_trips"]
+    rejects = spark.sql("SELECT source_table, ingestion_date FROM quarantine.dq_failures")
+    assert tuples(rejects) == [("raw.yellow_trips", day("2025-01-01"))]
+
+    ingest.ingest_trips(spark, data_dir, warehouse_dir, run_date=day("2025-01-02"))
+    exports.register_tables(spark, data_dir, warehouse_dir)
+    assert spark.table("raw.yellow_trips").count() == 2
