@@ -55,6 +55,7 @@ SUBJECTS: dict[str, list[Job]] = {
         metrics.dq_daily_metrics,
         metrics.dq_rule_counts,
         metrics.dq_reasons_by_vendor,
+        metrics.dq_rule_change_impact,
         metrics.unknown_zone_ids,
     ],
     "Exploration": [
@@ -81,6 +82,7 @@ SUBJECTS: dict[str, list[Job]] = {
         series.fill_weather_gaps,
         series.daily_weather_summary,
         series.weather_site_bias,
+        series.weather_refetch_list,
     ],
     "Permits": [
         events.latest_permits,

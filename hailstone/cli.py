@@ -30,6 +30,7 @@ _OPTION_HELP = {
     "last_day": "last day of the range, included",
     "first_month": "first month of the range, as YYYY-MM",
     "last_month": "last month of the range, included",
+    "fetched_from": "merge only the downloads from this UTC day on",
     "force": "reload days even if their row counts agree",
     "append": "add to the earlier rejects of the same days instead of replacing them",
     "rules": "JSON file that maps each rule's label to the SQL condition under which a row fails",

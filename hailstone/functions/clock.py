@@ -11,7 +11,7 @@ EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MINUTE = 60
 HOUR = 3600
 
-_ISO_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d\z"
+_ISO_MINUTE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 
 
 def slot_number(time: str, seconds: int) -> Column:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def by_fetch_time(downloads: DataFrame, batches: int) -> list[DataFrame]:
-    """Consecutive ranges of ``fetched_at`` with about equally many rows. Every row is in exactly one."""
+def by_fetch_time(downloads: DataFrame, batches: int, fetched_from: date | None = None) -> list[DataFrame]:
+    """Consecutive ranges of ``fetched_at`` with about equally many rows.
+
+    Every row is in exactly one, or every row from the UTC day `fetched_from` on if that is given.
+    """
     if batches < 1:
         raise ValueError("There must be at least one batch.")
+    if fetched_from:
+        downloads = downloads.where(f"fetched_at >= TIMESTAMP_LTZ '{fetched_from} 00:00:00Z'")
     shares = [number / batches for number in range(1, batches + 1)]
     ends = downloads.agg(F.percentile_approx(F.unix_micros("fetched_at"), shares, 100)).first()[0] or []
     parts, rest = [], downloads

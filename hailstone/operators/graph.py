@@ -5,6 +5,8 @@ Each runs until its answer has settled, and saves its state to the shared folder
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, count = scratch.save_and_measure(proper.distinct(), F.count("*"))
         if parents and not count:
             break
-        rank = f"xxhash64({{}}, {len(parents)})"
-        own, other = rank.format("src"), rank.format("dst")
+        own, other = (f"xxhash64({node}, {len(parents)})" for node in ("src", "dst"))
         choice = F.expr(f"min_by(IF({own} < {other}, src, dst), least({own}, {other})) AS component")
         parent = links.groupBy("src").agg(choice).withColumnRenamed("src", "node")
         parents.append(parent)
@@ -50,31 +51,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each ``node`` and its ``score``, for edges with a positive ``weight``. The scores sum to 1.
 
-    Random jumps, and all that leaves a node without edges, pass through one added hub (a null node) that
-    feeds every node evenly. A step is then a single join and sum, with no total to work out in between.
+    It stops once a step changes all scores together by no more than `tolerance`. Every step shrinks that change
+    at least by the damping factor, which limits how many there can be.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("The damping must be at least 0 and below 1.")
-    ends = edges.selectExpr("inline(array(struct(src AS node, weight), struct(dst AS node, 0 AS weight)))")
-    nodes = scratch.save(ends.groupBy("node").agg(F.expr("sum(weight) AS weight_out")))
-    follow, jump = f"{damping!r}D", f"{1 - damping!r}D"
-    along_edges = edges.join(nodes, F.expr("src = node")).selectExpr(
-        "src", "dst", f"{follow} * weight / weight_out AS share"
-    )
-    to_hub = nodes.selectExpr("node", "NULL", f"IF(weight_out > 0, {jump}, 1)")
-    from_hub = nodes.selectExpr("NULL", "node", f"{follow} / {max(nodes.count(), 1)}")
-    at_hub = edges.sparkSession.sql(f"SELECT NULL, NULL, {jump}")
-    moves = scratch.save(along_edges.union(to_hub).union(from_hub).union(at_hub))
-
-    # Each node carries its score after the latest step and after the one before.
-    scores = moves.where("src IS NULL").selectExpr("dst node", "share score", "double(dst IS NULL) earlier")
+    if not 0 < damping < 1:
+        raise ValueError("The damping must lie between 0 and 1.")
+    moves = scratch.save(_moves_with_hub(edges, damping))
+    # Each node carries its score after the latest step and after the one before. Everything starts at the hub.
+    scores = moves.where("src IS NULL").selectExpr("dst AS node", "share AS score", "double(dst IS NULL) AS earlier")
     received = [F.expr("sum(score * share) AS score"), F.expr("sum(earlier * share) AS earlier")]
-    change = 1.0
-    while change > tolerance:
+    for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_SAVE)):
         for _ in range(_STEPS_PER_SAVE):
-            moved = scores.join(moves, F.expr("node <=> src"))
-            scores = moved.groupBy(F.expr("dst AS node")).agg(*received)
+            scores = scores.join(moves, F.expr("node <=> src")).groupBy(F.expr("dst AS node")).agg(*received)
         scores, change = scratch.save_and_measure(scores, F.expr("sum(abs(score - earlier))"))
+        if change <= tolerance:
+            break
     real = scores.where("node IS NOT NULL")
     return real.select("node", (F.col("score") / real.select(F.sum("score")).scalar()).alias("score"))
 
@@ -108,3 +99,19 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         f"shiftright(length, {_EDGE_COUNT_BITS}) AS cost",
         f"int(length % {2**_EDGE_COUNT_BITS}) AS hops",
     )
+
+
+def _moves_with_hub(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``src`` passes to each ``dst`` in one step.
+
+    Random jumps, and all that leaves a node without edges, pass through one added hub (a null node) that
+    feeds every node evenly. A step is then a single join and sum, with no total to work out in between.
+    """
+    ends = edges.selectExpr("inline(array(struct(src AS node, weight), struct(dst AS node, 0 AS weight)))")
+    nodes, count = scratch.save_and_measure(ends.groupBy("node").agg(F.expr("sum(weight) AS leaving")), F.count("*"))
+    follow, jump = f"{damping!r}D", f"{1 - damping!r}D"
+    along_edges = edges.join(nodes, F.expr("src = node")).selectExpr("src", "dst", f"{follow} * weight / leaving")
+    to_hub = nodes.selectExpr("node", "NULL", f"IF(leaving > 0, {jump}, 1)")
+    from_hub = nodes.selectExpr("NULL", "node", f"{follow} / {max(count, 1)}")
+    at_hub = edges.sparkSession.sql(f"SELECT NULL, NULL, {jump}")
+    return along_edges.union(to_hub).union(from_hub).union(at_hub).toDF("src", "dst", "share")

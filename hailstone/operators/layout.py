@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few tasks; a larger scan is left as it is.
 
-    Spark splits files by size, and compressed documents take far longer to unpack than their size suggests.
+    Spark splits files by size, which underrates rows that are costly to process, such as compressed documents.
     """
     return scan if _fills_cluster(scan) else scan.repartition(_cores(scan))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from statistics import fmean, median
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -23,45 +22,43 @@ _KMEANS_STARTS = 20
 _KMEANS_MAX_STEPS = 1000
 
 
-def forecast_demand(trips: DataFrame, test_from: date) -> DataFrame:
-    """Forecast and actual pickups for every zone seen in training, in every hour of every test day.
+def weekly_rates(counts: DataFrame) -> DataFrame:
+    """From ``trips`` per zone, ``day`` and ``hour``: each zone's ``forecast_trips`` for every hour of the week.
 
-    The forecast is the zone's mean trips per day, times the city's factor for that day of the week, times
-    the hour's share of a working or weekend day. A quiet zone borrows those shares from the whole city.
+    That is the zone's trips, times the share of all trips that such a weekday has, times the hour's share of a
+    working or weekend day. A quiet zone borrows those hourly shares from the whole city.
     """
+    slot = ["pulocationid", "weekend", "hour"]
+    every_slot = (
+        counts.select("pulocationid")
+        .distinct()
+        .selectExpr("*", "explode(array(false, true)) AS weekend")
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour", "0L AS trips")
+    )
+    seen = counts.withColumn("weekend", is_weekend("day")).select(*slot, "trips")
+    zone_hours = seen.union(every_slot).groupBy(*slot).agg(F.expr("sum(trips) AS trips"))
+    city_hours = zone_hours.groupBy("weekend", "hour").agg(F.expr("sum(trips) + 1 AS city_trips"))
+
+    whole_day = Window.partitionBy("pulocationid", "weekend")
+    city_share = F.col("city_trips") / F.sum("city_trips").over(whole_day)
+    hour_share = (F.col("trips") + _PRIOR_TRIPS * city_share) / (F.sum("trips").over(whole_day) + _PRIOR_TRIPS)
+    zone_trips = F.sum("trips").over(Window.partitionBy("pulocationid"))
+    rhythms = zone_hours.join(city_hours, ["weekend", "hour"]).select(*slot, (zone_trips * hour_share).alias("weight"))
+    rates = rhythms.join(_weekday_shares(counts), "weekend")
+    return rates.selectExpr("pulocationid", "weekday", "hour", "weight * day_share AS forecast_trips")
+
+
+def forecast_demand(trips: DataFrame, test_from: date) -> DataFrame:
+    """Forecast and actual pickups for every zone seen in training, in every hour of every test day."""
     counts = scratch.save(
         valid_trips(trips)
         .selectExpr("pulocationid", "date(tpep_pickup_datetime) AS day", "hour(tpep_pickup_datetime) AS hour")
         .groupBy("pulocationid", "day", "hour")
         .agg(F.count("*").alias("trips"))
-        .withColumns({"weekday": F.weekday("day"), "weekend": is_weekend("day")})
     )
     training, test = counts.where(F.col("day") < test_from), counts.where(F.col("day") >= test_from)
-
-    # The city-wide figures have one row per calendar day, or per hour of the two kinds of day.
-    city_days = counts.groupBy("day").agg(F.sum("trips").alias("trips")).collect()
-    known_days = [row for row in city_days if row.day < test_from]
-    test_days = [row.day for row in city_days if row.day >= test_from]
-    city_hours = {(r.weekend, r.hour): r[2] for r in training.groupBy("weekend", "hour").sum("trips").collect()}
-    weekday_factor = F.lit(_weekday_factors(dict(known_days)))[F.col("weekday")]
-    city_share = F.lit(_hour_shares(city_hours))[F.expr("int(weekend) * 24 + hour")]
-
-    by_slot = ", ".join(f"sum(IF(int(weekend) * 24 + hour = {slot}, trips, 0))" for slot in range(48))
-    zones = training.groupBy("pulocationid").agg(
-        F.expr(f"array({by_slot}) AS by_slot"),
-        F.expr("array(sum(IF(weekend, 0, trips)), sum(IF(weekend, trips, 0))) AS by_kind"),
-        F.expr(f"sum(trips) / {max(len(known_days), 1)} AS per_day"),
-    )
-    grid = (
-        zones.withColumn("day", F.explode(F.lit(test_days).cast("array<date>")))
-        .withColumn("hour", F.expr("explode(sequence(0, 23))"))
-        .withColumns({"weekday": F.weekday("day"), "weekend": is_weekend("day")})
-    )
-    own_trips, own_total = F.expr("by_slot[int(weekend) * 24 + hour]"), F.expr("by_kind[int(weekend)]")
-    share = (own_trips + _PRIOR_TRIPS * city_share) / (own_total + _PRIOR_TRIPS)
-    forecasts = grid.select(
-        "pulocationid", "day", "hour", (F.col("per_day") * weekday_factor * share).alias("forecast_trips")
-    )
+    test_days = test.selectExpr("day", "weekday(day) AS weekday").distinct()
+    forecasts = weekly_rates(training).join(test_days, "weekday")
     return forecasts.join(test, ["pulocationid", "day", "hour"], "left").selectExpr(
         "pulocationid",
         "timestampadd(HOUR, hour, CAST(day AS TIMESTAMP_NTZ)) AS local_hour",
@@ -105,17 +102,15 @@ def zone_demand_clusters(
     return cluster_rhythms(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), groups)
 
 
-def _weekday_factors(trips_by_day: dict[date, int]) -> list[float]:
-    """How busy Monday to Sunday are against the mean day. Medians, as days can be cut short or doubled."""
-    mean = fmean(trips_by_day.values()) if trips_by_day else 1.0
-    samples = ([n for day, n in trips_by_day.items() if day.weekday() == weekday] for weekday in range(7))
-    return [median([*sample, mean]) / mean for sample in samples]
-
+def _weekday_shares(counts: DataFrame) -> DataFrame:
+    """The share of all trips that falls on one typical Monday, Tuesday and so on.
 
-def _hour_shares(trips_by_hour: dict[tuple[bool, int], int]) -> list[float]:
-    """The share of each hour in a working day, then in a weekend day; even shares if nothing is known."""
-    kinds = [[trips_by_hour.get((weekend, hour), 0) + 1 for hour in HOURS] for weekend in (False, True)]
-    return [trips / sum(hours) for hours in kinds for trips in hours]
+    Typical is the median, as days can be cut short or doubled. A weekday that was never seen is an average day.
+    """
+    days = counts.groupBy("day").agg(F.expr("sum(trips) AS trips"))
+    typical = "coalesce(median(trips) FILTER (WHERE weekday(day) = weekday), avg(trips))"
+    weekdays = days.selectExpr("*", "explode(sequence(0, 6)) AS weekday").groupBy("weekday")
+    return weekdays.agg(F.expr("weekday >= 5 AS weekend"), F.expr(f"{typical} / sum(trips) AS day_share"))
 
 
 def _settled_groups(zones: DataFrame, groups: int) -> DataFrame:

@@ -84,10 +84,15 @@ def latest_permits(
 
 
 def upsert_permits(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    fetched_from: date | None = None,
+    batches: int = 2,
 ) -> DataFrame:
     """Merge repeated permit downloads into a table with one row per event occurrence, and return it."""
     table = current_permits(Warehouse(spark, data_dir, warehouse_dir))
-    for downloads in by_fetch_time(Landed(spark, data_dir).permits(), batches):
+    for downloads in by_fetch_time(Landed(spark, data_dir).permits(), batches, fetched_from):
         merge_permits(table, downloads)
     return table.read()

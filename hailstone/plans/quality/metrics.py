@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import month_start
+from hailstone.functions.values import cents
 from hailstone.operators import quality
 from hailstone.operators.quality import Rule
+from hailstone.periods import ALL_DAYS, Period
+from hailstone.rules import PROPOSED_TRIP_RULES
 from hailstone.sources.warehouse import RAW_TABLES, TRIPS, ZONES, Warehouse
 
 
@@ -53,6 +57,23 @@ def reasons_by(rows: DataFrame, rules: Sequence[Rule], group: str, share: str) -
     )
 
 
+def compare_rules(trips: DataFrame, current: Sequence[Rule], proposed: Sequence[Rule]) -> DataFrame:
+    """Per day: the trips that would change sides under the proposed rules, and the valid revenue gained or lost."""
+    judged = trips.select(
+        "partition_date",
+        quality.fails_any(current).alias("fails_now"),
+        quality.fails_any(proposed).alias("fails_then"),
+        cents("total_amount").alias("cents"),
+    )
+    return judged.groupBy("partition_date").agg(
+        F.expr("count(*) AS trips"),
+        F.expr("count_if(fails_now) AS rejected_now"),
+        F.expr("count_if(fails_then AND NOT fails_now) AS newly_rejected"),
+        F.expr("count_if(fails_now AND NOT fails_then) AS newly_valid"),
+        F.expr("sum(cents * (int(fails_now) - int(fails_then))) AS revenue_change_cents"),
+    )
+
+
 def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The positive zone ids at each trip end that the lookup lacks or holds only in rejected rows."""
     ends = trips.selectExpr(
@@ -73,10 +94,15 @@ def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return unknown.selectExpr("trip_end", "locationid", problem, "trips", "first_date", "last_date")
 
 
-def dq_daily_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store input, valid and invalid row counts per source and day, replacing earlier figures for them."""
+def dq_daily_metrics(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, first_day: date | None = None
+) -> DataFrame:
+    """Store input, valid and invalid row counts per source and day, replacing earlier figures for them.
+
+    With a first day, only the days from then on are counted anew. The whole table is returned.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    figures = _for_each_source(warehouse, daily_counts)
+    figures = _for_each_source(warehouse, daily_counts, Period(first_day))
     keys = ["source_table", "metric_date"]
     table = warehouse.keyed_table("ops.dq_daily_metrics", figures.schema, keys, month_start("metric_date"))
     table.upsert(figures)
@@ -94,6 +120,13 @@ def dq_reasons_by_vendor(spark: SparkSession, data_dir: str, warehouse_dir: str
     return reasons_by(trips, TRIPS.rules, "vendorid", "vendor_share")
 
 
+def dq_rule_change_impact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, rules: Sequence[Rule] = PROPOSED_TRIP_RULES
+) -> DataFrame:
+    """Before the trip rules are replaced by others, show what that would do to each day's trips and revenue."""
+    return compare_rules(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), TRIPS.rules, rules)
+
+
 def unknown_zone_ids(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find zone ids that pass the trip rules but have no usable row in the zone lookup."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
@@ -101,10 +134,10 @@ def unknown_zone_ids(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def _for_each_source(
-    warehouse: Warehouse, measure: Callable[[DataFrame, Sequence[Rule]], DataFrame]
+    warehouse: Warehouse, measure: Callable[[DataFrame, Sequence[Rule]], DataFrame], period: Period = ALL_DAYS
 ) -> DataFrame:
     frames = (
-        measure(warehouse.read(raw), raw.rules).select(F.lit(raw.name).alias("source_table"), "*")
+        measure(warehouse.read(raw, period), raw.rules).select(F.lit(raw.name).alias("source_table"), "*")
         for raw in RAW_TABLES
     )
     return reduce(DataFrame.union, frames)

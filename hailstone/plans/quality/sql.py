@@ -1,12 +1,14 @@
 """What the quality jobs return, as DuckDB SQL."""
 
 from hailstone.plans.sql import (
+    SECONDS,
     TAGGED_TRIPS,
     TAGGED_WEATHER,
     TAGGED_ZONES,
     TRIP_LABELS,
     WEATHER_LABELS,
     ZONE_LABELS,
+    cents,
 )
 
 VALIDATE_TRIPS = f"{TAGGED_TRIPS} WHERE partition_date >= '2025-01-01'"
@@ -74,6 +76,18 @@ SELECT *,
     (row_number() OVER (PARTITION BY vendorid ORDER BY rejected_rows DESC, failure_reason))::INT AS reason_rank
 FROM reasons r"""
 
+DQ_RULE_CHANGE_IMPACT = f"""
+WITH judged AS (
+    SELECT partition_date, {cents("total_amount")} AS amount, len(dq_failures) = 0 AS valid_now,
+        (valid_now OR (len(dq_failures) = 1 AND passenger_count IS NULL))
+        AND (fare_amount < 0 OR (NOT isnan(trip_distance) AND trip_distance * 3600 > 100 * {SECONDS})) IS NOT TRUE
+        AS valid_then
+    FROM ({TAGGED_TRIPS}))
+SELECT partition_date, count(*) AS trips, count(*) FILTER (NOT valid_now) AS rejected_now,
+    count(*) FILTER (valid_now > valid_then) AS newly_rejected, count(*) FILTER (valid_now < valid_then) AS newly_valid,
+    (sum(amount * valid_then::INT) - sum(amount * valid_now::INT))::BIGINT AS revenue_change_cents
+FROM judged GROUP BY ALL"""
+
 UNKNOWN_ZONE_IDS = """
 WITH uses AS (
     SELECT 'pickup' AS trip_end, pulocationid AS id, partition_date FROM yellow_trips

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailstone import scratch
+from hailstone import defaults, scratch
 from hailstone.functions.clock import EPOCH, HOUR, slot_number
 from hailstone.operators.batches import by_fetch_time
 from hailstone.operators.lookup import Lookup
@@ -108,12 +110,39 @@ def site_deviations(readings: DataFrame, max_bias_c: float) -> DataFrame:
     return days.withColumn("is_suspect", F.expr(f"round(abs(bias_c), 6) > {max_bias_c}"))
 
 
+def incomplete_ranges(responses: DataFrame, first_day: date) -> DataFrame:
+    """Each site's runs of UTC days that lack a plausible temperature or precipitation for some whole hour.
+
+    A site's days run from `first_day` to the last that was asked for, whether or not each was downloaded.
+    """
+    recent = responses.where(F.col("end_date") >= first_day)
+    last_days = recent.groupBy(*SITE).agg(F.max("end_date").alias("last_day"))
+    calendar = last_days.selectExpr(*SITE, f"explode(sequence(DATE '{first_day}', last_day)) AS day")
+    usable = current_readings(recent).where(f"minute(ts_utc) = 0 AND {_PLAUSIBLE_TEMPERATURE} AND precip_mm >= 0")
+    present = usable.groupBy(*SITE, F.expr("CAST(ts_utc AS DATE) AS day")).count()
+    lacking = calendar.join(present, [*SITE, "day"], "left").withColumn("missing", F.expr("24 - coalesce(count, 0)"))
+    # Along consecutive days, the day less its rank stays the same.
+    run = F.unix_date("day") - F.row_number().over(Window.partitionBy(*SITE).orderBy("day"))
+    return (
+        lacking.where("missing > 0")
+        .withColumn("run", run)
+        .groupBy(*SITE, "run")
+        .agg(F.expr("min(day) AS start_date"), F.expr("max(day) AS end_date"), F.expr("sum(missing) AS missing_hours"))
+        .drop("run")
+    )
+
+
 def upsert_weather_hourly(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    fetched_from: date | None = None,
+    batches: int = 2,
 ) -> DataFrame:
     """Merge overlapping and revised downloads into one hourly table in which the latest reading wins."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    for responses in by_fetch_time(Landed(spark, data_dir).weather_responses(), batches):
+    for responses in by_fetch_time(Landed(spark, data_dir).weather_responses(), batches, fetched_from):
         table = merge_readings(warehouse, responses)
     return table.read().select(*READING, "temp_c", "precip_mm", "response_id")
 
@@ -131,3 +160,8 @@ def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_site_bias(spark: SparkSession, data_dir: str, *, max_bias_c: float = 3.0) -> DataFrame:
     """Compare each site's day with the other sites, to find wrong temperatures that are within the limits."""
     return site_deviations(current_readings(Landed(spark, data_dir).weather_responses()), max_bias_c)
+
+
+def weather_refetch_list(spark: SparkSession, data_dir: str, *, first_day: date = defaults.RUN_DATE) -> DataFrame:
+    """List the sites and date ranges to download again, because hours are missing, null or impossible."""
+    return incomplete_ranges(Landed(spark, data_dir).weather_responses(), first_day)

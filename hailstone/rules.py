@@ -21,6 +21,15 @@ TRIP_RULES = (
     ),
 )
 
+# A candidate for comparison, not in force: an unreported passenger count passes, and fare and speed are checked.
+PROPOSED_TRIP_RULES = (
+    TRIP_RULES[0],
+    Rule("Invalid passenger count (<=0)", "passenger_count <= 0"),
+    *TRIP_RULES[2:],
+    Rule("Negative fare", "fare_amount < 0"),
+    Rule("Unrealistic speed (>100 mph)", f"nanvl(trip_distance, NULL) * 3600 > 100 * {TRIP_SECONDS}"),
+)
+
 TRIP_RULE_INPUTS = (
     "tpep_pickup_datetime",
     "tpep_dropoff_datetime",

@@ -1,9 +1,11 @@
 """Loads decide by counts, touch only their own days, and can be started again after a stop."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from hailstone.operators.layout import is_clustered
 from hailstone.plans.loading import daily, ingest, repair
 from hailstone.plans.loading.reconcile import choose_action
 from hailstone.plans.marts import curated, revenue
@@ -15,6 +17,7 @@ from tests.builders import (
     csv_lines,
     data_files,
     day,
+    deliver,
     document,
     later,
     response,
@@ -116,6 +119,17 @@ def test_unfinished_copy_of_the_snapshot_is_never_used(warehouse):
     assert warehouse.writable(TRIPS).read().count() == 5
 
 
+def test_snapshot_that_lies_by_day_is_copied_file_for_file(spark, data_dir, warehouse_dir):
+    deliveries = 2 * spark.sparkContext.defaultParallelism
+    for number in range(deliveries):
+        deliver(data_dir, "yellow_trips", [trip(partition_date=day("2025-01-01") + timedelta(number))] * 3)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    snapshot = warehouse.read(TRIPS)
+    assert is_clustered(snapshot, "partition_date")
+    assert tuples(warehouse.writable(TRIPS).read()) == tuples(snapshot)
+    assert len(data_files(warehouse_dir)) == deliveries
+
+
 def test_weather_reloads_once_and_an_unreadable_day_stays(spark, warehouse, data_dir):
     def load(run_date):
         rows = ingest.ingest_weather(spark, data_dir, warehouse.root, run_date=day(run_date))

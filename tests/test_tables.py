@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from hailstone import scratch
 from hailstone.operators.batches import by_fetch_time
 from hailstone.periods import Period, days_of, months_between
+from hailstone.plans.permits.events import upsert_permits
 from hailstone.schemas import BIGINT, DATE, STRING, struct
 from hailstone.sources.literal import literal_frame
 from hailstone.sources.table import KeyedTable, Table
-from tests.builders import data_files, frame, later, permit, stopping
+from tests.builders import data_files, frame, later, permit, stopping, write_tables
 from tests.compare import tuples
 
 SCHEMA = struct(day=DATE, key=STRING, value=BIGINT)
@@ -105,6 +106,14 @@ def test_batches_hold_every_download_once(spark, hours):
     assert len(batches) >= min(len(set(hours)), 3)
 
 
+def test_later_downloads_are_merged_into_what_is_stored(spark, data_dir, warehouse_dir):
+    write_tables(data_dir, permits=[permit(1), permit(2)])
+    upsert_permits(spark, data_dir, warehouse_dir)
+    write_tables(data_dir, permits=[permit(1, event_name="Amended", fetched_at=later(22)), permit(3)])
+    current = upsert_permits(spark, data_dir, warehouse_dir, fetched_from=later(22).date())
+    assert tuples(current.select("event_id", "event_name")) == [(1, "Amended"), (2, "Parade")]
+
+
 def test_month_ranges_are_inclusive_and_may_be_reversed():
     assert months_between("2024-11", "2025-02") == ["2024-11", "2024-12", "2025-01", "2025-02"]
     assert months_between("2025-02", "2024-11") == []
