@@ -4,7 +4,7 @@
 
     trips/yellow/2024/yellow_tripdata_2024-01.parquet      a month as downloaded
     trips/yellow/folder_year=2024/file_month=2024-01/      a month as landed by Spark
-    geo/taxi_zone_lookup.csv
+    geo/<name>.csv
     weather/<name>[_<lat>_<lon>]_<first day>_<last day>.json
     events/<name>.json
     pois/<name>.json
@@ -52,8 +52,11 @@ class RawFolder:
 
     @property
     def zones_path(self) -> str:
-        """The zone lookup."""
-        return f"{self.root}/geo/taxi_zone_lookup.csv"
+        """The zone lookup: the one CSV that is there, or else where it is to be landed."""
+        present = files.matching(self.spark, f"{self.root}/geo/*.csv")
+        if len(present) > 1:
+            raise ValueError(f"There is more than one zone lookup: {', '.join(present)}.")
+        return present[0] if present else f"{self.root}/geo/zones.csv"
 
     def trip_file_path(self, month: str) -> str:
         """Where a downloaded month belongs."""

@@ -16,11 +16,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hailstone.functions.values import quoted
 from hailstone.operators.ranking import latest
-from hailstone.periods import ALL_DAYS, Period
+from hailstone.periods import ALL_DAYS, Period, is_one_of
 from hailstone.schemas import DATE, struct
 from hailstone.sources import files
 from hailstone.sources.literal import literal_frame
@@ -46,15 +47,22 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def is_stream_sink(self) -> bool:
+        """Whether a stream appends to the table. Its log then says which files count, and only it may write."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def read(self, period: Period = ALL_DAYS) -> DataFrame:
         """The rows of a period; none if the table was never written."""
         if period != ALL_DAYS:
-            return self._scan([self._folder(day) for day in self.days(period)])
+            return self.read_days(self.days(period))
         return self._scan([self.path] if files.exists(self.spark, self.path) else [])
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of the given days. The files of other days are not even listed."""
         wanted = set(days)
+        if self.is_stream_sink:
+            return self.read().where(is_one_of(self.partition_by[0], wanted))
         return self._scan([self._folder(day) for day in self.days() if day in wanted])
 
     def days(self, period: Period = ALL_DAYS) -> list[date | None]:
@@ -73,6 +81,13 @@ class Table:
         self.recover()
         return self._write(rows, "append")["rows"]
 
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream exactly once. The table must be new, or that stream's already."""
+        if self.days() and not self.is_stream_sink:
+            raise ValueError(f"{self.path} holds rows of batch jobs, which a stream's log would hide.")
+        writer = self._arranged(rows).writeStream.format("parquet")
+        return writer.partitionBy(*self.partition_by).option("path", self.path)
+
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Replace the whole table."""
         files.check_replaceable(self.spark, self.path)
@@ -151,6 +166,10 @@ class Table:
         else:
             self.overwrite(literal_frame(self.spark, [], self.schema))
 
+    def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        declared = rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
+        return declared.hint("rebalance", *self.partition_by) if self.partition_by and not clustered else declared
+
     def _write(
         self, rows: DataFrame, mode: str, clustered: bool = False, *measures: Column, **options: str
     ) -> dict[str, Any]:
@@ -158,11 +177,10 @@ class Table:
 
         All are observed in the writing stage, where Spark counts a retried task only once.
         """
-        rows = rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
-        if self.partition_by and not clustered:
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self.is_stream_sink:
+            raise ValueError(f"{self.path} belongs to a stream; its readers would not see a batch write.")
         observation = Observation()
-        rows = rows.observe(observation, F.count("*").alias("rows"), *measures)
+        rows = self._arranged(rows, clustered).observe(observation, F.count("*").alias("rows"), *measures)
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
         return observation.get
 

@@ -74,5 +74,5 @@ def stream_reject_incidents(
     """Group arriving rejects into incidents per vendor and rule; a late row can join two into one."""
     stream = Stream(spark, data_dir, warehouse_dir, "reject_incidents", every_seconds)
     incidents = stream.warehouse.table("live.reject_incidents", _INCIDENTS, "rule_no")
-    stream.run(stream.read_trips("vendorid"), partial(merge_batch, incidents))
+    stream.run(stream.read_trips("vendorid").writeStream.foreachBatch(partial(merge_batch, incidents)))
     return incidents.read().drop("batch_id")

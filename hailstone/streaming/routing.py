@@ -38,11 +38,14 @@ def route_batch(rows: DataFrame, batch_id: int, *, raw: RawTable, clean: Table,
 def stream_ingest_trips(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every_seconds: int | None = None
 ) -> DataFrame:
-    """Load trip files into a day-partitioned raw table as they land, exactly once, and summarise each day."""
+    """Load trip files into the raw trip table as they land, exactly once, and summarise each day.
+
+    This takes the place of the daily trip load in a warehouse. All other jobs read the table as usual.
+    """
     stream = Stream(spark, data_dir, warehouse_dir, "ingest_trips", every_seconds)
-    table = stream.log_table("raw.streamed_trips", schemas.RAW_TRIPS, "partition_date")
+    table = stream.warehouse.raw_table(TRIPS)
     trips = loadable_trips(stream.read("trip_files", schemas.TRIP_FILES))
-    stream.run(trips.withColumn("ingestion_date", F.current_timestamp()), partial(append_once, table))
+    stream.run(table.stream_writer(trips.withColumn("ingestion_date", F.current_timestamp())))
     return table.read().groupBy("partition_date").agg(
         F.count("*").alias("trips"),
         F.expr("count_if(passenger_count IS NULL) AS null_passenger_rows"),
@@ -58,7 +61,7 @@ def stream_validate_trips(
     clean = stream.log_table("live.clean_trips", TRIPS.schema, "partition_date")
     quarantine = _quarantine(stream, TRIPS)
     route = partial(route_batch, raw=TRIPS, clean=clean, quarantine=quarantine)
-    stream.run(stream.read("yellow_trips", TRIPS.schema), route)
+    stream.run(stream.read("yellow_trips", TRIPS.schema).writeStream.foreachBatch(route))
     valid = clean.read().selectExpr("partition_date", "'valid' AS outcome")
     outcomes = valid.union(quarantine.read().select("ingestion_date", "failure_reason"))
     return outcomes.groupBy("partition_date", "outcome").agg(F.count("*").alias("trips"))
@@ -85,7 +88,7 @@ def stream_validate_weather(
         finally:
             parsed.unpersist()
 
-    stream.run(stream.read("weather_responses", schemas.WEATHER_RESPONSES), sort_downloads)
+    stream.run(stream.read("weather_responses", schemas.WEATHER_RESPONSES).writeStream.foreachBatch(sort_downloads))
     hour_count = "coalesce(array_size(hourly.time), 0) AS hour_count"
     rejects = quarantine.read().select(quality.restored_columns(_PARSED_DOWNLOAD), "failure_reason")
     return (

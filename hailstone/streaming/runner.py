@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hailstone import schemas
@@ -39,7 +40,7 @@ class Stream:
         self.warehouse = Warehouse(spark, root=warehouse_dir)
         self.name = name
         self._data_dir = data_dir
-        self._trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+        self._every_seconds = every_seconds
 
     def read(self, source: str, schema: StructType) -> DataFrame:
         """The rows of the files in the folder ``<source>.parquet``, as they arrive.
@@ -52,8 +53,9 @@ class Stream:
             rows = self.spark.read.schema(schema).parquet(folder)
             folder = self.warehouse.path(f"inbox.{self.name}.{source}")
             files.fill_once(self.spark, folder, lambda: _write_pieces(rows, folder, _MIN_BATCHES * cores))
-        waiting = files.matching(self.spark, f"{folder}/[^_.]*")
-        per_batch = min(math.ceil(len(waiting) / _MIN_BATCHES), _MAX_FILES_PER_CORE * cores) or cores
+        per_batch = _MAX_FILES_PER_CORE * cores
+        if not self._every_seconds and (backlog := files.matching(self.spark, f"{folder}/[^_.]*")):
+            per_batch = min(per_batch, math.ceil(len(backlog) / _MIN_BATCHES))
         return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
     def read_trips(self, *columns: str) -> DataFrame:
@@ -61,10 +63,12 @@ class Stream:
         fields = [schemas.RAW_TRIPS[name] for name in (*TRIP_RULE_INPUTS, *columns)]
         return self.read("yellow_trips", StructType(fields))
 
-    def run(self, rows: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-        """Pass each micro-batch and its id to `write_batch`. After a stop, the last one is passed again."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**self._trigger)
-        query = writer.option("checkpointLocation", self.warehouse.path(f"checkpoints.{self.name}")).start()
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run the stream from its checkpoint. After a stop, the last micro-batch is written again."""
+        checkpoint = self.warehouse.path(f"checkpoints.{self.name}")
+        interval = self._every_seconds
+        trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
+        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:
@@ -76,7 +80,7 @@ class Stream:
         Each batch merges only the totals that it changed. They are absolute, so merging twice is harmless.
         """
         table = self.warehouse.keyed_table(f"live.{self.name}", totals.schema, keys, month_start(time))
-        self.run(totals, lambda changed, _: table.upsert(changed), "update")
+        self.run(totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)))
         return table.read()
 
     def log_table(self, name: str, schema: StructType, *partition_by: str) -> Table:

@@ -153,7 +153,8 @@ def deliver(folder, name, rows):
     """Add one more file to the folder ``<name>.parquet``, as a source that is streamed would."""
     source = Path(folder, f"{name}.parquet")
     source.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), source / f"delivery-{len(list(source.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), source / "_upload")
+    (source / "_upload").rename(source / f"delivery-{len(list(source.iterdir()))}.parquet")
 
 
 def data_files(folder):

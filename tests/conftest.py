@@ -32,6 +32,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     return str(tmp_path / "data")

@@ -11,11 +11,6 @@ from tests.builders import day, trip, write_tables
 from tests.compare import run_sql, tuples
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def exact(folder, query):
     return sorted(tuple(row.values()) for row in run_sql(folder, query).to_pylist())
 
@@ -24,9 +19,9 @@ def about(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-def test_fare_quartiles_are_within_a_thousandth_of_their_rank(spark, folder):
-    fares = exact(folder, f"SELECT file_month, fare_amount FROM trip_files WHERE {IS_POSITIVE}")
-    found = tuples(estimates.approx_fare_quartiles(spark, folder))
+def test_fare_quartiles_are_within_a_thousandth_of_their_rank(spark, either_dir):
+    fares = exact(either_dir, f"SELECT file_month, fare_amount FROM trip_files WHERE {IS_POSITIVE}")
+    found = tuples(estimates.approx_fare_quartiles(spark, either_dir))
     assert [row[0] for row in found] == [*sorted({month for month, _ in fares}), "all"]
     for month, trips, *quartiles, spread in found:
         values = np.array([fare for filed, fare in fares if month in (filed, "all")])
@@ -36,11 +31,11 @@ def test_fare_quartiles_are_within_a_thousandth_of_their_rank(spark, folder):
             assert (values <= estimate).sum() >= (share - 0.001) * trips - 1
 
 
-def test_column_cardinalities(spark, folder):
+def test_column_cardinalities(spark, either_dir):
     values = {f.name: number(f.name) if f.dataType == schemas.DOUBLE else f.name for f in schemas.RAW_TRIPS}
     counts = (f"SELECT '{name}', count({x}), count(DISTINCT {x}) FROM yellow_trips" for name, x in values.items())
-    wanted = [(name, present, about(n)) for name, present, n in exact(folder, " UNION ALL ".join(counts))]
-    assert tuples(estimates.approx_column_cardinality(spark, folder)) == wanted
+    wanted = [(name, present, about(n)) for name, present, n in exact(either_dir, " UNION ALL ".join(counts))]
+    assert tuples(estimates.approx_column_cardinality(spark, either_dir)) == wanted
 
 
 def test_column_without_values_has_none_to_count(spark, data_dir):
@@ -48,21 +43,21 @@ def test_column_without_values_has_none_to_count(spark, data_dir):
     assert ("extra", 0, 0) in tuples(estimates.approx_column_cardinality(spark, data_dir))
 
 
-def test_busy_routes(spark, folder):
+def test_busy_routes(spark, either_dir):
     busy = """
         SELECT pulocationid, dolocationid, count(*) AS n, (sum(n) OVER ())::BIGINT AS total FROM yellow_trips
         WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL GROUP BY 1, 2 QUALIFY n >= 0.0045 * total"""
-    assert tuples(estimates.approx_busy_routes(spark, folder)) == exact(folder, busy)
+    assert tuples(estimates.approx_busy_routes(spark, either_dir)) == exact(either_dir, busy)
 
 
-def test_routes_by_period(spark, folder):
+def test_routes_by_period(spark, either_dir):
     periods = (
         f"""SELECT '{grain}', date_trunc('{grain}', partition_date)::DATE, count(*),
             count(DISTINCT (pulocationid, dolocationid)) FROM ({VALID_TRIPS}) GROUP BY 2"""
         for grain in ("day", "week", "month")
     )
-    wanted = [(*period, about(routes)) for *period, routes in exact(folder, " UNION ALL ".join(periods))]
-    assert tuples(estimates.approx_routes_by_period(spark, folder)) == wanted
+    wanted = [(*period, about(routes)) for *period, routes in exact(either_dir, " UNION ALL ".join(periods))]
+    assert tuples(estimates.approx_routes_by_period(spark, either_dir)) == wanted
 
 
 def test_weeks_are_answered_from_stored_days_whose_trips_are_gone(spark, data_dir, warehouse_dir):

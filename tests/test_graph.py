@@ -71,14 +71,14 @@ def test_shortest_paths_prefer_cheap_chains_then_few_hops(spark):
     assert (0, 6, 60, 5) in tuples(paths)
 
 
-def test_zone_flow_rank_is_the_fixed_point(spark, sample_dir):
-    edges = edges_from(sample_dir, f"SELECT pulocationid, dolocationid, count(*) FROM ({VALID_TRIPS}) GROUP BY ALL")
-    assert_same_rows(tuples(routes.zone_flow_rank(spark, sample_dir)), solved_ranks(edges))
+def test_zone_flow_rank_is_the_fixed_point(spark, either_dir):
+    edges = edges_from(either_dir, f"SELECT pulocationid, dolocationid, count(*) FROM ({VALID_TRIPS}) GROUP BY ALL")
+    assert_same_rows(tuples(routes.zone_flow_rank(spark, either_dir)), solved_ranks(edges))
 
 
-def test_zone_fastest_paths_are_the_shortest(spark, sample_dir):
+def test_zone_fastest_paths_are_the_shortest(spark, either_dir):
     legs = f"""
         SELECT pulocationid, dolocationid, list(seconds ORDER BY seconds)[ceil(count(*) / 2)::INT]
         FROM ({VALID_TRIPS}) WHERE seconds IS NOT NULL AND pulocationid <> dolocationid
         GROUP BY 1, 2 HAVING count(*) >= 3"""
-    assert tuples(routes.zone_fastest_paths(spark, sample_dir)) == all_shortest(edges_from(sample_dir, legs))
+    assert tuples(routes.zone_fastest_paths(spark, either_dir)) == all_shortest(edges_from(either_dir, legs))

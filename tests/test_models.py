@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailstone.defaults import TEST_FROM
+from hailstone.periods import days_of
 from hailstone.plans.models import anomalies, trips, zones
 from hailstone.plans.sql import VALID_TRIPS
 from hailstone.sources.warehouse import TRIPS, Warehouse
@@ -75,6 +76,15 @@ def test_generous_tips_are_ranked_above_others(spark, sample_dir):
     assert pairs_won / (generous * others) >= 0.7
 
 
+def test_tip_probabilities_are_the_rates_seen_in_training(spark):
+    rates = {None: 0.9, 1: 0.2, 2: 0.6}
+    rows = [trip(vendorid=v, tip_amount=2.0 * (n < 500 * rate)) for v, rate in rates.items() for n in range(500)]
+    rows += [trip(vendorid=1, tip_amount=NAN), trip(vendorid=1, payment_type=2, tip_amount=9.0)] * 300
+    rows += [trip(LATER, vendorid=vendor, tip_amount=50.0) for vendor in rates]
+    scored = trips.predict_generous_tips(frame(spark, "yellow_trips", rows), TEST_FROM)
+    assert dict(tuples(scored.select("vendorid", "probability"))) == pytest.approx(rates, abs=0.02)
+
+
 @pytest.mark.parametrize(("tips", "probability"), [([], 0.5), ([2.0, 5.0], 1.0), ([1.99], 0.0)])
 def test_tips_are_scored_with_null_inputs_and_one_class_or_none(spark, tips, probability):
     rows = [*(trip(tip_amount=tip) for tip in tips), trip(LATER, None, vendorid=None, ratecodeid=None)]
@@ -97,6 +107,18 @@ def test_forecast_covers_every_hour_and_beats_a_flat_rate(spark, scale, error_sh
     assert error <= error_share**2 * ((found.actual_trips - found.pulocationid.map(flat)) ** 2).mean()
 
 
+def test_forecast_learns_a_weekly_rhythm_despite_a_doubled_day_and_rejects(spark):
+    def pickups(start):
+        hour, count = ("22", 10) if start.weekday() >= 5 else ("08", 30)
+        return [trip(f"{start} {hour}:15")] * count + [trip(f"{start} 03:00", passenger_count=None)] * 20
+
+    rows = [row for start in days_of("2025-02") + days_of("2025-03")[:3] for row in pickups(start)]
+    rows += [*pickups(days_of("2025-02")[2]), trip(LATER, pulocationid=99)]
+    found = tuples(zones.forecast_demand(frame(spark, "yellow_trips", rows), TEST_FROM))
+    assert len(found) == 3 * 24
+    assert [row[3] for row in found] == pytest.approx([row[2] for row in found], abs=2)
+
+
 def test_forecast_does_not_depend_on_test_trips(spark, sample_dir):
     rows = Warehouse(spark, sample_dir).read(TRIPS)
     more = rows.union(rows.where(f"NOT {IS_TRAINING}").withColumn("pulocationid", F.lit(7)))
@@ -120,6 +142,15 @@ def test_zone_groups_are_a_settled_k_means(spark, sample_dir):
     assert_same_rows(found, zip(*(column.tolist() for column in columns), strict=True))
 
 
+def test_planted_rhythms_are_found(spark):
+    rows = [trip(pulocationid=None), trip(pulocationid=50, trip_distance=0.0)]
+    for zone_id in range(1, 21):
+        rows += [trip(f"2025-01-01 {6 * (zone_id % 4):02d}:00", pulocationid=zone_id)] * 30
+        rows += [trip(f"2025-01-01 {zone_id:02d}:30", None, pulocationid=zone_id, trip_distance=NAN)]
+    found = zones.cluster_rhythms(frame(spark, "yellow_trips", rows), 4).select("pulocationid", "cluster_no")
+    assert tuples(found) == [(zone_id, (zone_id - 1) % 4 + 1) for zone_id in range(1, 21)]
+
+
 def test_few_different_profiles_each_get_a_group(spark):
     pickups = {5: ["08"], 6: ["20", "09"], 7: ["08", "08"]}
     rows = [trip(f"2025-01-01 {hour}:00", pulocationid=z) for z, hours in pickups.items() for hour in hours]

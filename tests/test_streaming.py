@@ -1,19 +1,21 @@
 """Streams end at the batch answer, however rows arrive and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from hailstone import schemas
 from hailstone.catalog import JOBS
 from hailstone.sources.table import Table
-from hailstone.streaming import incidents, sql, totals
+from hailstone.streaming import incidents, routing, sql, totals
 from tests import awkward
-from tests.builders import at, deliver, stopping, trip, weather
+from tests.builders import at, data_files, day, deliver, stopping, trip, weather
 from tests.compare import assert_matches_sql, tuples
 
 SOURCES = {
-    "stream_ingest_trips": "trip_files",
     "stream_validate_trips": "yellow_trips",
     "stream_validate_weather": "weather_responses",
     "stream_hourly_zone_demand": "yellow_trips",
@@ -33,6 +35,31 @@ def test_batch_that_was_written_but_not_committed_counts_once(spark, data_dir, w
     assert_matches_sql(JOBS[name](spark, data_dir, warehouse_dir), data_dir, getattr(sql, name.upper()))
 
 
+def test_files_of_an_uncommitted_load_are_never_read(spark, data_dir, warehouse_dir):
+    for _ in range(2):
+        deliver(data_dir, "trip_files", [trip(), trip("2025-01-02 10:00")])
+        routing.stream_ingest_trips(spark, data_dir, warehouse_dir)
+    # As if the second run had stopped after writing its data files.
+    for log in ("checkpoints/ingest_trips/commits", "raw/yellow_trips/_spark_metadata"):
+        for entry in Path(warehouse_dir, log).glob("*1*"):
+            entry.unlink()
+    assert_matches_sql(routing.stream_ingest_trips(spark, data_dir, warehouse_dir), data_dir, sql.STREAM_INGEST_TRIPS)
+    assert len(data_files(warehouse_dir)) == 6
+
+    validated = JOBS["validate_trips"](spark, data_dir, warehouse_dir, run_date=day("2025-01-02"))
+    assert validated.columns == [*schemas.RAW_TRIPS.names, "dq_failures"]
+    assert validated.where("ingestion_date IS NOT NULL").count() == 2
+
+
+@pytest.mark.parametrize("names", [("ingest_trips", "stream_ingest_trips"), ("stream_ingest_trips", "ingest_trips")])
+def test_daily_and_streamed_loads_refuse_to_share_a_table(spark, data_dir, warehouse_dir, names):
+    deliver(data_dir, "trip_files", [trip()])
+    JOBS[names[0]](spark, data_dir, warehouse_dir)
+    deliver(data_dir, "trip_files", [trip()])
+    with pytest.raises(ValueError, match="stream"):
+        JOBS[names[1]](spark, data_dir, warehouse_dir)
+
+
 def test_stop_between_the_clean_and_the_quarantine_write(spark, data_dir, warehouse_dir):
     validate = JOBS["stream_validate_trips"]
     deliver(data_dir, "yellow_trips", [trip(), trip(), trip(passenger_count=0)])
@@ -44,7 +71,7 @@ def test_stop_between_the_clean_and_the_quarantine_write(spark, data_dir, wareho
 
 def test_late_failure_joins_two_incidents_across_months(spark, data_dir, warehouse_dir):
     def arrive(*pickups):
-        deliver(data_dir, "yellow_trips", [trip(time, passenger_count=0, vendorid=None) for time in pickups])
+        deliver(data_dir, "yellow_trips", [trip(pickup, passenger_count=0, vendorid=None) for pickup in pickups])
         return tuples(incidents.stream_reject_incidents(spark, data_dir, warehouse_dir))
 
     assert len(arrive("2025-01-31 23:45", "2025-02-01 00:05")) == 2
@@ -67,3 +94,18 @@ def test_single_file_is_read_in_several_batches_and_only_once(spark, awkward_dir
     again = totals.stream_hourly_zone_demand(spark, awkward_dir, warehouse_dir)
     assert_matches_sql(again, awkward_dir, sql.STREAM_HOURLY_ZONE_DEMAND)
     assert len(list(Path(warehouse_dir, "checkpoints/hourly_zone_demand/commits").glob("[0-9]"))) == 3
+
+
+def test_watching_stream_takes_new_files_until_it_is_stopped(spark, data_dir, warehouse_dir):
+    deliver(data_dir, "trip_files", [trip()])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(routing.stream_ingest_trips, spark, data_dir, warehouse_dir, every_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        deliver(data_dir, "trip_files", [trip()])
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert tuples(job.result().select("trips")) == [(2,)]
