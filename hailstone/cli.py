@@ -52,8 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hailstone", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the landed sources, and any snapshot of raw tables")
         for parameter, kind in _options(job):
             _add_option(command, parameter, kind)

@@ -37,7 +37,10 @@ def routes_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_fare_quartiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
-    """Estimate fare quartiles per monthly file and overall, within the given share of the ranks."""
+    """Estimate the quartiles of positive fares for each monthly file and for all of them, in one pass.
+
+    An estimate's rank is off by at most `rank_error` times the number of trips.
+    """
     fares = positive_trips(Landed(spark, data_dir).trip_files()).select("file_month", "fare_amount")
     # Merging the tasks' summaries can add to their error, so they are kept finer than promised.
     quartiles = F.percentile_approx("fare_amount", [0.25, 0.5, 0.75], round(4 / rank_error))
@@ -57,17 +60,17 @@ def approx_fare_quartiles(spark: SparkSession, data_dir: str, *, rank_error: flo
 def approx_column_cardinality(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the number of different values in every column of the raw trip table."""
+    """Count each raw trip column's values, and estimate to about 1% how many of them differ."""
     return column_cardinality(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS))
 
 
 def approx_busy_routes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, min_share: float = 0.0045
 ) -> DataFrame:
-    """Find the routes that carry a large share of all trips.
+    """List the routes that have at least a given share of the stored trips, valid or not.
 
-    Routes are few beside trips, so each task's counts per route are no larger than a frequency sketch of
-    useful precision would be. The estimates are therefore exact.
+    Routes are few beside trips, so each task's counts per route are no larger than a frequency sketch of useful
+    precision would be. The estimates are therefore exact.
     """
     trips = Warehouse(spark, data_dir, warehouse_dir).read(TRIPS).dropna(subset=ROUTE)
     routes = trips.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips"))
@@ -78,9 +81,9 @@ def approx_busy_routes(
 def approx_routes_by_period(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, first_day: date | None = None
 ) -> DataFrame:
-    """Estimate how many different routes were served per day, week and month, from stored daily sketches.
+    """Keep a small sketch of each day's routes, and merge them to count routes per day, week and month.
 
-    With a first day, only the days from then on are sketched anew.
+    The counts are good to about 1%. With a first day, only the days from then on are sketched anew.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     sketches = daily_route_sketches(valid_trips(warehouse.read(TRIPS, Period(first_day))))

@@ -90,7 +90,11 @@ def total_gaps(trips: DataFrame) -> DataFrame:
 
 
 def fare_outliers(spark: SparkSession, data_dir: str, *, whisker: float = 1.5) -> DataFrame:
-    """List the landed trips whose fare lies far outside the interquartile range of their own route."""
+    """Find the fares that are unusually low or high for their route, by the box-plot rule.
+
+    Quartiles are exact, in cents, and taken over all monthly files. Only trips with a positive fare and distance
+    count.
+    """
     return route_outliers(Landed(spark, data_dir).trip_files(), whisker).select(
         "file_month",
         "vendorid",
@@ -105,16 +109,25 @@ def fare_outliers(spark: SparkSession, data_dir: str, *, whisker: float = 1.5) -
 
 
 def fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain negative fares by pairing each with the charge it reverses, and show those left without one."""
+    """Match refunds to charges of the same trip and amount, and count the refunds that nothing covers.
+
+    A trip is known by its vendor, times and zones, with null equal to null. One charge covers one refund.
+    """
     return reversals(Landed(spark, data_dir).trip_files())
 
 
 def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the distributions of distance and money shift from one monthly file to the next."""
+    """Tell whether a monthly file looks like the one before, in distance, fare, tip and total.
+
+    The measure is the exact Kolmogorov-Smirnov distance: 0 for equal distributions, and 1 for disjoint ones.
+    """
     landed = Landed(spark, data_dir)
     return drift_between_months(landed.trip_files(), landed.trip_months(), DRIFT_COLUMNS)
 
 
 def fare_total_mismatches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Reconcile each stored trip's total with the sum of its charges, by vendor and payment type."""
+    """Show which vendors and payment types report totals that aren't the sum of their parts.
+
+    All stored trips with a total count, valid or not. Amounts are compared in cents, and a missing charge is 0.
+    """
     return total_gaps(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS))

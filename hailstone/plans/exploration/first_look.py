@@ -32,7 +32,10 @@ def missing_trip_columns(trip_files: DataFrame) -> Column:
 
 
 def explore_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per monthly file: its size, incomplete rows, negative fares, and exact fare quartiles."""
+    """Sum up each monthly file in one row: how large it is, how complete, and how its fares are spread.
+
+    The quartiles are exact and interpolated, over the trips whose fare and distance are both above 0.
+    """
     trips = Landed(spark, data_dir).trip_files()
     counts = trips.groupBy("file_month").agg(
         F.count("*").alias("row_count"),
@@ -56,29 +59,35 @@ def explore_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each monthly trip file: every column's position, type, and missing and present values."""
+    """Count the filled and the missing values of every column in every monthly file; NaN is missing."""
     return profile.column_profile(Landed(spark, data_dir).trip_files(), ["file_month"])
 
 
 def trips_with_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed trips that lack a value in any column, and say which columns."""
+    """Pull the incomplete rows out of the monthly files, each with the names of its null or NaN columns."""
     trips = Landed(spark, data_dir).trip_files()
     return trips.withColumn("missing_columns", missing_trip_columns(trips)).where("missing_columns != ''")
 
 
 def negative_fare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed trips with a negative fare, which no quality rule rejects."""
+    """Pull the rows with a fare below 0 out of the monthly files. Validation lets them through."""
     return Landed(spark, data_dir).trip_files().where("fare_amount < 0")
 
 
 def preview_trips(spark: SparkSession, data_dir: str, *, rows: int = 25) -> DataFrame:
-    """Show the first trips of each monthly file by pickup time, with ties in a repeatable order."""
+    """Take the earliest pickups of each monthly file, to see what its rows look like.
+
+    The other columns break ties, so the order of the input doesn't matter.
+    """
     order = [F.asc_nulls_last(name) for name in dict.fromkeys(["tpep_pickup_datetime", *schemas.TRIP.names])]
     return first_rows(Landed(spark, data_dir).trip_files(), ["file_month"], order, rows, "row_no")
 
 
 def source_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows and columns that each landed source has once it is read and flattened."""
+    """Size up trips, zones, hourly weather and map elements as flat tables, in rows and columns.
+
+    Map elements count one column for each tag key that occurs.
+    """
     landed = Landed(spark, data_dir)
     hours = hourly_rows(weather_documents(landed.weather_responses())).drop("hour_index")
     keys = map_elements(landed.poi_extracts()).selectExpr("posexplode_outer(map_keys(tags)) AS (place, key)")

@@ -38,7 +38,10 @@ def export_text(rows: DataFrame, path: str, file_format: str) -> DataFrame:
 
 
 def export_clean_trips(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the valid trips as a day-partitioned Parquet folder, and confirm each day from its files."""
+    """Hand the valid trips to other teams as Parquet by day, replacing the previous export.
+
+    Returns control figures per day, taken from the written files: rows, pickup span and takings in cents.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     trips, path = warehouse.read(TRIPS), warehouse.path("export.clean_trips")
     by_day = is_clustered(trips, "partition_date")
@@ -52,7 +55,10 @@ def export_clean_trips(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def export_permits_text(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the permits as CSV and as JSON without loss, and return both copies as read back."""
+    """Write the permits as CSV and as JSON lines, and return what each copy reads back as.
+
+    Null, empty text, quotes, line breaks and microseconds all survive, so both copies equal the source.
+    """
     permits, warehouse = Landed(spark, data_dir).permits(), Warehouse(spark, data_dir, warehouse_dir)
 
     def export(file_format: str) -> DataFrame:

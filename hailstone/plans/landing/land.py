@@ -104,7 +104,11 @@ def land_all_sources(
     permits: bool = True,
     pois: bool = True,
 ) -> DataFrame:
-    """Land trips, zones, weather, permits and points of interest side by side, and count what landed."""
+    """Set up a raw folder with a slice of every source, and count the records that read back from it.
+
+    Trips go by month range. Weather and permits share the date range; weather is the newest complete download for
+    exactly that range and position. A source that is switched off or absent counts 0.
+    """
     landed, folder = Landed(spark, data_dir), Warehouse(spark, data_dir, warehouse_dir).landing
     steps = {
         "trips": partial(land_trips, landed, folder, months_between(first_month, last_month)),
@@ -133,7 +137,11 @@ def land_trip_months(
     first_month: str = defaults.SAMPLE_MONTH,
     last_month: str = defaults.LATEST_MONTH,
 ) -> DataFrame:
-    """Land an inclusive range of monthly trip files in year folders, and report on every month in it."""
+    """File each delivered month of a range under its year, and say which months were there.
+
+    One row per calendar month, landed or skipped, with its row count and pickup span as read back. No value is
+    changed, and a gap doesn't stop later months.
+    """
     months = months_between(first_month, last_month)
     trips = land_trips(Landed(spark, data_dir), Warehouse(spark, data_dir, warehouse_dir).landing, months)
     found = trips.groupBy("file_month").agg(
@@ -153,6 +161,9 @@ def land_trip_months(
 
 
 def land_weather_hourly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Flatten all landed weather documents to an hourly Parquet table, skipping those that are broken."""
+    """Write every download's hours as flat Parquet rows, for tools that cannot read nested JSON.
+
+    Times stay text and nothing is validated. A broken document, or one whose lists differ in length, gives no rows.
+    """
     hours = hourly_rows(weather_documents(Landed(spark, data_dir).weather_responses()), "response_id")
     return Warehouse(spark, data_dir, warehouse_dir).publish("landing.weather_hourly", hours)

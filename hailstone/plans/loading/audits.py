@@ -46,7 +46,7 @@ def compare_days(stored: DataFrame, incoming: DataFrame, days: Collection[date])
 
 
 def volume_status(rows: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
-    """Judge each ``source_table``'s rows per calendar day against the median of the week before."""
+    """Rate each ``source_table``'s rows per calendar day against the median of the week before."""
     by_day = Window.partitionBy("source_table").orderBy("partition_date")
     counts = rows.groupBy("source_table", "partition_date").count()
     up_to_next = F.coalesce(F.date_sub(F.lead("partition_date").over(by_day), 1), "partition_date")
@@ -86,7 +86,11 @@ def lookup_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def unloadable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for landed trips that no load takes: those filed under another month or without a pickup."""
+    """Total the delivered trips that silently never reach the warehouse, by file and pickup month.
+
+    A load takes only pickups within the file's own month, so misfiled trips and those without a pickup time are
+    neither stored nor quarantined.
+    """
     stray = Landed(spark, data_dir).trip_files().where(f"({IN_FILE_MONTH}) IS NOT TRUE")
     totals = stray.groupBy("file_month", month_start("tpep_pickup_datetime").alias("month")).agg(
         F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("total_cents")
@@ -103,9 +107,9 @@ def unloadable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_content_diff(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Compare each stored day with its landed file row by row.
+    """Check that each stored day still equals its source file, by counting matching and one-sided rows.
 
-    ``missed_by_count`` marks days whose rows changed while their number didn't: only a forced load mends them.
+    ``missed_by_count`` marks days whose rows changed while their number didn't, which a regular load skips.
     """
     landed = Landed(spark, data_dir)
     incoming = loadable_trips(landed.trip_files())
@@ -116,7 +120,11 @@ def partition_content_diff(spark: SparkSession, data_dir: str, warehouse_dir: st
 def partition_volume_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Spot missing, short and doubled days in the raw trip and weather tables."""
+    """Mark each calendar day of the raw trip and weather tables as ok, missing, low or high.
+
+    Low is under half, and high over one and a half times, the median of the filled days in the previous week. These
+    are the signs of a load that was cut short or ran twice.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     trips, weather = (
         warehouse.read(raw).select(F.lit(raw.name).alias("source_table"), "partition_date")
@@ -126,7 +134,7 @@ def partition_volume_alerts(
 
 
 def zone_lookup_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """List the ids that loading the new zone lookup would add, remove or change, and the trips affected."""
+    """Preview the next zone load: the ids it would add, remove or change, and how many stored trips use each."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     changes = lookup_changes(warehouse.read(ZONES), Landed(spark, data_dir).zones())
     routes = warehouse.read(TRIPS).groupBy("pulocationid", "dolocationid").count()

@@ -25,10 +25,11 @@ def daily_run(
     run_date: date = defaults.RUN_DATE,
     force: bool = False,
 ) -> DataFrame:
-    """Load a day's trips, weather and zones, validate from that day on, and report one row per source.
+    """Do one day's work: load trips, weather and zones, then validate them and quarantine the rejects.
 
-    The three loads run side by side, and validation starts only once all have succeeded. Every step
-    replaces what it wrote before, so a run that stopped anywhere is simply started again.
+    The three loads run side by side. Validation covers the run date and later days, and starts only once all loads
+    have succeeded. Every step replaces what it wrote before, so a run that stopped anywhere is simply started
+    again. Returns one row per source, with the load's action and its row counts.
     """
     landed, warehouse = Landed(spark, data_dir), Warehouse(spark, data_dir, warehouse_dir)
     loads = [

@@ -99,7 +99,7 @@ def ingest_trips(
     run_date: date = defaults.RUN_DATE,
     force: bool = False,
 ) -> DataFrame:
-    """Load one day of trips from its monthly file, and return the day as stored, with the action taken.
+    """Put one day's pickups from their month's file into the raw table, and return that day with the action taken.
 
     A day that already holds as many rows as the file has for it is skipped unless forced, so reruns are safe.
     """
@@ -116,14 +116,21 @@ def ingest_weather(
     run_date: date = defaults.RUN_DATE,
     force: bool = False,
 ) -> DataFrame:
-    """Load one day of weather, a nested row per site, and return the day as stored, with the action taken."""
+    """Put each site's newest document for one day into the raw table, and return that day with the action taken.
+
+    Documents stay nested and aren't validated here. The stored day is kept if it has as many rows already, or if no
+    download for it is readable.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     action = load_weather_day(Landed(spark, data_dir), warehouse, run_date, force)
     return warehouse.read(WEATHER, Period(run_date, run_date)).withColumn("action", F.lit(action))
 
 
 def ingest_zones(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the stored zone table with the lookup CSV, and return it."""
+    """Swap the zone table for the contents of the newest lookup CSV, and return the new table.
+
+    Every data line becomes a row, repeated ids included. Spellings such as N/A become null.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     load_zones(Landed(spark, data_dir), warehouse)
     return warehouse.read(ZONES)
@@ -138,7 +145,11 @@ def backfill_trips(
     last_day: date | None = None,
     force: bool = False,
 ) -> DataFrame:
-    """Bring every day of the landed months up to date, and report each day's action, rows and takings."""
+    """Catch up on all days of the delivered months, or a range of them, in a single pass.
+
+    It leaves what daily loads would, and resumes after a stop. Returns one row per requested or stored day, with
+    the counts that decided its action, and its rows and takings afterwards.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     loads = load_trips(Landed(spark, data_dir), warehouse, Period(first_day, last_day), force)
     return trip_report(warehouse, loads)
@@ -153,7 +164,11 @@ def backfill_weather(
     last_day: date | None = None,
     force: bool = False,
 ) -> DataFrame:
-    """Bring every fetched day up to date, and report each day's action, rows and highest temperature."""
+    """Catch up on all days that have one-day weather downloads, or a range of them, in a single pass.
+
+    Returns one row per fetched or stored day, with the counts that decided its action, and its rows and highest
+    temperature afterwards.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     loads = load_weather(Landed(spark, data_dir), warehouse, Period(first_day, last_day), force)
     return weather_report(warehouse, loads)

@@ -41,9 +41,10 @@ def keep_latest_loads(table: Table) -> DataFrame:
 
 
 def drop_repeated_loads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Repair days that were appended more than once, and report each day's rows before and after.
+    """Undo double loading: where a day holds rows of several load times, only the last load stays.
 
-    Trips have no key, so equal rows within the kept load all stay; ``repeats_kept`` counts them.
+    Other days aren't rewritten. Trips have no key, so equal rows within the kept load all stay; the report has one
+    row per day and counts them as ``repeats_kept``.
     """
     table = Warehouse(spark, data_dir, warehouse_dir).writable(TRIPS)
     before = keep_latest_loads(table)

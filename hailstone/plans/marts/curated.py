@@ -68,7 +68,10 @@ def curated_trips(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Build the day-partitioned table of curated trips, or replace a range of its days, and return them."""
+    """Write the table that analysts start from: valid trips with duration, boroughs and weather.
+
+    It is partitioned by day, and a range of days can be replaced on its own. Returns the days written.
+    """
     warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(first_day, last_day)
     # Weather is stored by UTC day and may run into the next one, so neighbouring days are needed too.
     weather = warehouse.read(WEATHER, period.widened(timedelta(days=2)))

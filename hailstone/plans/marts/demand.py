@@ -124,25 +124,32 @@ def event_pickups(permits: DataFrame, trips: DataFrame, zones: DataFrame) -> Dat
 def hourly_demand_with_weather(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the hourly demand mart: pickups and dropoffs per zone beside that hour's weather."""
+    """Store how many valid trips leave and reach each zone per local hour, with the city's weather then."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     mart = weather_lookup(warehouse.read(WEATHER)).join(hourly_demand(warehouse.read(TRIPS)))
     return warehouse.publish("mart.hourly_demand", mart)
 
 
 def peak_trips_in_progress(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The most trips under way at once on each day, as a measure of the fleet in use."""
+    """Estimate each day's fleet size as the largest number of simultaneous trips, and say when it was reached."""
     return daily_peaks(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS))
 
 
 def rain_demand_lift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """How much more each borough rides in wet hours than in dry ones, at the same time of day."""
+    """Compare pickups in rainy and dry hours, for each borough and hour of the day.
+
+    A lift above 1 means that rain brings more trips. Days without any valid trip are left out, as they weren't
+    loaded.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return rain_lift(warehouse.read(TRIPS), warehouse.read(ZONES), warehouse.read(WEATHER))
 
 
 def permit_window_pickups(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Count pickups in each permitted event's borough while it runs, against the same hours a week earlier."""
+    """Gauge each event's effect on demand: its borough's pickups during it, and exactly a week before.
+
+    Boroughs are typed by hand on permits, so they match whatever their case and outer spaces.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return event_pickups(Landed(spark, data_dir).permits(), warehouse.read(TRIPS), warehouse.read(ZONES))
 

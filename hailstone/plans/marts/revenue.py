@@ -45,7 +45,10 @@ def refresh_days(mart: Table, raw_trips: Table, days: Collection[date]) -> None:
 
 
 def zone_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the daily mart of trips, passengers and revenue per pickup zone, with a trailing week."""
+    """Store what each pickup zone earned per day, and over the seven days up to it.
+
+    Only valid trips count. Money is in cents, and refunds subtract.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     days = daily_revenue(
         warehouse.read(TRIPS),
@@ -68,9 +71,10 @@ def zone_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def refresh_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the trips, and bring the daily revenue mart up to date by recomputing only the loaded days.
+    """Backfill the trips, and recompute the daily revenue mart for just the days that this changed.
 
-    The mart is built in full only if it doesn't exist, or if a run stopped before it had caught up.
+    The mart is built in full only if it doesn't exist, or if a run stopped before it had caught up. Returns the
+    mart, with ``refreshed`` marking the recomputed days.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     mart = warehouse.table("mart.daily_revenue", DAILY_REVENUE, "partition_date")
@@ -82,7 +86,10 @@ def refresh_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def borough_flow_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Trips and revenue between boroughs, with totals by origin, by destination and overall."""
+    """Cross-tabulate valid trips and revenue by pickup and dropoff borough, with all margins.
+
+    ``grain`` tells a margin from a null borough, which stands for zones that the lookup cannot place.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     routes = with_boroughs(revenue_by(warehouse.read(TRIPS), schemas.ROUTE), warehouse.read(ZONES))
     # A cube of no rows is empty. One row of zeros makes sure of the overall total.

@@ -62,24 +62,27 @@ def fastest_paths(trips: DataFrame, min_trips: int) -> DataFrame:
 def top_destinations(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, places: int = 3
 ) -> DataFrame:
-    """The most frequent destinations from each pickup zone in each month."""
+    """Show where each zone's valid trips mostly go, month by month. Ties go to the lower zone id."""
     return rank_destinations(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), places)
 
 
 def route_travel_times(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Typical and slow travel times for every route and hour of the day."""
+    """Tabulate how long each route takes at each hour of the day, at the median and the 90th percentile."""
     return travel_times(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS))
 
 
 def zone_flow_rank(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, damping: float = 0.85
 ) -> DataFrame:
-    """Rank zones by where cabs tend to end up when they follow the observed flow of trips."""
+    """Score each zone by PageRank over the valid trips: the share of time that a cab following them is there."""
     return flow_rank(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), damping)
 
 
 def zone_fastest_paths(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, min_trips: int = 3
 ) -> DataFrame:
-    """Complete the travel-time table between zones, also without direct trips, by chaining known routes."""
+    """Work out the quickest way between any two zones, over routes with enough trips to be timed.
+
+    A route takes its lower median duration. Among equally quick chains, the one with the fewest legs counts.
+    """
     return fastest_paths(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), min_trips)

@@ -60,7 +60,7 @@ def score_trips(trips: DataFrame, threshold: float) -> DataFrame:
 def trip_anomaly_scores(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, threshold: float = 6.0
 ) -> DataFrame:
-    """Learn what ordinary trips look like, and score each valid trip's mix of distance, time and charges."""
+    """Give every valid trip a score for how unlike similar trips it is, to catch what the rules miss."""
     return score_trips(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), threshold)
 
 

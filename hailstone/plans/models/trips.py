@@ -136,14 +136,20 @@ def predict_generous_tips(trips: DataFrame, test_from: date) -> DataFrame:
 def fare_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, test_from: date = defaults.TEST_FROM
 ) -> DataFrame:
-    """Recover the standard tariff by fitting fare to distance and time, and test it on later trips."""
+    """Infer the base fare and the prices per mile and minute from standard-rate trips.
+
+    Returns one row: the least-squares fit on earlier trips, and its error on the later ones.
+    """
     return evaluate_tariff(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), test_from)
 
 
 def trip_duration_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, test_from: date = defaults.TEST_FROM
 ) -> DataFrame:
-    """Learn a trip's duration from its route, distance, start time and weather, and score later trips."""
+    """Predict how long each later trip takes, from what is known when it starts.
+
+    Returns the predictions next to the real durations.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return predict_durations(warehouse.read(TRIPS), warehouse.read(WEATHER), test_from)
 
@@ -151,5 +157,5 @@ def trip_duration_model(
 def generous_tip_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, test_from: date = defaults.TEST_FROM
 ) -> DataFrame:
-    """Learn which card trips earn a tip of at least a fifth of the fare, and score later trips."""
+    """Predict for each later card trip the chance of a tip of 20% or more, next to whether it got one."""
     return predict_generous_tips(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), test_from)

@@ -91,14 +91,18 @@ def cluster_rhythms(trips: DataFrame, groups: int) -> DataFrame:
 def zone_demand_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, test_from: date = defaults.TEST_FROM
 ) -> DataFrame:
-    """Forecast hourly pickups per zone from earlier weeks, and set the forecasts beside what happened."""
+    """Predict each zone's pickups for every hour of the later days, next to the real counts."""
     return forecast_demand(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), test_from)
 
 
 def zone_demand_clusters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, groups: int = 4
 ) -> DataFrame:
-    """Sort zones into types by the daily rhythm of their pickups."""
+    """Find kinds of zones, such as commuter and nightlife ones, from when in the day their trips start.
+
+    Groups are numbered by their lowest zone id. Each zone also gets its busiest hour and its distance from its
+    group's centre.
+    """
     return cluster_rhythms(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), groups)
 
 

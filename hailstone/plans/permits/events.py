@@ -78,7 +78,10 @@ def latest_permits(
     last_day: date = defaults.SAMPLE_LAST_DAY,
     limit: int = defaults.PERMIT_LIMIT,
 ) -> DataFrame:
-    """Land the latest permitted events that start within a date range as JSON, and return them."""
+    """Write the events of a date range to the raw folder as JSON, the latest starts first and up to a limit.
+
+    Returns them as read back, numbered in that order. Amended and repeated records each take a place.
+    """
     folder = Warehouse(spark, data_dir, warehouse_dir).landing
     return land_permits(Landed(spark, data_dir), folder, first_day, last_day, limit)
 
@@ -91,7 +94,11 @@ def upsert_permits(
     fetched_from: date | None = None,
     batches: int = 2,
 ) -> DataFrame:
-    """Merge repeated permit downloads into a table with one row per event occurrence, and return it."""
+    """Maintain the current version of every event occurrence, which is an event id and a start time.
+
+    Rows that lack either are left out. The newest download wins, in whatever order the batches are merged. Returns
+    the table.
+    """
     table = current_permits(Warehouse(spark, data_dir, warehouse_dir))
     for downloads in by_fetch_time(Landed(spark, data_dir).permits(), batches, fetched_from):
         merge_permits(table, downloads)

@@ -61,7 +61,7 @@ def merged_places(elements: DataFrame) -> DataFrame:
 
 
 def flatten_pois(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten map documents to one row per element and tag. An element without tags keeps one row."""
+    """List every tag of every map element in long form. An element without tags keeps one row."""
     elements = map_elements(Landed(spark, data_dir).poi_extracts())
     tags = elements.selectExpr(*ELEMENT_COLUMNS, "explode_outer(tags)")
     return tags.selectExpr(*ELEMENT_COLUMNS, "concat('tags.', key) AS column_name", "value AS tag_value")
@@ -70,18 +70,21 @@ def flatten_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_pois_wide(
     spark: SparkSession, data_dir: str, *, max_tag_columns: int = MAX_TAG_COLUMNS
 ) -> DataFrame:
-    """Flatten map documents to one row per element, with a column such as tags.name for every tag key."""
+    """List every map element in wide form, with a column such as tags.name for each tag key that occurs."""
     elements = map_elements(Landed(spark, data_dir).poi_extracts())
     return widen(elements.select(*ELEMENT_COLUMNS, "tags"), max_tag_columns)
 
 
 def poi_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the tag keys in the map documents, with how often and how variously each is filled."""
+    """Show which map tags are worth using: how often each is filled, and with what. Null values don't count."""
     return tag_profile(map_elements(Landed(spark, data_dir).poi_extracts()))
 
 
 def merge_poi_extracts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Unite overlapping map downloads into one table of places with all their tags, and summarise each."""
+    """Store each node and way once, as it was last downloaded and with all its tags.
+
+    Returns a summary of each stored place, including how often it was delivered.
+    """
     places = merged_places(map_elements(Landed(spark, data_dir).poi_extracts()))
     stored = Warehouse(spark, data_dir, warehouse_dir).publish("stg.places", places)
     return stored.selectExpr(

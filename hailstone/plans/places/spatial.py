@@ -46,21 +46,24 @@ def zone_attractions(extracts: DataFrame, areas: DataFrame) -> DataFrame:
 def select_pois(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, area_name: str = defaults.CORE_AREA
 ) -> DataFrame:
-    """Land the airfields, theatres, bus stations and ferry terminals inside a named area, and list them."""
+    """Write the places that draw taxi trips within a named area to the raw folder, and list them.
+
+    These are nodes tagged as an airfield, theatre, bus station or ferry terminal in their latest version.
+    """
     landed = land_pois(Landed(spark, data_dir), Warehouse(spark, data_dir, warehouse_dir).landing, area_name)
     tags = [f"tags['{key}'] AS {key}" for key in ("name", "amenity", "aeroway")]
     return landed.selectExpr("id", "lat", "lon", *tags)
 
 
 def pois_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every map node in all the boroughs, zones and districts that contain it."""
+    """Pair each map node, in its latest version, with every polygon that it lies in."""
     landed = Landed(spark, data_dir)
     inside = points_in_polygons(located_nodes(landed.poi_extracts()), landed.areas().drop("locationid"))
     return inside.select("id", "area_id", "area_name", "area_kind")
 
 
 def zone_poi_demand(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Set each zone's theatres, transit stops and airfields beside its pickups and dropoffs."""
+    """Count each mapped zone's theatres, transit stops and airfields, next to its valid trips out and in."""
     landed = Landed(spark, data_dir)
     trips = valid_trips(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS))
     ends = trips.selectExpr("stack(2, pulocationid, true, dolocationid, false) AS (locationid, is_pickup)")
@@ -71,7 +74,10 @@ def zone_poi_demand(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def nearest_transit_stop(spark: SparkSession, data_dir: str, *, radius_m: float = 2000.0) -> DataFrame:
-    """Find the nearest bus station or ferry terminal within walking distance of every theatre."""
+    """Give every theatre its closest bus station or ferry terminal, or null if none is within the radius.
+
+    Distances are great-circle metres. A theatre that is a stop as well isn't its own answer.
+    """
     extracts = Landed(spark, data_dir).poi_extracts()
     kinds = located_nodes(extracts, f"{IS_THEATRE} AS is_theatre", f"{IS_TRANSIT_STOP} AS is_stop")
     nodes = scratch.save(kinds.where("is_theatre OR is_stop"))
@@ -80,6 +86,9 @@ def nearest_transit_stop(spark: SparkSession, data_dir: str, *, radius_m: float
 
 
 def poi_clusters(spark: SparkSession, data_dir: str, *, radius_m: float = 100.0) -> DataFrame:
-    """Group theatres, terminals and airfields that stand close together into hubs."""
+    """Find hubs: sets of theatres, transit stops and airfields that are chained by short distances.
+
+    Each place gets its hub's lowest id and size. A place with no neighbour within the radius is a hub of one.
+    """
     nodes = located_nodes(Landed(spark, data_dir).poi_extracts(), f"{DRAWS_TRIPS} AS draws_trips")
     return cluster_within(nodes.where("draws_trips"), radius_m)

@@ -97,9 +97,9 @@ def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def dq_daily_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, first_day: date | None = None
 ) -> DataFrame:
-    """Store input, valid and invalid row counts per source and day, replacing earlier figures for them.
+    """Record how many rows of each source and day are valid and invalid, and return the metrics table.
 
-    With a first day, only the days from then on are counted anew. The whole table is returned.
+    Earlier figures for the same source and day give way. With a first day, only days from then on are counted anew.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     figures = _for_each_source(warehouse, daily_counts, Period(first_day))
@@ -110,12 +110,12 @@ def dq_daily_metrics(
 
 
 def dq_rule_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show how many rows each quality rule rejects, and how many dropping the rule would release."""
+    """Weigh up each rule: the rows that fail it, and those that would be valid without it."""
     return _for_each_source(Warehouse(spark, data_dir, warehouse_dir), rule_counts)
 
 
 def dq_reasons_by_vendor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rank each meter vendor's combinations of rejection reasons, to show whom to ask for which fix."""
+    """List each vendor's failure reasons, the commonest first, with the share of its trips that each costs."""
     trips = Warehouse(spark, data_dir, warehouse_dir).read(TRIPS)
     return reasons_by(trips, TRIPS.rules, "vendorid", "vendor_share")
 
@@ -128,7 +128,11 @@ def dq_rule_change_impact(
 
 
 def unknown_zone_ids(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Find zone ids that pass the trip rules but have no usable row in the zone lookup."""
+    """List the zone ids in trips that the lookup cannot name, which the trip rules don't check.
+
+    An id is absent from the lookup, or present only in rejected rows. Pickups and dropoffs are counted apart, with
+    the first and last day of use.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return unknown_zones(warehouse.read(TRIPS), warehouse.read(ZONES))
 

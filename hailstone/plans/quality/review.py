@@ -79,7 +79,10 @@ def replay(warehouse: Warehouse, raw: RawTable, repair: Repair, period: Period =
 def restore_quarantined_trips(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Bring the quarantine up to date, and read its trips back out of their JSON records as typed rows."""
+    """Bring the quarantine up to date, and turn its trip records from JSON back into typed columns.
+
+    The rows equal the originals, except that times are cut to milliseconds.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     validate_all(warehouse, Period(run_date))
     records = warehouse.quarantine.of(TRIPS.name).read(Period(run_date))
@@ -94,9 +97,10 @@ def replay_quarantined_trips(
     run_date: date = defaults.RUN_DATE,
     split_first: bool = True,
 ) -> DataFrame:
-    """Release the quarantined trips that lack only a passenger count, and report each day's rows.
+    """Win back the trips that were rejected only for their passenger count, by assuming one passenger.
 
-    By default the raw trips are first split into the clean table and the quarantine afresh.
+    By default the raw trips are first split into the clean table and the quarantine afresh. Returns each day's
+    clean rows before and after, the rows released, and those still held.
     """
     warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(run_date)
     if split_first:
@@ -125,7 +129,10 @@ def quarantine_review_sample(
     per_reason: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw a repeatable random sample of the rejected trips for each combination of reasons."""
+    """Pick a few rejected trips at random for every failure reason, for someone to look at.
+
+    Each reject has the same chance within its reason, and the same trips and seed give the same sample.
+    """
     trips = Warehouse(spark, data_dir, warehouse_dir).read(TRIPS, Period(run_date))
     rejects = quality.rejected_rows(trips, TRIPS.rules).select(quality.failure_reason(), *REVIEW_COLUMNS)
     sizes = rejects.groupBy("failure_reason").agg(F.count("*").alias("reason_rows"))

@@ -147,19 +147,28 @@ def validate_task(
 def validate_trips(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Apply the six trip rules from a date on, quarantine the rejects, and return every trip, tagged."""
+    """Check the stored trips from a date on, and quarantine those that break a rule.
+
+    Returns every checked trip with ``dq_failures``, the labels of the rules it breaks. Counts are logged.
+    """
     return validate_task(spark, data_dir, warehouse_dir, task="validate_trips", run_date=run_date)
 
 
 def validate_weather(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Apply the four weather rules from a date on, quarantine the rejects, and return every row, tagged."""
+    """Check the stored weather from a date on, and quarantine the rows that break a rule.
+
+    One bad hour rejects its whole row. Returns every checked row with ``dq_failures``. Counts are logged.
+    """
     return validate_task(spark, data_dir, warehouse_dir, task="validate_weather", run_date=run_date)
 
 
 def validate_zones(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Apply the two zone rules to the whole lookup, quarantine the rejects, and return every zone, tagged."""
+    """Check the whole zone table, and quarantine the rows without a usable id or name.
+
+    Returns every zone with ``dq_failures``. A repeated id is no failure. Counts are logged.
+    """
     return validate_task(spark, data_dir, warehouse_dir, task="validate_zones", run_date=defaults.RUN_DATE)
 
 
@@ -170,7 +179,10 @@ def validate_permits(
     *,
     rules: Sequence[Rule] = PERMIT_RULES,
 ) -> DataFrame:
-    """Check the permits against the caller's rules, quarantine the rejects, and return them with reasons."""
+    """Put the permits through any list of rules and the shared quarantine, and return the rejects with reasons.
+
+    Permits have no load day, so their records are filed under a null date.
+    """
     permits = Landed(spark, data_dir).permits()
     result = validate(permits, rules, PERMITS_SOURCE, Warehouse(spark, data_dir, warehouse_dir).quarantine)
     return result.rejected.select(
@@ -189,7 +201,10 @@ def quarantine_all_sources(
     run_date: date = defaults.RUN_DATE,
     append: bool = True,
 ) -> DataFrame:
-    """Add the rejects of trips, weather and zones to the quarantine table, and return that table."""
+    """Validate all three raw tables at once, and return the quarantine table as it then stands.
+
+    Rejects are appended unless told otherwise, so a second run adds them again.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     validate_all(warehouse, Period(run_date), append)
     return warehouse.quarantine.read()

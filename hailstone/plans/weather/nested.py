@@ -16,7 +16,10 @@ log = logging.getLogger(__name__)
 
 
 def slice_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut weather documents of any date range into one nested document per UTC day."""
+    """Split each weather download into its UTC days, keeping the three hourly lists of each day.
+
+    Entries with an unreadable time, or outside the range that was asked for, are left out.
+    """
     return slice_days(weather_documents(Landed(spark, data_dir).weather_responses())).selectExpr(
         "response_id",
         "weather_date",
@@ -31,9 +34,10 @@ def slice_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_weather_typed(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Turn the stored weather into a typed hourly series, refusing rows with malformed lists or times.
+    """Unpack the raw weather table into one row per reading, with a real timestamp.
 
-    The number of refused rows is logged. In strict mode, any refused row fails the job.
+    A row with lists of unequal length or an unreadable time is refused whole. The number of refused rows is logged;
+    in strict mode, any fails the job.
     """
     weather = spread(Warehouse(spark, data_dir, warehouse_dir).read(WEATHER))
     judged = weather.withColumn("well_formed", once(is_well_formed()))

@@ -140,7 +140,11 @@ def upsert_weather_hourly(
     fetched_from: date | None = None,
     batches: int = 2,
 ) -> DataFrame:
-    """Merge overlapping and revised downloads into one hourly table in which the latest reading wins."""
+    """Maintain one row per site and time, always from the download that was fetched last.
+
+    The backlog is merged in batches by download time. Their order doesn't matter, and merging one again changes
+    nothing. Returns the table.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     for responses in by_fetch_time(Landed(spark, data_dir).weather_responses(), batches, fetched_from):
         table = merge_readings(warehouse, responses)
@@ -148,12 +152,18 @@ def upsert_weather_hourly(
 
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str, *, max_hours_apart: int = 48) -> DataFrame:
-    """Fill short holes in each site's hourly temperatures by interpolating between their two sides."""
+    """Estimate the temperature of the hours for which a site has no plausible one, by linear interpolation.
+
+    Only the estimated hours are returned. A gap whose two sides are too far apart stays open.
+    """
     return interpolated_gaps(current_readings(Landed(spark, data_dir).weather_responses()), max_hours_apart)
 
 
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily temperature range, rainfall and longest wet spell for each site."""
+    """Condense each site's UTC day into its coldest and warmest reading, its rain, and its longest wet run.
+
+    The newest download of each hour counts, and impossible values are ignored.
+    """
     return summarise_days(current_readings(Landed(spark, data_dir).weather_responses()))
 
 

@@ -14,7 +14,7 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\.spark-staging-|\w+=")
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for a path or URI."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

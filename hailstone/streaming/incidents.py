@@ -1,4 +1,4 @@
-"""Group rejects into incidents, so that one fault raises one ticket.
+"""Bundle bursts of rejects: a meter fault rejects many trips, but should be reported once.
 
 Spark's session windows need a watermark to emit updates, and would send all of a vendor's failures to one
 task. Here the incident table itself is the state, and each batch is reduced before it is merged in.
@@ -71,7 +71,10 @@ def merge_batch(incidents: Table, trips: DataFrame, batch_id: int) -> None:
 def stream_reject_incidents(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every_seconds: int | None = None
 ) -> DataFrame:
-    """Group arriving rejects into incidents per vendor and rule; a late row can join two into one."""
+    """Maintain a live table of incidents: a vendor's failures of one rule, at most ten minutes apart.
+
+    A late failure extends an incident, or joins two into one.
+    """
     stream = Stream(spark, data_dir, warehouse_dir, "reject_incidents", every_seconds)
     incidents = stream.warehouse.table("live.reject_incidents", _INCIDENTS, "rule_no")
     stream.run(stream.read_trips("vendorid").writeStream.foreachBatch(partial(merge_batch, incidents)))

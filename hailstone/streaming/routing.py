@@ -38,9 +38,10 @@ def route_batch(rows: DataFrame, batch_id: int, *, raw: RawTable, clean: Table,
 def stream_ingest_trips(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every_seconds: int | None = None
 ) -> DataFrame:
-    """Load trip files into the raw trip table as they land, exactly once, and summarise each day.
+    """Append arriving trip files to the raw trip table exactly once, and return control figures per day.
 
-    This takes the place of the daily trip load in a warehouse. All other jobs read the table as usual.
+    This takes the place of the daily trip load in a warehouse, and starts from an empty table. Other jobs read it
+    as usual.
     """
     stream = Stream(spark, data_dir, warehouse_dir, "ingest_trips", every_seconds)
     table = stream.warehouse.raw_table(TRIPS)
@@ -70,7 +71,10 @@ def stream_validate_trips(
 def stream_validate_weather(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every_seconds: int | None = None
 ) -> DataFrame:
-    """Parse and validate arriving weather downloads, set the bad ones aside, and report on each download."""
+    """Sort arriving weather downloads into valid, rejected and unreadable ones, each kind in its own table.
+
+    Returns one row per download with its status, read back from those tables.
+    """
     stream = Stream(spark, data_dir, warehouse_dir, "validate_weather", every_seconds)
     clean = stream.log_table("live.clean_weather", _PARSED_DOWNLOAD, "partition_date")
     unreadable = stream.log_table("live.unreadable_weather", schemas.WEATHER_RESPONSES)

@@ -57,7 +57,7 @@ def hours_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
 def stream_hourly_zone_demand(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every_seconds: int | None = None
 ) -> DataFrame:
-    """Keep hourly pickups and revenue per zone up to date as trips arrive, late ones included."""
+    """Maintain a live table of valid trips, passengers and revenue per pickup zone and hour."""
     stream = Stream(spark, data_dir, warehouse_dir, "hourly_zone_demand", every_seconds)
     totals = zone_hours(stream.read_trips("total_amount"))
     return stream.keep_current(totals, ["pulocationid", "window_start"], "window_start")
@@ -66,7 +66,10 @@ def stream_hourly_zone_demand(
 def stream_reject_rate_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every_seconds: int | None = None
 ) -> DataFrame:
-    """Watch each vendor's reject rate over a sliding hour and flag spells of bad data."""
+    """Maintain a live table of each vendor's rejects per sliding hour, with an alert where they are many.
+
+    Many is at least three, and over a quarter of the vendor's trips. Late trips can raise or clear an alert.
+    """
     stream = Stream(spark, data_dir, warehouse_dir, "reject_rates", every_seconds)
     totals = reject_rates(stream.read_trips("vendorid"))
     return stream.keep_current(totals, ["vendorid", "window_start"], "window_start")
@@ -75,7 +78,7 @@ def stream_reject_rate_alerts(
 def stream_trips_with_weather(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, every_seconds: int | None = None
 ) -> DataFrame:
-    """Combine the trip and weather streams into a live hourly view, whichever side arrives first."""
+    """Maintain a live table of valid pickups and city weather per local hour, fed by two streams."""
     stream = Stream(spark, data_dir, warehouse_dir, "trips_with_weather", every_seconds)
     totals = hours_with_weather(stream.read_trips(), stream.read("weather", WEATHER.schema))
     return stream.keep_current(totals, ["local_hour"], "local_hour")

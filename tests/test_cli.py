@@ -14,11 +14,14 @@ def parse(command):
     return cli.build_parser().parse_args(command.split())
 
 
-@pytest.mark.parametrize("name", ["daily_run", "land_all_sources", "validate_permits", "stream_ingest_trips"])
-def test_help_describes_the_job(capsys, name):
-    with pytest.raises(SystemExit, match="0"):
-        parse(f"{name} --help")
-    assert JOBS[name].__doc__.splitlines()[0][:25] in capsys.readouterr().out
+def test_help_describes_every_job(capsys):
+    parser = cli.build_parser()
+    overview = "".join(parser.format_help().split())
+    for name, job in JOBS.items():
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert "".join(job.__doc__.split()) in "".join(capsys.readouterr().out.split())
+        assert "".join(job.__doc__.splitlines()[0].split()) in overview
 
 
 def test_options_are_typed_and_default_like_the_function():
