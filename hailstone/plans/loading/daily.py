@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hailstone import defaults
+from hailstone import defaults, scratch
 from hailstone.periods import Period
 from hailstone.plans.loading.ingest import load_trip_day, load_trips, load_weather_day, load_zones
-from hailstone.plans.quality.validation import validate_table
+from hailstone.plans.quality.validation import Validation, validate_all, validate_table
 from hailstone.session import run_together
 from hailstone.sources.landed import Landed
-from hailstone.sources.literal import literal_frame
 from hailstone.sources.warehouse import RAW_TABLES, TRIPS, RawTable, Warehouse
 
 
@@ -38,20 +38,9 @@ def daily_run(
         partial(load_zones, landed, warehouse),
     ]
     actions = run_together(spark, loads)
-
-    def check(raw: RawTable, action: str) -> tuple[str, str, int, int, int, int]:
-        result = validate_table(warehouse, raw, Period(run_date))
-        quarantined = warehouse.quarantine.of(raw.name).read(raw.scope(Period(run_date)))
-        table_rows = warehouse.read(raw).count()
-        return raw.name, action, table_rows, result.input_rows, result.valid_rows, quarantined.count()
-
-    checks = [partial(check, raw, action) for raw, action in zip(RAW_TABLES, actions, strict=True)]
-    return literal_frame(
-        spark,
-        run_together(spark, checks),
-        """source_table STRING, action STRING, table_rows BIGINT,
-        checked_rows BIGINT, valid_rows BIGINT, quarantined_rows BIGINT""",
-    )
+    results = validate_all(warehouse, Period(run_date))
+    report = partial(_source_report, warehouse, Period(run_date))
+    return reduce(DataFrame.union, map(report, RAW_TABLES, actions, results))
 
 
 def revalidate_after_reload(
@@ -68,17 +57,27 @@ def revalidate_after_reload(
     """
     warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(run_date)
 
-    def validate_and_count(append: bool) -> dict[date, int]:
+    def validate_and_count(name: str, append: bool) -> DataFrame:
         validate_table(warehouse, TRIPS, period, append=append)
         records = warehouse.quarantine.of(TRIPS.name).read(period)
-        return dict(records.groupBy("ingestion_date").count().collect())
+        return scratch.save(records.groupBy("ingestion_date").agg(F.count("*").alias(name)))
 
-    first_run = validate_and_count(append=False)
+    first_run = validate_and_count("first_run_rows", append=False)
     load_trips(Landed(spark, data_dir), warehouse)
-    appended = validate_and_count(append=True)
-    replaced = validate_and_count(append=False)
-    return literal_frame(
-        spark,
-        [(day, first_run.get(day, 0), rows, replaced.get(day, 0)) for day, rows in sorted(appended.items())],
-        "ingestion_date DATE, first_run_rows BIGINT, rows_after_append BIGINT, rows_after_replace BIGINT",
+    appended = validate_and_count("rows_after_append", append=True)
+    replaced = validate_and_count("rows_after_replace", append=False)
+    return first_run.join(appended, "ingestion_date", "right").join(replaced, "ingestion_date", "left").fillna(0)
+
+
+def _source_report(warehouse: Warehouse, period: Period, raw: RawTable, action: str, result: Validation) -> DataFrame:
+    """One row: what the run did with a source, and what its table and its quarantine hold now."""
+    stored = warehouse.read(raw).selectExpr("false AS is_reject")
+    rejects = warehouse.quarantine.of(raw.name).read(raw.scope(period)).selectExpr("true")
+    return stored.union(rejects).agg(
+        F.lit(raw.name).alias("source_table"),
+        F.lit(action).alias("action"),
+        F.expr("count_if(NOT is_reject) AS table_rows"),
+        F.expr(f"{result.input_rows}L AS checked_rows"),
+        F.expr(f"{result.valid_rows}L AS valid_rows"),
+        F.expr("count_if(is_reject) AS quarantined_rows"),
     )

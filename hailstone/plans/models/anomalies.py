@@ -65,7 +65,7 @@ def trip_anomaly_scores(
 
 
 def _measures() -> dict[str, Column]:
-    """The peer group, and each measure on a scale that is logarithmic but also takes zeros and refunds.
+    """The peer group and the measures of a trip.
 
     Time and fare are taken per mile and the tip per fare, so that a trip that is merely long stands out once.
     """
@@ -78,11 +78,16 @@ def _measures() -> dict[str, Column]:
     }
     return {
         "tariff": F.expr("coalesce(ratecodeid, 0)"),
-        "distance_band": F.expr("floor(4 * nanvl(asinh(trip_distance), -1))"),
-        **{f"_{name}": F.expr(f"nanvl(asinh({amounts[name]}), NULL)") for name in MEASURES},
+        "distance_band": F.coalesce(F.floor(4 * _log_scale("trip_distance")), F.lit(-1)),
+        **{f"_{name}": _log_scale(amounts[name]) for name in MEASURES},
     }
 
 
+def _log_scale(amount: str) -> Column:
+    """A scale that is logarithmic but also takes zeros and refunds. It is always finite, and null for NaN."""
+    return F.expr(f"nanvl(signum({amount}) * asinh(least(abs({amount}), 1e15)), NULL)")
+
+
 def _norms(measured: DataFrame) -> DataFrame:
     """Per peer group, and for all trips under a null tariff: each measure's low, middle and high value."""
     steps = F.array(*(F.expr(f"bigint(rint(_{name} / {_STEP}))") for name in MEASURES))

@@ -45,7 +45,7 @@ class Stream:
     def read(self, source: str, schema: StructType) -> DataFrame:
         """The rows of the files in the folder ``<source>.parquet``, as they arrive.
 
-        Spark cannot spread one file over batches, so a source that is a single file is first cut in pieces.
+        Spark cannot spread one file over batches, so a source that is a single file is cut in pieces, once.
         """
         folder = f"{self._data_dir}/{source}.parquet"
         cores = self.spark.sparkContext.defaultParallelism

@@ -170,18 +170,20 @@ def test_planted_anomalies_are_flagged_with_their_reason_and_nothing_else_is(spa
         return trip(**{"trip_distance": miles, "total_amount": total} | amounts)
 
     # These implausible trips are made up for the test. The vendor marks them.
-    planted = {
-        "fare": ordinary(2.0, vendorid=10, fare_amount=400.0),
-        "duration": ordinary(1.0, vendorid=11, seconds=30_000),
-        "distance": ordinary(3.0, vendorid=12, trip_distance=40_000.0),
-        "tip": ordinary(1.0, vendorid=13, tip_amount=900.0),
-        "surcharges": ordinary(2.0, vendorid=14, extra=250.0),
-    }
+    planted = [
+        ("fare", ordinary(2.0, vendorid=10, fare_amount=400.0)),
+        ("duration", ordinary(1.0, vendorid=11, seconds=30_000)),
+        ("distance", ordinary(3.0, vendorid=12, trip_distance=40_000.0)),
+        ("tip", ordinary(1.0, vendorid=13, tip_amount=900.0)),
+        ("surcharges", ordinary(2.0, vendorid=14, extra=250.0)),
+        ("fare", ordinary(2.0, vendorid=15, fare_amount=-4e12)),
+        ("distance", ordinary(3.0, vendorid=16, trip_distance=1e200)),
+    ]
     unknowns = [ordinary(2.0, seconds=None), ordinary(2.0, trip_distance=NAN, ratecodeid=None, fare_amount=NAN)]
     rows = [ordinary(round(chance.lognormvariate(0.7, 0.6), 2)) for _ in range(3000)]
-    rows += [*planted.values(), *unknowns, trip(passenger_count=0)]
+    rows += [*(row for _, row in planted), *unknowns, trip(passenger_count=0)]
 
     scored = anomalies.score_trips(frame(spark, "yellow_trips", rows), 6.0)
     assert scored.where("anomaly_score >= 0 AND NOT isnan(anomaly_score)").count() == len(rows) - 1
     flagged = tuples(scored.where("is_anomaly").select("vendorid", "reason"))
-    assert flagged == [(row["vendorid"], reason) for reason, row in planted.items()]
+    assert flagged == [(row["vendorid"], reason) for reason, row in planted]
