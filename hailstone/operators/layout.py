@@ -1,8 +1,12 @@
-"""Look at how a file scan is spread over tasks, to shuffle only where that pays."""
+"""Decide how rows are spread over tasks, and shuffle only where that pays."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SMALL_INPUT_BYTES = 16 * 2**20
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few tasks; a larger scan is left as it is.
@@ -12,6 +16,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if _fills_cluster(scan) else scan.repartition(_cores(scan))
 
 
+def gather(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle rows for a partitioned write, so that a small partition is one file and a large one is split.
+
+    Adaptive execution goes by bytes alone, and would leave one task to create all the files of a small input.
+    """
+    if not rows.isStreaming and _input_bytes(rows) <= _SMALL_INPUT_BYTES:
+        return rows.repartition(_cores(rows), *columns)
+    return rows.hint("rebalance", *columns)
+
+
 def is_clustered(scan: DataFrame, column: str) -> bool:
     """Whether the scan can be written partitioned by `column` without a shuffle, in few and large files.
 
@@ -25,6 +39,12 @@ def is_clustered(scan: DataFrame, column: str) -> bool:
     return files <= 2 * (tasks + values)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the frame reads. Spark reports a source of unknown size as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
+
+
 def _fills_cluster(scan: DataFrame) -> bool:
     return 2 * scan.rdd.getNumPartitions() > _cores(scan)
 

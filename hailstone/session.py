@@ -22,12 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, listing folders is cheaper than starting a job to list them, and small shuffles
-# are still worth spreading over the cores.
-LOCAL_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
+# On one machine, listing folders is cheaper than starting a job to list them.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hailstone.functions.values import quoted
+from hailstone.operators.layout import gather
 from hailstone.operators.ranking import latest
 from hailstone.periods import ALL_DAYS, Period, is_one_of
 from hailstone.schemas import DATE, struct
@@ -168,7 +169,7 @@ class Table:
 
     def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         declared = rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
-        return declared.hint("rebalance", *self.partition_by) if self.partition_by and not clustered else declared
+        return gather(declared, self.partition_by) if self.partition_by and not clustered else declared
 
     def _write(
         self, rows: DataFrame, mode: str, clustered: bool = False, *measures: Column, **options: str

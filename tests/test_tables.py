@@ -55,6 +55,19 @@ def test_partition_values_may_need_escaping(spark, tmp_path, rows):
     assert tuples(table.read()) == [(MONDAY, "a: b/c=ü", 3)]
 
 
+def test_large_day_is_split_over_several_files_and_a_small_one_is_not(spark, table):
+    skewed = spark.range(0, 2_500_000, numPartitions=8).selectExpr(
+        f"IF(id % 1000 = 0, DATE '{TUESDAY}', DATE '{MONDAY}') AS day", "'k' AS key", "id AS value"
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        assert table.overwrite(skewed) == 2_500_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(table.read_days([MONDAY]).inputFiles()) > 1
+    assert len(table.read_days([TUESDAY]).inputFiles()) == 1
+
+
 def test_failed_write_leaves_the_table_as_it_was(spark, table):
     before = tuples(table.read())
     failing = spark.range(8).selectExpr("DATE '2024-01-01' day", "'k' key", "IF(id = 7, raise_error('lost'), id) value")
