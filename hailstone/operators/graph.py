@@ -6,6 +6,7 @@ Each runs until its answer has settled, and saves its state to the shared folder
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ _STEPS_PER_SAVE = 8
 _EDGE_COUNT_BITS = 22
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, few_links: int = 0, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each ``node`` of an undirected graph, and as its ``component`` one node that stands for them all.
 
     Every pass merges each node into the neighbour with the lowest hash. That removes a fixed share of the
     nodes on average, even along a chain, so the passes are few and ever cheaper (randomised contraction;
-    Boegeholz, Brand and Todor, 2020).
+    Boegeholz, Brand and Todor, 2020). Once no more than `few_links` links are left, `finish` may take their
+    components over, which saves the last passes.
     """
     parents: list[DataFrame] = []
     while True:
@@ -31,6 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, count = scratch.save_and_measure(proper.distinct(), F.count("*"))
         if parents and not count:
             break
+        if finish and count <= 2 * few_links:
+            parents.append(finish(links.where("src <= dst")))
+            break
         own, other = (f"xxhash64({node}, {len(parents)})" for node in ("src", "dst"))
         choice = F.expr(f"min_by(IF({own} < {other}, src, dst), least({own}, {other})) AS component")
         parent = links.groupBy("src").agg(choice).withColumnRenamed("src", "node")
