@@ -7,14 +7,35 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.llm import mixing, near_duplicates, packing, quality_model, quality_rules
+from hailstone import scratch
+from hailstone.llm import (
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+    search,
+    toxicity,
+    warc,
+)
 from hailstone.llm.corpus import is_held_out, read_table
 
+CHUNK_BYTES = 2**16
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC, in a new folder or in scratch space, and describe the records that read back."""
+    chunks = warc.page_chunks(read_table(spark, data_dir, "pages"), min_revisit_bytes=1000, chunk_bytes=CHUNK_BYTES)
+    archives = warc.write_archives(chunks, archive_dir or scratch.new_folder(spark, "archives"))
+    records = warc.describe_records(warc.read_archives(archives, CHUNK_BYTES))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash, and the smallest id among the near copies that it is linked with."""
     docs = read_table(spark, data_dir, "documents")
@@ -22,6 +43,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of each document lies in repeated passages of 400 bytes or more, with a digest of the rest."""
+    cleaned = repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes=400)
+    return cleaned.selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the lines that repeat an earlier one, and the numbers of those lines."""
+    cleaned = line_duplicates.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity with a clause grammar that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    grammar = toxicity.fit_grammar(docs, _training_labels(spark, data_dir))
+    return _predictions(toxicity.score_toxicity(docs, grammar), 0.5)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which documents pass the quality rules, at cutoffs that lose at most 5% of any language's good ones."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
@@ -30,6 +76,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, find the 20 others with the highest inner product.
+
+    Components are rounded down to 64ths first, which makes scores and ties exact.
+    """
+    # What is not finite or fits no BIGINT becomes null, and its vector then takes no part.
+    rounded = "transform(embedding, x -> IF(abs(64 * double(x)) < 9e18, floor(64 * double(x)), NULL)) AS vector"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", rounded)
+    return search.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many of each document's words go into the training mix."""
     plan = training_mix(read_table(spark, data_dir, "documents"))
