@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from hailstone.sources.warehouse import TRIPS, Warehouse
 PEERS = ("tariff", "distance_band")
 MEASURES = ("distance", "duration", "fare", "tip", "surcharges")
 
-# Peer groups with fewer trips are compared with all trips instead.
-_MIN_PEERS = 30
+# With this many trips, a peer group's own norms count as much as those of all trips.
+_PRIOR_PEERS = 30
 # Measures are counted in steps of this size. On their logarithmic scale that is 2%.
 _STEP = 0.02
 # No spread is taken to be narrower than this, or a flat fare would make one cent look extreme.
@@ -30,13 +32,19 @@ def score_trips(trips: DataFrame, threshold: float) -> DataFrame:
 
     A trip's peers have the same tariff and about the same distance. For each measure the model learns the
     peers' median and their spread on either side of it, from percentiles that the anomalies cannot drag.
+    The fewer the peers, the more these norms lean towards those of all trips.
     The score is the length of the trip's vector of deviations, in spreads. A missing value adds nothing.
     """
     measured = valid_trips(trips).withColumns(_measures())
     norms = scratch.save(_norms(measured))
-    own = Lookup(norms.where(f"tariff IS NOT NULL AND peers >= {_MIN_PEERS}").drop("peers"), *PEERS)
     overall = norms.where("tariff IS NULL").select("norms").scalar()
-    compared = own.join(measured).withColumn("norms", F.coalesce("norms", overall))
+    own = norms.where("tariff IS NOT NULL").withColumn("overall", overall)
+    trust = f"peers / (peers + {_PRIOR_PEERS})"
+    blended = (
+        F.expr(f"overall.{name} + {trust} * coalesce(norms.{name} - overall.{name}, 0) AS {name}")
+        for name in norms.schema["norms"].dataType.names
+    )
+    compared = Lookup(own.select(*PEERS, F.struct(*blended).alias("norms")), *PEERS).join(measured)
     deviations = compared.withColumns({f"_{name}": _deviation(name) for name in MEASURES})
     score = F.expr(f"sqrt({' + '.join(f'_{name} * _{name}' for name in MEASURES)})")
     largest = ", ".join(f"struct(_{name} AS size, '{name}' AS name)" for name in MEASURES)
@@ -85,7 +93,9 @@ def _measures() -> dict[str, Column]:
 
 def _log_scale(amount: str) -> Column:
     """A scale that is logarithmic but also takes zeros and refunds. It is always finite, and null for NaN."""
-    return F.expr(f"nanvl(signum({amount}) * asinh(least(abs({amount}), 1e15)), NULL)")
+    # Spark's asinh squares its argument, which can overflow. From 1e8 on it equals ln(2x) to the last digit.
+    size = f"least(abs({amount}), {sys.float_info.max!r}D)"
+    return F.expr(f"nanvl(signum({amount}) * IF({size} < 1e8, asinh({size}), ln({size}) + ln(2)), NULL)")
 
 
 def _norms(measured: DataFrame) -> DataFrame:

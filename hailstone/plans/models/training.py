@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone import scratch
+from hailstone.operators.lookup import Lookup
+from hailstone.sources.literal import literal_frame
 
 
 def is_test(test_from: date) -> Column:
@@ -22,30 +24,30 @@ def is_test(test_from: date) -> Column:
 
 def fit_linear_score(
     training: DataFrame,
-    codes: Mapping[str, int],
+    codes: Sequence[str],
     numbers: Sequence[str],
     estimator: LinearRegression | LogisticRegression,
     *,
     prior_rows: float,
     untrained: float,
-) -> Column:
-    """Fit a linear model of ``label``, and return its score as an expression over the same columns.
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit a linear model of ``label``, and return the step that adds its ``score`` to rows with the same columns.
 
-    `codes` names whole-number categories and how many levels each may have. Further levels wrap around, so
-    the model's size is fixed; null is a level, and one that training never saw adds nothing.
+    `codes` names whole-number categories. Every value is a level of its own, null too, and one that training never
+    saw adds nothing.
     `numbers` should be rounded. Rows that then agree become one cell with a ``weight`` and their mean
     label, or one cell per class, so the trips are scanned once, however many passes the fit takes.
     `prior_rows` sets the ridge penalty: the evidence that a level needs before half its effect is believed.
     Without training rows, the score is the constant `untrained`.
     """
-    levels = {name: f"coalesce(int(pmod({name}, {size})), {size})" for name, size in codes.items()}
-    keys = [*(F.expr(level).alias(name) for name, level in levels.items()), *numbers]
+    levels = {name: F.expr(f"coalesce(string({name}), 'null')") for name in codes}
+    keys = [*codes, *numbers]
     if isinstance(estimator, LogisticRegression):
         keys.append(F.expr("label AS class"))
     cells = training.groupBy(*keys).agg(F.expr("avg(label) AS label"), F.expr("count(*) AS weight"))
-    weighted, rows = scratch.save_and_measure(cells, F.sum("weight"))
+    weighted, rows = scratch.save_and_measure(cells.withColumns(levels), F.sum("weight"))
     if not rows:
-        return F.lit(untrained)
+        return lambda scored: scored.withColumn("score", F.lit(untrained))
 
     indices, flags = ([f"{name}_{part}" for name in codes] for part in ("index", "flags"))
     stages = [
@@ -57,9 +59,18 @@ def fit_linear_score(
     indexer, *_, model = Pipeline(stages=stages).fit(weighted).stages
 
     # As plain arithmetic the score runs in generated code, without building a vector for every trip.
-    coefficients = (f"double('{value}')" for value in model.coefficients.toArray())
-    terms = [f"double('{model.intercept}')", *(f"{next(coefficients)} * {name}" for name in numbers)]
-    for (name, size), seen in zip(codes.items(), indexer.labelsArray, strict=True):
-        effects = {int(level): next(coefficients) for level in seen}
-        terms.append(f"array({', '.join(effects.get(level, '0D') for level in range(size + 1))})[{levels[name]}]")
-    return F.expr(" + ".join(terms))
+    coefficients = iter(model.coefficients.toArray().tolist())
+    total = sum((next(coefficients) * F.col(name) for name in numbers), F.lit(model.intercept))
+    effects = {}
+    for name, seen in zip(codes, indexer.labelsArray, strict=True):
+        learned = [(level, next(coefficients)) for level in seen]
+        effects[name] = Lookup(literal_frame(training.sparkSession, learned, "level STRING, effect DOUBLE"), "level")
+        total += F.coalesce(f"{name}_effect", F.lit(0.0))
+
+    def score(scored: DataFrame) -> DataFrame:
+        joined = scored
+        for name, lookup in effects.items():
+            joined = lookup.join(joined, levels[name], prefix=f"{name}_")
+        return joined.select(*scored.columns, total.alias("score"))
+
+    return score

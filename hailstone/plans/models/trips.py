@@ -21,7 +21,6 @@ from hailstone.sources.warehouse import TRIPS, WEATHER, Warehouse
 
 MAX_MILES = 100
 
-_ZONE_LEVELS = 512
 _PRIOR_TRIPS = 10
 # What is predicted when there are no training trips at all.
 _TYPICAL_SECONDS = 900.0
@@ -90,18 +89,18 @@ def predict_durations(trips: DataFrame, weather: DataFrame, test_from: date) ->
     rows = weather_lookup(weather).join(timed, hour_start("tpep_pickup_datetime")).withColumns(features)
     log_seconds = fit_linear_score(
         rows.where(~is_test(test_from)),
-        {"pulocationid": _ZONE_LEVELS, "dolocationid": _ZONE_LEVELS, "hour_slot": 48},
+        [*ROUTE, "hour_slot"],
         ["log_miles", "is_wet"],
         LinearRegression(),
         prior_rows=_PRIOR_TRIPS,
         untrained=math.log(_TYPICAL_SECONDS),
     )
-    return rows.where(is_test(test_from)).select(
+    return log_seconds(rows.where(is_test(test_from))).select(
         "tpep_pickup_datetime",
         *ROUTE,
         "trip_distance",
         F.col("seconds").alias("actual_seconds"),
-        F.exp(log_seconds).alias("predicted_seconds"),
+        F.exp("score").alias("predicted_seconds"),
     )
 
 
@@ -116,20 +115,20 @@ def predict_generous_tips(trips: DataFrame, test_from: date) -> DataFrame:
     rows = by_card.where(is_positive("fare_amount")).withColumns(features)
     log_odds = fit_linear_score(
         rows.where(~is_test(test_from)),
-        {"vendorid": 32, "ratecodeid": 128, "pulocationid": _ZONE_LEVELS, "pickup_hour": 24},
+        ["vendorid", "ratecodeid", "pulocationid", "pickup_hour"],
         ["log_fare"],
         LogisticRegression(family="binomial", tol=1e-4),
         # A yes-or-no outcome weighs at most a quarter as much as a measurement.
         prior_rows=_PRIOR_TRIPS / 4,
         untrained=0.0,
     )
-    return rows.where(is_test(test_from)).select(
+    return log_odds(rows.where(is_test(test_from))).select(
         "vendorid",
         "tpep_pickup_datetime",
         *ROUTE,
         "fare_amount",
         F.expr("label = 1 AS generous"),
-        (1 / (1 + F.exp(-log_odds))).alias("probability"),
+        (1 / (1 + F.exp(-F.col("score")))).alias("probability"),
     )
 
 

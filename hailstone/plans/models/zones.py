@@ -124,11 +124,11 @@ def _settled_groups(zones: DataFrame, groups: int) -> DataFrame:
         return profiles.select("profile", F.row_number().over(Window.orderBy("profile")).alias("group"))
     profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for seed in range(_KMEANS_STARTS):
-        kmeans = KMeans(k=groups, weightCol="count", seed=seed, tol=0.0, maxIter=_KMEANS_MAX_STEPS)
+        model = KMeans(k=groups, weightCol="count", seed=seed, tol=0.0, maxIter=_KMEANS_MAX_STEPS).fit(profiles)
         assigned, filled = scratch.save_and_measure(
-            kmeans.fit(profiles).transform(profiles).selectExpr("profile", "prediction AS group"),
+            model.transform(profiles).selectExpr("profile", "prediction AS group"),
             F.expr("size(collect_set(group))"),
         )
-        if filled == groups:
+        if filled == groups and model.summary.numIter < _KMEANS_MAX_STEPS:
             return assigned
-    raise RuntimeError(f"k-means left a group empty in each of {_KMEANS_STARTS} starts.")
+    raise RuntimeError(f"k-means did not settle, or left a group empty, in each of {_KMEANS_STARTS} starts.")

@@ -64,6 +64,14 @@ def test_durations_ignore_the_outcome_and_cover_unseen_zones_without_weather(spa
     assert first == second == pytest.approx(1200, rel=0.1)
 
 
+def test_unseen_zones_borrow_nothing_from_zones_with_related_ids(spark):
+    rows = [trip(pulocationid=1, seconds=3000), trip(pulocationid=3, seconds=300)] * 200
+    rows += [trip(LATER, pulocationid=zone_id) for zone_id in (1, 3, 513, 515, 600)]
+    scored = trips.predict_durations(frame(spark, "yellow_trips", rows), frame(spark, "weather", []), TEST_FROM)
+    seconds = dict(tuples(scored.select("pulocationid", "predicted_seconds")))
+    assert seconds[3] < seconds[513] == seconds[515] == seconds[600] < seconds[1]
+
+
 def test_generous_tips_are_ranked_above_others(spark, sample_dir):
     by_card = "payment_type = 1 AND fare_amount > 0 AND tip_amount >= 0 AND NOT isnan(fare_amount + tip_amount)"
     rows = valid(sample_dir, f"{by_card} AND NOT {IS_TRAINING}")
@@ -187,3 +195,17 @@ def test_planted_anomalies_are_flagged_with_their_reason_and_nothing_else_is(spa
     assert scored.where("anomaly_score >= 0 AND NOT isnan(anomaly_score)").count() == len(rows) - 1
     flagged = tuples(scored.where("is_anomaly").select("vendorid", "reason"))
     assert flagged == [(row["vendorid"], reason) for reason, row in planted]
+
+
+def test_anomaly_scores_change_smoothly_with_the_number_of_peers(spark):
+    dear = [trip(ratecodeid=n, fare_amount=70.0, total_amount=70.0) for n in (28, 29, 30, 31) for _ in range(n)]
+    scored = anomalies.score_trips(frame(spark, "yellow_trips", [trip()] * 3000 + dear), 6.0)
+    scores = list(dict(tuples(scored.where("ratecodeid > 1").select("ratecodeid", "anomaly_score"))).values())
+    assert all(0 < 1 - after / before < 0.02 for before, after in zip(scores, scores[1:], strict=False))
+
+
+def test_every_valid_generated_trip_is_scored_and_few_are_anomalies(spark, sample_dir):
+    scored = anomalies.trip_anomaly_scores(spark, sample_dir).toArrow().to_pandas()
+    assert len(scored) == len(valid(sample_dir)) and np.isfinite(scored.anomaly_score).all()
+    assert 0 < scored.is_anomaly.mean() < 0.05
+    assert scored.is_anomaly[(scored.fare_amount < 0) | (scored.trip_distance > 1000)].mean() > 0.9
