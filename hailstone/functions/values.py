@@ -1,5 +1,7 @@
 """Helpers for single values. Unlike the quality rules, these treat NaN as missing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -10,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def content_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns. Spark's own skips nulls, so their positions are hashed as well."""
+    return F.expr(f"xxhash64({seed:d}{''.join(f', {name}, {name} IS NULL' for name in map(quoted, columns))})")
+
+
 def once(value: Column) -> Column:
     """An expensive expression that is worked out once per row, just where it stands in the plan.
 

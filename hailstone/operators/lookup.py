@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from hailstone import scratch
-from hailstone.functions.values import quoted
+from hailstone.functions.values import content_hash, quoted
 
 BROADCAST_LIMIT_SETTING = "spark.hailstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 SALTS = 8
+_FILTER_WORDS = 2**21
 
 
 class Lookup:
@@ -45,6 +48,20 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop(*keys, "_salt")
 
 
+def possibly_matching(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every fact whose keys are those of a `wanted` row, null equal to null, and a few others by chance.
+
+    The wanted keys become a blocked Bloom filter whose size is bounded however many they are, so facts are thinned
+    where they are read.
+    """
+    word = F.pmod(content_hash(keys), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {shift} & 63))" for shift in (40, 46, 52, 58)))
+    words = wanted.withColumn("_hash", content_hash(keys)).groupBy(word.alias("_word"))
+    marks = words.agg(F.bit_or(bits).alias("_bits"))
+    probed = Lookup(marks, "_word").join(facts, word, how="inner").withColumn("_hash", content_hash(keys))
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_hash", "_bits")
+
+
 def _total_bytes(schema: StructType) -> Column:
     """About what the rows take in memory: a word per field, plus everything of variable length."""
     sizes = [f"{8 * (len(schema) + 1)}L"]

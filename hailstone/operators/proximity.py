@@ -51,7 +51,7 @@ def nearest_within(
             break
 
     members = sites.withColumn("cell", _cell(side))
-    pairs = searches.alias("a").join(members.alias("b"), F.expr("a.cell = b.cell AND a.id != b.id"))
+    pairs = _in_same_cell(searches, members, "cell").where("a.id != b.id")
     found = (
         pairs.select("a.id", F.expr("b.id AS nearest_id"), _distance().alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
@@ -81,17 +81,23 @@ def cluster_within(points: DataFrame, radius_m: float, leaf_points: int = LEAF_P
 def _narrow(searches: DataFrame, cells: DataFrame) -> DataFrame:
     """Move each search into those child cells that can still hold something nearer than it has seen."""
     gap = _gap_to_cell("a.", "a.")
-    children = searches.alias("a").join(cells.alias("b"), F.expr("a.cell = b.parent")).where(gap <= F.col("bound"))
+    children = _in_same_cell(searches, cells, "parent").where(gap <= F.col("a.bound"))
     seen = children.select(
         *(f"a.{name}" for name in ("id", "lat", "lon", *_AXES)),
         "b.cell",
         gap.alias("gap"),
-        F.least("bound", F.when(F.expr("a.id != b.id"), _distance())).alias("bound"),
+        F.least("a.bound", F.when(F.expr("a.id != b.id"), _distance())).alias("bound"),
     )
     tightened = seen.withColumn("bound", F.min("bound").over(Window.partitionBy("id")))
     return tightened.where("gap <= bound").drop("gap")
 
 
+def _in_same_cell(searches: DataFrame, parts: DataFrame, cell: str) -> DataFrame:
+    """Each search ``a`` with the parts ``b`` of its cell. One cell can hold most searches, so this is a lookup."""
+    lookup = Lookup(parts.select(F.col(cell).alias("cell"), F.struct("*").alias("b")), "cell")
+    return lookup.join(searches.select(F.struct("*").alias("a")), "a.cell", how="inner")
+
+
 def _cell_links(points: DataFrame, cells: DataFrame, side: float, radius_m: float, leaf_points: int) -> DataFrame:
     """The pairs of cells, named ``src`` and ``dst`` by their lowest ids, that hold two linked points.
 

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.values import quoted
+from hailstone.functions.values import content_hash
+from hailstone.operators.lookup import Lookup
+
+_BUCKETS_PER_DRAW = 1024
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -27,22 +30,35 @@ def first_rows(
     return numbered.where(f"{place} <= {count:d}")
 
 
-def sample_rows(rows: DataFrame, keys: Sequence[str], count: int, seed: int, place: str) -> DataFrame:
+def sample_rows(
+    rows: DataFrame, keys: Sequence[str], count: int, seed: int, place: str, size: str | None = None
+) -> DataFrame:
     """Draw `count` rows per group, without replacement and each with the same chance.
 
     Every row waits a random time, taken from a hash of its content, and the first to finish are drawn.
     The sample therefore depends on the rows and the seed alone, not on partitioning or task retries.
     Equal rows would share one hash, so their waits are generated in order instead: with n copies left,
     the next finishes after an exponential time divided by n (Renyi's representation).
+
+    Copies are counted only for rows that can still win. A first pass counts each group into a fixed number of hash
+    buckets, which bounds both a row's copies and the wait of the last winner; about one row in a thousand is within
+    those bounds. The column `size`, if it is named, holds the number of rows in the group.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    # Spark's hash skips nulls, so their positions are hashed as well.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
-    uniform = f"(shiftrightunsigned(xxhash64(_hash, i), 11) + 1) / {2**53}"
-    wait = f"aggregate(sequence(1, _copy), 0D, (total, i) -> total - ln({uniform}) / (_copies - i + 1))"
-    waiting = (
-        distinct.withColumn("_hash", F.expr(f"xxhash64({seed:d}, {content})"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_copies, {count:d})))"))
-        .select(*rows.columns, F.expr(f"{wait} AS _wait"))
-    )
+
+    def exponential(number: str) -> str:
+        return f"-ln((shiftrightunsigned(xxhash64(_hash, bigint({number})), 11) + 1) / {2**53})"
+
+    hashed = rows.withColumns({"_group": content_hash(keys), "_hash": content_hash(rows.columns, seed)})
+    hashed = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(_BUCKETS_PER_DRAW * max(1, count))))
+    buckets = hashed.groupBy("_group", "_bucket").agg(F.expr("count(*) AS n"), F.expr(f"min({exponential('1')}) wait"))
+    by_wait = Window.partitionBy("_group").orderBy("wait")
+    group = by_wait.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reach = F.col("n") * F.nth_value("wait", max(1, count)).over(group)
+    bounds = buckets.select("_group", "_bucket", reach.alias("_reach"), F.sum("n").over(group).alias("_size"))
+    contenders = Lookup(bounds, "_group", "_bucket").join(hashed).where(f"({exponential('1')} > _reach) IS NOT TRUE")
+
+    distinct = contenders.groupBy(*rows.columns, "_hash", "_size").agg(F.count("*").alias("_copies"))
+    wait = f"aggregate(sequence(1, _copy), 0D, (total, i) -> total + {exponential('i')} / (_copies - i + 1))"
+    copies = distinct.withColumn("_copy", F.expr(f"explode(sequence(1, least(_copies, {count:d})))"))
+    waiting = copies.select(*rows.columns, *([F.col("_size").alias(size)] if size else []), F.expr(f"{wait} AS _wait"))
     return first_rows(waiting, keys, ["_wait"], count, place).drop("_wait")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.values import cents, magnitude_bucket
 from hailstone.operators.cumulative import exact_quantiles, running_totals
-from hailstone.operators.lookup import Lookup
+from hailstone.operators.lookup import Lookup, possibly_matching
 from hailstone.plans.exploration.first_look import positive_trips
 from hailstone.schemas import CHARGES, ROUTE
 from hailstone.sources.landed import Landed
@@ -34,11 +34,14 @@ def route_outliers(trips: DataFrame, whisker: float) -> DataFrame:
 def reversals(trips: DataFrame) -> DataFrame:
     """Count the refunds and charges of each trip and amount that has a refund.
 
-    Counting both signs in one aggregation pairs them without a join, however many copies there are.
+    Charges that cannot have a refund are dropped before the shuffle. Counting both signs of the rest in one
+    aggregation then pairs them, however many copies there are.
     """
-    trip = ["vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE]
+    trip = ["vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE, "fare_cents"]
     signed = trips.withColumn("signed_cents", cents("fare_amount")).where("signed_cents != 0")
-    counts = signed.groupBy(*trip, F.abs("signed_cents").alias("fare_cents")).agg(
+    priced = signed.withColumn("fare_cents", F.abs("signed_cents"))
+    contested = possibly_matching(priced, priced.where("fare_amount < 0"), trip)
+    counts = contested.groupBy(*trip).agg(
         F.expr("count_if(signed_cents < 0) AS refunds"), F.expr("count_if(signed_cents > 0) AS charges")
     )
     return counts.where("refunds > 0").withColumn("unmatched_refunds", F.expr("greatest(refunds - charges, 0)"))

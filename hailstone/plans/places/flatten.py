@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,22 +12,12 @@ from hailstone.operators.places import ELEMENT_COLUMNS, VERSION, map_elements, t
 from hailstone.sources.landed import Landed
 from hailstone.sources.warehouse import Warehouse
 
-MAX_TAG_COLUMNS = 2000
-
 
-def widen(elements: DataFrame, max_tag_columns: int = MAX_TAG_COLUMNS) -> DataFrame:
-    """Replace ``tags`` with one dotted column per key that occurs, the most used first.
-
-    A schema cannot grow without end. If there are more keys than columns allowed, the rarest stay together
-    in the map ``other_tags``, so that no tag is lost.
-    """
-    uses = elements.selectExpr("explode(map_keys(tags)) AS key").groupBy("key").count()
-    found = [row.key for row in uses.orderBy(F.desc("count"), "key").take(max_tag_columns + 1)]
-    keys = found[:max_tag_columns]
-    wide = tag_columns(elements, keys)
-    if keys != found:
-        wide = wide.withColumn("other_tags", F.map_filter("tags", lambda key, _: ~key.isin(keys)))
-    return wide.drop("tags")
+def widen(elements: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
+    """Replace ``tags`` with one dotted column per key that occurs, or per given key, in code-point order."""
+    if keys is None:
+        keys = (key for (key,) in elements.selectExpr("explode(map_keys(tags))").distinct().collect())
+    return tag_columns(elements, sorted(set(keys))).drop("tags")
 
 
 def tag_profile(elements: DataFrame) -> DataFrame:
@@ -67,12 +59,10 @@ def flatten_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.selectExpr(*ELEMENT_COLUMNS, "concat('tags.', key) AS column_name", "value AS tag_value")
 
 
-def flatten_pois_wide(
-    spark: SparkSession, data_dir: str, *, max_tag_columns: int = MAX_TAG_COLUMNS
-) -> DataFrame:
+def flatten_pois_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every map element in wide form, with a column such as tags.name for each tag key that occurs."""
     elements = map_elements(Landed(spark, data_dir).poi_extracts())
-    return widen(elements.select(*ELEMENT_COLUMNS, "tags"), max_tag_columns)
+    return widen(scratch.save(elements.select(*ELEMENT_COLUMNS, "tags")))
 
 
 def poi_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:

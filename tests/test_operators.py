@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.values import cents, magnitude_bucket
 from hailstone.operators.cumulative import exact_quantiles, running_totals
 from hailstone.operators.layout import is_clustered, spread
-from hailstone.operators.lookup import Lookup
+from hailstone.operators.lookup import Lookup, possibly_matching
 from hailstone.operators.places import map_elements
 from hailstone.operators.ranking import sample_rows
 from hailstone.operators.spans import merge_spans
@@ -153,12 +153,35 @@ def test_wide_places_hold_exactly_the_tags_of_the_long_form(spark, sample_dir):
     }
 
 
-def test_wide_places_keep_odd_keys_and_spill_rare_ones_into_a_map(spark):
+def test_wide_places_name_odd_keys_whatever_their_frequency(spark):
     odd = {"": "empty", "FIXME": "1", "_corrupt_record": "{", "a.b`c": '"\n', "fixme": ""}
     elements = map_elements(frame(spark, "poi_extracts", [extract(1, [node(1, 0, 0, **odd), {"id": 2}])]))
     wide = flatten.widen(elements.select("id", "tags"))
     assert wide.columns == ["id", "tags.", "tags.FIXME", "tags._corrupt_record", "tags.a.b`c", "tags.fixme#2"]
     assert tuples(wide) == [(1, *odd.values()), (2, *[None] * 5)]
-    capped = records(flatten.widen(elements.select("id", "tags"), 4).where("id = 1"))
-    assert capped[0]["other_tags"] == [("fixme", "")]
+    more = elements.select("id", "tags").union(spark.sql("SELECT 3L, map('fixme', 'again')"))
+    assert flatten.widen(more).columns == wide.columns
+    assert flatten.widen(more, ["fixme"]).columns == ["id", "tags.fixme"]
     assert flatten.widen(elements.select("id", "tags").where("id = 2")).columns == ["id"]
+
+
+def test_wide_places_have_a_column_for_each_of_thousands_of_keys(spark):
+    elements = spark.range(0, 2005, numPartitions=1).selectExpr("id", "map(format_string('k%04d', id), 'x') AS tags")
+    wide = flatten.widen(elements)
+    assert wide.columns == ["id", *(f"tags.k{n:04d}" for n in range(2005))]
+    assert tuples(wide.where("`tags.k2004` = 'x'").select("id")) == [(2004,)]
+
+
+def test_bloom_filter_keeps_every_match_and_hardly_anything_else(spark):
+    facts = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    kept = {key for (key,) in tuples(possibly_matching(facts, facts.where("nvl(key, 0) % 100 = 0"), ["key"]))}
+    assert {None, *range(100, 100_000, 100)} <= kept and len(kept) < 1010
+
+
+def test_thinning_a_large_group_changes_no_draw(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("nullif(id % 2, 0) AS kind", "IF(id % 3 = 0, -1, id) AS value")
+    drawn = tuples(sample_rows(rows, ["kind"], 10, 1, "place", size="rows"))
+    monkeypatch.setattr("hailstone.operators.ranking._BUCKETS_PER_DRAW", 1)
+    assert tuples(sample_rows(rows, ["kind"], 10, 1, "place", size="rows")) == drawn
+    assert len(drawn) == 20 and {size for _, _, size, _ in drawn} == {30_000}
+    assert 2 <= sum(value == -1 for _, value, *_ in drawn) <= 12

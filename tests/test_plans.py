@@ -61,6 +61,12 @@ def test_groups_are_thinned_before_they_are_shuffled(spark, awkward_dir, plan_of
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, awkward_dir)))
 
 
+@pytest.mark.parametrize("name", ["fare_reversals", "quarantine_review_sample"])
+def test_trips_are_filtered_by_a_broadcast_before_their_first_shuffle(spark, awkward_dir, plan_of, name):
+    steps = operators(plan_of(JOBS[name](spark, awkward_dir)))
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
 @pytest.mark.parametrize("name", ["flatten_pois", "slice_weather_days", "fill_weather_gaps"])
 def test_each_body_is_parsed_once(spark, awkward_dir, plan_of, name):
     assert plan_of(JOBS[name](spark, awkward_dir)).count("from_json(") == 1
