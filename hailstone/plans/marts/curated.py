@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +73,8 @@ def curated_trips(
     It is partitioned by day, and a range of days can be replaced on its own. Returns the days written.
     """
     warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(first_day, last_day)
-    # Weather is stored by UTC day and may run into the next one, so neighbouring days are needed too.
-    weather = warehouse.read(WEATHER, period.widened(timedelta(days=2)))
+    # A reading counts for its own hour, whichever day it was filed under.
+    weather = warehouse.read(WEATHER)
     trips = warehouse.read(TRIPS, period)
     rows = curate(trips, warehouse.read(ZONES), weather)
     table = warehouse.table("curated.trips", rows.schema, "partition_date")

@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailstone import defaults, scratch
+from hailstone import scratch
 from hailstone.functions.clock import EPOCH, HOUR, slot_number
 from hailstone.operators.batches import by_fetch_time
+from hailstone.operators.cumulative import exact_quantiles
 from hailstone.operators.lookup import Lookup
 from hailstone.operators.ranking import latest
 from hailstone.operators.weather import timed_readings, weather_documents
+from hailstone.periods import Period
 from hailstone.sources.landed import Landed
 from hailstone.sources.table import KeyedTable
 from hailstone.sources.warehouse import Warehouse
@@ -94,12 +96,15 @@ def summarise_days(readings: DataFrame) -> DataFrame:
 
 
 def site_deviations(readings: DataFrame, max_bias_c: float) -> DataFrame:
-    """Per site and UTC day: how its temperatures differ from the mean of the other sites at the same times."""
+    """Per site and UTC day: how its temperatures differ from the median of all sites at the same times.
+
+    A faulty site cannot drag a median. Times with under three sites are left out, as they don't show who is wrong.
+    """
     known = scratch.save(readings.where(_PLAUSIBLE_TEMPERATURE).select(*READING, "temp_c"))
-    city = Lookup(known.groupBy("ts_utc").agg(F.expr("sum(temp_c) total"), F.expr("count(*) sites")), "ts_utc")
-    compared = city.join(known).where("sites > 1")
+    medians = exact_quantiles(known, ["ts_utc"], "temp_c", {"median_c": 0.5}).where("value_count >= 3")
+    compared = Lookup(medians.drop("value_count"), "ts_utc").join(known, how="inner")
     days = (
-        compared.withColumn("gap", F.expr("temp_c - (total - temp_c) / (sites - 1)"))
+        compared.withColumn("gap", F.expr("temp_c - median_c"))
         .groupBy(*SITE, F.expr("CAST(ts_utc AS DATE) AS weather_date"))
         .agg(
             F.expr("count(*) AS readings"),
@@ -110,14 +115,17 @@ def site_deviations(readings: DataFrame, max_bias_c: float) -> DataFrame:
     return days.withColumn("is_suspect", F.expr(f"round(abs(bias_c), 6) > {max_bias_c}"))
 
 
-def incomplete_ranges(responses: DataFrame, first_day: date) -> DataFrame:
+def incomplete_ranges(responses: DataFrame, first_day: date | None = None) -> DataFrame:
     """Each site's runs of UTC days that lack a plausible temperature or precipitation for some whole hour.
 
-    A site's days run from `first_day` to the last that was asked for, whether or not each was downloaded.
+    A site should have every day, from its first download to its last, that was asked for at any site. So a day
+    that only this site skipped is a gap, and a season that nobody downloaded is none.
     """
-    recent = responses.where(F.col("end_date") >= first_day)
-    last_days = recent.groupBy(*SITE).agg(F.max("end_date").alias("last_day"))
-    calendar = last_days.selectExpr(*SITE, f"explode(sequence(DATE '{first_day}', last_day)) AS day")
+    ranges = responses.select("start_date", "end_date").where("start_date <= end_date").distinct()
+    asked = ranges.selectExpr("explode(sequence(start_date, end_date)) AS day").where(Period(first_day).covers("day"))
+    spans = responses.groupBy(*SITE).agg(F.expr("sequence(min(start_date), max(end_date)) AS days"))
+    calendar = spans.selectExpr(*SITE, "explode(days) AS day").join(asked, "day", "left_semi")
+    recent = responses.where(Period(first_day).covers("end_date"))
     usable = current_readings(recent).where(f"minute(ts_utc) = 0 AND {_PLAUSIBLE_TEMPERATURE} AND precip_mm >= 0")
     present = usable.groupBy(*SITE, F.expr("CAST(ts_utc AS DATE) AS day")).count()
     lacking = calendar.join(present, [*SITE, "day"], "left").withColumn("missing", F.expr("24 - coalesce(count, 0)"))
@@ -168,10 +176,13 @@ def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_site_bias(spark: SparkSession, data_dir: str, *, max_bias_c: float = 3.0) -> DataFrame:
-    """Compare each site's day with the other sites, to find wrong temperatures that are within the limits."""
+    """Compare each site's day with the median site, to find wrong temperatures that are within the limits."""
     return site_deviations(current_readings(Landed(spark, data_dir).weather_responses()), max_bias_c)
 
 
-def weather_refetch_list(spark: SparkSession, data_dir: str, *, first_day: date = defaults.RUN_DATE) -> DataFrame:
-    """List the sites and date ranges to download again, because hours are missing, null or impossible."""
+def weather_refetch_list(spark: SparkSession, data_dir: str, *, first_day: date | None = None) -> DataFrame:
+    """List the sites and date ranges to download again, because hours are missing, null or impossible.
+
+    All dates count, unless a first day is given.
+    """
     return incomplete_ranges(Landed(spark, data_dir).weather_responses(), first_day)

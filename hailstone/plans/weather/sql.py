@@ -59,24 +59,26 @@ WEATHER_SITE_BIAS = f"""
 SELECT request_lat, request_lon, ts_utc::DATE AS weather_date, count(*) AS readings, avg(gap) AS bias_c,
     max(abs(gap)) AS largest_gap_c, round(abs(bias_c), 6) > 3 AS is_suspect
 FROM (
-    SELECT *, temp_c - avg(temp_c) OVER (PARTITION BY ts_utc
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS gap
+    SELECT *, temp_c - median(temp_c) OVER (PARTITION BY ts_utc) AS gap, count(*) OVER (PARTITION BY ts_utc) AS sites
     FROM ({UPSERT_WEATHER_HOURLY}) WHERE temp_c BETWEEN -60 AND 60)
-WHERE gap IS NOT NULL GROUP BY 1, 2, 3"""
+WHERE sites >= 3 GROUP BY 1, 2, 3"""
 
 WEATHER_REFETCH_LIST = f"""
 WITH usable AS (
     SELECT request_lat, request_lon, ts_utc::DATE AS day, ts_utc FROM ({DELIVERED_READINGS})
-    WHERE end_date >= '2025-01-01'
     QUALIFY minute(ts_utc) = 0 AND temp_c BETWEEN -60 AND 60 AND precip_mm >= 0 AND row_number() OVER (
         PARTITION BY request_lat, request_lon, ts_utc ORDER BY fetched_at DESC, response_id DESC, hour_index DESC) = 1),
 days AS (
     SELECT request_lat, request_lon,
-        unnest(generate_series(DATE '2025-01-01', max(end_date), INTERVAL 1 DAY))::DATE AS day
+        unnest(generate_series(min(start_date), max(end_date), INTERVAL 1 DAY))::DATE AS day
     FROM weather_responses GROUP BY 1, 2),
 judged AS (
-    SELECT request_lat, request_lon, day, 24 - count(ts_utc) AS missing,
-        count_if(missing = 0) OVER (PARTITION BY request_lat, request_lon ORDER BY day) AS complete_before
-    FROM days LEFT JOIN usable USING (request_lat, request_lon, day) GROUP BY 1, 2, 3)
+    SELECT request_lat, request_lon, day, 24 - count(ts_utc) AS missing
+    FROM days LEFT JOIN usable USING (request_lat, request_lon, day)
+    WHERE EXISTS (FROM weather_responses WHERE day BETWEEN start_date AND end_date) GROUP BY 1, 2, 3),
+opened AS (
+    SELECT *, lag(day) OVER (PARTITION BY request_lat, request_lon ORDER BY day) IS DISTINCT FROM day - 1 AS opens
+    FROM judged WHERE missing > 0)
 SELECT request_lat, request_lon, min(day) AS start_date, max(day) AS end_date, sum(missing)::BIGINT AS missing_hours
-FROM judged WHERE missing > 0 GROUP BY request_lat, request_lon, complete_before"""
+FROM (SELECT *, count_if(opens) OVER (PARTITION BY request_lat, request_lon ORDER BY day) AS run FROM opened)
+GROUP BY request_lat, request_lon, run"""
