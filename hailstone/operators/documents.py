@@ -1,12 +1,15 @@
 """Parse a column of JSON documents, telling complete ones from broken downloads."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from hailstone.functions.values import once
 from hailstone.schemas import struct
 
+_MARKER = f"end_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,13 +22,14 @@ def parse_documents(rows: DataFrame, schema: StructType, body: str = "body") ->
 
     Absent keys are null and unknown keys are dropped.
     """
-    # Spark's parser stops at the end of the first value. Embedding the body in front of a further key
-    # makes it read on, so text that trails the object is noticed too.
-    wrapper = struct(document=schema, complete=BooleanType(), broken=StringType())
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
+    # Spark's parser stops at the end of the first value. So the body is put in a list, in front of a marker that
+    # it cannot imitate, and is complete only if that list then has exactly these two entries.
+    wrapper = struct(**{_MARKER: ArrayType(struct(schema, **{_MARKER: BooleanType()}))}, broken=StringType())
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), body, F.lit(f',{{"{_MARKER}":true}}]}}'))
     parsed = rows.withColumn("_parsed", once(F.from_json(wrapped, wrapper, _STRICT_JSON)))
-    document = F.expr("CASE WHEN _parsed.complete AND _parsed.broken IS NULL THEN _parsed.document END")
-    return parsed.withColumn("document", document).drop("_parsed")
+    entries = F.col(f"_parsed.{_MARKER}")
+    is_complete = (F.size(entries) == 2) & F.get(entries, 1)[_MARKER] & F.col("_parsed.broken").isNull()
+    return parsed.withColumn("document", F.when(is_complete, F.get(entries, 0).dropFields(_MARKER))).drop("_parsed")
 
 
 def complete_documents(rows: DataFrame, schema: StructType, body: str = "body") -> DataFrame:
