@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Period:
-    """An inclusive range of days. An end that is None is open; only a wholly open one holds a null day."""
+    """An inclusive range of days, or `only` some of them, or all `without` some.
+
+    An end that is None is open; only a wholly open range holds a null day.
+    """
 
     first: date | None = None
     last: date | None = None
+    only: frozenset[date] | None = None
+    without: frozenset[date] = frozenset()
 
     def __contains__(self, day: date | None) -> bool:
+        if day in self.without or self.only is not None and day not in self.only:
+            return False
         if day is None:
             return self.first is None and self.last is None
         return (self.first or date.min) <= day <= (self.last or date.max)
@@ -27,20 +34,19 @@ class Period:
         """The same test for a date expression, in a form that Spark pushes down to the scan."""
         limits = [(">=", self.first), ("<=", self.last)]
         tests = [f"{day} {sign} DATE '{limit.isoformat()}'" for sign, limit in limits if limit]
-        return F.expr(" AND ".join(tests) or "true")
-
-    def widened(self, margin: timedelta) -> Period:
-        """The period with a margin added at both ends."""
-        return Period(self.first and self.first - margin, self.last and self.last + margin)
+        within = F.expr(" AND ".join(tests) or "true") & ~is_one_of(day, self.without)
+        return within if self.only is None else within & is_one_of(day, self.only)
 
 
 ALL_DAYS = Period()
 
 
-def is_one_of(column: str, days: Iterable[date]) -> Column:
-    """Whether a date column holds one of the days."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
+def is_one_of(column: str, days: Iterable[date | None]) -> Column:
+    """Whether a date column holds one of the days, which may include None; never null."""
+    days = set(days)
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days - {None}))
+    known = f"{column} IS NOT NULL AND {column} IN ({listed})" if listed else "false"
+    return F.expr(f"{known} OR {column} IS NULL" if None in days else known)
 
 
 def month_of(day: date) -> str:

@@ -16,8 +16,9 @@ from hailstone.session import run_together
 from hailstone.sources import text
 from hailstone.sources.landed import Landed
 from hailstone.sources.literal import literal_frame
+from hailstone.sources.overlay import OverlayTable
 from hailstone.sources.table import Table
-from hailstone.sources.warehouse import TRIPS, Warehouse
+from hailstone.sources.warehouse import RAW_TABLES, TRIPS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -71,9 +72,13 @@ def export_permits_text(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def register_tables(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
     """Make the warehouse's tables known to SQL under their names, such as raw.yellow_trips, and list them.
 
-    They are external tables: no data is copied. Run it again to pick up new tables and days.
+    They are external tables over the warehouse's folders. A raw table that still reads some days from a snapshot
+    takes a copy of those first. Run it again to pick up new tables and days.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    for table in map(warehouse.raw_table, RAW_TABLES):
+        if isinstance(table, OverlayTable):
+            table.take_over()
     registered = []
     for name in warehouse.table_names():
         layer = name.partition(".")[0]

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone import defaults, schemas
+from hailstone import defaults, schemas, scratch
 from hailstone.functions.values import cents
 from hailstone.operators.conform import conform
 from hailstone.operators.ranking import latest
@@ -40,7 +40,7 @@ def newest_documents(documents: DataFrame, day: str) -> DataFrame:
 
 def load_trip_day(landed: Landed, warehouse: Warehouse, day: date, force: bool = False) -> str:
     """Load one day from its month's file, and return the action taken."""
-    incoming = loadable_trips(landed.trip_files([month_of(day)])).where(F.col("partition_date") == day)
+    incoming = loadable_trips(landed.trip_file(month_of(day))).where(F.col("partition_date") == day)
     return load_days(warehouse.writable(TRIPS), incoming, [day], force=force)[0].action
 
 
@@ -64,14 +64,17 @@ def load_weather(
     landed: Landed, warehouse: Warehouse, period: Period = ALL_DAYS, force: bool = False
 ) -> list[DayLoad]:
     """Load every day of the period that has a readable download. A failed download empties nothing."""
-    responses = landed.weather_responses().where("start_date = end_date").where(period.covers("start_date"))
-    incoming = newest_documents(weather_documents(responses), "start_date")
+    responses = landed.weather_responses(period).where("start_date = end_date")
+    incoming = scratch.save(newest_documents(weather_documents(responses), "start_date"))
     return load_days(warehouse.writable(WEATHER), incoming, force=force)
 
 
 def load_zones(landed: Landed, warehouse: Warehouse, loaded_at: datetime | None = None) -> str:
-    """Replace the zone table with the newest lookup, and return the action taken."""
-    zones = landed.zones().withColumn("ingestion_date", F.lit(loaded_at or datetime.now(UTC)))
+    """Replace the zone table with the newest lookup, and return the action taken.
+
+    The lookup is read to its end first, so a faulty file leaves the table as it was.
+    """
+    zones = scratch.save(landed.zones()).withColumn("ingestion_date", F.lit(loaded_at or datetime.now(UTC)))
     table = warehouse.raw_table(ZONES)
     with files.filling(warehouse.spark, table.path):
         written = table.overwrite(zones)
@@ -102,6 +105,7 @@ def ingest_trips(
     """Put one day's pickups from their month's file into the raw table, and return that day with the action taken.
 
     A day that already holds as many rows as the file has for it is skipped unless forced, so reruns are safe.
+    A missing file is an error, and changes nothing.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     action = load_trip_day(Landed(spark, data_dir), warehouse, run_date, force)

@@ -13,6 +13,7 @@ from hailstone.sources import files
 
 _PROCESS_ID = uuid.uuid4().hex
 _own_folders: set[str] = set()
+_staging_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +41,20 @@ def discard(spark: SparkSession) -> None:
         file_system.delete(path, True)
 
 
+def new_staging_folder(parent: str, prefix: str) -> str:
+    """An unused path below `parent`, for files that must outlive a stop. `discard` leaves it alone."""
+    name = f"{prefix}-{uuid.uuid4().hex}"
+    return _staging_folders.setdefault(name, f"{parent}/{name}")
+
+
+def remove_staging_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a staging folder if this process made it, and say whether it did."""
+    if own := _staging_folders.pop(folder.rpartition("/")[2], None):
+        file_system, path = files.locate(spark, own)
+        file_system.delete(path, True)
+    return bool(own)
+
+
 def save(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and return them as a written table with no lineage and a known size."""
     path = new_folder(rows.sparkSession, "step")

@@ -18,6 +18,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that the session assumes for it."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, located = locate(spark, path)
@@ -42,6 +48,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern. Unlike `matching`, this brings no path into Python."""
+    file_system, located = locate(spark, pattern)
+    return len(file_system.globStatus(located) or ())
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to let Spark overwrite a path that holds anything but the output of an earlier write."""
     if not exists(spark, path):
@@ -73,26 +85,27 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def is_filled(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder exists and isn't marked as unfinished."""
-    return exists(spark, folder) and not read_note(spark, _filling_note(folder))
+def beside(folder: str, kind: str) -> str:
+    """The path for a note about a folder, which lies next to it and so outlives its being overwritten."""
+    parent, _, name = folder.rpartition("/")
+    return f"{parent}/_{name}.{kind}"
+
+
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a `filling` of the folder has begun and not succeeded."""
+    return bool(read_note(spark, beside(folder, "filling")))
 
 
 @contextmanager
 def filling(spark: SparkSession, folder: str) -> Iterator[None]:
     """Mark the folder as unfinished until the block has succeeded."""
-    write_note(spark, _filling_note(folder), "unfinished")
+    write_note(spark, beside(folder, "filling"), "unfinished")
     yield
-    write_note(spark, _filling_note(folder), "")
+    write_note(spark, beside(folder, "filling"), "")
 
 
 def fill_once(spark: SparkSession, folder: str, fill: Callable[[], object]) -> None:
     """Call `fill` unless the folder is filled. It is called again after a stop, so it must overwrite."""
-    if not is_filled(spark, folder):
+    if not exists(spark, folder) or is_unfinished(spark, folder):
         with filling(spark, folder):
             fill()
-
-
-def _filling_note(folder: str) -> str:
-    parent, _, name = folder.rpartition("/")
-    return f"{parent}/_{name}.filling"

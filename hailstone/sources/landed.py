@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hailstone import schemas
 from hailstone.operators.layout import spread
+from hailstone.periods import ALL_DAYS, Period
 from hailstone.sources import files
 from hailstone.sources.raw_folder import RawFolder
 from hailstone.sources.zones import parse_zone_lines
@@ -35,6 +37,13 @@ class Landed:
             return sorted(self._files.trip_month_paths())
         return sorted(row.file_month for row in self.trip_files().select("file_month").distinct().collect())
 
+    def trip_file(self, month: str) -> DataFrame:
+        """One month's file, which must have landed. In a table, a month without rows counts as missing."""
+        rows = self.trip_files([month])
+        if self._has_table("trip_files") and rows.isEmpty():
+            raise FileNotFoundError(f"No trip file has landed for {month}.")
+        return rows
+
     def trip_files(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows of all monthly trip files, or of the given months, with their ``file_month``.
 
@@ -53,10 +62,11 @@ class Landed:
             return parse_zone_lines(self._table("zone_csv", schemas.ZONE_CSV))
         return self._files.zones()
 
-    def weather_responses(self) -> DataFrame:
-        """One row per weather download, with its JSON body."""
-        from_files = self._files.weather_responses
-        return spread(self._either("weather_responses", schemas.WEATHER_RESPONSES, from_files))
+    def weather_responses(self, starting: Period = ALL_DAYS) -> DataFrame:
+        """One row per weather download whose range starts in the period, with its JSON body."""
+        from_files = partial(self._files.weather_responses, starting)
+        responses = self._either("weather_responses", schemas.WEATHER_RESPONSES, from_files)
+        return spread(responses.where(starting.covers("start_date")))
 
     def permits(self) -> DataFrame:
         """One row per occurrence and download of a permitted event."""

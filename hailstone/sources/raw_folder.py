@@ -15,23 +15,26 @@ and places with one JSON object per line. The readers take both.
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailstone import defaults, schemas
 from hailstone.operators.conform import conform
+from hailstone.periods import ALL_DAYS, Period
 from hailstone.sources import files
 from hailstone.sources.literal import literal_frame
 from hailstone.sources.table import Table
 from hailstone.sources.zones import read_zone_csv
 
+_ANY_DAY = "????-??-??"
 _MONTH_IN_PATH = re.compile(r"(\d{4}-\d\d)(\.parquet)?$")
 # Groups: latitude, longitude, first day, last day.
 _WEATHER_NAME = r"(?:_(-?[\d.]+)_(-?[\d.]+))?_(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)\.json(?:/[^/]*)?$"
@@ -99,13 +102,17 @@ class RawFolder:
         """The zone lookup's rows."""
         return read_zone_csv(self.spark, self.zones_path)
 
-    def weather_responses(self) -> DataFrame:
-        """One row per weather file. A file that names no site is for the city centre."""
-        paths = files.matching(self.spark, f"{self.root}/weather/*_????-??-??_????-??-??.json")
-        if not paths:
+    def weather_responses(self, starting: Period = ALL_DAYS) -> DataFrame:
+        """One row per weather file. A file that names no site is for the city centre.
+
+        Files are passed over by name as far as the first and last day of `starting` have their digits in common.
+        """
+        start = os.path.commonprefix([str(starting.first or ""), str(starting.last or "")])
+        pattern = f"{self.root}/weather/*_{start}{_ANY_DAY[len(start) :]}_{_ANY_DAY}.json"
+        if not files.count_matches(self.spark, pattern):
             return self._union([], schemas.WEATHER_RESPONSES)
         lat, lon, first, last = (F.regexp_extract("_metadata.file_path", _WEATHER_NAME, n) for n in range(1, 5))
-        return self.spark.read.text(paths, wholetext=True).select(
+        return self.spark.read.text(pattern, wholetext=True).select(
             F.xxhash64("_metadata.file_path").alias("response_id"),
             F.coalesce(lat.try_cast("double"), F.lit(defaults.CENTRE_LAT)).alias("request_lat"),
             F.coalesce(lon.try_cast("double"), F.lit(defaults.CENTRE_LON)).alias("request_lon"),
@@ -120,29 +127,30 @@ class RawFolder:
         as_text = schemas.struct(**dict.fromkeys(schemas.PERMITS.names, schemas.STRING))
         fetched_at = F.expr("coalesce(try_cast(fetched_at AS TIMESTAMP), _metadata.file_modification_time)")
         frames = (
-            self.spark.read.json(paths, as_text, multiLine=whole).withColumn("fetched_at", fetched_at)
-            for whole, paths in self._json_paths("events").items()
+            reader.json(path, as_text, multiLine=whole).withColumn("fetched_at", fetched_at)
+            for reader, path, whole in self._json_scans("events")
         )
         return self._union((conform(frame, schemas.PERMITS) for frame in frames), schemas.PERMITS)
 
     def poi_extracts(self) -> DataFrame:
         """One row per map document. A landed place counts as a document of one element."""
         frames = (
-            self.spark.read.text(paths, wholetext=whole).selectExpr(
+            reader.text(path, wholetext=whole).selectExpr(
                 "xxhash64(_metadata.file_path, value) AS extract_id",
                 "_metadata.file_modification_time AS fetched_at",
                 "value AS body" if whole else """concat('{"elements":[', value, ']}') AS body""",
             )
-            for whole, paths in self._json_paths("pois").items()
+            for reader, path, whole in self._json_scans("pois")
         )
         return self._union(frames, schemas.POI_EXTRACTS)
 
-    def _json_paths(self, source: str) -> dict[bool, list[str]]:
-        """A source's JSON paths, grouped by whether each file is one whole document."""
-        groups: dict[bool, list[str]] = {}
-        for path in files.matching(self.spark, f"{self.root}/{source}/*.json"):
-            groups.setdefault(not files.is_folder(self.spark, path), []).append(path)
-        return groups
+    def _json_scans(self, source: str) -> Iterator[tuple[DataFrameReader, str, bool]]:
+        """How Spark finds a source's downloads, which are whole documents, and the parts that it landed itself."""
+        folder = f"{self.root}/{source}"
+        if files.count_matches(self.spark, f"{folder}/*.json"):
+            yield self.spark.read.option("pathGlobFilter", "*.json"), folder, True
+        if files.count_matches(self.spark, parts := f"{folder}/*.json/part-*"):
+            yield self.spark.read, parts, False
 
     def _union(self, frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
         return reduce(DataFrame.unionByName, frames, literal_frame(self.spark, [], schema))

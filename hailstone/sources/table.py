@@ -7,8 +7,9 @@ no transactions: a table must have one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from hailstone import scratch
 from hailstone.functions.values import quoted
 from hailstone.operators.layout import gather
 from hailstone.operators.ranking import latest
@@ -27,6 +29,9 @@ from hailstone.schemas import DATE, struct
 from hailstone.sources import files
 from hailstone.sources.literal import literal_frame
 
+log = logging.getLogger(__name__)
+
+_STAGING = "_rewrite"
 # How Spark spells partition values in folder names.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -102,42 +107,52 @@ class Table:
         self.recover()
         return self._swap(rows, days, clustered)
 
-    def rewrite(self, rows: DataFrame, days: Days = ()) -> int:
+    def rewrite(
+        self, rows: DataFrame, days: Days = (), *, files_per_day: Mapping[date | None, int] | None = None
+    ) -> int:
         """Like `replace`, for rows that were computed from this very table.
 
         A stop while Spark swaps folders could lose the only copy of a day. So the new rows are staged
         first, and `recover`, to be called before reading the table for a rewrite, finishes the swap.
+        `files_per_day` gives, for each of `days`, the most files that it may be written in.
         """
-        self._staged.overwrite(rows)
-        files.write_note(self.spark, self._pending_note, json.dumps([_partition_text(day) for day in days]))
+        self._check_is_batch_table()
+        staging = scratch.new_staging_folder(self.path, _STAGING)
+        Table(self.spark, f"{staging}/rows", self.schema).overwrite(rows)
+        plan = {_partition_text(day): files_per_day and files_per_day[day] for day in days}
+        files.write_note(self.spark, f"{staging}/pending", json.dumps(plan))
         return self.recover()
 
     def recover(self) -> int:
         """Publish the staged rows of an unfinished `rewrite`, if there is one."""
-        pending = files.read_note(self.spark, self._pending_note)
-        if not pending:
-            return 0
-        count = self._swap(self._staged.read(), map(_parse_day, json.loads(pending)))
-        files.write_note(self.spark, self._pending_note, "")
+        count = 0
+        for staging in files.matching(self.spark, f"{self.path}/{_STAGING}-*"):
+            if pending := files.read_note(self.spark, f"{staging}/pending"):
+                plan, rows = json.loads(pending), Table(self.spark, f"{staging}/rows", self.schema).read()
+                is_sized = any(plan.values())
+                count += self._swap(self._dealt(rows, plan) if is_sized else rows, map(_parse_day, plan), is_sized)
+                files.write_note(self.spark, f"{staging}/pending", "")
+            if not scratch.remove_staging_folder(self.spark, staging):
+                log.warning("%s was left by a run that stopped, and can be deleted", staging)
         return count
 
-    @property
-    def _staged(self) -> Table:
-        return Table(self.spark, f"{self.path}/_rewrite/rows", self.schema)
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/_rewrite/pending"
+    def _dealt(self, rows: DataFrame, files_per_day: Mapping[str, int]) -> DataFrame:
+        """Shuffle each day's rows into at most so many tasks, each of which writes one file of it."""
+        day = self.partition_by[0]
+        counts = F.map_from_arrays(F.lit(list(files_per_day)), F.lit(list(files_per_day.values())))
+        allowed = counts[F.coalesce(F.col(day).cast("string"), F.lit(_NULL_PARTITION))]
+        return rows.repartition(F.col(day), F.pmod(F.xxhash64(*map(quoted, rows.columns)), allowed))
 
     def _folder(self, value: object) -> str:
         escaped = _ESCAPED_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", _partition_text(value))
         return f"{self.path}/{self.partition_by[0]}={escaped}"
 
-    def _partitions(self) -> list[tuple[str, ...]]:
-        """The partition values, as text, of every innermost folder."""
+    def _stored_partitions(self, days: set[str]) -> set[tuple[str, ...]]:
+        """The partition values, as text, of every innermost folder of the days."""
         folders = files.matching(self.spark, self.path + "".join(f"/{name}=*" for name in self.partition_by))
         levels = (folder.split("/")[-len(self.partition_by) :] for folder in folders)
-        return [tuple(unquote(name.partition("=")[2]) for name in names) for names in levels]
+        partitions = (tuple(unquote(name.partition("=")[2]) for name in names) for names in levels)
+        return {values for values in partitions if values[0] in days}
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -147,7 +162,7 @@ class Table:
 
     def _swap(self, rows: DataFrame, days: Days, clustered: bool = False) -> int:
         replaced = {_partition_text(day) for day in days}
-        outdated = {values for values in self._partitions() if values[0] in replaced} if replaced else set()
+        outdated = self._stored_partitions(replaced) if replaced else set()
         measures = [self._written_partitions()] if outdated else []
         written = self._write(rows, "overwrite", clustered, *measures, partitionOverwriteMode="dynamic")
         for values in outdated.difference(map(tuple, written.get("partitions", ()))):
@@ -155,7 +170,7 @@ class Table:
         return written["rows"]
 
     def _written_partitions(self) -> Column:
-        """An aggregate that lists the rows' partitions the way `_partitions` does."""
+        """An aggregate that lists the rows' partitions the way `_stored_partitions` does."""
         texts = (f"coalesce(nullif(string(p.{name}), ''), '{_NULL_PARTITION}')" for name in self.partition_by)
         different = f"collect_set(struct({', '.join(self.partition_by)}))"
         return F.expr(f"transform({different}, p -> array({', '.join(texts)}))").alias("partitions")
@@ -178,13 +193,16 @@ class Table:
 
         All are observed in the writing stage, where Spark counts a retried task only once.
         """
-        if self.is_stream_sink:
-            raise ValueError(f"{self.path} belongs to a stream; its readers would not see a batch write.")
+        self._check_is_batch_table()
         observation = Observation()
         rows = self._arranged(rows, clustered).observe(observation, F.count("*").alias("rows"), *measures)
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
         return observation.get
 
+    def _check_is_batch_table(self) -> None:
+        if self.is_stream_sink:
+            raise ValueError(f"{self.path} belongs to a stream; its readers would not see a batch write.")
+
 
 class KeyedTable:
     """A table with one row per key, kept current by merging batches into it.
@@ -224,6 +242,15 @@ class KeyedTable:
         finally:
             incoming.unpersist()
 
+    def replace_where(self, outdated: Column, batch: DataFrame) -> None:
+        """Put a batch in the place of all `outdated` rows, which must include any that share a key with it."""
+        self.table.recover()
+        incoming = batch.withColumn("period", self.period)
+        if periods := self.table.days():
+            self.table.rewrite(self.table.read().where(~outdated.eqNullSafe(True)).unionByName(incoming), periods)
+        else:
+            self.table.replace(incoming)
+
 
 def _partition_text(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from hailstone.sources import files
 
 # Spark's default patterns stop at milliseconds.
-_TIMES = {
+TIME_FORMATS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -24,8 +24,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _OPTIONS = {
-    "csv": {**_TIMES, **CSV_DIALECT, "header": "true", "lineSep": "\n", "multiLine": "true"},
-    "json": _TIMES,
+    "csv": {**TIME_FORMATS, **CSV_DIALECT, "header": "true", "lineSep": "\n", "multiLine": "true"},
+    "json": TIME_FORMATS,
 }
 FORMATS = tuple(_OPTIONS)
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hailstone import rules, schemas, scratch
-from hailstone.operators.layout import is_clustered
 from hailstone.operators.quality import Rule
 from hailstone.periods import ALL_DAYS, Period
 from hailstone.sources import files
+from hailstone.sources.overlay import OverlayTable, snapshot_note
 from hailstone.sources.quarantine import Quarantine
 from hailstone.sources.raw_folder import RawFolder
 from hailstone.sources.table import KeyedTable, Table
@@ -51,8 +51,8 @@ class Warehouse:
     """Parquet tables named ``layer.table``, each in the folder ``<root>/<layer>/<table>``.
 
     `snapshot_dir` may hold the raw tables as earlier loads left them, as ``<table>.parquet``. A snapshot is
-    read in place until a job changes that table; the warehouse then takes a copy of its own, and the
-    snapshot is never written to. Without a `root`, the warehouse is a new scratch folder: a trial run.
+    read in place and never written to: the warehouse stores only the days that a job changes, and from then on
+    remembers where the others are. Without a `root`, the warehouse is a new scratch folder: a trial run.
     """
 
     def __init__(self, spark: SparkSession, snapshot_dir: str | None = None, root: str | None = None) -> None:
@@ -77,8 +77,7 @@ class Warehouse:
 
     def uri(self, name: str) -> str:
         """The same as an absolute URI."""
-        file_system, located = files.locate(self.spark, self.path(name))
-        return file_system.makeQualified(located).toString()
+        return files.qualified(self.spark, self.path(name))
 
     def table_names(self) -> list[str]:
         """The tables that have a folder."""
@@ -101,8 +100,12 @@ class Warehouse:
         return table.read()
 
     def raw_table(self, raw: RawTable) -> Table:
-        """The warehouse's own folder for a raw table, without regard to any snapshot."""
-        return self.table(raw.name, raw.schema, *(["partition_date"] if raw.is_daily else []))
+        """A raw table. A daily one lies over its snapshot, unless a stream fills it."""
+        table = self.table(raw.name, raw.schema, *(["partition_date"] if raw.is_daily else []))
+        if raw.is_daily and not table.is_stream_sink:
+            if snapshot := files.read_note(self.spark, snapshot_note(table.path)) or self._snapshot_path(raw):
+                return OverlayTable(self.spark, table.path, table.schema, table.partition_by, snapshot)
+        return table
 
     def clean_table(self, raw: RawTable) -> Table:
         """A daily table's valid rows. Below each day, ``origin`` keeps apart what each repair has added."""
@@ -111,29 +114,23 @@ class Warehouse:
 
     def read(self, raw: RawTable, period: Period = ALL_DAYS) -> DataFrame:
         """A raw table's rows in a period. A table without days is always read whole."""
-        period = raw.scope(period)
         table = self.raw_table(raw)
-        if files.is_filled(self.spark, table.path):
-            return table.read(period)
-        snapshot = self._snapshot(raw)
-        if snapshot is None:
-            raise FileNotFoundError(f"{raw.name} is neither in the warehouse nor in {self._snapshot_dir}.")
-        return snapshot.where(period.covers("partition_date"))
+        if files.is_unfinished(self.spark, table.path):
+            raise RuntimeError(f"The last load of {raw.name} did not finish; run it again.")
+        if isinstance(table, OverlayTable) or files.exists(self.spark, table.path):
+            return table.read(raw.scope(period))
+        if snapshot := self._snapshot_path(raw):
+            return self.spark.read.schema(raw.schema).parquet(snapshot)
+        raise FileNotFoundError(f"{raw.name} is neither in the warehouse nor in {self._snapshot_dir}.")
 
     def writable(self, raw: RawTable) -> Table:
-        """A raw table to load into. It starts as a copy of the snapshot, or empty if there is none."""
+        """A daily raw table to load into. Without a snapshot it starts empty."""
         table = self.raw_table(raw)
-        snapshot = self._snapshot(raw)
-        if snapshot is None:
+        if not isinstance(table, OverlayTable):
             files.make_folder(self.spark, table.path)
-        elif not files.is_filled(self.spark, table.path):
-            with files.filling(self.spark, table.path):
-                table.overwrite(snapshot, clustered=raw.is_daily and is_clustered(snapshot, "partition_date"))
         table.recover()
         return table
 
-    def _snapshot(self, raw: RawTable) -> DataFrame | None:
+    def _snapshot_path(self, raw: RawTable) -> str | None:
         path = f"{self._snapshot_dir}/{raw.name.partition('.')[2]}.parquet"
-        if self._snapshot_dir is None or not files.exists(self.spark, path):
-            return None
-        return self.spark.read.schema(raw.schema).parquet(path)
+        return path if self._snapshot_dir and files.exists(self.spark, path) else None

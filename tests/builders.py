@@ -159,7 +159,7 @@ def deliver(folder, name, rows):
 
 def data_files(folder):
     """The Parquet files below a folder. Spark never reuses a name, so equal sets mean nothing was written."""
-    return {path for path in Path(folder).rglob("part-*.parquet") if "_rewrite" not in path.parts}
+    return set(Path(folder).rglob("part-*.parquet"))
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from hailstone.operators.batches import by_fetch_time
 from hailstone.periods import Period, days_of, months_between
 from hailstone.plans.permits.events import upsert_permits
 from hailstone.schemas import BIGINT, DATE, STRING, struct
+from hailstone.sources.compaction import compact, day_files
 from hailstone.sources.literal import literal_frame
 from hailstone.sources.table import KeyedTable, Table
 from tests.builders import data_files, frame, later, permit, stopping, write_tables
@@ -84,6 +85,21 @@ def test_rewrite_is_finished_after_a_stop_that_lost_a_day(table, rows):
     assert tuples(table.read()) == [(None, "c", 3), (MONDAY, "a", 11)]
 
 
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_compaction_merges_only_crowded_days_and_leaves_nothing_behind(table, rows, is_stopped):
+    for number in range(5):
+        table.append(rows((MONDAY, "a", number), (None, "c", 3)))
+    before, tuesday = tuples(table.read()), data_files(table.within(TUESDAY).path)
+    target = max(day.size for day in day_files(table)) // 2 + 1
+    if is_stopped:
+        with stopping(Table, "_swap"):
+            compact(table, target)
+    compact(table, target)
+    assert {day.day: day.files for day in day_files(table)} in [{None: 1, MONDAY: n, TUESDAY: 1} for n in (1, 2)]
+    assert (tuples(table.read()), data_files(table.within(TUESDAY).path)) == (before, tuesday)
+    assert all(path.name.startswith("day=") for path in Path(table.path).iterdir() if path.is_dir())
+
+
 def test_overwrite_refuses_a_folder_with_other_files(table, rows):
     notes = Path(table.path, "notes.txt")
     notes.write_text("keep me")
