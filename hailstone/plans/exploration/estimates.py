@@ -89,5 +89,5 @@ def approx_routes_by_period(
     sketches = daily_route_sketches(valid_trips(warehouse.read(TRIPS, Period(first_day))))
     month = month_start("partition_date")
     table = warehouse.keyed_table("ops.daily_route_sketches", sketches.schema, ["partition_date"], month)
-    table.upsert(sketches)
+    table.replace_where(Period(first_day).covers("partition_date"), sketches)
     return routes_by_period(table.read())

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from hailstone import schemas
 from hailstone.functions.values import cents
-from hailstone.periods import is_one_of
+from hailstone.periods import Period
 from hailstone.plans.loading.ingest import load_trips
-from hailstone.plans.loading.reconcile import changed_days
 from hailstone.plans.marts.curated import borough_lookup, with_boroughs
 from hailstone.rules import valid_trips
 from hailstone.sources import files
 from hailstone.sources.landed import Landed
+from hailstone.sources.ledger import Ledger, day_versions
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS, ZONES, Warehouse
 
@@ -44,6 +44,17 @@ def refresh_days(mart: Table, raw_trips: Table, days: Collection[date]) -> None:
     mart.replace(daily_revenue(raw_trips.read_days(days)), days)
 
 
+def catch_up(mart: Table, raw_trips: Table) -> Period:
+    """Recompute the days of the mart whose raw trips are not those it was built from, and return these days."""
+    ledger, versions = Ledger(mart), day_versions(raw_trips.read())
+    stale = ledger.stale(versions)
+    if stale.only:
+        ledger.begin(stale)
+        refresh_days(mart, raw_trips, stale.only)
+        ledger.finish(stale, versions)
+    return stale
+
+
 def zone_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store what each pickup zone earned per day, and over the seven days up to it.
 
@@ -71,18 +82,17 @@ def zone_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def refresh_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the trips, and recompute the daily revenue mart for just the days that this changed.
+    """Backfill the trips, and recompute the daily revenue mart for just the days that have changed.
 
-    The mart is built in full only if it doesn't exist, or if a run stopped before it had caught up. Returns the
-    mart, with ``refreshed`` marking the recomputed days.
+    That includes days that other loads and repairs changed since the last run. Returns the mart, with
+    ``refreshed`` marking the recomputed days.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     mart = warehouse.table("mart.daily_revenue", DAILY_REVENUE, "partition_date")
-    files.fill_once(spark, mart.path, lambda: mart.overwrite(daily_revenue(warehouse.read(TRIPS))))
-    with files.filling(spark, mart.path):
-        days = changed_days(load_trips(Landed(spark, data_dir), warehouse))
-        refresh_days(mart, warehouse.raw_table(TRIPS), days)
-    return mart.read().withColumn("refreshed", is_one_of("partition_date", days))
+    files.fill_once(spark, mart.path, lambda: catch_up(mart, warehouse.writable(TRIPS)))
+    load_trips(Landed(spark, data_dir), warehouse)
+    refreshed = catch_up(mart, warehouse.raw_table(TRIPS))
+    return mart.read().withColumn("refreshed", refreshed.covers("partition_date"))
 
 
 def borough_flow_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -99,13 +99,14 @@ def dq_daily_metrics(
 ) -> DataFrame:
     """Record how many rows of each source and day are valid and invalid, and return the metrics table.
 
-    Earlier figures for the same source and day give way. With a first day, only days from then on are counted anew.
+    Earlier figures give way, also where a day has no rows any more. With a first day, only days from then on are
+    counted anew.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     figures = _for_each_source(warehouse, daily_counts, Period(first_day))
     keys = ["source_table", "metric_date"]
     table = warehouse.keyed_table("ops.dq_daily_metrics", figures.schema, keys, month_start("metric_date"))
-    table.upsert(figures)
+    table.replace_where(Period(first_day).covers("metric_date") | (F.col("source_table") == ZONES.name), figures)
     return table.read()
 
 

@@ -6,7 +6,8 @@ import logging
 import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,11 @@ from hailstone import defaults, scratch
 from hailstone.operators import quality
 from hailstone.operators.ranking import sample_rows
 from hailstone.periods import ALL_DAYS, Period, is_one_of
-from hailstone.plans.quality.validation import PASSED_AT_ONCE, validate_all, validate_table
-from hailstone.sources.warehouse import TRIPS, RawTable, Warehouse
+from hailstone.plans.quality.validation import validate, validate_table
+from hailstone.session import run_together
+from hailstone.sources.ledger import Ledger, day_versions
+from hailstone.sources.literal import literal_frame
+from hailstone.sources.warehouse import RAW_TABLES, TRIPS, RawTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,51 +44,56 @@ class Repair:
 
     @property
     def origin(self) -> str:
-        """The partition for the rows that it releases. An edited repair gets a new one."""
+        """The name for the partitions of the rows that it releases. An edited repair gets a new one."""
         return f"{self.name}_{zlib.crc32(repr(sorted(self.columns.items())).encode()):08x}"
 
 
 ASSUME_ONE_PASSENGER = Repair("one_passenger", {"passenger_count": "greatest(passenger_count, 1)"})
 
 
-def replay(warehouse: Warehouse, raw: RawTable, repair: Repair, period: Period = ALL_DAYS) -> int:
-    """Move the quarantined rows that pass after the repair to the clean table, and return their number.
+def replay(warehouse: Warehouse, raw: RawTable, repair: Repair, period: Period = ALL_DAYS) -> dict[date, int]:
+    """Move the quarantined rows that pass after the repair to the clean table, and return their number by day.
 
     The clean table is written first and the quarantine trimmed after. Released rows go to partitions named
-    after the repair, so a replay that is started again after a stop overwrites its own earlier output.
-    The rows that were clean already are neither read nor rewritten.
+    after the repair and the run that rejected them, so a replay that is started again after a stop overwrites its
+    own earlier output and nothing else. The rows that were clean already are neither read nor rewritten.
     """
     quarantined = warehouse.quarantine.of(raw.name)
     quarantined.recover()
-    records = quarantined.read(period)
-    runs = records.groupBy("ingestion_date").agg(F.countDistinct("ingestion_timestamp").alias("runs"))
-    if not runs.where("runs > 1").isEmpty():
+    if warehouse.quarantine.holds_repeats(raw.name, period):
         raise ValueError(f"The quarantine holds {raw.name} several times over; validate without appending.")
-    restored = records.select(F.struct("*").alias("_record"), quality.restored_columns(raw.schema))
+    restored = quarantined.read(period).select(F.struct("*").alias("_record"), quality.restored_columns(raw.schema))
     repaired = restored.withColumns({name: F.expr(value) for name, value in repair.columns.items()})
-    judged, days = scratch.save_and_measure(
-        repaired.withColumn("_fails", quality.fails_any(raw.rules)),
-        F.expr("collect_set(IF(_fails, NULL, _record.ingestion_date))"),
-    )
-    if not days:
-        return 0
-    passing = judged.where("NOT _fails").withColumn("origin", F.lit(repair.origin))
-    released = warehouse.clean_table(raw).replace(passing)
-    held = judged.where("_fails").select("_record.*")
-    quarantined.rewrite(held.where(is_one_of("ingestion_date", days)), days)
-    log.info("%s: %s released %d rows from quarantine", raw.name, repair.name, released)
+    judged = scratch.save(repaired.withColumn("_fails", quality.fails_any(raw.rules)))
+    origin = F.concat_ws("_", F.lit(repair.origin), F.unix_micros("_record.ingestion_timestamp"))
+    passing = judged.where("NOT _fails").withColumn("origin", origin)
+    if released := dict(passing.groupBy("_record.ingestion_date").count().collect()):
+        warehouse.clean_table(raw).replace(passing)
+        held = judged.where("_fails").select("_record.*")
+        quarantined.rewrite(held.where(is_one_of("ingestion_date", released)), released)
+    log.info("%s: %s released %d rows from quarantine", raw.name, repair.name, sum(released.values()))
     return released
 
 
+def fill_quarantine(warehouse: Warehouse, raw: RawTable, first_day: date, checked_at: datetime) -> None:
+    """Store the rejects of the days that neither the quarantine nor the clean table knows. Nothing else changes."""
+    known = frozenset([*warehouse.quarantine.of(raw.name).days(), *warehouse.clean_table(raw).days()])
+    if raw.is_daily or not known:
+        period = raw.scope(Period(first_day, without=known))
+        rows = warehouse.read(raw, period)
+        validate(rows, raw.rules, raw.name, warehouse.quarantine, replace=period, checked_at=checked_at)
+
+
 def restore_quarantined_trips(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Bring the quarantine up to date, and turn its trip records from JSON back into typed columns.
+    """Turn the quarantine's trip records from JSON back into typed columns, for inspection.
 
-    The rows equal the originals, except that times are cut to milliseconds.
+    Days that were never validated are quarantined first; what is stored already stays as it is. The rows equal the
+    originals, except that times are cut to milliseconds.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    validate_all(warehouse, Period(run_date))
+    warehouse, now = Warehouse(spark, data_dir, warehouse_dir), datetime.now(UTC)
+    run_together(spark, [partial(fill_quarantine, warehouse, raw, run_date, now) for raw in RAW_TABLES])
     records = warehouse.quarantine.of(TRIPS.name).read(Period(run_date))
     return records.select(quality.restored_columns(TRIPS.schema), "failure_reason")
 
@@ -99,24 +108,25 @@ def replay_quarantined_trips(
 ) -> DataFrame:
     """Win back the trips that were rejected only for their passenger count, by assuming one passenger.
 
-    By default the raw trips are first split into the clean table and the quarantine afresh. Returns each day's
-    clean rows before and after, the rows released, and those still held.
+    By default, raw days that are new or were reloaded are first split into the clean table and the quarantine.
+    Returns each day's clean rows before and after this run, the rows that it released, and those still held.
     """
     warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(run_date)
-    if split_first:
-        validate_table(warehouse, TRIPS, period, write_clean=True)
-    replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER, period)
-    clean = warehouse.clean_table(TRIPS).read(period).select("partition_date", "origin")
-    held = warehouse.quarantine.of(TRIPS.name).read(period).selectExpr("ingestion_date", "NULL")
-    return (
-        clean.union(held)
-        .groupBy("partition_date")
-        .agg(
-            F.expr(f"count_if(origin = '{PASSED_AT_ONCE}') AS clean_before"),
-            F.expr(f"count_if(origin != '{PASSED_AT_ONCE}') AS released"),
-            F.expr("count(origin) AS clean_after"),
-            F.expr("count_if(origin IS NULL) AS quarantined_after"),
-        )
+    clean = warehouse.clean_table(TRIPS)
+    if split_first and (stale := Ledger(clean).stale(day_versions(warehouse.read(TRIPS, period)), period)).only:
+        validate_table(warehouse, TRIPS, stale, write_clean=True)
+    moved = replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER, period)
+    held = warehouse.quarantine.of(TRIPS.name).read(period).selectExpr("ingestion_date", "false")
+    rows = clean.read(period).selectExpr("partition_date", "true AS is_clean").union(held)
+    after = rows.groupBy("partition_date").agg(F.expr("count_if(is_clean) AS clean"), F.count("*").alias("trips"))
+    released = literal_frame(spark, moved.items(), "partition_date DATE, released BIGINT")
+    report = after.join(released, "partition_date", "left").fillna(0)
+    return report.selectExpr(
+        "partition_date",
+        "clean - released AS clean_before",
+        "released",
+        "clean AS clean_after",
+        "trips - clean AS quarantined_after",
     )
 
 
@@ -135,8 +145,5 @@ def quarantine_review_sample(
     """
     trips = Warehouse(spark, data_dir, warehouse_dir).read(TRIPS, Period(run_date))
     rejects = quality.rejected_rows(trips, TRIPS.rules).select(quality.failure_reason(), *REVIEW_COLUMNS)
-    sizes = rejects.groupBy("failure_reason").agg(F.count("*").alias("reason_rows"))
-    drawn = sample_rows(rejects, ["failure_reason"], per_reason, seed, "sample_no")
-    return drawn.join(sizes, "failure_reason").select(
-        "failure_reason", "sample_no", "reason_rows", *REVIEW_COLUMNS
-    )
+    drawn = sample_rows(rejects, ["failure_reason"], per_reason, seed, "sample_no", size="reason_rows")
+    return drawn.select("failure_reason", "sample_no", "reason_rows", *REVIEW_COLUMNS)

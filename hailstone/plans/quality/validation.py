@@ -20,6 +20,7 @@ from hailstone.rules import PERMIT_RULES
 from hailstone.session import run_together
 from hailstone.sources import files
 from hailstone.sources.landed import Landed
+from hailstone.sources.ledger import Ledger, day_versions
 from hailstone.sources.quarantine import Quarantine
 from hailstone.sources.warehouse import RAW_TABLES, TRIPS, WEATHER, ZONES, RawTable, Warehouse
 
@@ -107,13 +108,23 @@ def validate_table(
     """
     rows, clean = warehouse.read(raw, period), warehouse.clean_table(raw)
     replace = None if append else raw.scope(period)
-    check = partial(validate, rows, raw.rules, raw.name, warehouse.quarantine)
-    steps = [partial(check, replace=replace, checked_at=checked_at)]
-    if raw.is_daily and (write_clean or files.exists(warehouse.spark, clean.path)):
-        valid = quality.clean_rows(rows, raw.rules).withColumn("origin", F.lit(PASSED_AT_ONCE))
-        by_day = is_clustered(rows, "partition_date")
-        steps.append(partial(clean.replace, valid, clean.days(period), clustered=by_day))
-    return run_together(warehouse.spark, steps)[0]
+    check = partial(validate, rows, raw.rules, raw.name, warehouse.quarantine, replace=replace, checked_at=checked_at)
+    if not (raw.is_daily and (write_clean or files.exists(warehouse.spark, clean.path))):
+        return check()
+    valid = quality.clean_rows(rows, raw.rules).withColumn("origin", F.lit(PASSED_AT_ONCE))
+    keep = partial(clean.replace, valid, clean.days(period), clustered=is_clustered(rows, "partition_date"))
+    Ledger(clean).begin(period)
+    result, _, versions = run_together(warehouse.spark, [check, keep, partial(day_versions, rows)])
+    if not append:
+        Ledger(clean).finish(period, versions)
+    return result
+
+
+def task_table(task: str) -> RawTable:
+    """The raw table that a validation task is about."""
+    if task not in TASKS:
+        raise ValueError(f"Unknown task {task!r}; choose from {', '.join(TASKS)}.")
+    return TASKS[task]
 
 
 def validate_all(warehouse: Warehouse, period: Period, append: bool = False) -> list[Validation]:
@@ -138,10 +149,8 @@ def validate_task(
     The tasks are validate_trips, validate_weather and validate_zones. Rejects replace those stored for the
     same days, unless they are to be appended. The valid rows of trips and weather can be stored as well.
     """
-    if task not in TASKS:
-        raise ValueError(f"Unknown task {task!r}; choose from {', '.join(TASKS)}.")
     warehouse, period = Warehouse(spark, data_dir, warehouse_dir), Period(run_date, last_day)
-    return validate_table(warehouse, TASKS[task], period, append=append, write_clean=write_clean).tagged
+    return validate_table(warehouse, task_table(task), period, append=append, write_clean=write_clean).tagged
 
 
 def validate_trips(

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.operators.lookup import Lookup
 from hailstone.operators.quality import quarantine_records
-from hailstone.periods import Period
+from hailstone.periods import ALL_DAYS, Period
+from hailstone.sources import files
 from hailstone.sources.table import Table
 
 
@@ -41,3 +43,43 @@ class Quarantine:
             return stored.replace(stored.read_days([]), outdated) if outdated else 0
         records = quarantine_records(rejected, source_table, F.lit(checked_at))
         return stored.replace(records, outdated) if replace else stored.append(records)
+
+    def append_batch(self, rejected: DataFrame, source_table: str, batch_id: int) -> None:
+        """Append the rejects of a source's stream, exactly once per micro-batch.
+
+        A batch's records share a time, which is noted before they are written. A batch that finds its note is a
+        repeat, and takes the place of whatever carries that time.
+        """
+        spark, stored = self.table.spark, self.of(source_table)
+        note = f"{self._batch_notes(source_table)}/{batch_id}"
+        if not (noted := files.read_note(spark, note)):
+            checked_at = datetime.now(UTC)
+            files.write_note(spark, note, checked_at.isoformat())
+            self.store(rejected, source_table, checked_at, None)
+            return
+        stored.recover()
+        checked_at = datetime.fromisoformat(noted)
+        records = quarantine_records(rejected, source_table, F.lit(checked_at)).drop("source_table")
+        days = [day for (day,) in records.select("ingestion_date").distinct().collect()]
+        others = stored.read_days(days).where(F.col("ingestion_timestamp") != checked_at)
+        stored.rewrite(others.unionByName(records))
+
+    def streamed(self, source_table: str) -> DataFrame:
+        """Those of a source's records that its stream wrote."""
+        return self._marked(source_table, ALL_DAYS).where("is_streamed").drop("is_streamed")
+
+    def holds_repeats(self, source_table: str, period: Period) -> bool:
+        """Whether any day has records of several validations. All batches of a stream count as one."""
+        run = F.expr("IF(is_streamed, timestamp_seconds(0), ingestion_timestamp)")
+        runs = self._marked(source_table, period).groupBy("ingestion_date").agg(F.countDistinct(run).alias("runs"))
+        return not runs.where("runs > 1").isEmpty()
+
+    def _marked(self, source_table: str, period: Period) -> DataFrame:
+        records, notes = self.of(source_table).read(period), self._batch_notes(source_table)
+        if not files.exists(self.table.spark, notes):
+            return records.withColumn("is_streamed", F.lit(False))
+        times = self.table.spark.read.text(notes).selectExpr("timestamp(value) ingestion_timestamp", "true is_streamed")
+        return Lookup(times, "ingestion_timestamp").join(records)
+
+    def _batch_notes(self, source_table: str) -> str:
+        return f"{files.beside(self.table.path, 'batches')}/{source_table}"

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from hailstone.operators.layout import is_clustered
+from hailstone.plans.exploration import estimates
 from hailstone.plans.loading import daily, ingest, repair
 from hailstone.plans.loading.reconcile import choose_action
 from hailstone.plans.marts import curated, revenue
+from hailstone.plans.quality import metrics
 from hailstone.sources.quarantine import Quarantine
 from hailstone.sources.table import Table
-from hailstone.sources.warehouse import TRIPS, WEATHER, Warehouse
+from hailstone.sources.warehouse import TRIPS, WEATHER, ZONES, Warehouse
 from tests.builders import (
     LOADED_AT,
     csv_lines,
@@ -19,6 +21,7 @@ from tests.builders import (
     day,
     deliver,
     document,
+    frame,
     later,
     response,
     stopping,
@@ -111,12 +114,33 @@ def test_backfill_resumes_without_redoing_finished_days(spark, warehouse, data_d
     assert files_of(table, "2025-01-01", "2025-01-04") == finished
 
 
-def test_unfinished_copy_of_the_snapshot_is_never_used(warehouse):
+def test_a_skip_writes_nothing_and_a_load_only_its_own_day(spark, warehouse, data_dir):
+    ingest.ingest_trips(spark, data_dir, warehouse.root, run_date=day("2025-01-02"))
+    ingest.ingest_weather(spark, data_dir, warehouse.root, run_date=day("2025-01-02"))
+    assert not Path(warehouse.root).exists()
+    ingest.ingest_trips(spark, data_dir, warehouse.root)
+    ingest.ingest_weather(spark, data_dir, warehouse.root)
+    assert [path.parent.name for path in data_files(warehouse.root)] == ["partition_date=2025-01-01"] * 2
+    assert [count for *_, count in fares(Warehouse(spark, root=warehouse.root))] == [3, 2, 1, 1]
+
+
+def test_appending_to_a_day_of_the_snapshot_keeps_its_rows(spark, warehouse):
+    warehouse.writable(TRIPS).append(frame(spark, "yellow_trips", trips_on({2: 1}, STORED_FARE)))
+    assert [count for *_, count in fares(warehouse)] == [1, 3, 1, 1]
+
+
+def test_a_month_without_a_file_stops_the_load_and_keeps_the_day(spark, warehouse, data_dir):
+    with pytest.raises(FileNotFoundError, match="2025-02"):
+        ingest.ingest_trips(spark, data_dir, warehouse.root, run_date=day("2025-02-01"))
+    assert not Path(warehouse.root).exists()
+
+
+def test_an_unfinished_zone_load_is_an_error_and_not_the_old_snapshot(spark, warehouse, data_dir):
     with stopping(Table, "overwrite"):
-        warehouse.writable(TRIPS)
-    warehouse.raw_table(TRIPS).append(warehouse.read(TRIPS).limit(1))
-    assert warehouse.read(TRIPS).count() == 5
-    assert warehouse.writable(TRIPS).read().count() == 5
+        ingest.ingest_zones(spark, data_dir, warehouse.root)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        warehouse.read(ZONES)
+    assert ingest.ingest_zones(spark, data_dir, warehouse.root).count() == 3
 
 
 def test_snapshot_that_lies_by_day_is_copied_file_for_file(spark, data_dir, warehouse_dir):
@@ -126,7 +150,8 @@ def test_snapshot_that_lies_by_day_is_copied_file_for_file(spark, data_dir, ware
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     snapshot = warehouse.read(TRIPS)
     assert is_clustered(snapshot, "partition_date")
-    assert tuples(warehouse.writable(TRIPS).read()) == tuples(snapshot)
+    warehouse.writable(TRIPS).take_over()
+    assert tuples(warehouse.read(TRIPS)) == tuples(snapshot)
     assert len(data_files(warehouse_dir)) == deliveries
 
 
@@ -174,6 +199,47 @@ def test_revenue_mart_catches_up_after_a_stop_between_load_and_refresh(spark, wa
     assert tuples(mart.select("partition_date", "trips")) == [(d, n) for d, _, n in BACKFILLED[:3]]
 
 
+def test_derived_tables_follow_days_that_other_jobs_change_or_empty(spark, warehouse, data_dir):
+    def trips_by_day():
+        mart = revenue.refresh_daily_revenue(spark, data_dir, warehouse.root)
+        routes = estimates.approx_routes_by_period(spark, data_dir, warehouse.root).where("grain != 'week'")
+        counts = metrics.dq_daily_metrics(spark, data_dir, warehouse.root).where(f"source_table = '{TRIPS.name}'")
+        return (
+            tuples(mart.selectExpr("day(partition_date)", "trips", "revenue_cents", "refreshed")),
+            tuples(routes.selectExpr("grain", "day(period_start)", "trips")),
+            tuples(counts.selectExpr("dayofyear(metric_date)", "valid_rows")),
+        )
+
+    write_tables(data_dir, trip_files=trips_on({1: 1, 2: 2, 3: 1}, STORED_FARE))
+    assert trips_by_day()[0] == [(1, 1, 1000, False), (2, 2, 2000, False), (3, 1, 1000, False)]
+    second_day = Path(warehouse.path("mart.daily_revenue"), "partition_date=2025-01-02")
+    unchanged = data_files(second_day)
+
+    write_tables(data_dir, trip_files=trips_on({1: 3, 2: 2}, STORED_FARE))
+    ingest.backfill_trips(spark, data_dir, warehouse.root)
+    assert trips_by_day() == (
+        [(1, 3, 3000, True), (2, 2, 2000, False)],
+        [("day", 1, 3), ("day", 2, 2), ("month", 1, 5)],
+        [(1, 3), (2, 2), (32, 0)],
+    )
+
+    corrected = [trip(total_amount=7.0), trip(passenger_count=0), trip(passenger_count=0)]
+    write_tables(data_dir, trip_files=[*corrected, *trips_on({2: 2}, STORED_FARE)])
+    repair.reload_changed_days(spark, data_dir, warehouse.root)
+    assert trips_by_day() == (
+        [(1, 1, 700, True), (2, 2, 2000, False)],
+        [("day", 1, 1), ("day", 2, 2), ("month", 1, 3)],
+        [(1, 1), (2, 2), (32, 0)],
+    )
+    assert data_files(second_day) == unchanged
+
+
+def test_curating_a_range_finds_weather_that_was_filed_days_earlier(spark, data_dir):
+    early = weather("2025-01-10T15:00", [4.0]) | {"partition_date": day("2025-01-05")}
+    write_tables(data_dir, yellow_trips=[trip("2025-01-10 10:30")], weather=[early], taxi_zones=[zone(1)])
+    assert tuples(curated.curated_trips(spark, data_dir, first_day=day("2025-01-10")).select("temp_c")) == [(4.0,)]
+
+
 def test_curating_a_range_replaces_those_days_only(spark, warehouse, data_dir):
     curated.curated_trips(spark, data_dir, warehouse.root)
     ingest.backfill_trips(spark, data_dir, warehouse.root)
