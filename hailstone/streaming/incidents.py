@@ -6,19 +6,23 @@ task. Here the incident table itself is the state, and each batch is reduced bef
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstone import scratch
 from hailstone.functions.clock import MINUTE
 from hailstone.operators.spans import merge_spans
-from hailstone.schemas import BIGINT, CLOCK_TIME, INT, struct
+from hailstone.periods import Period
+from hailstone.schemas import BIGINT, CLOCK_TIME, DATE, INT, struct
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS
 from hailstone.streaming.runner import Stream
 
 INCIDENT_GAP_SECONDS = 10 * MINUTE
+_GAP = f"INTERVAL {INCIDENT_GAP_SECONDS} SECONDS"
 
 _INCIDENTS = struct(
     vendorid=BIGINT,
@@ -27,6 +31,7 @@ _INCIDENTS = struct(
     last_pickup=CLOCK_TIME,
     failures=BIGINT,
     batch_id=BIGINT,
+    day=DATE,
 )
 
 
@@ -50,22 +55,26 @@ def rule_failures(trips: DataFrame) -> DataFrame:
 def merge_batch(incidents: Table, trips: DataFrame, batch_id: int) -> None:
     """Extend and join the stored incidents with a batch's failures.
 
-    An incident records the last batch that added to it, which is how a repeated batch is recognised.
+    Incidents are stored under the day on which they end. Only the days of the batch's failures are rewritten, and
+    those of incidents that come within the gap of one. An incident records the last batch that added to it, which is
+    how a repeated batch is recognised.
     """
     incidents.recover()
-    stored = incidents.read()
-    if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
+    failures = _by_day(rule_failures(trips).withColumn("batch_id", F.lit(batch_id)))
+    spans, days = scratch.save_and_measure(_merged(failures, "day"), F.collect_set("day"))
+    if not days:
         return
-    merged = merge_spans(
-        rule_failures(trips).withColumn("batch_id", F.lit(batch_id)).unionByName(stored),
-        ["vendorid", "rule_no"],
-        "first_pickup",
-        "last_pickup",
-        INCIDENT_GAP_SECONDS,
-        F.expr("sum(failures) AS failures"),
-        F.expr("max(batch_id) AS batch_id"),
-    )
-    incidents.rewrite(merged)
+    if reachable := incidents.days(Period(min(days) - timedelta(days=1))):
+        same_fault = F.expr("old.vendorid <=> new.vendorid AND old.rule_no = new.rule_no AND near_day = new.day")
+        is_near = F.expr(f"greatest(new.first_pickup - old.last_pickup, old.first_pickup - new.last_pickup) <= {_GAP}")
+        near_days = F.expr(f"explode(sequence(date(first_pickup - {_GAP}), date(last_pickup + {_GAP})))")
+        stored = incidents.read_days(reachable).withColumn("near_day", near_days)
+        touched = stored.alias("old").join(spans.alias("new"), same_fault & is_near, "left_semi")
+        last_batches = dict(touched.groupBy("day").agg(F.max("batch_id")).collect())
+        if max(last_batches.values(), default=-1) >= batch_id:
+            return
+        days = {*days, *last_batches}
+    incidents.rewrite(_by_day(_merged(incidents.read_days(days).unionByName(spans))), days)
 
 
 def stream_reject_incidents(
@@ -76,6 +85,16 @@ def stream_reject_incidents(
     A late failure extends an incident, or joins two into one.
     """
     stream = Stream(spark, data_dir, warehouse_dir, "reject_incidents", every_seconds)
-    incidents = stream.warehouse.table("live.reject_incidents", _INCIDENTS, "rule_no")
+    incidents = stream.warehouse.table("live.reject_incidents", _INCIDENTS, "day")
     stream.run(stream.read_trips("vendorid").writeStream.foreachBatch(partial(merge_batch, incidents)))
-    return incidents.read().drop("batch_id")
+    return incidents.read().drop("batch_id", "day")
+
+
+def _merged(spans: DataFrame, *within: str) -> DataFrame:
+    totals = F.expr("sum(failures) AS failures"), F.expr("max(batch_id) AS batch_id")
+    keys = ["vendorid", "rule_no", *within]
+    return merge_spans(spans, keys, "first_pickup", "last_pickup", INCIDENT_GAP_SECONDS, *totals)
+
+
+def _by_day(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("day", F.expr("date(last_pickup)"))

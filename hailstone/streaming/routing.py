@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from hailstone.operators import quality
 from hailstone.operators.documents import parse_documents
 from hailstone.plans.loading.ingest import loadable_trips
 from hailstone.session import run_together
+from hailstone.sources.quarantine import Quarantine
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS, WEATHER, RawTable
 from hailstone.streaming.runner import Stream, append_once
@@ -21,16 +21,14 @@ from hailstone.streaming.runner import Stream, append_once
 _PARSED_DOWNLOAD = schemas.struct(schemas.WEATHER_REQUEST, schemas.WEATHER_DOCUMENT, partition_date=schemas.DATE)
 
 
-def route_batch(rows: DataFrame, batch_id: int, *, raw: RawTable, clean: Table, quarantine: Table) -> None:
+def route_batch(rows: DataFrame, batch_id: int, *, raw: RawTable, clean: Table, quarantine: Quarantine) -> None:
     """Write each row to the clean table or to quarantine. A stop between the two writes repeats both.
 
     Both writes read `rows`. Persist them first unless they come straight from Parquet, which is cheaper to reread.
     """
-    rejected = quality.rejected_rows(rows, raw.rules)
-    records = quality.quarantine_records(rejected, raw.name, F.lit(datetime.now(UTC)))
     writes = [
         partial(append_once, clean, quality.clean_rows(rows, raw.rules), batch_id),
-        partial(append_once, quarantine, records, batch_id),
+        partial(quarantine.append_batch, quality.rejected_rows(rows, raw.rules), raw.name, batch_id),
     ]
     run_together(rows.sparkSession, writes)
 
@@ -41,11 +39,11 @@ def stream_ingest_trips(
     """Append arriving trip files to the raw trip table exactly once, and return control figures per day.
 
     This takes the place of the daily trip load in a warehouse, and starts from an empty table. Other jobs read it
-    as usual.
+    as usual. Every new file is a delivery, so don't land a month again once it has been read.
     """
     stream = Stream(spark, data_dir, warehouse_dir, "ingest_trips", every_seconds)
     table = stream.warehouse.raw_table(TRIPS)
-    trips = loadable_trips(stream.read("trip_files", schemas.TRIP_FILES))
+    trips = loadable_trips(stream.read_trip_files())
     stream.run(table.stream_writer(trips.withColumn("ingestion_date", F.current_timestamp())))
     return table.read().groupBy("partition_date").agg(
         F.count("*").alias("trips"),
@@ -60,11 +58,11 @@ def stream_validate_trips(
     """Route each arriving trip to the clean table or to quarantine, and count each day's outcomes."""
     stream = Stream(spark, data_dir, warehouse_dir, "validate_trips", every_seconds)
     clean = stream.log_table("live.clean_trips", TRIPS.schema, "partition_date")
-    quarantine = _quarantine(stream, TRIPS)
+    quarantine = stream.warehouse.quarantine
     route = partial(route_batch, raw=TRIPS, clean=clean, quarantine=quarantine)
     stream.run(stream.read("yellow_trips", TRIPS.schema).writeStream.foreachBatch(route))
     valid = clean.read().selectExpr("partition_date", "'valid' AS outcome")
-    outcomes = valid.union(quarantine.read().select("ingestion_date", "failure_reason"))
+    outcomes = valid.union(quarantine.streamed(TRIPS.name).select("ingestion_date", "failure_reason"))
     return outcomes.groupBy("partition_date", "outcome").agg(F.count("*").alias("trips"))
 
 
@@ -78,7 +76,7 @@ def stream_validate_weather(
     stream = Stream(spark, data_dir, warehouse_dir, "validate_weather", every_seconds)
     clean = stream.log_table("live.clean_weather", _PARSED_DOWNLOAD, "partition_date")
     unreadable = stream.log_table("live.unreadable_weather", schemas.WEATHER_RESPONSES)
-    quarantine = _quarantine(stream, WEATHER)
+    quarantine = stream.warehouse.quarantine
 
     def sort_downloads(responses: DataFrame, batch_id: int) -> None:
         parsed = parse_documents(responses, schemas.WEATHER_DOCUMENT)
@@ -94,15 +92,9 @@ def stream_validate_weather(
 
     stream.run(stream.read("weather_responses", schemas.WEATHER_RESPONSES).writeStream.foreachBatch(sort_downloads))
     hour_count = "coalesce(array_size(hourly.time), 0) AS hour_count"
-    rejects = quarantine.read().select(quality.restored_columns(_PARSED_DOWNLOAD), "failure_reason")
+    rejects = quarantine.streamed(WEATHER.name).select(quality.restored_columns(_PARSED_DOWNLOAD), "failure_reason")
     return (
         rejects.selectExpr("response_id", "'rejected' AS status", "failure_reason", hour_count)
         .union(clean.read().selectExpr("response_id", "'valid'", "NULL", hour_count))
         .union(unreadable.read().selectExpr("response_id", "'unreadable'", "NULL", "NULL"))
     )
-
-
-def _quarantine(stream: Stream, raw: RawTable) -> Table:
-    """One source's part of the quarantine table that all streams share."""
-    shared = stream.log_table("live.dq_failures", schemas.QUARANTINE, "source_table", "ingestion_date")
-    return shared.within(raw.name)

@@ -4,22 +4,35 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hailstone import schemas
-from hailstone.functions.clock import month_start
+from hailstone.operators.ranking import latest
 from hailstone.rules import TRIP_RULE_INPUTS
 from hailstone.sources import files
+from hailstone.sources.compaction import compact
+from hailstone.sources.raw_folder import RawFolder
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import Warehouse
 
 # A backlog is worked off in several batches, so that a stop costs only part of the work.
 _MIN_BATCHES = 3
 _MAX_FILES_PER_CORE = 8
+_MONTH_OF_FILE = r"(?:file_month=|tripdata_)(\d{4}-\d\d)"
+# So often, a table of running totals drops the figures that later ones have superseded.
+TIDY_EVERY_BATCHES = 32
+# No state is ever evicted, so it is kept on disk and not on the heap, unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Stream:
@@ -53,10 +66,21 @@ class Stream:
             rows = self.spark.read.schema(schema).parquet(folder)
             folder = self.warehouse.path(f"inbox.{self.name}.{source}")
             files.fill_once(self.spark, folder, lambda: _write_pieces(rows, folder, _MIN_BATCHES * cores))
-        per_batch = _MAX_FILES_PER_CORE * cores
-        if not self._every_seconds and (backlog := files.matching(self.spark, f"{folder}/[^_.]*")):
-            per_batch = min(per_batch, math.ceil(len(backlog) / _MIN_BATCHES))
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+        return self._reader(schema, f"{folder}/[^_.]*").parquet(folder)
+
+    def read_trip_files(self) -> DataFrame:
+        """The rows of arriving monthly trip files: from their table if there is one, else from the raw folder."""
+        if files.exists(self.spark, f"{self._data_dir}/trip_files.parquet"):
+            return self.read("trip_files", schemas.TRIP_FILES)
+        folder = RawFolder(self.spark, self._data_dir).trip_table.path
+        trips = self._reader(schemas.FILED_TRIP, f"{folder}/*/*").parquet(folder, recursiveFileLookup=True)
+        return trips.withColumn("file_month", F.regexp_extract("_metadata.file_path", _MONTH_OF_FILE, 1))
+
+    def _reader(self, schema: StructType, backlog: str) -> DataStreamReader:
+        per_batch = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        if not self._every_seconds and (waiting := files.count_matches(self.spark, backlog)):
+            per_batch = min(per_batch, math.ceil(waiting / _MIN_BATCHES))
+        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
 
     def read_trips(self, *columns: str) -> DataFrame:
         """The arriving raw trips, with only the columns that the rules need and the given ones."""
@@ -75,13 +99,24 @@ class Stream:
             query.stop()
 
     def keep_current(self, totals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-        """Keep the table ``live.<name>`` equal to a streaming aggregation, and return the table.
+        """Keep a streaming aggregation in the table ``live.<name>``, by day, and return its current totals.
 
-        Each batch merges only the totals that it changed. They are absolute, so merging twice is harmless.
+        Each batch appends just the totals that it changed, in one write, and reads nothing. A key's row with the
+        highest ``batch_id`` counts. Totals are absolute, so appending a batch twice is harmless.
         """
-        table = self.warehouse.keyed_table(f"live.{self.name}", totals.schema, keys, month_start(time))
-        self.run(totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)))
-        return table.read()
+        schema = schemas.struct(totals.schema, batch_id=schemas.BIGINT, day=schemas.DATE)
+        table = self.warehouse.table(f"live.{self.name}", schema, "day")
+        current = partial(latest, keys=["day", *keys], version=["batch_id"])
+
+        def record(changed: DataFrame, batch_id: int) -> None:
+            table.append(changed.withColumns({"batch_id": F.lit(batch_id), "day": F.col(time).cast("date")}))
+            if (batch_id + 1) % TIDY_EVERY_BATCHES == 0:
+                compact(table, tidy=current)
+
+        for key, value in _STATE_SETTINGS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, value))
+        self.run(totals.writeStream.outputMode("update").foreachBatch(record))
+        return current(table.read()).drop("batch_id", "day")
 
     def log_table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         """A table for `append_once`, in which every batch has partitions of its own."""

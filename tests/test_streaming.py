@@ -5,32 +5,36 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hailstone import schemas
 from hailstone.catalog import JOBS
 from hailstone.sources.table import Table
-from hailstone.streaming import incidents, routing, sql, totals
+from hailstone.sources.warehouse import TRIPS, Warehouse
+from hailstone.streaming import incidents, routing, runner, sql, totals
 from tests import awkward
-from tests.builders import at, data_files, day, deliver, stopping, trip, weather
+from tests.builders import arrow_table, at, data_files, day, deliver, stopping, trip, weather, write_tables
 from tests.compare import assert_matches_sql, tuples
 
+# Each stream's source, and the call with which it writes a batch.
 SOURCES = {
-    "stream_validate_trips": "yellow_trips",
-    "stream_validate_weather": "weather_responses",
-    "stream_hourly_zone_demand": "yellow_trips",
-    "stream_reject_rate_alerts": "yellow_trips",
-    "stream_reject_incidents": "yellow_trips",
+    "stream_validate_trips": ("yellow_trips", "append"),
+    "stream_validate_weather": ("weather_responses", "append"),
+    "stream_hourly_zone_demand": ("yellow_trips", "append"),
+    "stream_reject_rate_alerts": ("yellow_trips", "append"),
+    "stream_reject_incidents": ("yellow_trips", "_swap"),
 }
 
 
-@pytest.mark.parametrize(("name", "source"), SOURCES.items())
-def test_batch_that_was_written_but_not_committed_counts_once(spark, data_dir, warehouse_dir, name, source):
+@pytest.mark.parametrize("name", SOURCES)
+def test_batch_that_was_written_but_not_committed_counts_once(spark, data_dir, warehouse_dir, name):
+    source, write = SOURCES[name]
     rows = random.Random(5).sample(awkward.TABLES[source], len(awkward.TABLES[source]))
     deliver(data_dir, source, rows[::2])
     JOBS[name](spark, data_dir, warehouse_dir)
     deliver(data_dir, source, rows[1::2])
-    with stopping(Table, "_swap", after=True):
+    with stopping(Table, write, after=True):
         JOBS[name](spark, data_dir, warehouse_dir)
     assert_matches_sql(JOBS[name](spark, data_dir, warehouse_dir), data_dir, getattr(sql, name.upper()))
 
@@ -63,7 +67,7 @@ def test_daily_and_streamed_loads_refuse_to_share_a_table(spark, data_dir, wareh
 def test_stop_between_the_clean_and_the_quarantine_write(spark, data_dir, warehouse_dir):
     validate = JOBS["stream_validate_trips"]
     deliver(data_dir, "yellow_trips", [trip(), trip(), trip(passenger_count=0)])
-    with stopping(Table, "replace", when=lambda table, *_: "dq_failures" in table.path):
+    with stopping(Table, "append", when=lambda table, *_: "dq_failures" in table.path):
         validate(spark, data_dir, warehouse_dir)
     assert spark.read.parquet(f"{warehouse_dir}/live/clean_trips").count() == 2
     assert_matches_sql(validate(spark, data_dir, warehouse_dir), data_dir, sql.STREAM_VALIDATE_TRIPS)
@@ -79,6 +83,51 @@ def test_late_failure_joins_two_incidents_across_months(spark, data_dir, warehou
     assert arrive("2025-02-01 00:15") == [(None, 2, at("2025-01-31 23:45"), at("2025-02-01 00:15"), 4)]
 
 
+@pytest.mark.parametrize("name", ["hourly_zone_demand", "reject_incidents"])
+def test_late_rows_leave_the_files_of_other_days_alone(spark, data_dir, warehouse_dir, name):
+    def arrive(*pickups):
+        deliver(data_dir, "yellow_trips", [trip(pickup, passenger_count=n) for pickup in pickups for n in (0, 1)])
+        result = JOBS[f"stream_{name}"](spark, data_dir, warehouse_dir)
+        assert_matches_sql(result, data_dir, getattr(sql, f"STREAM_{name.upper()}"))
+        return data_files(f"{warehouse_dir}/live/{name}")
+
+    before = arrive("2025-01-01 23:59", "2025-01-02 12:00", "2025-01-03 00:01")
+    assert {path.parent.name for path in before ^ arrive("2025-01-02 12:05")} == {"day=2025-01-02"}
+
+
+def test_superseded_totals_are_dropped_now_and_then(spark, data_dir, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(runner, "TIDY_EVERY_BATCHES", 3)
+    for _ in range(3):
+        deliver(data_dir, "yellow_trips", [trip()])
+    assert tuples(totals.stream_hourly_zone_demand(spark, data_dir, warehouse_dir).select("trips")) == [(3,)]
+    assert spark.read.parquet(f"{warehouse_dir}/live/hourly_zone_demand").count() == 1
+
+
+def test_streamed_rejects_lie_in_the_shared_quarantine_and_can_be_replayed(spark, data_dir, warehouse_dir):
+    warehouse = Warehouse(spark, root=warehouse_dir)
+    for batches, total in ((2, 2), (1, 3)):
+        for _ in range(batches):
+            deliver(data_dir, "yellow_trips", [trip(passenger_count=0)])
+        routing.stream_validate_trips(spark, data_dir, warehouse_dir)
+        assert tuples(warehouse.quarantine.read().select("source_table")) == [(TRIPS.name,)] * batches
+        report = JOBS["replay_quarantined_trips"](spark, data_dir, warehouse_dir, split_first=False)
+        assert tuples(report.select("released", "clean_after", "quarantined_after")) == [(batches, total, 0)]
+
+
+def test_landed_and_downloaded_months_can_be_streamed(spark, data_dir, warehouse_dir):
+    write_tables(data_dir, trip_files=[trip(), trip("2025-02-01 10:00", file_month="2025-01")])
+    JOBS["land_trip_months"](spark, data_dir, warehouse_dir, first_month="2025-01", last_month="2025-01")
+    landing = Warehouse(spark, root=warehouse_dir).landing
+    assert tuples(routing.stream_ingest_trips(spark, landing.root, warehouse_dir)) == [(day("2025-01-01"), 1, 0, 1000)]
+    download = Path(landing.trip_file_path("2025-03"))
+    download.parent.mkdir()
+    pq.write_table(arrow_table("trip_files", [trip("2025-03-05 10:00")]).drop_columns("file_month"), download)
+    assert [row[:2] for row in tuples(routing.stream_ingest_trips(spark, landing.root, warehouse_dir))] == [
+        (day("2025-01-01"), 1),
+        (day("2025-03-05"), 1),
+    ]
+
+
 def test_hour_is_completed_whichever_side_arrives_first(spark, data_dir, warehouse_dir):
     def arrive(pickup, utc_hour):
         deliver(data_dir, "yellow_trips", [trip(pickup)])
