@@ -9,9 +9,9 @@ from hailstone.plans.landing import exports, land
 from hailstone.plans.loading import audits, daily, ingest, repair
 from hailstone.plans.marts import curated, demand, revenue, routes
 from hailstone.plans.models import anomalies, trips, zones
-from hailstone.plans.permits import events
+from hailstone.plans.permits import events, fields
 from hailstone.plans.places import flatten, spatial
-from hailstone.plans.quality import metrics, review, validation
+from hailstone.plans.quality import metrics, named_tables, review, validation
 from hailstone.plans.weather import nested, series
 from hailstone.streaming import incidents, routing, totals
 
@@ -37,10 +37,12 @@ SUBJECTS: dict[str, list[Job]] = {
         repair.drop_repeated_loads,
         repair.reload_changed_days,
         repair.fill_weather_days,
+        repair.compact_trips,
         audits.unloadable_trips,
         audits.partition_content_diff,
         audits.partition_volume_alerts,
         audits.zone_lookup_changes,
+        audits.audit_json_fields,
     ],
     "Quality": [
         validation.validate_task,
@@ -49,6 +51,7 @@ SUBJECTS: dict[str, list[Job]] = {
         validation.validate_zones,
         validation.validate_permits,
         validation.quarantine_all_sources,
+        named_tables.catalog_quality_run,
         review.restore_quarantined_trips,
         review.replay_quarantined_trips,
         review.quarantine_review_sample,
@@ -87,6 +90,7 @@ SUBJECTS: dict[str, list[Job]] = {
     "Permits": [
         events.latest_permits,
         events.upsert_permits,
+        fields.ingest_permit_files,
     ],
     "Places": [
         flatten.flatten_pois,
@@ -112,6 +116,7 @@ SUBJECTS: dict[str, list[Job]] = {
         routes.route_travel_times,
         routes.zone_flow_rank,
         routes.zone_fastest_paths,
+        routes.congestion_fee_impact,
     ],
     "Models": [
         trips.fare_model,

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 from hailstone import schemas
 from hailstone.functions.clock import month_label, month_start
 from hailstone.functions.values import cents
 from hailstone.operators.conform import conform
+from hailstone.operators.documents import parse_documents
+from hailstone.operators.json_fields import declared_paths, json_values
 from hailstone.periods import days_of, is_one_of
 from hailstone.plans.loading.ingest import IN_FILE_MONTH, loadable_trips
+from hailstone.session import run_together
 from hailstone.sources.landed import Landed
 from hailstone.sources.literal import literal_frame
 from hailstone.sources.warehouse import TRIPS, WEATHER, ZONES, Warehouse
@@ -141,3 +147,33 @@ def zone_lookup_changes(spark: SparkSession, data_dir: str, warehouse_dir: str |
     ends = routes.selectExpr("explode(array_distinct(array(pulocationid, dolocationid))) locationid", "count")
     uses = ends.groupBy("locationid").agg(F.expr("sum(count) AS trips"))
     return changes.join(uses, "locationid", "left").fillna({"trips": 0})
+
+
+def field_inventory(downloads: DataFrame, document_id: str, schema: StructType) -> DataFrame:
+    """Every path and type in the complete bodies, how often and when it occurs, and whether `schema` reads it."""
+    any_object = schemas.struct(ignored=schemas.STRING)
+    complete = parse_documents(downloads, any_object).where("document IS NOT NULL")
+    values = json_values(complete.select(document_id, "fetched_at", "body"))
+    by_document = values.groupBy("field_path", "json_type", document_id, "fetched_at").count()
+    declared = dict(declared_paths(schema))
+    maps = (path for path, kind in declared.items() if isinstance(kind, MapType))
+    in_maps = [F.col("field_path").startswith(f"{path}.") for path in maps]
+    return by_document.groupBy("field_path", "json_type").agg(
+        F.expr("sum(count) AS occurrences"),
+        F.expr("count(*) AS documents"),
+        F.expr("min(fetched_at) AS first_seen"),
+        F.expr("max(fetched_at) AS last_seen"),
+        reduce(or_, in_maps, F.col("field_path").isin(*declared)).alias("declared"),
+    )
+
+
+def audit_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field of the weather and map downloads with its JSON types, to show what the loads leave out."""
+    landed = Landed(spark, data_dir)
+    sources = {
+        "weather_responses": (landed.weather_responses(), "response_id", schemas.WEATHER_DOCUMENT),
+        "poi_extracts": (landed.poi_extracts(), "extract_id", schemas.MAP_DOCUMENT),
+    }
+    found = run_together(spark, [partial(field_inventory, *source) for source in sources.values()])
+    named = (fields.select(F.lit(name).alias("source"), "*") for name, fields in zip(sources, found, strict=True))
+    return reduce(DataFrame.union, named)

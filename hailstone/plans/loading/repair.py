@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone import schemas, scratch
+from hailstone.functions.values import cents
 from hailstone.operators.lookup import Lookup
 from hailstone.operators.weather import slice_days, weather_documents
 from hailstone.periods import is_one_of
 from hailstone.plans.loading.audits import partition_content_diff
 from hailstone.plans.loading.ingest import loadable_trips, newest_documents, trip_report, weather_report
 from hailstone.plans.loading.reconcile import day_counts, load_days
+from hailstone.sources.compaction import TARGET_FILE_BYTES, compact, day_files
 from hailstone.sources.landed import Landed
+from hailstone.sources.literal import literal_frame
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS, WEATHER, Warehouse
 
@@ -74,3 +77,23 @@ def fill_weather_days(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     documents = slice_days(weather_documents(Landed(spark, data_dir).weather_responses()))
     lacking = documents.where(~is_one_of("weather_date", day_counts(table.read())))
     return weather_report(warehouse, load_days(table, scratch.save(newest_documents(lacking, "weather_date"))))
+
+
+def compact_trips(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, *, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files of the raw trip table's days into as few as their size allows, changing no row.
+
+    Returns each stored day's files before and after, with its trips and takings as read back.
+    """
+    table = Warehouse(spark, data_dir, warehouse_dir).raw_table(TRIPS)
+    before = compact(table, target_bytes)
+    after = {day.day: day.files for day in day_files(table)}
+    report = literal_frame(
+        spark,
+        [(*day, day.files > day.allowance(target_bytes), after[day.day]) for day in before],
+        "partition_date DATE, files_before BIGINT, bytes_before BIGINT, compacted BOOLEAN, files_after BIGINT",
+    )
+    totals = [F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("total_cents")]
+    read_back = table.read_days(after).groupBy("partition_date").agg(*totals)
+    return report.join(read_back, "partition_date", "left").fillna(0)

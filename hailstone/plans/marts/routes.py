@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from hailstone import scratch
 from hailstone.functions.clock import month_label, month_start
+from hailstone.functions.values import cents
 from hailstone.operators.cumulative import exact_quantiles
 from hailstone.operators.graph import page_rank, shortest_paths
 from hailstone.operators.ranking import first_rows
+from hailstone.plans.loading.ingest import loadable_trips
 from hailstone.rules import timed_trips, valid_trips
 from hailstone.schemas import ROUTE
+from hailstone.sources.landed import Landed
 from hailstone.sources.warehouse import TRIPS, Warehouse
 
 
@@ -86,3 +89,33 @@ def zone_fastest_paths(
     A route takes its lower median duration. Among equally quick chains, the one with the fewest legs counts.
     """
     return fastest_paths(Warehouse(spark, data_dir, warehouse_dir).read(TRIPS), min_trips)
+
+
+def year_on_year(trips: DataFrame) -> DataFrame:
+    """Compare each month's routes that mostly pay the congestion fee, and its others, with a year before."""
+    keys, timed = ["month", *ROUTE], timed_trips(trips).withColumn("month", month_start("partition_date"))
+    fees = timed.groupBy(*keys).agg(
+        F.expr("2 * count_if(cbd_congestion_fee > 0) > count(*) AS charged"),
+        F.sum(cents("cbd_congestion_fee")).alias("fee_cents"),
+    )
+    routes = scratch.save(exact_quantiles(timed, keys, "seconds", {"median": 0.5}).join(fees, keys))
+    earlier = routes.selectExpr(
+        "add_months(month, 12) AS month", *ROUTE, "value_count AS trips_then", "median AS median_then"
+    )
+    compared = routes.join(earlier, keys).groupBy(month_label("month").alias("file_month"), "charged")
+    return compared.agg(
+        F.expr("count(*) AS routes"),
+        F.expr("sum(value_count) AS trips"),
+        F.expr("sum(trips_then) AS trips_year_before"),
+        F.expr("sum(fee_cents) AS fee_cents"),
+        F.expr("sum(value_count * median) / sum(value_count * median_then) AS time_ratio"),
+    )
+
+
+def congestion_fee_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how trips and travel times changed within a year on routes that pay the congestion fee, and on others.
+
+    Only valid, timed trips count, on routes that have some in both months. ``time_ratio`` compares the routes'
+    median durations, weighted by their later trips, so a shift of demand between routes doesn't move it.
+    """
+    return year_on_year(loadable_trips(Landed(spark, data_dir).trip_files()))

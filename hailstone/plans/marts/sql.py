@@ -1,7 +1,15 @@
 """What the mart jobs return, as DuckDB SQL."""
 
 from hailstone.plans.loading.sql import TRIP_BACKFILL
-from hailstone.plans.sql import BOROUGHS, CITY_HOURLY_WEATHER, TRIP_FAILURES, VALID_TRIPS, cents
+from hailstone.plans.sql import (
+    BOROUGHS,
+    CITY_HOURLY_WEATHER,
+    LOADABLE_TRIPS,
+    SECONDS,
+    TRIP_FAILURES,
+    VALID_TRIPS,
+    cents,
+)
 
 LOCATED_TRIPS = f"""
 SELECT t.*, p.borough AS pickup_borough, d.borough AS dropoff_borough,
@@ -104,3 +112,16 @@ ROUTE_TRAVEL_TIMES = f"""
 SELECT pulocationid, dolocationid, hour(tpep_pickup_datetime)::INT AS pickup_hour, count(*) AS trips,
     quantile_cont(seconds, 0.5) AS median_seconds, quantile_cont(seconds, 0.9) AS p90_seconds
 FROM ({VALID_TRIPS}) WHERE seconds IS NOT NULL GROUP BY ALL"""
+
+CONGESTION_FEE_IMPACT = f"""
+WITH routes AS (
+    SELECT date_trunc('month', partition_date) AS month, pulocationid, dolocationid, count(*) AS trips,
+        avg(coalesce(cbd_congestion_fee > 0, false)::INT) > 0.5 AS charged,
+        sum({cents("cbd_congestion_fee")}) AS fee_cents, median({SECONDS}) AS seconds
+    FROM ({LOADABLE_TRIPS}) WHERE len({TRIP_FAILURES}) = 0 AND tpep_dropoff_datetime IS NOT NULL GROUP BY ALL)
+SELECT strftime(later.month, '%Y-%m') AS file_month, later.charged, count(*) AS routes,
+    sum(later.trips)::BIGINT AS trips, sum(earlier.trips)::BIGINT AS trips_year_before,
+    sum(later.fee_cents)::BIGINT AS fee_cents,
+    sum(later.trips * later.seconds) / sum(later.trips * earlier.seconds) AS time_ratio
+FROM routes later JOIN routes earlier USING (pulocationid, dolocationid)
+WHERE later.month = earlier.month + INTERVAL 1 YEAR GROUP BY ALL"""

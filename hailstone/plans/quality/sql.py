@@ -36,6 +36,14 @@ SELECT source_table, array_to_string(dq_failures, '; ') AS failure_reason, day A
 FROM ({TAGGED_SOURCES})
 WHERE len(dq_failures) > 0 AND (day >= '2025-01-01' OR source_table = 'raw.taxi_zones')"""
 
+CATALOG_QUALITY_RUN = f"""
+SELECT *, count(*) AS row_count FROM (
+    SELECT source_table AS table_name, source_table,
+        CASE WHEN source_table <> 'raw.taxi_zones' THEN day END AS partition_day
+    FROM ({TAGGED_SOURCES})
+    UNION ALL SELECT 'quarantine.dq_failures', source_table, ingestion_date FROM ({QUARANTINE_ALL_SOURCES}))
+GROUP BY ALL"""
+
 RESTORE_QUARANTINED_TRIPS = f"""
 SELECT * EXCLUDE (dq_failures) REPLACE (
         date_trunc('millisecond', tpep_pickup_datetime) AS tpep_pickup_datetime,

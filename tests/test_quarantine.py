@@ -5,14 +5,15 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from hailstone.operators.quality import Rule
 from hailstone.periods import ALL_DAYS, Period
-from hailstone.plans.quality import metrics, review, sql, validation
+from hailstone.plans.quality import metrics, named_tables, review, sql, validation
 from hailstone.plans.quality.review import ASSUME_ONE_PASSENGER, Repair
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS, ZONES, Warehouse
-from tests.builders import data_files, day, later, permit, stopping, trip, weather, write_tables, zone
+from tests.builders import data_files, day, frame, later, permit, stopping, trip, weather, write_tables, zone
 from tests.compare import records, run_sql, tuples
 
 FIRST, SECOND = day("2025-01-01"), day("2025-01-02")
@@ -100,14 +101,14 @@ def test_replay_moves_repaired_rows_once_and_leaves_the_rest_unchanged(warehouse
     clean_files = data_files(warehouse.clean_table(TRIPS).path)
     hopeless = records(warehouse.quarantine.read().where("failure_reason LIKE '%distance%'"))
 
-    assert review.replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER) == 3
-    assert review.replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER) == 0
+    assert review.replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER) == {FIRST: 2, SECOND: 1}
+    assert review.replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER) == {}
     assert replayed_state(warehouse) == AFTER_REPLAY
     assert records(warehouse.quarantine.read()) == hopeless
     assert clean_files < data_files(warehouse.root)
 
     both = Repair("both", {"passenger_count": "2L", "trip_distance": "abs(trip_distance)"})
-    assert review.replay(warehouse, TRIPS, both) == 1
+    assert review.replay(warehouse, TRIPS, both) == {FIRST: 1}
     assert replayed_state(warehouse) == (sorted([*AFTER_REPLAY[0], (FIRST, 2)]), {})
 
     validation.validate_table(warehouse, TRIPS, ALL_DAYS)
@@ -128,7 +129,7 @@ def test_unfinished_replay_does_not_undo_a_later_validation(warehouse):
     with stopping(Table, "_empty"):
         review.replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER)
     split(warehouse)
-    assert review.replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER) == 3
+    assert review.replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER) == {FIRST: 2, SECOND: 1}
     assert replayed_state(warehouse) == AFTER_REPLAY
 
 
@@ -139,11 +140,60 @@ def test_replay_refuses_a_quarantine_that_holds_rejects_twice(warehouse):
         review.replay(warehouse, TRIPS, ASSUME_ONE_PASSENGER)
 
 
+def test_replay_and_restore_can_be_repeated_and_only_a_reloaded_day_is_split_again(spark, warehouse, data_dir):
+    def replay(**options):
+        return tuples(review.replay_quarantined_trips(spark, data_dir, warehouse.root, **options))
+
+    def trip_files():
+        return data_files(warehouse.clean_table(TRIPS).path) | data_files(warehouse.quarantine.of(TRIPS.name).path)
+
+    assert replay() == [(FIRST, 1, 2, 3, 1), (SECOND, 0, 1, 1, 0)]
+    written = trip_files()
+    assert replay() == replay(split_first=False) == [(FIRST, 3, 0, 3, 1), (SECOND, 1, 0, 1, 0)]
+    restored = review.restore_quarantined_trips(spark, data_dir, warehouse.root)
+    assert tuples(restored.select("trip_distance")) == [(-3.0,)]
+    assert trip_files() == written
+
+    write_tables(data_dir, yellow_trips=[*TRIPS_OF_TWO_DAYS, trip("2025-01-02 11:00")])
+    assert replay() == [(FIRST, 3, 0, 3, 1), (SECOND, 1, 1, 2, 0)]
+
+
 def test_metrics_replace_the_figures_of_measured_days_only(spark, warehouse, data_dir):
-    metrics.dq_daily_metrics(spark, data_dir, warehouse.root)
+    def measure(**options):
+        figures = metrics.dq_daily_metrics(spark, data_dir, warehouse.root, **options)
+        of_trips = figures.where(f"source_table = '{TRIPS.name}'")
+        return tuples(of_trips.select("metric_date", "input_rows", "reject_rate"))
+
+    assert measure() == [(FIRST, 4, 0.75), (SECOND, 1, 1)]
     write_tables(data_dir, yellow_trips=[trip()])
-    figures = metrics.dq_daily_metrics(spark, data_dir, warehouse.root).where(f"source_table = '{TRIPS.name}'")
-    assert tuples(figures.select("metric_date", "input_rows", "reject_rate")) == [(FIRST, 1, 0), (SECOND, 1, 1)]
+    assert measure(first_day=SECOND) == [(FIRST, 4, 0.75)]
+    assert measure() == [(FIRST, 1, 0)]
+
+
+def test_catalog_tables_keep_their_rows_and_each_run_appends(spark, warehouse, data_dir):
+    def trips_on_first_day():
+        report = named_tables.catalog_quality_run(spark, data_dir, warehouse.root, prefix="team_")
+        first_day = report.where(f"source_table = '{TRIPS.name}' AND partition_day = '{FIRST}'")
+        return dict(tuples(first_day.select("table_name", "row_count")))
+
+    assert trips_on_first_day() == {TRIPS.name: 4, "quarantine.dq_failures": 3}
+    spark.sql("INSERT INTO team_raw.yellow_trips (vendorid, partition_date) VALUES (9, DATE '2025-01-01')")
+    assert trips_on_first_day() == {TRIPS.name: 5, "quarantine.dq_failures": 7}
+    assert all(spark.catalog.databaseExists(f"team_{name}") for name in named_tables.NAMESPACES)
+
+
+def test_tables_that_others_created_are_validated_by_column_name(spark, tmp_path):
+    spark.sql("CREATE DATABASE others LOCATION :path", {"path": str(tmp_path)})
+    frame(spark, "taxi_zones", [zone(0), zone(1)]).select(*ZONES.schema.names[::-1]).write.saveAsTable("others.zones")
+    columns = "record_content STRING, note STRING, failure_reason STRING, ingestion_date DATE, source_table STRING"
+    spark.sql(f"CREATE TABLE others.rejects ({columns}, ingestion_timestamp TIMESTAMP) USING parquet")
+    assert named_tables.validate_named(spark, "others.zones", "others.rejects", "validate_zones", FIRST).valid_rows == 1
+    stored = spark.table("others.rejects").selectExpr("source_table", "failure_reason", "left(record_content, 15)")
+    assert tuples(stored) == [(ZONES.name, "Missing or invalid LocationID", '{"locationid":0')]
+    with pytest.raises(AnalysisException, match="NOT_FOUND"):
+        named_tables.validate_named(spark, "others.absent", "others.rejects", "validate_zones", FIRST)
+    with pytest.raises(ValueError, match="Unknown task"):
+        named_tables.validate_named(spark, "others.zones", "others.rejects", "validate_fares", FIRST)
 
 
 def test_review_sample_draws_real_rejects_for_every_reason(spark, sample_dir):

@@ -14,8 +14,10 @@ from hypothesis import strategies as st
 from hailstone import schemas, scratch
 from hailstone.operators.conform import conform
 from hailstone.operators.documents import parse_documents
+from hailstone.periods import Period
 from hailstone.plans.landing import exports, land
-from hailstone.plans.loading import daily, ingest
+from hailstone.plans.loading import audits, daily, ingest
+from hailstone.plans.permits import fields
 from hailstone.plans.places import flatten
 from hailstone.sources import text
 from hailstone.sources.landed import Landed
@@ -23,7 +25,7 @@ from hailstone.sources.literal import literal_frame
 from hailstone.sources.raw_folder import RawFolder
 from hailstone.sources.warehouse import Warehouse
 from tests import awkward
-from tests.builders import NAN, at, csv_lines, day, document, frame, node, permit, trip, write_tables
+from tests.builders import NAN, at, csv_lines, day, document, extract, frame, later, node, permit, trip, write_tables
 from tests.compare import records, tuples
 
 
@@ -89,11 +91,45 @@ def test_downloaded_json_files_serve_as_a_data_folder(spark, folder):
         (-33.9, 18.4, day("2025-01-01"), day("2025-01-01")),
         (40.71, -74.01, day("2024-01-01"), day("2024-01-31")),
     ]
+    assert len(landed.weather_responses(Period(day("2025-01-01"), day("2025-01-01"))).inputFiles()) == 1
     permits = landed.permits().selectExpr("event_id", "start_date", "fetched_at IS NOT NULL")
     assert tuples(permits) == [(7, at("2024-01-05 08:00"), True)] * 2
     assert tuples(flatten.flatten_pois(spark, folder.root).select("id", "tag_value")) == [(1, "theatre")]
 
 
+def test_permit_fields_become_columns_in_any_order_of_files(spark, folder, tmp_path):
+    first = [{"event_id": 1, "event_name": "", "crew size": 12, "stage": {"side": "north"}, "venue": {"borough": "A"}}]
+    second = [{"event_id": "2", "stage": "none", "streets": ["a", "b"], "venue": {"gate.no": 3}}] * 2
+    put(f"{folder.root}/events/first one.json", json.dumps(first, separators=(",\n", ":")))
+    put(f"{folder.root}/events/second+.json", json.dumps(second))
+    for number, patterns in enumerate([("f*", "s*", "f*"), ("s*", "*")]):
+        for pattern in patterns:
+            table = fields.ingest_permit_files(spark, folder.root, f"{tmp_path}/{number}", pattern=f"events/{pattern}")
+        assert tuples(fields.with_further_fields(table).select("event_id", "event_name", "further_fields")) == [
+            (1, "", ["crew size=12", 'stage={"side":"north"}', "venue.borough=A"]),
+            *[(2, None, ["stage=none", 'streets=["a","b"]', "venue.gate.no=3"])] * 2,
+        ]
+
+
+def test_field_audit_walks_every_depth_of_complete_bodies(spark, data_dir):
+    deep = '{"elements":[{"id":1,"tags":{"\\u00e9":"1"},"c":[[true,null],{}]},{"id":2}]}'
+    bodies = [deep, '{"elements":[]}', '{"x":1']
+    write_tables(data_dir, weather_responses=[], poi_extracts=[extract(n, b, later(n)) for n, b in enumerate(bodies)])
+    found = audits.audit_json_fields(spark, data_dir).drop("source", "first_seen")
+    assert tuples(found) == [
+        ("elements", "array", 2, 2, later(1), True),
+        ("elements[]", "object", 2, 1, later(0), True),
+        ("elements[].c", "array", 1, 1, later(0), False),
+        ("elements[].c[]", "array", 1, 1, later(0), False),
+        ("elements[].c[]", "object", 1, 1, later(0), False),
+        ("elements[].c[][]", "boolean", 1, 1, later(0), False),
+        ("elements[].c[][]", "null", 1, 1, later(0), False),
+        ("elements[].id", "number", 2, 1, later(0), True),
+        ("elements[].tags", "object", 1, 1, later(0), True),
+        ("elements[].tags.é", "string", 1, 1, later(0), True),
+    ]
+
+
 def test_landed_files_feed_the_daily_run_and_landing_again_replaces_them(spark, awkward_dir, tmp_path):
     new_year = day("2025-01-01")
     options = {"first_month": "2024-12", "last_month": "2025-01", "first_day": new_year, "last_day": new_year}
@@ -133,6 +169,7 @@ def test_only_exactly_one_json_object_is_a_complete_document(spark):
     # The broken bodies are made up for the test.
     complete = ["{}", ' {"n": 1}\n', '{"other": {"n": "x"}, "N": 2, "broken": 1, "complete": false}']
     broken = [None, "", "null", "7", '"text"', "[{}]", '{"n": 1', '{"n": 1}}', "{} x", "{}{}", "{'n': 1}"]
+    broken += ['{"n":1},"x":2', '{"n":1},"complete":true} junk', "{},{}", "{},{}]} junk", '{}],"x":[{}', "{},"]
     bodies = literal_frame(spark, [(body,) for body in complete + broken], "body STRING")
     parsed = records(parse_documents(bodies, schemas.struct(n=schemas.BIGINT)))
     assert [row["document"] for row in parsed] == [{"n": None}, {"n": 1}, {"n": None}] + [None] * len(broken)
