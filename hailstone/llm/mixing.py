@@ -64,8 +64,8 @@ def plan_mix(
     undecided = units.agg(F.sum("size").alias("words")).select(
         *DOCUMENT, "place", "words", F.col("rows").alias("nodes"), F.expr("rate % 1 AS chance")
     )
-    extra = Lookup(_round(undecided, seed, fan_in).selectExpr("nvl(doc_id, 0) id", "doc_hash", "1 extra"), "id", "doc_hash")
-    decided = extra.join(rated, F.expr("nvl(doc_id, 0)"), "doc_hash")
+    winners = _round(undecided, seed, fan_in).selectExpr("nvl(doc_id, 0) AS doc_id", "doc_hash", "1 AS extra")
+    decided = Lookup(winners, *DOCUMENT).join(rated, F.expr("nvl(doc_id, 0)"), "doc_hash")
     copied = decided.withColumn("copies", F.expr("int(IF(size > 0, floor(rate) + nvl(extra, 0), 0))"))
     return copied.selectExpr(*DOCUMENT, "source", "size", "source_size", "target", "copies", "copies * size AS taken")
 

@@ -14,7 +14,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -75,18 +75,15 @@ def conversation_examples(turns: DataFrame, trained_roles: Sequence[str] = ("ass
 
     Turns without a conversation id are left out, repeated turns count once, and tied ones go by role and text.
     """
+
+    def parts_of(turn: Column) -> Column:
+        speaker, words = F.concat(turn.role, F.lit(": ")), F.concat_ws("", turn.text, F.lit("\n"))
+        parts = (speaker, F.lit(False)), (words, turn.role.isin(*trained_roles))
+        return F.array(*(F.struct(text.alias("text"), flag.alias("bears_loss")) for text, flag in parts))
+
     known = turns.where("conv_id IS NOT NULL").groupBy(F.col("conv_id").alias("example_id"))
     ordered = F.array_sort(F.collect_set(F.struct("turn", "role", "text")))
-    parts = F.transform(
-        ordered,
-        lambda turn: F.array(
-            F.struct(F.concat(turn.role, F.lit(": ")).alias("text"), F.lit(False).alias("bears_loss")),
-            F.struct(
-                F.concat_ws("", turn.text, F.lit("\n")).alias("text"), turn.role.isin(*trained_roles).alias("bears_loss")
-            ),
-        ),
-    )
-    return known.agg(F.flatten(parts).alias("parts"))
+    return known.agg(F.flatten(F.transform(ordered, parts_of)).alias("parts"))
 
 
 def pack_examples(

@@ -51,7 +51,8 @@ def top_inner_products(
     items, (item_count, item_width) = scratch.save_and_measure(_usable(items, kind), extent)
     queries, (query_count, query_width) = scratch.save_and_measure(_usable(queries, kind), extent)
     width = max(1, item_width, query_width)
-    shards, blocks = max(1, math.ceil(item_count * width / shard_values)), max(1, math.ceil(query_count / block_queries))
+    shards = max(1, math.ceil(item_count * width / shard_values))
+    blocks = max(1, math.ceil(query_count / block_queries))
 
     def plant(shard: pa.Table) -> pa.Table:
         tree = BallTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)

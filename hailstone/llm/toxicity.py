@@ -97,7 +97,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
                     terms, n = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), np.int64)
                     yield pa.record_batch({"term": terms, "toxic": n * label, "clean": n * (1 - label)})
 
-    counted = sample.select("label", utf8().alias("body")).mapInArrow(count_terms, "term string, toxic long, clean long")
+    bodies = sample.select("label", utf8().alias("body"))
+    counted = bodies.mapInArrow(count_terms, "term string, toxic long, clean long")
     totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     reserved = [word for name, words in WORDS.items() if name != "insult" for word in _terms(words.encode())]
     rated = totals.withColumn("sure", _lowest_precision(F.col("toxic"), F.col("clean")))

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hailstone import scratch
 from hailstone.llm.corpus import utf8
-from hailstone.llm.storage import open_location, qualified
+from hailstone.llm.storage import open_location
 from hailstone.llm.warc_stream import Chunk, cut_payload, labelled_digest, parse, serialise
 from hailstone.operators.lookup import Lookup
 from hailstone.sources import files
@@ -108,7 +108,7 @@ def write_archives(chunks: DataFrame, folder: str, *, archive_bytes: int = 10**9
     spark = chunks.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already; it is left as it is.")
-    folder = qualified(spark, folder)
+    folder = files.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = open_location(folder)

@@ -27,8 +27,8 @@ def plain_removal(rows, max_distance=5, min_similarity=0.8):
     split = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}
     lines = sorted({normalise(line.encode()) for own in split.values() for line in own} - {b""})
     bits = line_fingerprints(lines)
-    close = ((a, b) for a in range(len(lines)) for b in np.flatnonzero(np.bitwise_count(bits[:a] ^ bits[a]) <= max_distance))
-    links = [(lines[a], lines[b]) for a, b in close if are_similar(lines[a].decode(), lines[b].decode(), min_similarity)]
+    close = ((lines[a], lines[b]) for a, b in np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= max_distance))
+    links = [(a, b) for a, b in close if a < b and are_similar(a.decode(), b.decode(), min_similarity)]
     groups, seen = closure(lines, links), set()
     for doc_id, own in split.items():
         removed = []

@@ -24,7 +24,7 @@ def plain_simhash(text):
 
 def plain_groups(fingerprints, distance):
     distinct = set(fingerprints)
-    return closure(distinct, (pair for pair in combinations(distinct, 2) if (pair[0] ^ pair[1]).bit_count() <= distance))
+    return closure(distinct, ((a, b) for a, b in combinations(distinct, 2) if (a ^ b).bit_count() <= distance))
 
 
 @pytest.mark.parametrize(
@@ -61,7 +61,8 @@ def test_links_connect_what_all_pairs_would(spark, partitions, slice_rows):
     draw = random.Random(1)
     fingerprints = [draw.getrandbits(64) for _ in range(50)] + [draw.getrandbits(24) for _ in range(50)]
     for _ in range(300):
-        fingerprints.append(draw.choice(fingerprints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(3, 5))))
+        flipped = draw.sample(range(64), draw.randint(3, 5))
+        fingerprints.append(draw.choice(fingerprints) ^ sum(1 << bit for bit in flipped))
     signed = np.array(sorted(set(fingerprints)), np.uint64).view(np.int64)[:, None].tolist()
     table = scratch.save(literal_frame(spark, signed, "fingerprint long"))
     links = [(a % 2**64, b % 2**64) for a, b in hamming_links(table, 4, partitions, slice_rows).collect()]

@@ -59,7 +59,8 @@ def test_each_stratum_loses_no_more_unlabelled_good_documents_than_the_limit(spa
     for lang, certificate in certificates.items():
         good = [kept[doc_id] for doc_id, _, own in rows[4000:] if own == lang and truth[doc_id]]
         assert 1 - np.mean(good) <= 0.05
-        assert certificate["risk_bound"] == pytest.approx(binomial_upper_bound(certificate["lost"], certificate["good"], 0.025))
+        corrected = binomial_upper_bound(certificate["lost"], certificate["good"], 0.05 / 2)
+        assert certificate["risk_bound"] == pytest.approx(corrected)
     assert certificates["plain"]["cutoffs"][0][1] < certificates["markup"]["cutoffs"][0][1]
     assert np.mean([kept[doc_id] for doc_id, _, own in rows if own == "plain" and not truth[doc_id]]) < 0.2
 
@@ -84,7 +85,8 @@ ODD_CASES = [
 def odd_corpus(spark):
     rows = [(n, prose(n, 30) if n % 5 else spam(n), None) for n in range(400)]
     marks = [(n, int(n % 5 > 0)) for n in range(400)] + [(None, 1), (1, 1), (2, 0), (1000, None)]
-    return with_clashing_columns(documents(spark, rows + [row for row, _ in ODD_CASES])), labels(spark, "quality", marks)
+    rows += [row for row, _ in ODD_CASES]
+    return with_clashing_columns(documents(spark, rows)), labels(spark, "quality", marks)
 
 
 def test_rules_on_odd_rows(odd_corpus, no_broadcasts):

@@ -75,8 +75,8 @@ def test_odd_rows_at_the_production_length(spark):
 def test_any_window_is_exact_also_when_crowded_anchors_are_split(spark, no_broadcasts, window, max_variants):
     draw = random.Random(window)
     stock = ["".join(draw.choices("abcdefghijk", k=draw.randint(5, 30))) for _ in range(12)]
-    rows = [(n, "".join(draw.choice(stock)[draw.randint(0, 6) :] for _ in range(draw.randint(0, 6)))) for n in range(60)]
-    assert_exact(spark, rows, window, max_variants=max_variants)
+    texts = ["".join(draw.choice(stock)[draw.randint(0, 6) :] for _ in range(draw.randint(0, 6))) for _ in range(60)]
+    assert_exact(spark, list(enumerate(texts)), window, max_variants=max_variants)
 
 
 def test_no_documents(spark):

@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ def vectors(spark, rows, kind="long"):
 
 def plain_search(queries, items, k):
     for query_id, query in queries:
-        scored = sorted((-sum(a * b for a, b in zip(query, item, strict=False)), n) for n, item in items if n != query_id)
+        scored = sorted((-sum(map(mul, query, item)), n) for n, item in items if n != query_id)
         yield from ((query_id, rank, n, -score) for rank, (score, n) in enumerate(scored[:k], 1))
 
 

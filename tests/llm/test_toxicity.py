@@ -44,14 +44,15 @@ def test_words_inside_other_words_match_nothing():
 def test_insults_and_costs_are_learned_and_hold_on_unlabelled_documents(spark):
     def text(n):
         # "grawl" is harmless, though most documents that hold it are toxic for another reason.
-        remark = {0: f"quux{prose(n, 1)} grawl", 1: "snerg grawl", 2: "they said that you are a fool"}.get(n % 5, "fine")
+        remark = {0: f"quux{prose(n, 1)} grawl", 1: "snerg grawl", 2: "they said you are a fool"}.get(n % 5, "fine")
         return f"{prose(n, 20)}. {remark}{' grawl' * (n % 25 == 4)}. {prose(-n, 20)}"
 
     docs = with_clashing_columns(documents(spark, [(n, text(n)) for n in range(500)] + [(0, text(0)), (None, None)]))
     marks = labels(spark, "toxic", [(n, int(n % 5 < 2)) for n in range(400)] + [(3, 1), (None, 1), (401, None)])
     grammar = fit_grammar(docs, marks, max_training_rows=300)
     assert set(grammar.insults) == {"quux*", "snerg"}
-    assert grammar.costs["untargeted"] < DEFAULT_COSTS["untargeted"] and grammar.costs["reported"] > DEFAULT_COSTS["reported"]
+    assert grammar.costs["untargeted"] < DEFAULT_COSTS["untargeted"]
+    assert grammar.costs["reported"] > DEFAULT_COSTS["reported"]
     scores = score_toxicity(docs.where("doc_id >= 400"), grammar).collect()
     assert [row.score >= 0.5 for row in scores] == [row.doc_id % 5 < 2 for row in scores]
 

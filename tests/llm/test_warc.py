@@ -15,9 +15,10 @@ from tests.compare import assert_same_rows, records, tuples
 from tests.llm.samples import prose, with_clashing_columns
 
 FOREIGN = (
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:x:1>\r\nNote: folded\r\n  line\r\nContent-Length: 0\r\n\r\n"
-    b"\r\n\r\n"
-    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:x:2>\r\nContent-Type: application/http;msgtype=response\r\n"
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:x:1>\r\nNote: folded\r\n  line\r\n"
+    b"Content-Length: 0\r\n\r\n\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:x:2>\r\n"
+    b"Content-Type: application/http;msgtype=response\r\n"
     b"WARC-Payload-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5\r\nContent-Length: 22\r\n\r\n"
     b"HTTP/1.1 200 OK\r\n\r\nabc\r\n\r\n"
 )
