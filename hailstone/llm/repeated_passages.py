@@ -15,25 +15,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from hailstone import scratch
 from hailstone.llm.batches import map_groups, portions, run_bounds, values
 from hailstone.llm.collection_bwt import MAX_LENGTH, MAX_STRINGS, sorted_suffixes
 from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, utf8
-from hailstone.llm.storage import open_location, qualified
+from hailstone.llm.storage import open_location
 from hailstone.operators.layout import spread
 from hailstone.operators.lookup import Lookup
+from hailstone.sources import files
 
 _SPANS = "array<struct<start: int, stop: int>>"
+_PIECE = (*DOCUMENT, "anchor", "variant", "start", "windows", "lead")
 _COLLECTION_STRINGS = 8192
-_ROWS_AT_ONCE = 2**16
+_ROWS_AT_ONCE = 2**14
 _PLACE_BITS = 14
 _HASH_BASE = 0x9E3779B97F4A7C15
 # In a collection, byte b is the symbol b + 1, and an anchor's name is four hexadecimal digits above those.
@@ -89,20 +91,18 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 400, *, max_variant
     if not (1 <= min_bytes <= min(2 ** (_PLACE_BITS - 1), MAX_LENGTH) and 1 <= max_variants <= MAX_STRINGS):
         raise ValueError("min_bytes must be from 1 to 8,192, and max_variants from 1 to 65,536.")
     texts = spread(docs.select("doc_id", "text"))
-    folder = qualified(docs.sparkSession, scratch.new_folder(docs.sparkSession, "suffixes"))
-    pieces, context = _shared_pieces(texts, min_bytes), min_bytes // 4
-    found, most_variants = [], max_variants + 1
-    while most_variants > max_variants:
-        pieces = scratch.save(pieces.withColumn("variant", F.xxhash64("left", "right")))
-        copies = pieces.groupBy("anchor", "variant").count()
-        sizes = copies.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("count").alias("uses"))
-        anchors = Lookup(sizes.where("variants > 1 OR uses = 1").drop("uses"), "anchor")
-        sized = anchors.join(pieces)
-        last = F.col("start") + F.length("left") + F.length("right") - context
-        found.append(sized.where("variants IS NULL").select(*DOCUMENT, "start", last.alias("last")))
-        found.append(_repeated_windows(sized.where(F.col("variants").between(2, max_variants)), context, folder))
-        pieces, context = _lengthen_anchors(sized.where(F.col("variants") > max_variants), context), context // 2
-        most_variants = anchors.rows.agg(F.max("variants")).first()[0] or 0
+    folder = files.qualified(docs.sparkSession, scratch.new_folder(docs.sparkSession, "suffixes"))
+    pieces = scratch.save(_shared_pieces(texts, min_bytes))
+    mixed = pieces.groupBy("anchor").agg(F.expr("min(variant) < max(variant) OR count(*) = 1 AS is_open"))
+    sorted_out = Lookup(mixed.where("is_open"), "anchor").join(pieces)
+    copies, undecided = sorted_out.where("is_open IS NULL"), scratch.save(sorted_out.where("is_open"))
+
+    runs = _repeated_windows(_variants(texts, undecided, min_bytes), min_bytes // 4, max_variants, folder)
+    by_variant = runs.groupBy("anchor", "variant").agg(F.collect_list(F.array("first", "last")).alias("runs"))
+    placed = Lookup(by_variant, "anchor", "variant").join(undecided, how="inner").withColumn("run", F.explode("runs"))
+    repeated = copies.selectExpr(*DOCUMENT, "start", "start + windows - 1 AS last").union(
+        placed.selectExpr(*DOCUMENT, "start + run[0]", "start + run[1]")
+    )
 
     @F.arrow_udf("binary")
     def outside(bodies: pa.Array, spans: pa.Array) -> pa.Array:
@@ -112,13 +112,17 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 400, *, max_variant
 
         return pa.array(map(b"".join, map(gaps, values(bodies), spans.to_pylist())), pa.binary())
 
-    marked = attach(docs, _maximal_spans(reduce(DataFrame.union, found), min_bytes))
+    marked = attach(docs, _maximal_spans(repeated, min_bytes))
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
     return marked.withColumn("kept_bytes", outside(utf8(), "removed_spans"))
 
 
 def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
-    """The pieces whose anchor's hash occurs more than once. Counting those moves hashes only, and no text."""
+    """The pieces whose anchor's hash occurs more than once, without their bytes.
+
+    Each has hashes of its ``anchor`` and of all its bytes (``variant``), its ``start``, its number of ``windows``,
+    and the ``lead`` of bytes before the anchor.
+    """
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = _Cutter(window)
@@ -138,18 +142,15 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
                 words[word] = bits
             is_lone = np.unpackbits(words.view(np.uint8), count=pieces.shape[1], bitorder="little")
             for place, first, last in zip(*pieces[1:, is_lone == 0].tolist(), strict=True):
-                end = place + cutter.anchor
-                yield row, first, xxhash.xxh3_128_digest(body[place:end]), body[first:place], body[end : last + window]
+                anchor, piece = body[place : place + cutter.anchor], body[first : last + window]
+                yield row, xxh3_64_intdigest(anchor), xxh3_64_intdigest(piece), first, last - first + 1, place - first
 
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = _Cutter(window)
         for batch in batches:
-            pieces = each_piece(batch, cutter)
-            while some := list(islice(pieces, _ROWS_AT_ONCE)):
-                rows, starts, *parts = zip(*some, strict=True)
-                columns = [*batch.select(DOCUMENT).take(list(rows)).columns, pa.array(starts, pa.int32())]
-                columns += [pa.array(part, pa.binary()) for part in parts]
-                yield pa.record_batch(columns, [*DOCUMENT, "start", "anchor", "left", "right"])
+            for some in batched(each_piece(batch, cutter), _ROWS_AT_ONCE):
+                rows, *columns = np.array(some, np.uint64).view(np.int64).T
+                yield pa.record_batch([*batch.select(DOCUMENT).take(rows).columns, *columns], _PIECE)
 
     document = [F.col("doc_id").cast("long"), doc_hash(), utf8().alias("body")]
     anchors = texts.select(*document).mapInArrow(list_anchors, "doc_id long, doc_hash long, anchor long, piece long")
@@ -157,12 +158,49 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
     lone = anchors.groupBy("anchor").agg(F.count("*").alias("uses"), *only).where("uses = 1")
     words = lone.groupBy(*DOCUMENT, F.expr("piece div 64 AS word")).agg(F.expr("bit_or(1L << int(piece % 64)) AS bits"))
     bitmaps = words.groupBy(*DOCUMENT).agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS lone"))
-    schema = "doc_id long, doc_hash long, start int, anchor binary, left binary, right binary"
-    return attach(texts, bitmaps).select(*document, "lone").mapInArrow(cut_out, schema)
-
-
-def _repeated_windows(pieces: DataFrame, context: int, folder: str) -> DataFrame:
-    """Runs of repeated windows, from the ``start`` of the first to that of the ``last``, in pieces that differ."""
+    marked = attach(texts, bitmaps).select(*document, "lone")
+    return marked.mapInArrow(describe, ", ".join(f"{name} long" for name in _PIECE))
+
+
+def _variants(texts: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
+    """Each different piece once: its ``uses``, a digest of its anchor as ``name``, and its ``left`` and ``right``."""
+    anchor_bytes = window - window // 4
+    example = F.min(F.struct(*DOCUMENT, "start", "windows", "lead"))
+    distinct = pieces.groupBy("anchor", "variant").agg(F.count("*").alias("uses"), example.alias("example"))
+    by_document = distinct.select("example.*", "*").groupBy(*DOCUMENT)
+    wanted = by_document.agg(F.expr("collect_list(struct(anchor, variant, uses, start, windows, lead)) AS wanted"))
+    cut_out = f"""inline(transform(wanted, piece -> struct(
+        piece.anchor AS anchor,
+        piece.variant AS variant,
+        piece.uses AS uses,
+        0 AS skipped,
+        unhex(sha2(substring(body, piece.start + piece.lead + 1, {anchor_bytes}), 256)) AS name,
+        substring(body, piece.start + 1, piece.lead) AS left,
+        substring(body, piece.start + piece.lead + {anchor_bytes + 1}, piece.windows - piece.lead + {window // 4 - 1})
+            AS right
+    )))"""
+    return attach(texts, wanted, how="inner").select(utf8().alias("body"), "wanted").selectExpr(cut_out)
+
+
+def _repeated_windows(variants: DataFrame, context: int, max_variants: int, folder: str) -> DataFrame:
+    """Each ``anchor`` and ``variant``'s runs of repeated windows, by the numbers of the ``first`` and ``last``."""
+    found = []
+    while True:
+        variants = scratch.save(variants)
+        crowded = Lookup(variants.groupBy("name").count().where(F.col("count") > max_variants), "name")
+        sized = crowded.join(variants)
+        found.append(_search(sized.where("count IS NULL").drop("count"), context, folder))
+        if crowded.rows.isEmpty():
+            return reduce(DataFrame.union, found)
+        variants = sized.where("count IS NOT NULL")
+        if not context:
+            # The anchor has grown to the whole window, which therefore repeats.
+            return reduce(DataFrame.union, [*found, variants.select("anchor", "variant", "skipped", "skipped")])
+        variants, context = _lengthen_anchors(variants, context), context // 2
+
+
+def _search(variants: DataFrame, context: int, folder: str) -> DataFrame:
+    """Fill collections with the pieces of whole anchors, and read the runs off their suffix arrays."""
 
     def search(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         for groups in portions(np.diff(bounds), _COLLECTION_STRINGS):
@@ -170,18 +208,15 @@ def _repeated_windows(pieces: DataFrame, context: int, folder: str) -> DataFrame
             collection = batch[bounds[groups.start] : bounds[groups.stop]]
             repeated = _search_collection(collection, np.repeat(np.arange(len(sizes)), sizes), context, folder)
             rows, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
-            runs = collection.select(["anchor", "variant"]).take(rows[::2])
+            runs, skipped = collection.select(["anchor", "variant"]).take(rows[::2]), collection["skipped"].to_numpy()
+            edges += skipped[rows]
             yield runs.append_column("first", edges[::2]).append_column("last", edges[1::2] - 1)
 
-    variants = pieces.groupBy("anchor", "variant", "left", "right").count()
-    runs = map_groups(variants, ["anchor"], search, "anchor binary, variant long, first long, last long")
-    by_variant = runs.groupBy("anchor", "variant").agg(F.collect_list(F.array("first", "last")).alias("runs"))
-    placed = Lookup(by_variant, "anchor", "variant").join(pieces, how="inner").withColumn("run", F.explode("runs"))
-    return placed.selectExpr(*DOCUMENT, "int(start + run[0]) AS start", "int(start + run[1]) AS last")
+    return map_groups(variants, ["name"], search, "anchor long, variant long, first long, last long")
 
 
 def _search_collection(pieces: pa.RecordBatch, anchors: np.ndarray, context: int, folder: str) -> np.ndarray:
-    """For each different piece and each of its windows: whether the window repeats."""
+    """For each piece and each of its windows: whether the window repeats."""
     sides = [values(pieces[name]) for name in ("left", "right")]
     left, right = (np.fromiter(map(len, side), np.int64)[:, None] for side in sides)
     name_end = left + len(_NAME_SHIFTS)
@@ -191,7 +226,7 @@ def _search_collection(pieces: pa.RecordBatch, anchors: np.ndarray, context: int
         strings[inside] = np.frombuffer(b"".join(side), np.uint8) + np.uint16(1)
     strings[(columns >= left) & (columns < name_end)] = (_FIRST_DIGIT + (anchors[:, None] >> _NAME_SHIFTS) % 16).ravel()
 
-    repeated = (np.arange(context + 1) <= left + right - context) & (pieces["count"].to_numpy() > 1)[:, None]
+    repeated = (np.arange(context + 1) <= left + right - context) & (pieces["uses"].to_numpy() > 1)[:, None]
     order = np.argsort(-(left + right).ravel())
     last_row = None
     for block in sorted_suffixes(strings[order], *open_location(folder)):
@@ -207,21 +242,21 @@ def _lengthen_anchors(pieces: DataFrame, context: int) -> DataFrame:
     """Split pieces so that half of the context is left: each window adds the rest to its anchor from a long side."""
     extra, rest = context - context // 2, context // 2
     leftward = f"""struct(
-        start,
-        unhex(sha2(anchor || X'00' || substring(left, -{extra}), 256)) AS anchor,
+        skipped,
+        unhex(sha2(name || X'00' || substring(left, -{extra}), 256)) AS name,
         substring(left, 1, length(left) - {extra}) AS left,
         substring(right, 1, {rest}) AS right,
         length(left) >= {extra} AS has_windows
     )"""
-    skipped = f"greatest(0, length(left) - {extra - 1})"
+    taken = f"greatest(0, length(left) - {extra - 1})"
     rightward = f"""struct(
-        start + {skipped} AS start,
-        unhex(sha2(anchor || X'01' || substring(right, 1, {extra}), 256)) AS anchor,
-        substring(left, {skipped} + 1) AS left,
+        skipped + {taken} AS skipped,
+        unhex(sha2(name || X'01' || substring(right, 1, {extra}), 256)) AS name,
+        substring(left, {taken} + 1) AS left,
         substring(right, {extra + 1}) AS right,
         length(right) > {rest} AS has_windows
     )"""
-    halves = pieces.selectExpr(*DOCUMENT, f"inline(array({leftward}, {rightward}))")
+    halves = pieces.selectExpr("anchor", "variant", "uses", f"inline(array({leftward}, {rightward}))")
     return halves.where("has_windows").drop("has_windows")
 
 

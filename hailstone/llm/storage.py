@@ -6,15 +6,6 @@ import re
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
-
-from hailstone.sources import files
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and authority that the session would assume for it."""
-    file_system, located = files.locate(spark, path)
-    return file_system.makeQualified(located).toString()
 
 
 def open_location(path: str) -> tuple[fs.FileSystem, str]:
