@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import compress
+from collections.abc import Callable
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hailstone.llm.batches import portions, values
+from hailstone.llm.batches import values
 
 TOKEN = np.dtype("<u4")
-MAX_CACHED_BYTES = 128 * 2**20
-_ENTRY_OVERHEAD_BYTES = 120
-_ENCODED_AT_ONCE = 2**14
+CACHED_WORDS = 2**21
+_WORDS_AT_ONCE = 256
 
 # The first bytes, in UTF-8, of all white space beyond ASCII: one of two bytes, and three of three bytes.
 _TWO_BYTE_SPACE = 0xC2
@@ -35,6 +36,43 @@ def read_definition(path: str) -> str:
     return definition
 
 
+class _WordCache:
+    """The ids of the first words that were seen, in flat buffers of a fixed size: about 50 bytes per word.
+
+    A word's hash picks its slot, which holds the number of an entry. Entry 0 is the empty word, for unused slots.
+    """
+
+    def __init__(self, capacity: int, id_type: np.dtype) -> None:
+        self._slots, self._count = np.zeros(4 * capacity, np.int32), 1
+        self._letters, self._ids = np.zeros(12 * capacity, np.uint8), np.zeros(6 * capacity, id_type)
+        self._letter_bounds, self._id_bounds = np.zeros((2, capacity + 2), np.int32)
+
+    def spell(self, words: pa.Array, tokenize: Callable[[list[bytes]], pa.ListArray]) -> pa.ListArray:
+        """The ids of each of some different words, from `tokenize` for those that aren't known."""
+        buffers = [None, pa.py_buffer(self._letter_bounds), pa.py_buffer(self._letters)]
+        known_words = pa.Array.from_buffers(pa.binary(), self._count, buffers)
+        known_ids = pa.ListArray.from_arrays(self._id_bounds[: self._count + 1], self._ids)
+        slots = np.fromiter(map(hash, values(words)), np.int64) % len(self._slots)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(known_words.take(entries), words).to_numpy(zero_copy_only=False)
+        new_words, slots = words.filter(is_new), slots[is_new]
+        new_ids = tokenize(values(new_words))
+        is_free = self._slots[slots] == 0
+        self._store(slots[is_free], values(new_words.filter(is_free)), new_ids.filter(is_free))
+        rows = np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words)))
+        return pa.concat_arrays([known_ids.take(entries), new_ids]).take(rows)
+
+    def _store(self, slots: np.ndarray, words: list[bytes], ids: pa.ListArray) -> None:
+        first, last = self._count, self._count + len(words)
+        letter_bounds = self._letter_bounds[first] + _bounds(words)
+        id_bounds = self._id_bounds[first] + ids.offsets.to_numpy()
+        if last < len(self._id_bounds) and letter_bounds[-1] <= len(self._letters) and id_bounds[-1] <= len(self._ids):
+            self._letter_bounds[first : last + 1], self._id_bounds[first : last + 1] = letter_bounds, id_bounds
+            self._letters[letter_bounds[0] : letter_bounds[-1]] = np.frombuffer(b"".join(words), np.uint8)
+            self._ids[id_bounds[0] : id_bounds[-1]] = ids.flatten().to_numpy()
+            self._slots[slots], self._count = np.arange(first, last), last
+
+
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, from a bounded cache of the ids of words.
 
@@ -42,7 +80,7 @@ class WordEncoder:
     only the words that are not in the cache reach it.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -53,8 +91,8 @@ class WordEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
+        self._cache = _WordCache(cached_words, self._id_type)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, end to end, and the bounds of each text's ids."""
@@ -66,34 +104,20 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        known = self._look_up(values(coded.dictionary))
-        table = pa.LargeListArray.from_arrays(_bounds(known) // TOKEN.itemsize, np.frombuffer(b"".join(known), TOKEN))
-        spelled = table.take(coded.indices)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, words))
-        new = self._tokenize([word for word, ids in zip(words, found, strict=True) if ids is None])
-        if self._cached_bytes < MAX_CACHED_BYTES:
-            self._cache.update(new)
-            self._cached_bytes += _ENTRY_OVERHEAD_BYTES * len(new) + sum(map(len, [*new, *new.values()]))
-        return [ids or new[word] for word, ids in zip(words, found, strict=True)]
-
-    def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:
+        spelled = self._cache.spell(coded.dictionary, self._tokenize).take(coded.indices)
+        return spelled.values.to_numpy().astype(TOKEN), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+
+    def _tokenize(self, words: list[bytes]) -> pa.ListArray:
         """Words that would be cut apart again are strung together, which saves a call for each."""
         data, bounds = b"".join(words), _bounds(words)
-        inner = (np.frombuffer(data, np.uint8)[bounds[:-1]] == ord(" ")) & _follows_visible(data, bounds[1:])
-        found = {word: self._ids(word).tobytes() for word in compress(words, ~inner)}
-        words, sizes = list(compress(words, inner)), np.diff(bounds)[inner]
-        for portion in portions(sizes, _ENCODED_AT_ONCE):
-            ids = self._ids(b"".join(words[portion]))
-            last = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes[portion]))
-            ends, packed = ((last + 1) * TOKEN.itemsize).tolist(), ids.tobytes()
-            found.update(zip(words[portion], map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-        return found
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, TOKEN)
+        seams = bounds[1:-1]
+        is_safe = (np.frombuffer(data, np.uint8)[seams] == ord(" ")) & _follows_visible(data, seams)
+        is_safe[::_WORDS_AT_ONCE] = False
+        strung = [data[start:stop].decode() for start, stop in pairwise([0, *seams[~is_safe].tolist(), len(data)])]
+        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strung)
+        ids = np.fromiter(chain.from_iterable(encoded), self._id_type)
+        id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")
+        return pa.ListArray.from_arrays(id_bounds.astype(np.int32), ids)
 
 
 def _bounds(items: list[bytes]) -> np.ndarray:

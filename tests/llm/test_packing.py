@@ -29,9 +29,9 @@ def plain_ids(path):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.fixture(scope="module")
-def encoder(path):
-    return WordEncoder(read_definition(path))
+@pytest.fixture(scope="module", params=[8, 100_000], ids=["full cache", "roomy cache"])
+def encoder(path, request):
+    return WordEncoder(read_definition(path), request.param)
 
 
 def unpack(pieces, limits):
@@ -77,7 +77,8 @@ def test_the_dot_product_pairs_examples_whose_demands_complement_each_other():
 def test_odd_documents_are_packed_whole_with_little_padding(spark, path, plain_ids):
     draw = random.Random(0)
     rows = [(n, prose(n, draw.randint(1, 60))) for n in range(400)]
-    rows += [(400, None, None, None), (401, ""), (None, "no id"), (5, prose(5, 9)), rows[0], (402, prose("long", 20_000))]
+    rows += [(400, None, None, None), (401, ""), (None, "no id"), (5, prose(5, 9)), rows[0]]
+    rows.append((402, prose("long", 20_000)))
     limits = Limits(128, 16, 128)
     examples = with_clashing_columns(document_examples(with_clashing_columns(documents(spark, rows))))
     pieces = records(pack_examples(examples, path, limits, cut_to_fill=True, pool_size=20))
