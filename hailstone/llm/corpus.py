@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstone.operators.layout import spread
 from hailstone.operators.lookup import Lookup
 
 DOCUMENT = ("doc_id", "doc_hash")
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def for_python(scan: DataFrame) -> DataFrame:
+    """A scan of texts, made ready for tasks that work on them in Python: spread over the cores, in small batches.
+
+    Spark's default batch is 10,000 rows, of which the JVM and Python each hold several copies. So this limits the
+    session's Arrow batches to 4 MiB, unless it has a limit of its own.
+    """
+    settings = scan.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(4 * 2**20)))
+    return spread(scan)
+
+
 def utf8(column: str | Column = "text") -> Column:
     """A text as bytes; null counts as empty."""
     text = F.col(column) if isinstance(column, str) else column

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from hailstone import scratch
 from hailstone.llm.batches import map_groups, portions, values
-from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, utf8
+from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, for_python, utf8
 from hailstone.llm.line_similarity import are_similar, line_fingerprints, normalise
 from hailstone.llm.linking import SLICE_ROWS, close_pairs, groups_of, tile_buckets
 from hailstone.llm.pigeonhole import BITS, PROBE_COST
-from hailstone.operators.layout import spread
 from hailstone.operators.lookup import Lookup
 
 # Together these 128 bits stand for a normalised line.
@@ -75,7 +74,7 @@ def drop_repeated_lines(
     """
     if not (0 <= max_distance < BITS and 0 <= min_similarity <= 1):
         raise ValueError("The distance must be from 0 to 63, and the similarity from 0 to 1.")
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_python(docs.select("doc_id", "text"))
     occurrences = scratch.save(_occurrences(texts))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT, "line")
     counted = occurrences.groupBy(*_LINE, "length").agg(F.min(place).alias("first"), F.count("*").alias("uses"))

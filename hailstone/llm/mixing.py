@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from hailstone import scratch
 from hailstone.llm.batches import map_groups, scramble
-from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, group_key
+from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, for_python, group_key
 from hailstone.llm.text_statistics import word_count
 from hailstone.operators.cumulative import running_totals
-from hailstone.operators.layout import spread
 from hailstone.operators.lookup import Lookup
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -55,7 +54,7 @@ def plan_mix(
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(listed) < 0 or budget < 0 or max_repeats < 1 or fan_in < 2:
         raise ValueError("Weights and budget can't be negative; max_repeats must be 1 or more, and fan_in 2 or more.")
-    texts = spread(docs.select("doc_id", "text", F.col(source).alias("source")))
+    texts = for_python(docs.select("doc_id", "text", F.col(source).alias("source")))
     sized = scratch.save(texts.select("doc_id", doc_hash("source"), "source", word_count().alias("size")))
     sources = Lookup(_targets(sized, weights, budget, max_repeats), "key")
     rated = sources.join(sized, group_key("source")).withColumn("rate", F.expr("try_divide(target, source_size)"))

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from hailstone import scratch
 from hailstone.llm.batches import values
-from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, utf8
+from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, for_python, utf8
 from hailstone.llm.linking import groups_of
 from hailstone.llm.pigeonhole import BITS, hamming_links
-from hailstone.operators.layout import spread
 from hailstone.operators.lookup import Lookup
 from hailstone.operators.ranking import first_rows
 
@@ -57,7 +56,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(text, shingle_words) for text in values(texts)], pa.int64())
 
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_python(docs.select("doc_id", "text"))
     marked = scratch.save(texts.select("doc_id", doc_hash(), fingerprint(utf8()).alias("fingerprint")))
     distinct = scratch.save(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = groups_of(hamming_links(distinct.select("fingerprint"), max_distance))

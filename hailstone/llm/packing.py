@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hailstone.llm.batches import portions, values
-from hailstone.llm.corpus import utf8
+from hailstone.llm.corpus import for_python, utf8
 from hailstone.llm.tokens import TOKEN, WordEncoder, read_definition
-from hailstone.operators.layout import spread
 
 _PIECES = pa.schema(
     {
@@ -136,7 +135,7 @@ def pack_examples(
         F.transform(parts, lambda part: utf8(F.make_valid_utf8(part.text))).alias("texts"),
         F.transform(parts, lambda part: part.bears_loss.eqNullSafe(True)).alias("flags"),
     )
-    ordered = spread(plain).sortWithinPartitions("example_id", "texts", "flags")
+    ordered = for_python(plain).sortWithinPartitions("example_id", "texts", "flags")
     return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone import scratch
-from hailstone.llm.corpus import DOCUMENT, doc_hash, usable_labels
+from hailstone.llm.corpus import DOCUMENT, doc_hash, for_python, usable_labels
 from hailstone.llm.text_statistics import RATIOS, ratio, text_counts
-from hailstone.operators.layout import spread
 
 _BINS = 64
 _RIDGE = 1.0
@@ -54,7 +53,7 @@ class Forest:
 
 def document_features(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``doc_hash`` and the ``features`` of each row, which come from its text alone."""
-    counted = spread(docs.select("doc_id", "text")).select("doc_id", doc_hash(), text_counts().alias("counts"))
+    counted = for_python(docs.select("doc_id", "text")).select("doc_id", doc_hash(), text_counts().alias("counts"))
     features = F.array(F.col("n_words").cast("double"), F.col("n_lines").cast("double"), *map(ratio, RATIOS))
     return counted.select(*DOCUMENT, "counts.*").select(*DOCUMENT, features.alias("features"))
 

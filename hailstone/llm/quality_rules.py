@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone import scratch
-from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, group_key, usable_labels
+from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, for_python, group_key, usable_labels
 from hailstone.llm.text_statistics import COUNTS, ratio, text_counts
-from hailstone.operators.layout import spread
 from hailstone.operators.lookup import Lookup
 from hailstone.operators.ranking import first_rows
 
@@ -106,7 +105,7 @@ def screen_documents(
     """
     if not rules or not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("Give at least one rule, and a limit and a confidence between 0 and 1.")
-    texts = spread(docs.select("doc_id", "text", F.col(stratum).alias("stratum")))
+    texts = for_python(docs.select("doc_id", "text", F.col(stratum).alias("stratum")))
     counted = texts.select("doc_id", doc_hash("stratum"), "stratum", text_counts().alias("counts"))
     measured = scratch.save(counted.select(*DOCUMENT, "stratum", "counts.*")).withColumns(
         {

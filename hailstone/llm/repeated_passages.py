@@ -26,9 +26,8 @@ from xxhash import xxh3_64_intdigest
 from hailstone import scratch
 from hailstone.llm.batches import map_groups, portions, run_bounds, values
 from hailstone.llm.collection_bwt import MAX_LENGTH, MAX_STRINGS, sorted_suffixes
-from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, utf8
+from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, for_python, utf8
 from hailstone.llm.storage import open_location
-from hailstone.operators.layout import spread
 from hailstone.operators.lookup import Lookup
 from hailstone.sources import files
 
@@ -90,7 +89,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 400, *, max_variant
     """
     if not (1 <= min_bytes <= min(2 ** (_PLACE_BITS - 1), MAX_LENGTH) and 1 <= max_variants <= MAX_STRINGS):
         raise ValueError("min_bytes must be from 1 to 8,192, and max_variants from 1 to 65,536.")
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_python(docs.select("doc_id", "text"))
     folder = files.qualified(docs.sparkSession, scratch.new_folder(docs.sparkSession, "suffixes"))
     pieces = scratch.save(_shared_pieces(texts, min_bytes))
     mixed = pieces.groupBy("anchor").agg(F.expr("min(variant) < max(variant) OR count(*) = 1 AS is_open"))

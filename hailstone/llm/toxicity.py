@@ -15,8 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from hailstone import scratch
 from hailstone.llm.abuse_grammar import DEFAULT_COSTS, WORDS, ClauseMatcher, Grammar, fold, tokens
 from hailstone.llm.batches import portions, values
-from hailstone.llm.corpus import DOCUMENT, doc_hash, usable_labels, utf8
-from hailstone.operators.layout import spread
+from hailstone.llm.corpus import DOCUMENT, doc_hash, for_python, usable_labels, utf8
 from hailstone.operators.lookup import Lookup
 
 _CLAUSE = pa.struct({"clause": pa.string(), "patterns": pa.list_(pa.string()), "score": pa.float64()})
@@ -46,7 +45,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
                 verdicts.append((1 - (1 - grammar.base_rate) * math.prod(1 - score for *_, score in clauses), clauses))
             yield pa.array(verdicts, _VERDICT)
 
-    judged = spread(docs.select("doc_id", "text")).select("doc_id", doc_hash(), judge(utf8()).alias("verdict"))
+    judged = for_python(docs.select("doc_id", "text")).select("doc_id", doc_hash(), judge(utf8()).alias("verdict"))
     return judged.select(*DOCUMENT, "verdict.*")
 
 

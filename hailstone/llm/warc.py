@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hailstone import scratch
-from hailstone.llm.corpus import utf8
+from hailstone.llm.corpus import for_python, utf8
 from hailstone.llm.storage import open_location
 from hailstone.llm.warc_stream import Chunk, cut_payload, labelled_digest, parse, serialise
 from hailstone.operators.lookup import Lookup
@@ -89,7 +89,7 @@ def page_chunks(
             yield from cut_payload(given, http_head, io.BytesIO(payload), stored, chunk_bytes)
 
     plain = pages.select("page_id", F.make_valid_utf8("url").alias("url"), utf8("html").alias("payload"))
-    named = plain.withColumn("content", _sha256(F.col("payload")))
+    named = for_python(plain).withColumn("content", _sha256(F.col("payload")))
     named = named.withColumn("record_id", _sha256(F.to_json(F.struct("page_id", "url", "content"))).substr(1, 16))
     groups = named.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     latest = groups.agg(F.max(F.struct("page_id", "record_id")).record_id.alias("original_id"), F.count("*").alias("n"))
