@@ -77,8 +77,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     rows that are repeated in full, one stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where("doc_id <=> component_id").groupBy("group", *DOCUMENT).agg(F.count("*").alias("rows"))
-    winners = first_rows(leaders, ["group"], ["doc_hash"], 1, "place").drop("place")
-    kept = attach(docs.select("doc_id", "text", F.struct("*").alias("whole")), winners, how="inner")
-    repeated = first_rows(kept.where("rows > 1"), ["group"], [F.xxhash64(F.to_json("whole"))], 1, "place")
-    return kept.where("rows = 1").select("whole.*").union(repeated.select("whole.*"))
+    members = scratch.save(groups.groupBy("group", "component_id", *DOCUMENT).agg(F.count("*").alias("rows")))
+    leader = F.expr("min(IF(doc_id <=> component_id, doc_hash, NULL)) AS leader")
+    contested = members.groupBy("group").agg(leader, F.sum("rows").alias("size")).where("size > 1")
+    judged = Lookup(contested, "group").join(members, how="inner")
+    fates = judged.selectExpr(*DOCUMENT, "group", "IF(doc_hash = leader, rows, 0) AS leading_rows")
+    marked = attach(docs.select("doc_id", "text", F.struct("*").alias("whole")), fates)
+    repeated = first_rows(marked.where("leading_rows > 1"), ["group"], [F.xxhash64(F.to_json("whole"))], 1, "place")
+    return marked.where("nvl(leading_rows, 1) = 1").select("whole.*").union(repeated.select("whole.*"))

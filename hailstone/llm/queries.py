@@ -101,7 +101,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Say where each piece of each document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
-    return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def training_mix(docs: DataFrame) -> DataFrame:
@@ -123,6 +123,7 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
         "sequence_id",
         "offset",
         "example_number",
+        "ids",
     )
 
 
