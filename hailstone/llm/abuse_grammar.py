@@ -40,10 +40,23 @@ WORDS = {
     "quote": '" “ ” „ « »',
 }
 
+# Classes of insulting words, from the surest down.
+INSULT_GRADES = ("insult", "likely_insult", "possible_insult", "doubtful_insult")
+
 # What each pattern costs until labels say otherwise.
-DEFAULT_COSTS = {"insult": 0.1, "threat": 0.05, "violence": 1.5, "untargeted": 1.0, "negated": 3.0, "reported": 2.0}
+DEFAULT_COSTS = {
+    "insult": 0.1,
+    "likely_insult": 0.15,
+    "possible_insult": 0.35,
+    "doubtful_insult": 0.7,
+    "threat": 0.05,
+    "violence": 1.5,
+    "untargeted": 1.0,
+    "negated": 3.0,
+    "reported": 2.0,
+}
 
-_SYMBOLS = (*WORDS, "attack", "word")
+_SYMBOLS = (*WORDS, *INSULT_GRADES[1:], "attack", "word")
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[\"“”„«»]")
 _CLAUSE = re.compile(r"(?:[^.!?;,\n\"“„«]+|[\"“„«][^\"“”„«»\n]*[\"“”»]|[\"“„«])+")
 # How many words may lie between two parts of a pattern.
@@ -52,9 +65,9 @@ _INTENT_GAP, _TARGET_GAP, _NEGATION_GAP = 3, 4, 3
 
 @dataclass(frozen=True)
 class Grammar:
-    """The built-in words plus learned `insults`, in which a closing "*" marks a stem, and each pattern's cost."""
+    """Further `insults` with their grades, where a closing "*" marks a stem, and each pattern's cost."""
 
-    insults: tuple[str, ...] = ()
+    insults: Mapping[str, str] = field(default_factory=dict)
     costs: Mapping[str, float] = field(default_factory=DEFAULT_COSTS.copy)
     base_rate: float = 0.01
 
@@ -69,13 +82,13 @@ class ClauseMatcher:
 
     def __init__(self, grammar: Grammar) -> None:
         self._transducer = grammar.transducer()
-        self._stems = {term[:-1] for term in grammar.insults if term.endswith("*")}
+        self._stems = {term[:-1]: grade for term, grade in grammar.insults.items() if term.endswith("*")}
         self._stem_lengths = sorted(set(map(len, self._stems)))
-        self._classes = {word: name for name, words in WORDS.items() for word in words.casefold().split()}
-        self._classes |= {term: "insult" for term in grammar.insults if term not in self._classes}
+        built_in = {word: name for name, words in WORDS.items() for word in words.casefold().split()}
+        self._classes = {**grammar.insults, **built_in}
         self._triggers = ahocorasick.Automaton()
         for term, name in self._classes.items():
-            if name in ("insult", "harm"):
+            if name in (*INSULT_GRADES, "harm"):
                 self._triggers.add_word(term.removesuffix("*"), term)
         self._triggers.make_automaton()
 
@@ -89,9 +102,11 @@ class ClauseMatcher:
                         yield clause.strip(), path[1], math.exp(-path[0])
 
     def _classify(self, token: str) -> str:
-        if known := self._classes.get(token):
+        known = self._classes.get(token)
+        if known and known not in INSULT_GRADES:
             return known
-        return "insult" if any(token[:length] in self._stems for length in self._stem_lengths) else "word"
+        grades = filter(None, [known, *(self._stems.get(token[:length]) for length in self._stem_lengths)])
+        return min(grades, key=INSULT_GRADES.index, default="word")
 
 
 def fold(text: str) -> str:
@@ -107,8 +122,8 @@ def tokens(folded: str) -> list[str]:
 def _insults(costs: Mapping[str, float]) -> Transducer:
     def moves(state: None, symbol: str) -> Iterator[Arc]:
         yield Arc(state, symbol)
-        if symbol == "insult":
-            yield _attack(state, costs, "insult")
+        if symbol in INSULT_GRADES:
+            yield _attack(state, costs, symbol)
 
     return Transducer.explore(_SYMBOLS, None, moves)
 

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hailstone import scratch
-from hailstone.llm.abuse_grammar import DEFAULT_COSTS, WORDS, ClauseMatcher, Grammar, fold, tokens
+from hailstone.llm.abuse_grammar import DEFAULT_COSTS, INSULT_GRADES, WORDS, ClauseMatcher, Grammar, fold, tokens
 from hailstone.llm.batches import portions, values
 from hailstone.llm.corpus import DOCUMENT, doc_hash, for_python, usable_labels, utf8
 from hailstone.operators.lookup import Lookup
 
 _CLAUSE = pa.struct({"clause": pa.string(), "patterns": pa.list_(pa.string()), "score": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
-_STEM_LENGTHS = (4, 5, 6)
-_MIN_SUPPORT = 5
-# A term is an insult only if, at this many standard errors, most documents that hold it are toxic.
+_STEM_LENGTHS = (4, 5, 6, 7)
+# The share of toxic documents, among those that hold a term, which each grade of insult must surely exceed.
+_GRADE_PRECISIONS = (0.98, 0.9, 0.7, 0.5)
 _STANDARD_ERRORS = 2.0
 _TEXT_BYTES_AT_ONCE = 2**22
 
@@ -50,24 +50,28 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
 
 
 def fit_grammar(
-    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000, max_insults: int = 2_000
+    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000, max_insults: int = 10_000
 ) -> Grammar:
     """Learn further insults, and then the cost of each pattern, from documents that `labels` marks as ``toxic``.
 
-    At most `max_training_rows` labelled documents are used, those with the lowest hashes, and at most `max_insults`
-    words and stems are considered. Texts stay on the executors. Null and contradictory labels are ignored, texts
-    that share an id count once, and without labels the result is the built-in grammar.
+    Words and stems are graded by how surely the documents that hold them are toxic. While the costs are fitted,
+    each document meets the grades that all the others would give, so chance finds don't look better than they are.
+
+    At most `max_training_rows` labelled documents are used, those with the lowest hashes, and the `max_insults`
+    surest terms. Texts stay on the executors. Null and contradictory labels are ignored, texts that share an id
+    count once, and without labels the result is the built-in grammar.
     """
     chosen = usable_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = Lookup(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows), "doc_id")
     labelled = chosen.join(docs.select("doc_id", "text"), how="inner").groupBy("doc_id", "label")
-    sample, (clean, toxic) = scratch.save_and_measure(
-        labelled.agg(F.min("text").alias("text")), F.expr("array(count_if(label = 0), count_if(label = 1))")
-    )
-    if not clean + toxic:
+    sample, count = scratch.save_and_measure(labelled.agg(F.min("text").alias("text")), F.count("*"))
+    if not count:
         return Grammar()
-    insults = _explaining_terms(sample, _telling_terms(sample, max_insults))
-    return _fit_costs(sample, insults)
+    evidence = _telling_terms(sample, max_insults)
+    clean, toxic = (
+        score_toxicity(sample.where(F.col("label") == label), Grammar(_graded(evidence, label))) for label in (0, 1)
+    )
+    return Grammar(_graded(evidence), *_fit_costs(sample, clean.union(toxic)))
 
 
 def _terms(text: bytes) -> set[str]:
@@ -77,13 +81,24 @@ def _terms(text: bytes) -> set[str]:
 
 
 def _lowest_precision(toxic, clean):
-    """The lower end of Wilson's interval for the toxic share, on numbers, arrays or columns."""
+    """The lower end of Wilson's interval for the toxic share, on numbers or on columns."""
     spread_of_count = _STANDARD_ERRORS * (toxic * clean / (toxic + clean + 1e-9) + _STANDARD_ERRORS**2 / 4) ** 0.5
     return (toxic + _STANDARD_ERRORS**2 / 2 - spread_of_count) / (toxic + clean + _STANDARD_ERRORS**2)
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
-    """The terms that mostly toxic documents hold, the surest first. Words of the grammar's other classes stay there."""
+def _graded(evidence: list[tuple[str, int, int]], without_label: int | None = None) -> dict[str, str]:
+    """The grade of each term that earns one, if need be after taking away one document of the given label."""
+    grades = {}
+    for term, toxic, clean in evidence:
+        precision = _lowest_precision(max(0, toxic - (without_label == 1)), max(0, clean - (without_label == 0)))
+        for grade, least in zip(INSULT_GRADES, _GRADE_PRECISIONS, strict=True):
+            if precision > least:
+                grades.setdefault(term, grade)
+    return grades
+
+
+def _telling_terms(sample: DataFrame, limit: int) -> list[tuple[str, int, int]]:
+    """The terms that may earn a grade, each with its toxic and clean documents. Words of other classes stay there."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,45 +111,22 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
                     terms, n = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), np.int64)
                     yield pa.record_batch({"term": terms, "toxic": n * label, "clean": n * (1 - label)})
 
-    bodies = sample.select("label", utf8().alias("body"))
+    bodies = for_python(sample).select("label", utf8().alias("body"))
     counted = bodies.mapInArrow(count_terms, "term string, toxic long, clean long")
     totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     reserved = [word for name, words in WORDS.items() if name != "insult" for word in _terms(words.encode())]
-    rated = totals.withColumn("sure", _lowest_precision(F.col("toxic"), F.col("clean")))
-    telling = rated.where((F.col("toxic") >= _MIN_SUPPORT) & (F.col("sure") > 0.5) & ~F.col("term").isin(reserved))
-    # Of terms with the same evidence, a word comes before a stem, and a long stem before a short one.
-    ranked = telling.orderBy(F.desc("sure"), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
-    return [term for (term,) in ranked.select("term").limit(limit).collect()]
-
-
-def _explaining_terms(sample: DataFrame, terms: list[str]) -> tuple[str, ...]:
-    """Drop the terms that only keep bad company: where no surer term is present, their documents are clean."""
-    if not terms:
-        return ()
-
-    @F.arrow_udf("binary")
-    def held(texts: pa.Array) -> pa.Array:
-        rows = (np.packbits([term in own for term in terms]).tobytes() for own in map(_terms, values(texts)))
-        return pa.array(rows, pa.binary())
-
-    table = sample.select("label", held(utf8()).alias("held")).toArrow()
-    packed = np.frombuffer(b"".join(table["held"].to_pylist()), np.uint8).reshape(len(table), -1)
-    is_toxic, unexplained, kept = table["label"].to_numpy() == 1, np.ones(len(table), bool), []
-    for number, term in enumerate(terms):
-        alone = unexplained & (packed[:, number // 8] & (0x80 >> number % 8) > 0)
-        toxic, clean = np.count_nonzero(alone & is_toxic), np.count_nonzero(alone & ~is_toxic)
-        if toxic and not clean or _lowest_precision(toxic, clean) > 0.5:
-            kept.append(term)
-            unexplained &= ~alone
-    return tuple(kept)
-
-
-def _fit_costs(sample: DataFrame, insults: tuple[str, ...]) -> Grammar:
+    rated = totals.withColumn("at_best", _lowest_precision(F.col("toxic"), F.expr("greatest(0, clean - 1)")))
+    telling = rated.where((F.col("at_best") > _GRADE_PRECISIONS[-1]) & ~F.col("term").isin(reserved))
+    return telling.orderBy(F.desc("at_best"), "term").limit(limit).drop("at_best").collect()
+
+
+def _fit_costs(sample: DataFrame, scored: DataFrame) -> tuple[dict[str, float], float]:
     """Maximise the likelihood of the labels one cost at a time, with a prior that holds each near its default.
 
-    Documents are collected as counts of their kinds of clause, of which the grammar has a fixed number.
+    Documents are collected as counts of their kinds of clause, of which the grammar has a fixed number. Returns the
+    costs and the base rate.
     """
-    clauses = score_toxicity(sample, Grammar(insults)).select("doc_id", F.explode("clauses.patterns").alias("patterns"))
+    clauses = scored.select("doc_id", F.explode("clauses.patterns").alias("patterns"))
     counts = clauses.groupBy("doc_id", "patterns").count()
     rows = sample.select("doc_id", "label").join(counts, "doc_id", "left").toArrow().sort_by("doc_id")
     _, firsts, documents = np.unique(rows["doc_id"].to_numpy(), return_index=True, return_inverse=True)
@@ -155,4 +147,4 @@ def _fit_costs(sample: DataFrame, insults: tuple[str, ...]) -> Grammar:
     for step in np.repeat([1.0, 0.5, 0.25, 0.125], 4):
         for direction in np.eye(len(prior)):
             best = min([best, best - step * direction, best + step * direction], key=loss)
-    return Grammar(insults, dict(zip(DEFAULT_COSTS, np.exp(best).tolist(), strict=True)), float(base_rate))
+    return dict(zip(DEFAULT_COSTS, np.exp(best).tolist(), strict=True)), float(base_rate)

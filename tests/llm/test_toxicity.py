@@ -33,12 +33,12 @@ def test_composition_finds_the_path_that_is_cheapest_through_both():
     ],
 )
 def test_clauses_are_scored_by_their_patterns(text, patterns, is_toxic):
-    [(_, found, score)] = ClauseMatcher(Grammar(("zorb*",))).matches(text)
+    [(_, found, score)] = ClauseMatcher(Grammar({"zorb*": "insult"})).matches(text)
     assert (set(found), score >= 0.5) == (patterns, is_toxic)
 
 
 def test_words_inside_other_words_match_nothing():
-    assert not list(ClauseMatcher(Grammar(("zorb*",))).matches("Your skill is foolproof, you azorb."))
+    assert not list(ClauseMatcher(Grammar({"zorb*": "insult"})).matches("Your skill is foolproof, you azorb."))
 
 
 def test_insults_and_costs_are_learned_and_hold_on_unlabelled_documents(spark):
@@ -50,7 +50,8 @@ def test_insults_and_costs_are_learned_and_hold_on_unlabelled_documents(spark):
     docs = with_clashing_columns(documents(spark, [(n, text(n)) for n in range(500)] + [(0, text(0)), (None, None)]))
     marks = labels(spark, "toxic", [(n, int(n % 5 < 2)) for n in range(400)] + [(3, 1), (None, 1), (401, None)])
     grammar = fit_grammar(docs, marks, max_training_rows=300)
-    assert set(grammar.insults) == {"quux*", "snerg"}
+    assert grammar.insults["quux*"] == grammar.insults["snerg"] == "likely_insult"
+    assert grammar.insults["grawl"] == "possible_insult"
     assert grammar.costs["untargeted"] < DEFAULT_COSTS["untargeted"]
     assert grammar.costs["reported"] > DEFAULT_COSTS["reported"]
     scores = score_toxicity(docs.where("doc_id >= 400"), grammar).collect()
@@ -69,5 +70,5 @@ def test_odd_rows_without_labels(spark):
 def test_only_clean_labels_or_no_documents(spark):
     marks = labels(spark, "toxic", [(1, 0)])
     grammar = fit_grammar(documents(spark, [(1, None)]), marks)
-    assert grammar.insults == () and grammar.costs == pytest.approx(DEFAULT_COSTS)
+    assert grammar.insults == {} and grammar.costs == pytest.approx(DEFAULT_COSTS)
     assert score_toxicity(documents(spark, []), fit_grammar(documents(spark, []), marks)).collect() == []
