@@ -22,7 +22,7 @@ from hailstone import scratch
 from hailstone.llm.batches import map_groups, portions, values
 from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, for_python, utf8
 from hailstone.llm.line_similarity import are_similar, line_fingerprints, normalise
-from hailstone.llm.linking import SLICE_ROWS, close_pairs, groups_of, tile_buckets
+from hailstone.llm.linking import SLICE_ROWS, close_pairs, connect_buckets
 from hailstone.llm.pigeonhole import BITS, PROBE_COST
 from hailstone.operators.lookup import Lookup
 
@@ -82,11 +82,14 @@ def drop_repeated_lines(
 
     masks = block_masks(max_distance, key_blocks or _cheapest_key_blocks(count, max_distance))
     search = _Search(masks, max_distance, min_similarity)
-    suspects = scratch.save(_suspects(lines, search, slice_rows))
-    suspected = scratch.save(Lookup(suspects.select("node").distinct(), "node").join(lines, how="inner"))
-    linked = groups_of(_verified_links(suspects.join(_contents(texts, suspected), "node"), search))
 
-    members = scratch.save(suspected.join(linked, "node"))
+    def link_tiles(tiles: DataFrame) -> DataFrame:
+        suspects = scratch.save(_suspects(tiles, search))
+        suspected = Lookup(suspects.select("node").distinct(), "node").join(lines, how="inner")
+        return _verified_links(suspects.join(_contents(texts, suspected), "node"), search)
+
+    linked = connect_buckets(_block_entries(lines, masks), link_tiles, slice_rows)
+    members = scratch.save(Lookup(linked, "node").join(lines, how="inner"))
     leaders = Lookup(members.groupBy("component").agg(F.min("first").alias("keeper")), "component")
     exact = lines.where("uses > 1").select(*_LINE, F.col("first").alias("keeper"))
     keepers = exact.union(leaders.join(members).select(*_LINE, "keeper")).groupBy(*_LINE)
@@ -142,7 +145,14 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return texts.select(F.col("doc_id").cast("long"), doc_hash(), utf8().alias("body")).mapInArrow(describe, schema)
 
 
-def _suspects(lines: DataFrame, search: _Search, slice_rows: int) -> DataFrame:
+def _block_entries(lines: DataFrame, masks: np.ndarray) -> DataFrame:
+    """Each line once per mask, in the ``bucket`` of its bits under that mask."""
+    listed = F.array(*(F.lit(mask).cast("long") for mask in masks.view(np.int64).tolist()))
+    masked = lines.select("node", "fingerprint", "length", F.posexplode(listed).alias("mask", "bits"))
+    return masked.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & bits)")).drop("bits")
+
+
+def _suspects(tiles: DataFrame, search: _Search) -> DataFrame:
     """Each line once for every tile in which it has a candidate. No pair leaves a task."""
 
     def sift(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -152,11 +162,7 @@ def _suspects(lines: DataFrame, search: _Search, slice_rows: int) -> DataFrame:
                 suspect[start + first] = suspect[start + second] = True
         yield batch.filter(suspect)
 
-    masks = F.array(*(F.lit(mask).cast("long") for mask in search.masks.view(np.int64).tolist()))
-    masked = lines.select("node", "fingerprint", "length", F.posexplode(masks).alias("mask", "bits"))
-    entries = masked.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & bits)")).drop("bits")
-    tiled = tile_buckets(entries, "node", slice_rows)
-    return map_groups(tiled, ["tile"], sift, tiled.schema.simpleString())
+    return map_groups(tiles, ["tile"], sift, tiles.schema.simpleString())
 
 
 def _contents(texts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstone import scratch
 from hailstone.operators.graph import connected_components
 from hailstone.operators.lookup import Lookup
 
@@ -17,18 +18,45 @@ TASK_LINKS = 1_000_000
 _PAIRS_AT_ONCE = 2**16
 
 
-def tile_buckets(entries: DataFrame, member: str, slice_rows: int) -> DataFrame:
-    """Replace each entry's ``bucket`` by ``tile``s of bounded size, so that any two entries of a bucket share one.
+def connect_buckets(
+    entries: DataFrame, link_tiles: Callable[[DataFrame], DataFrame], slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """The `groups_of` all links between entries that share a ``bucket``, each entry standing for its ``node``.
 
-    A bucket of more than `slice_rows` entries is dealt into slices by the hash of `member`, and has a tile for
-    every two slices. Any other bucket is a single tile.
+    `link_tiles` gets the entries with a ``tile`` of bounded size in place of their bucket, and returns links that
+    connect each tile. A bucket of more than `slice_rows` entries is dealt into slices, two of which make a tile.
+
+    Such a bucket is mostly one huge group of near copies, and a tile for every two slices would be quadratic in
+    it. So at first each slice only meets the next. The bucket's largest group after that is connected already, and a
+    second pass has just the entries outside it meet all others. No link between two groups is missed.
     """
-    slices = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    sized = Lookup(slices.where("slices > 1"), "bucket").join(entries)
-    dealt = sized.withColumn("own", F.pmod(F.xxhash64(member), "slices"))
-    paired = dealt.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("slices") - 1)))
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    return paired.where("slices IS NULL OR own != other").select(tile.alias("tile"), *entries.drop("bucket").columns)
+    columns = entries.drop("bucket").columns
+
+    def link(dealt: DataFrame, own: str, others: str) -> DataFrame:
+        paired = dealt.withColumn("own", F.expr(own)).withColumn("other", F.explode(F.expr(others)))
+        tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+        return link_tiles(paired.where("own != other").select(tile.alias("tile"), *columns))
+
+    counts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
+    crowded = Lookup(counts.where("slices > 1"), "bucket")
+    neighbours = "sequence(greatest(0, own - 1), least(nvl(slices, 2) - 1, own + 1))"
+    groups = groups_of(link(crowded.join(entries), "pmod(xxhash64(node), nvl(slices, 1))", neighbours))
+    if crowded.rows.isEmpty():
+        return groups
+
+    groups = scratch.save(groups)
+    grouped = crowded.join(entries, how="inner").join(groups, "node", "left")
+    members = scratch.save(grouped.withColumn("component", F.coalesce("component", "node")))
+    sizes = members.groupBy("bucket", "component").count()
+    cores = sizes.groupBy("bucket").agg(
+        F.expr("max_by(component, count) AS core"),
+        F.expr(f"ceil(max(count) / {slice_rows}) AS inside"),
+        F.expr(f"ceil((sum(count) - max(count)) / {slice_rows}) AS outside"),
+    )
+    own = "IF(component = core, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
+    unsettled = Lookup(cores.where("outside > 0"), "bucket").join(members, how="inner")
+    further = link(unsettled, own, "sequence(0, outside - 1 + IF(component = core, 0, inside))")
+    return groups_of(further.union(groups))
 
 
 def close_pairs(

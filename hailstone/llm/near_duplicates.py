@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from hailstone import scratch
 from hailstone.llm.batches import values
 from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, for_python, utf8
-from hailstone.llm.linking import groups_of
-from hailstone.llm.pigeonhole import BITS, hamming_links
+from hailstone.llm.pigeonhole import BITS, hamming_groups
 from hailstone.operators.lookup import Lookup
 from hailstone.operators.ranking import first_rows
 
@@ -59,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     texts = for_python(docs.select("doc_id", "text"))
     marked = scratch.save(texts.select("doc_id", doc_hash(), fingerprint(utf8()).alias("fingerprint")))
     distinct = scratch.save(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = groups_of(hamming_links(distinct.select("fingerprint"), max_distance))
+    linked = hamming_groups(distinct.select("fingerprint"), max_distance)
     grouped = scratch.save(
         distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
             "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hailstone.llm.batches import map_groups, portions, scramble, sum_counts
-from hailstone.llm.linking import SLICE_ROWS, close_pairs, merge_roots, tile_buckets
+from hailstone.llm.linking import SLICE_ROWS, close_pairs, connect_buckets, merge_roots
 
 BITS = 64
 # Shuffling one probe takes about as long as verifying this many candidates.
@@ -58,10 +58,10 @@ class Partition:
         return np.array([0, *(sum(1 << bit for bit in bits) for bits in chosen)], np.uint64)
 
 
-def hamming_links(
+def hamming_groups(
     fingerprints: DataFrame, max_distance: int, partitions: int | None = None, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
-    """Links ``src``, ``dst`` that connect the same fingerprints as all pairs within `max_distance` would.
+    """Each fingerprint that has another within `max_distance`, as ``node``, and its connected ``component``.
 
     `fingerprints` is a written table of distinct BIGINT ``fingerprint``s. The number of `partitions` follows from
     their count unless it is given; it changes the work, never the groups. Each tile returns a spanning forest of
@@ -81,7 +81,7 @@ def hamming_links(
                     yield from _entries(own[thresholds[number] == threshold], partition, number, threshold)
 
     def verify(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        own = _fingerprints(batch)
+        own = batch["node"].to_numpy().view(np.uint64)
         probing, indexed = (batch[name].to_numpy(zero_copy_only=False) for name in ("probing", "indexed"))
         roots = np.arange(len(own))
         for start, stop in pairwise(bounds):
@@ -93,8 +93,8 @@ def hamming_links(
         linked = own != own[roots]
         yield pa.record_batch({"src": own[linked].view(np.int64), "dst": own[roots[linked]].view(np.int64)})
 
-    entries = fingerprints.mapInArrow(probe, "bucket long, fingerprint long, probing boolean, indexed boolean")
-    return map_groups(tile_buckets(entries, "fingerprint", slice_rows), ["tile"], verify, "src long, dst long")
+    entries = fingerprints.mapInArrow(probe, "bucket long, node long, probing boolean, indexed boolean")
+    return connect_buckets(entries, lambda tiles: map_groups(tiles, ["tile"], verify, "src long, dst long"), slice_rows)
 
 
 def partition_count(population: int, max_distance: int) -> int:
@@ -181,7 +181,7 @@ def _entries(fingerprints: np.ndarray, partition: Partition, number: int, thresh
         yield pa.record_batch(
             {
                 "bucket": buckets.view(np.int64),
-                "fingerprint": np.repeat(own, len(flips)).view(np.int64),
+                "node": np.repeat(own, len(flips)).view(np.int64),
                 "probing": np.full(len(buckets), threshold >= 0),
                 "indexed": np.tile(flips == 0, len(own)),
             }

@@ -5,11 +5,13 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from hailstone import scratch
-from hailstone.llm.linking import groups_of
+from hailstone.llm.linking import connect_buckets, groups_of
 from hailstone.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, simhash
-from hailstone.llm.pigeonhole import allocate, correlated_groups, hamming_links, partition_count
+from hailstone.llm.pigeonhole import allocate, correlated_groups, hamming_groups, partition_count
 from hailstone.sources.literal import literal_frame
 from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import closure, documents, prose, with_clashing_columns, words_of
@@ -57,7 +59,7 @@ def test_correlated_bits_share_a_partition_and_partitions_widen_with_the_corpus(
 
 
 @pytest.mark.parametrize(("partitions", "slice_rows"), [(None, 8192), (2, 8192), (5, 16)])
-def test_links_connect_what_all_pairs_would(spark, partitions, slice_rows):
+def test_groups_are_those_that_all_pairs_would_give(spark, partitions, slice_rows):
     draw = random.Random(1)
     fingerprints = [draw.getrandbits(64) for _ in range(50)] + [draw.getrandbits(24) for _ in range(50)]
     for _ in range(300):
@@ -65,15 +67,21 @@ def test_links_connect_what_all_pairs_would(spark, partitions, slice_rows):
         fingerprints.append(draw.choice(fingerprints) ^ sum(1 << bit for bit in flipped))
     signed = np.array(sorted(set(fingerprints)), np.uint64).view(np.int64)[:, None].tolist()
     table = scratch.save(literal_frame(spark, signed, "fingerprint long"))
-    links = [(a % 2**64, b % 2**64) for a, b in hamming_links(table, 4, partitions, slice_rows).collect()]
+    links = [(a % 2**64, b % 2**64) for a, b in hamming_groups(table, 4, partitions, slice_rows).collect()]
     assert closure(fingerprints, links) == plain_groups(fingerprints, 4)
 
 
-def test_a_dense_group_gives_links_in_proportion_to_its_size(spark):
-    star = [[1 << a | 1 << b] for a, b in combinations(range(60), 2)]
-    links = hamming_links(scratch.save(literal_frame(spark, star, "fingerprint long")), 4).collect()
-    assert len(set(closure([row[0] for row in star], links).values())) == 1
-    assert len(links) < 20 * len(star)
+def test_a_crowded_bucket_costs_linear_work_and_still_links_its_rare_pairs(spark):
+    entries = spark.range(3000).selectExpr("0 AS bucket", "id AS node", "IF(id < 20, id div 2, -1) AS kind")
+    tile_sizes = []
+
+    def link_equal_kinds(tiles):
+        tile_sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return tiles.select("node", F.min("node").over(Window.partitionBy("tile", "kind"))).toDF("src", "dst")
+
+    groups = connect_buckets(entries, link_equal_kinds, slice_rows=50).groupBy("component").count()
+    assert sorted(size for _, size in groups.collect()) == [2] * 10 + [2980]
+    assert max(tile_sizes) < 3 * 50 and sum(tile_sizes) < 4 * 3000
 
 
 def test_a_graph_beyond_one_task_is_contracted_first(spark):
