@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -14,14 +15,13 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hailstone import scratch
-from hailstone.llm import queries
+from hailstone.llm import queries, sql
 from hailstone.sources.literal import literal_frame
 from tests.compare import assert_same_rows, records, tuples
 from tests.llm import test_line_duplicates, test_repeated_passages
 from tests.llm.samples import documents, labels, prose, with_clashing_columns, words_of
 from tests.llm.test_near_duplicates import plain_groups, plain_simhash
 from tests.llm.test_quality import plain_counts
-from tests.llm.test_search import plain_search
 
 QUERIES = """
     passage_removals deduplicated_lines simhash_groups toxicity_scores quality_verdicts source_mix archived_pages
@@ -102,15 +102,11 @@ def test_source_mix(result, texts):
         assert (taken <= 2 * sizes).all() and abs(taken.sum() - targets[0]) <= sizes.max() / 2
 
 
-def test_archived_pages(result, table):
-    payloads = [(page_id, html.encode()) for page_id, html in table("pages", "page_id", "html")]
-    expected = [(page_id, len(payload), hashlib.sha1(payload).hexdigest()) for page_id, payload in payloads]
-    assert [row[:3] for row in result("archived_pages")] == expected
-
-
-def test_nearest_embeddings(result, table):
-    vectors = [(n, [math.floor(64 * x) for x in vector]) for n, vector in table("embeddings", "vec_id", "embedding")]
-    assert result("nearest_embeddings") == list(plain_search([v for v in vectors if v[0] % 20 == 0], vectors, 20))
+@pytest.mark.parametrize(("name", "source"), [("archived_pages", "pages"), ("nearest_embeddings", "embeddings")])
+def test_query_matches_its_sql(result, sample_dir, name, source):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/{source}.parquet").create_view(source)
+        assert result(name) == sorted(connection.sql(getattr(sql, name.upper())).fetchall())
 
 
 def test_packed_documents(result, texts):
