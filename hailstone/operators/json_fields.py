@@ -41,6 +41,21 @@ def json_values(documents: DataFrame, body: str = "body") -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
+def flatten_objects(rows: DataFrame, column: str) -> DataFrame:
+    """Turn a map of variants into one of texts, with dotted keys for nested objects. Lists stay as JSON.
+
+    That one column is read once per level of nesting, so `rows` should be a written table.
+    """
+    members = "map_entries(try_cast(entry.value AS map<string, variant>))"
+    inner = f"transform({members}, member -> struct(entry.key || '.' || member.key AS key, member.value AS value))"
+    rows = rows.withColumn(column, F.map_entries(column))
+    while not rows.where(f"exists({column}, entry -> {members} IS NOT NULL)").isEmpty():
+        rows = rows.withColumn(column, F.expr(f"flatten(transform({column}, entry -> nvl({inner}, array(entry))))"))
+    # A key with a dot in it can spell the same as a nested one. The first of them counts.
+    firsts = f"filter({column}, (entry, number) -> array_position({column}.key, entry.key) = number + 1)"
+    return rows.withColumn(column, F.expr(f"transform_values(map_from_entries({firsts}), (_, v) -> string(v))"))
+
+
 def declared_paths(kind: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
     """The path and type of everything that a schema names."""
     if path:

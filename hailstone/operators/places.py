@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
 from hailstone import schemas
+from hailstone.functions.values import quoted
 from hailstone.operators.documents import complete_documents
 from hailstone.operators.ranking import latest
 
@@ -28,6 +30,16 @@ def map_elements(extracts: DataFrame) -> DataFrame:
     return listed.selectExpr(*VERSION, "e.*").withColumnRenamed("type", "element_type")
 
 
+def whole_elements(extracts: DataFrame) -> DataFrame:
+    """`ELEMENT_COLUMNS` and ``tags`` as in `map_elements`, and all of an element's ``other_fields`` as variants."""
+    documents = complete_documents(extracts, schemas.struct(elements=ArrayType(VariantType())))
+    listed = documents.selectExpr("extract_id", "posexplode(elements) AS (element_index, e)")
+    fields = F.expr("CAST(e AS map<string, variant>)")
+    others = F.map_filter(fields, lambda key, _: ~key.isin(schemas.MAP_ELEMENT.names))
+    split = listed.withColumns({"e": F.col("e").try_cast(schemas.MAP_ELEMENT), "other_fields": others})
+    return split.select("extract_id", "element_index", "e.*", "other_fields").withColumnRenamed("type", "element_type")
+
+
 def located_nodes(extracts: DataFrame, *details: str) -> DataFrame:
     """``id``, ``lat``, ``lon`` and the expressions `details` of each node whose latest version is located.
 
@@ -38,25 +50,25 @@ def located_nodes(extracts: DataFrame, *details: str) -> DataFrame:
     return current.drop(*VERSION).where("lat IS NOT NULL AND lon IS NOT NULL")
 
 
-def tag_columns(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a column ``tags.<key>`` for each key, null where an element lacks it.
+def map_as_columns(rows: DataFrame, column: str, keys: Sequence[str], prefix: str) -> DataFrame:
+    """Replace a map of texts with a column ``<prefix><key>`` for each key, null where a row lacks it.
 
     Unless the session is case-sensitive, Spark can neither select nor store columns that differ in case
-    only. The later of such keys are then told apart as ``tags.<key>#2`` and so on.
+    only. The later of such names are then told apart as ``<prefix><key>#2`` and so on.
     """
-    case_sensitive = elements.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-    fold = str if case_sensitive else str.casefold
-    names: dict[str, str] = {}
+    case_sensitive = rows.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+    fold, kept = str if case_sensitive else str.casefold, rows.drop(column)
+    names = {fold(name): name for name in kept.columns}
     for key in keys:
-        name, number = f"tags.{key}", 1
+        name, number = f"{prefix}{key}", 1
         while fold(name) in names:
             number += 1
-            name = f"tags.{key}#{number}"
+            name = f"{prefix}{key}#{number}"
         names[fold(name)] = name
     if not keys:
-        return elements
-    # By way of JSON, an element costs only as much as the few tags it has, not a lookup for every column.
+        return kept
+    # By way of JSON, a row costs only as much as the few keys it has, not a lookup for every column.
     fields = schemas.struct(**dict.fromkeys(keys, schemas.STRING))
     unused_key = max(keys, key=len) + "_"
-    values = F.from_json(F.to_json("tags"), fields, {"columnNameOfCorruptRecord": unused_key})
-    return elements.select("*", F.inline(F.array(values))).toDF(*elements.columns, *names.values())
+    values = F.from_json(F.to_json(column), fields, {"columnNameOfCorruptRecord": unused_key})
+    return rows.select(*map(quoted, kept.columns), F.inline(F.array(values))).toDF(*names.values())

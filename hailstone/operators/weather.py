@@ -22,7 +22,7 @@ def weather_documents(responses: DataFrame) -> DataFrame:
 
 
 def hourly_rows(documents: DataFrame, *keep: str) -> DataFrame:
-    """One row per list position: `keep`, ``hour_index``, ``ts_utc`` as text, ``temp_c`` and ``precip_mm``.
+    """One row per list position: `keep`, ``hour_index``, ``ts_utc`` as given, ``temp_c`` and ``precip_mm``.
 
     A document whose lists are absent or differ in length gives no rows; lists are never padded or cut.
     """
@@ -47,10 +47,12 @@ def timed_readings(documents: DataFrame, *keep: str) -> DataFrame:
     return typed_hours(documents, *keep).where("ts_utc IS NOT NULL")
 
 
-def is_well_formed() -> Column:
-    """Whether a document's lists line up and all its times are real; never null."""
-    times_are_real = F.forall("hourly.time", lambda time: parse_minute(time).isNotNull())
-    return (F.expr(_LISTS_LINE_UP) & times_are_real).eqNullSafe(True)
+def with_clock_times(documents: DataFrame) -> DataFrame:
+    """Parse ``hourly.time`` in place, and add ``well_formed``: whether the lists line up and all times are real."""
+    parsed = documents.withColumn("_times", once(F.transform("hourly.time", parse_minute)))
+    well_formed = F.expr(f"{_LISTS_LINE_UP} AND forall(_times, time -> time IS NOT NULL)").eqNullSafe(True)
+    hourly = F.col("hourly").withField("time", F.col("_times"))
+    return parsed.withColumns({"well_formed": well_formed, "hourly": hourly}).drop("_times")
 
 
 def slice_days(documents: DataFrame) -> DataFrame:

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone import scratch
-from hailstone.operators.places import ELEMENT_COLUMNS, VERSION, map_elements, tag_columns
+from hailstone.operators.json_fields import flatten_objects
+from hailstone.operators.places import ELEMENT_COLUMNS, VERSION, map_as_columns, map_elements, whole_elements
 from hailstone.sources.landed import Landed
 from hailstone.sources.warehouse import Warehouse
 
 
-def widen(elements: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
-    """Replace ``tags`` with one dotted column per key that occurs, or per given key, in code-point order."""
+def widen(rows: DataFrame, keys: Iterable[str] | None = None, column: str = "tags", prefix: str = "tags.") -> DataFrame:
+    """Replace a map with one column per key that occurs, or per given key, in code-point order."""
     if keys is None:
-        keys = (key for (key,) in elements.selectExpr("explode(map_keys(tags))").distinct().collect())
-    return tag_columns(elements, sorted(set(keys))).drop("tags")
+        keys = (key for (key,) in rows.select(F.explode(F.map_keys(column))).distinct().collect())
+    return map_as_columns(rows, column, sorted(set(keys)), prefix)
 
 
 def tag_profile(elements: DataFrame) -> DataFrame:
@@ -60,9 +61,12 @@ def flatten_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_pois_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every map element in wide form, with a column such as tags.name for each tag key that occurs."""
-    elements = map_elements(Landed(spark, data_dir).poi_extracts())
-    return widen(scratch.save(elements.select(*ELEMENT_COLUMNS, "tags")))
+    """List every map element in wide form, with a column such as tags.name for each tag key that occurs.
+
+    Any further fields of the elements get columns too, nested ones under dotted names such as center.lat.
+    """
+    elements = scratch.save(whole_elements(Landed(spark, data_dir).poi_extracts()))
+    return widen(widen(flatten_objects(elements, "other_fields"), column="other_fields", prefix=""))
 
 
 def poi_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:

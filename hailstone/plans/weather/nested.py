@@ -6,9 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailstone.functions.values import once
 from hailstone.operators.layout import spread
-from hailstone.operators.weather import city_weather, is_well_formed, slice_days, typed_hours, weather_documents
+from hailstone.operators.weather import city_weather, hourly_rows, slice_days, weather_documents, with_clock_times
 from hailstone.sources.landed import Landed
 from hailstone.sources.warehouse import WEATHER, Warehouse
 
@@ -40,12 +39,12 @@ def flatten_weather_typed(
     in strict mode, any fails the job.
     """
     weather = spread(Warehouse(spark, data_dir, warehouse_dir).read(WEATHER))
-    judged = weather.withColumn("well_formed", once(is_well_formed()))
+    judged = with_clock_times(weather)
     refused = judged.where("NOT well_formed").count()
     if refused and strict:
         raise ValueError(f"{refused} rows of {WEATHER.name} have malformed lists or times.")
     log.log(logging.WARNING if refused else logging.INFO, "%s: %d rows refused", WEATHER.name, refused)
-    return typed_hours(judged.where("well_formed"), "partition_date", "latitude", "longitude").drop("hour_index")
+    return hourly_rows(judged.where("well_formed"), "partition_date", "latitude", "longitude").drop("hour_index")
 
 
 def city_hourly_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -165,6 +165,18 @@ def test_wide_places_name_odd_keys_whatever_their_frequency(spark):
     assert flatten.widen(elements.select("id", "tags").where("id = 2")).columns == ["id"]
 
 
+def test_wide_places_keep_the_fields_that_no_schema_names(spark, data_dir):
+    way = {"type": "way", "id": 2, "ID": "x", "nodes": [1, 2], "center": {"lat": 1.5, "box": {"top": None}}}
+    write_tables(data_dir, poi_extracts=[extract(1, [node(1, 40.7, -74, name="Quay"), way, None])])
+    wide = flatten.flatten_pois_wide(spark, data_dir)
+    assert wide.columns[3:] == ["id", "lat", "lon", "ID#2", "center.box.top", "center.lat", "nodes", "tags.name"]
+    assert [row[3:] for row in tuples(wide)] == [
+        (1, 40.7, -74.0, None, None, None, None, "Quay"),
+        (2, None, None, "x", None, "1.5", "[1,2]", None),
+        (None,) * 8,
+    ]
+
+
 def test_wide_places_have_a_column_for_each_of_thousands_of_keys(spark):
     elements = spark.range(0, 2005, numPartitions=1).selectExpr("id", "map(format_string('k%04d', id), 'x') AS tags")
     wide = flatten.widen(elements)
