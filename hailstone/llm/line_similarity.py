@@ -10,6 +10,7 @@ import numpy as np
 from hailstone.llm.batches import run_bounds, scramble
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_MATCH_CHARS = 16
 _PADDING = b"\n\n\n"
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
@@ -54,7 +55,7 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         first, second = first[common:][::-1], second[common:][::-1]
     short, long = sorted([first, second], key=len)
     row = distance = len(long) - len(short)
-    if distance > limit or len(long) <= limit:
+    if distance > limit or _edits_at_most(short, long) <= limit:
         return distance <= limit
     codes = np.frombuffer(long.encode("utf-32-le"), "<u4")
     places = {char: int.from_bytes(np.packbits(codes == ord(char), bitorder="little"), "little") for char in set(short)}
@@ -72,3 +73,14 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         rises = (across_falls | (level | across_rises) ^ every_row) & every_row
         falls = across_rises & level & every_row
     return distance <= limit
+
+
+def _edits_at_most(first: str, second: str) -> int:
+    """The cost of matching blocks greedily and rewriting the gaps. It settles most near copies in linear time."""
+    cost = done_first = done_second = 0
+    for start in range(0, len(first) - _MATCH_CHARS + 1, _MATCH_CHARS):
+        reach = done_second + 2 * (start - done_first) + 8 * _MATCH_CHARS
+        if (found := second.find(first[start : start + _MATCH_CHARS], done_second, reach)) >= 0:
+            cost += max(start - done_first, found - done_second)
+            done_first, done_second = start + _MATCH_CHARS, found + _MATCH_CHARS
+    return cost + max(len(first) - done_first, len(second) - done_second)

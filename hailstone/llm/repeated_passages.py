@@ -274,5 +274,7 @@ def _maximal_spans(runs: DataFrame, window: int) -> DataFrame:
         spans = pa.StructArray.from_arrays([starts.astype(np.int32), stops.astype(np.int32)], ["start", "stop"])
         return pa.ListArray.from_arrays(np.searchsorted(starts, bases).astype(np.int32), spans)
 
-    ordered = F.sort_array(F.collect_set(F.expr("(bigint(start) << 32) + last")))
-    return runs.groupBy(*DOCUMENT).agg(ordered.alias("runs")).select(*DOCUMENT, merge("runs").alias("removed_spans"))
+    # Runs that start within a window's length of each other overlap, so they are merged before the shuffle.
+    cells = runs.groupBy(*DOCUMENT, F.expr(f"start div {window}")).agg(F.expr("(min(start) << 32) + max(last) AS run"))
+    ordered = F.sort_array(F.collect_list("run")).alias("runs")
+    return cells.groupBy(*DOCUMENT).agg(ordered).select(*DOCUMENT, merge("runs").alias("removed_spans"))

@@ -46,6 +46,14 @@ def test_the_edit_check_is_exact_at_every_limit(first, second):
     assert [within_edits(first, second, limit) for limit in range(15)] == [distance <= limit for limit in range(15)]
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_the_edit_check_is_exact_for_lines_with_long_matches(seed):
+    draw, words = random.Random(seed), prose(seed, 30, "ab").split()
+    first, second = (" ".join(word for word in words if draw.random() < 0.9) for _ in range(2))
+    distance = edit_distance(first, second)
+    assert [within_edits(first, second, limit) for limit in range(150)] == [distance <= limit for limit in range(150)]
+
+
 def test_a_similarity_on_the_threshold_passes():
     assert are_similar("abcdefghij", "abXdefgYij", 0.8)
     assert not are_similar("abcdefghij", "abXdZfgYij", 0.8)
@@ -94,7 +102,7 @@ def test_odd_rows(spark, no_broadcasts):
         ((5, None), None),
         ((6, ""), ""),
         ((7, long), long),
-        ((8, long[:100_000] + "x" + long[100_000:]), ""),
+        ((8, f"x{long[:100_000]}y{long[100_000:]}z"), ""),
         ((9, many), "again and again"),
     ]
     docs = with_clashing_columns(documents(spark, [row for row, _ in cases]))

@@ -67,6 +67,7 @@ def test_odd_rows_at_the_production_length(spark):
         (None, "©" + prose(9, 80) + "è"),
         (10, None),
         (11, ""),
+        (12, "x" * 100_000),
     ]
     assert_exact(spark, rows, 400)
 
