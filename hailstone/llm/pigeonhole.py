@@ -98,7 +98,10 @@ def hamming_groups(
 
 
 def partition_count(population: int, max_distance: int) -> int:
-    """The cheapest number of partitions for evenly spread fingerprints: fewer and wider ones as they multiply."""
+    """The cheapest number of partitions for evenly spread fingerprints: fewer and wider ones as they multiply.
+
+    There are never more than `max_distance`, so every fingerprint has a radius to spend where its bits are rarest.
+    """
 
     def cost(count: int) -> float:
         width = BITS // count
@@ -106,7 +109,7 @@ def partition_count(population: int, max_distance: int) -> int:
         probes = sum(math.comb(width, radius) for allowance in allowances for radius in range(allowance))
         return probes * (PROBE_COST + population / 2 ** (BITS / count))
 
-    return min(range(1, min(max_distance + 1, BITS) + 1), key=cost)
+    return min(range(1, max(max_distance, 1) + 1), key=cost)
 
 
 def correlated_groups(together: np.ndarray, count: int) -> list[np.ndarray]:

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from itertools import combinations, product
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from hailstone import scratch
 from hailstone.llm.linking import connect_buckets, groups_of
 from hailstone.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, simhash
-from hailstone.llm.pigeonhole import allocate, correlated_groups, hamming_groups, partition_count
+from hailstone.llm.pigeonhole import Partition, allocate, correlated_groups, hamming_groups, partition_count
 from hailstone.sources.literal import literal_frame
 from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import closure, documents, prose, with_clashing_columns, words_of
@@ -48,6 +49,17 @@ def test_thresholds_are_the_cheapest_that_meet_the_pigeonhole_sum():
         assert costs[range(4), thresholds[:, column] + 1, column].sum() == pytest.approx(cheapest)
 
 
+def test_a_partition_is_not_probed_where_a_third_of_the_corpus_shares_its_bits():
+    even = np.array([[math.comb(13, radius) / 2**13] * 2**13 for radius in range(5)])
+    skewed = even.copy()
+    skewed[0, 0] = 1 / 3
+    plan = [Partition([np.arange(13) + 13 * n], [shares]) for n, shares in enumerate([skewed, even, even, even])]
+    common_and_rare = np.array([0, 1], np.uint64)
+    thresholds = allocate(np.stack([partition.costs(common_and_rare, 10**6) for partition in plan]))
+    assert thresholds[0, 0] == -1
+    assert np.sort(thresholds.T).tolist() == [[-1, 0, 1, 1], [0, 0, 0, 1]]
+
+
 def test_correlated_bits_share_a_partition_and_partitions_widen_with_the_corpus():
     bits = np.random.default_rng(0).integers(0, 2, (2000, 65))
     bits[:, [3, 17, 40, 63]] = bits[:, [3]]
@@ -55,7 +67,7 @@ def test_correlated_bits_share_a_partition_and_partitions_widen_with_the_corpus(
     groups = correlated_groups(bits.T @ bits, 5)
     assert sorted(np.concatenate(groups)) == list(range(64))
     assert {3, 17, 40, 63} <= set(groups[0])
-    assert [partition_count(10**power, 4) for power in (5, 9, 11)] == [5, 3, 2]
+    assert [partition_count(10**power, 4) for power in (5, 9, 11)] == [4, 3, 2]
 
 
 @pytest.mark.parametrize(("partitions", "slice_rows"), [(None, 8192), (2, 8192), (5, 16)])
