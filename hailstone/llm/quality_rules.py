@@ -79,6 +79,7 @@ class Screening:
 
     verdicts: DataFrame
     certificates: DataFrame
+    stratum_column: str
 
 
 def screen_documents(
@@ -128,13 +129,15 @@ def screen_documents(
     return Screening(
         verdicts.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0")),
         chosen.rows.select("stratum", by_rule.alias("cutoffs"), "good", "lost", "caught", "risk_bound"),
+        stratum,
     )
 
 
-def drop_rejected(docs: DataFrame, screening: Screening, stratum: str = "lang") -> DataFrame:
+def drop_rejected(docs: DataFrame, screening: Screening) -> DataFrame:
     """The rows of `docs` that their screening keeps, with all their columns, whatever their names."""
     rejected = screening.verdicts.where("NOT kept").select(*DOCUMENT, "kept").distinct()
-    packed = docs.select("doc_id", "text", F.col(stratum).alias("stratum"), F.struct("*").alias("whole"))
+    stratum = F.col(screening.stratum_column).alias("stratum")
+    packed = docs.select("doc_id", "text", stratum, F.struct("*").alias("whole"))
     return attach(packed, rejected, "stratum").where("kept IS NULL").select("whole.*")
 
 
