@@ -3,13 +3,14 @@
 A source that is to give 1.3 times its words gives each document once, and with probability 0.3 once more. Drawing
 those extra copies independently would let the total stray. Instead two undecided documents pass expected words to
 one another, at random and without changing either's expectation, until one of them is taken or left for certain.
-The other goes on to the next duel, up a reduction tree, so the source's total never changes on the way.
+The other goes on to the next duel, up a reduction tree, so the source's total never changes on the way. Only the
+document that is left at the root has to be rounded, so the leaves see to it that they pass on a short one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,9 @@ def plan_mix(
     `weights` gives each source's weight by name (0 if it isn't named), or is a list that is dealt, repeating, to
     the sources in code-point order. A source's ``target`` stops at `max_repeats` times its ``source_size``, and the
     excess is shared among the others by weight. The words ``taken`` from a source miss its target by at most half
-    of one document: the last one undecided, which is rounded to the nearer side. A node of the reduction tree holds
-    about `fan_in` documents. The result depends on the rows and the seed, not on their order or partitioning.
+    of one document: the last one undecided, which is rounded to the nearer side. That is a short one as long as the
+    shorter documents have the words to make up for each longer one. A node of the reduction tree holds about
+    `fan_in` documents. The result depends on the rows and the seed, not on their order or partitioning.
 
     There is one row per row of `docs`, with ``doc_id``, ``doc_hash``, ``source`` and its ``size`` in words. Null is
     a source, and comes last. Null and empty texts have size 0 and no copies. Long texts are never cut. Rows with
@@ -101,6 +103,26 @@ def duel_within_nodes(nodes: np.ndarray, words: np.ndarray, chances: np.ndarray,
         chances[second] -= moved / words[second]
 
 
+def duel_longest_first(nodes: np.ndarray, words: np.ndarray, chances: np.ndarray, luck: np.ndarray) -> np.ndarray:
+    """Like `duel_within_nodes`, for nodes whose rows all start with the same chance, but it leaves short rows open.
+
+    A duel mostly settles the shorter row, so the longest would outlast all others. Here rows meet those of about
+    their own length, from the longest down. The one that is left then meets all shorter rows as a single opponent,
+    which they can be because they still share one chance.
+    """
+    chances, octaves = chances.copy(), np.frexp(words)[1]
+    for octave in np.unique(octaves)[::-1]:
+        longer, shorter = np.flatnonzero(octaves >= octave), np.flatnonzero(octaves < octave)
+        _, firsts, teams = np.unique(nodes[shorter], return_index=True, return_inverse=True)
+        captains, stakes = shorter[firsts], words.astype(float)
+        stakes[captains] = np.bincount(teams, words[shorter])
+        for step, rows in enumerate([longer, np.union1d(longer, captains)]):
+            own_luck = luck[rows] ^ scramble(np.array([2 * octave + step], np.uint64))
+            chances[rows] = duel_within_nodes(nodes[rows], stakes[rows], chances[rows], own_luck)
+        chances[shorter] = chances[captains][teams]
+    return chances
+
+
 def _targets(sized: DataFrame, weights: Weights, budget: float, max_repeats: int) -> DataFrame:
     """Per source: its ``key``, ``place`` in order, ``rows``, ``source_size`` and ``target``. None is collected."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
@@ -134,10 +156,10 @@ def _weight(weights: Weights) -> Column:
 def _round(undecided: DataFrame, seed: int, fan_in: int) -> DataFrame:
     """The documents that win an extra copy. Each level of a source's tree has `fan_in` times fewer nodes."""
 
-    def duel(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def duel(at_leaves: bool, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         nodes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         words, chances, luck = (batch[name].to_numpy() for name in ("words", "chance", "luck"))
-        chances = duel_within_nodes(nodes, words, chances, luck.view(np.uint64))
+        chances = (duel_longest_first if at_leaves else duel_within_nodes)(nodes, words, chances, luck.view(np.uint64))
         yield batch.drop_columns(["chance", "luck", "node"]).append_column("chance", chances).filter(chances > 0)
 
     winners, widest = [], None
@@ -147,7 +169,8 @@ def _round(undecided: DataFrame, seed: int, fan_in: int) -> DataFrame:
             .withColumn("luck", F.xxhash64("doc_hash", F.lit(seed), F.lit(len(winners))))
             .withColumn("node", F.pmod("luck", "nodes"))
         )
-        fought = map_groups(dealt, ["place", "node"], duel, undecided.schema.simpleString(), ["luck", "doc_id"])
+        fight = partial(duel, not winners)
+        fought = map_groups(dealt, ["place", "node"], fight, undecided.schema.simpleString(), ["luck", "doc_id"])
         level, widest = scratch.save_and_measure(fought, F.max("nodes"))
         winners.append(level.where("chance = 1 OR nodes = 1 AND chance >= 0.5"))
         undecided = level.where("chance < 1 AND nodes > 1")

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from hailstone.llm.mixing import apply_mix, duel_within_nodes, plan_mix
+from hailstone.llm.mixing import apply_mix, duel_longest_first, duel_within_nodes, plan_mix
 from tests.compare import assert_same_rows, records, tuples
 from tests.llm.samples import documents, with_clashing_columns
 
@@ -17,6 +17,28 @@ def test_duels_keep_each_total_exactly_and_each_chance_on_average():
     assert after.mean(0) == pytest.approx(chances, abs=0.015)
 
 
+def test_duels_from_the_longest_down_are_as_fair_and_ignore_other_nodes():
+    words, trials = np.array([5, 300, 20, 24, 1, 90, 70, 2]), 20_000
+    nodes, luck = np.repeat(np.arange(trials), 8), np.arange(8 * trials, dtype=np.uint64)
+    after = duel_longest_first(nodes, np.tile(words, trials), np.full(8 * trials, 0.3), luck).reshape(trials, 8)
+    assert after @ words == pytest.approx(0.3 * words.sum())
+    assert ((after % 1 > 0).sum(1) <= 1).all()
+    assert after.mean(0) == pytest.approx(0.3, abs=0.015)
+
+    beside_others = duel_longest_first(nodes[:16], np.append(words, 3 ** np.arange(8)), np.full(16, 0.3), luck[:16])
+    assert beside_others[:8].tolist() == after[0].tolist()
+
+
+@pytest.mark.parametrize("fan_in", [4096, 150])
+def test_a_very_long_document_does_not_throw_its_source_off_target(spark, fan_in):
+    draw = random.Random(1)
+    rows = [(n, "w " * (2000 if n < 4 else draw.randint(1, 80)), "en", "abcd"[n % 4]) for n in range(1200)]
+    plan = records(plan_mix(documents(spark, rows), [1], budget=1.5, fan_in=fan_in))
+    for source in "abcd":
+        own = [row for row in plan if row["source"] == source]
+        assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= 40
+
+
 def test_a_deep_tree_meets_every_target_whatever_the_partitioning(spark):
     draw = random.Random(0)
     rows = [(n, "w " * draw.randint(1, 40), "en", draw.choice("aaabc")) for n in range(900)]
