@@ -57,16 +57,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     texts = for_python(docs.select("doc_id", "text"))
     marked = scratch.save(texts.select("doc_id", doc_hash(), fingerprint(utf8()).alias("fingerprint")))
-    distinct = scratch.save(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    uses = F.min("doc_id").alias("first_id"), F.count("*").alias("rows")
+    distinct = scratch.save(marked.groupBy("fingerprint").agg(*uses))
     linked = hamming_groups(distinct.select("fingerprint"), max_distance)
-    grouped = scratch.save(
-        distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
-        )
-    )
+
+    # Most rows are a group by themselves, and need no entry in the tables that are broadcast or salted.
+    shared = distinct.join(linked, F.expr("fingerprint = node"), "left").where("rows > 1 OR node IS NOT NULL")
+    grouped = scratch.save(shared.selectExpr("fingerprint", "first_id", "nvl(component, fingerprint) AS group"))
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = Lookup(smallest, "group").join(grouped.drop("first_id"))
-    return Lookup(named, "fingerprint").join(marked)
+    or_alone = {"group": F.coalesce("group", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
+    return Lookup(named, "fingerprint").join(marked).withColumns(or_alone)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
