@@ -1,8 +1,10 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Lines travel as hashes and SimHash fingerprints. Cut into blocks, two fingerprints that differ in k bits agree on
-all but k blocks (Manku et al., 2007), so candidates meet in equi-joins on choices of blocks. Only the few lines
-that have a candidate are then fetched from their documents, to have their edit similarity verified.
+all but k blocks (Manku et al., 2007), so the closest lines meet in equi-joins on choices of blocks. Most similar
+lines are too many bits apart for that. They meet on anchors, the passages of a line with the lowest hashes, and are
+compared by a sketch of several SimHashes. Anchor widths and the sketch's radius follow from the similarity. Only the
+lines that have a candidate are then fetched from their documents, to have their edit similarity verified.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstone import scratch
-from hailstone.llm.batches import map_groups, portions, values
+from hailstone.llm.batches import map_groups, portions, scramble, values
 from hailstone.llm.corpus import DOCUMENT, attach, doc_hash, for_python, utf8
-from hailstone.llm.line_similarity import are_similar, line_fingerprints, normalise
+from hailstone.llm.line_similarity import (
+    SKETCH_WORDS,
+    are_similar,
+    line_anchors,
+    line_sketches,
+    may_be_similar,
+    normalise,
+    sketch_radius,
+)
 from hailstone.llm.linking import SLICE_ROWS, close_pairs, connect_buckets
 from hailstone.llm.pigeonhole import BITS, PROBE_COST
-from hailstone.operators.lookup import Lookup
+from hailstone.operators.lookup import Lookup, possibly_matching
 
 # Together these 128 bits stand for a normalised line.
 _LINE = ("line_hash", "fingerprint")
+_SKETCH = ("fingerprint", *(f"fingerprint_{seed}" for seed in range(1, SKETCH_WORDS)))
+# The ``mask`` of entries that meet on an anchor.
+_ANCHORED = -1
 _TEXT_BYTES_AT_ONCE = 2**21
 _SHINGLES_AT_ONCE = 2**16
+_PAIRS_AT_ONCE = 2**12
 
 
 @dataclass(frozen=True)
@@ -51,6 +65,21 @@ class _Search:
                 wanted &= differing & mask != 0
             yield first[wanted], second[wanted]
 
+    def anchored_candidates(self, rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs on one anchor that are close in sketch and length, for any number of tiles sorted by length."""
+        tiles, lengths, radius = rows["tile"], rows["length"], sketch_radius(self.min_similarity)
+        first = np.flatnonzero(rows["mask"] == _ANCHORED)
+        for gap in range(1, len(tiles)):
+            first = first[first + gap < len(tiles)]
+            fits = lengths[first] >= self.min_similarity * lengths[first + gap] - 1e-9
+            first = first[fits & (tiles[first] == tiles[first + gap])]
+            if not len(first):
+                return
+            distances, second = np.zeros(len(first), np.int16), first + gap
+            for name in _SKETCH:
+                distances += np.bitwise_count((rows[name][first] ^ rows[name][second]).view(np.uint64))
+            yield first[distances <= radius], second[distances <= radius]
+
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -63,9 +92,12 @@ def drop_repeated_lines(
     """`docs` with repeated lines taken out of ``text``, and their numbers, from 0, in ``removed_lines``.
 
     Lines end at "\\n" and are compared without case, ASCII punctuation or extra spaces. Two are linked if their
-    fingerprints differ in at most `max_distance` bits and their edit similarity is at least `min_similarity`. Of
-    each connected group one occurrence stays: the first, by id and then by line. `key_blocks`, the blocks in a join
-    key, follows from the number of lines unless it is given; like `slice_rows` it changes only the work.
+    edit similarity is at least `min_similarity`. Of each connected group one occurrence stays: the first, by id and
+    then by line. `key_blocks`, the blocks in a join key, follows from the number of lines unless it is given; like
+    `slice_rows` it changes only the work.
+
+    Every link is verified. It is found for certain if the fingerprints differ in at most `max_distance` bits, and
+    otherwise through anchors. These can miss a pair near the threshold whose edits are scattered letter by letter.
 
     Blank lines and those of punctuation alone always stay. A null text stays null, and a text that loses all its
     lines is empty. Long texts and lines are compared whole. Null ids come last, and texts that share an id go by
@@ -75,10 +107,12 @@ def drop_repeated_lines(
     if not (0 <= max_distance < BITS and 0 <= min_similarity <= 1):
         raise ValueError("The distance must be from 0 to 63, and the similarity from 0 to 1.")
     texts = for_python(docs.select("doc_id", "text"))
-    occurrences = scratch.save(_occurrences(texts))
+    occurrences = scratch.save(_occurrences(texts, min_similarity).withColumn("node", F.monotonically_increasing_id()))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT, "line")
-    counted = occurrences.groupBy(*_LINE, "length").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
-    lines, count = scratch.save_and_measure(counted.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
+    summary = F.min(place).alias("first"), F.count("*").alias("uses"), F.min("node").alias("node")
+    lines, count = scratch.save_and_measure(occurrences.groupBy(*_LINE, "length").agg(*summary), F.count("*"))
+    copied = Lookup(lines.where("uses > 1").select(*_LINE, F.col("node").alias("chosen")), *_LINE)
+    described = copied.join(occurrences).where("chosen IS NULL OR node = chosen")
 
     masks = block_masks(max_distance, key_blocks or _cheapest_key_blocks(count, max_distance))
     search = _Search(masks, max_distance, min_similarity)
@@ -88,7 +122,8 @@ def drop_repeated_lines(
         suspected = Lookup(suspects.select("node").distinct(), "node").join(lines, how="inner")
         return _verified_links(suspects.join(_contents(texts, suspected), "node"), search)
 
-    linked = connect_buckets(_block_entries(lines, masks), link_tiles, slice_rows)
+    entries = _block_entries(lines, masks).unionByName(_anchor_entries(described), allowMissingColumns=True)
+    linked = connect_buckets(entries.fillna(0, list(_SKETCH)), link_tiles, slice_rows)
     members = scratch.save(Lookup(linked, "node").join(lines, how="inner"))
     leaders = Lookup(members.groupBy("component").agg(F.min("first").alias("keeper")), "component")
     exact = lines.where("uses > 1").select(*_LINE, F.col("first").alias("keeper"))
@@ -114,8 +149,8 @@ def _cheapest_key_blocks(lines: int, max_distance: int) -> int:
     return min(range(1, BITS - max_distance + 1), key=cost)
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """A narrow row for each line that isn't empty once it is normalised."""
+def _occurrences(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """A row of hashes for each line that isn't empty once it is normalised."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,18 +165,23 @@ def _occurrences(texts: DataFrame) -> DataFrame:
                 if not found:
                     continue
                 rows, numbers, lines = map(list, zip(*found, strict=True))
-                runs = portions(np.fromiter(map(len, lines), np.int64), _SHINGLES_AT_ONCE)
+                runs = list(portions(np.fromiter(map(len, lines), np.int64), _SHINGLES_AT_ONCE))
+                decoded = [line.decode() for line in lines]
+                sketches = np.concatenate([line_sketches(lines[run]) for run in runs]).view(np.int64)
+                anchors = (line_anchors(decoded[run], min_similarity) for run in runs)
                 yield pa.record_batch(
                     {
                         **{name: batch[name].take(rows) for name in DOCUMENT},
                         "line": pa.array(numbers, pa.int32()),
                         "line_hash": np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-                        "fingerprint": np.concatenate([line_fingerprints(lines[run]) for run in runs]).view(np.int64),
-                        "length": pa.array([len(line.decode()) for line in lines], pa.int32()),
+                        **dict(zip(_SKETCH, sketches.T, strict=True)),
+                        "length": pa.array(map(len, decoded), pa.int32()),
+                        "anchors": pa.concat_arrays([pa.ListArray.from_arrays(at, keys) for keys, at in anchors]),
                     }
                 )
 
-    schema = "doc_id long, doc_hash long, line int, line_hash long, fingerprint long, length int"
+    sketch = ", ".join(f"{name} long" for name in _SKETCH)
+    schema = f"doc_id long, doc_hash long, line int, line_hash long, {sketch}, length int, anchors array<int>"
     return texts.select(F.col("doc_id").cast("long"), doc_hash(), utf8().alias("body")).mapInArrow(describe, schema)
 
 
@@ -152,17 +192,29 @@ def _block_entries(lines: DataFrame, masks: np.ndarray) -> DataFrame:
     return masked.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & bits)")).drop("bits")
 
 
+def _anchor_entries(lines: DataFrame) -> DataFrame:
+    """Each line in the ``bucket`` of each of its anchors, less most of those that no other line has."""
+    entries = lines.select("node", *_SKETCH, "length", F.explode("anchors").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    return possibly_matching(entries, shared, ["bucket"]).withColumn("mask", F.lit(_ANCHORED))
+
+
 def _suspects(tiles: DataFrame, search: _Search) -> DataFrame:
-    """Each line once for every tile in which it has a candidate. No pair leaves a task."""
+    """Each line once for every tile in which it has a candidate. No pair leaves a task.
+
+    Near copies share many anchors. So tiles are named anew after their suspects, and equal ones become one.
+    """
 
     def sift(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         suspect = np.zeros(len(batch), bool)
-        for start, tile in _tiles(batch, bounds):
-            for first, second in search.candidates(tile):
-                suspect[start + first] = suspect[start + second] = True
-        yield batch.filter(suspect)
+        for first, second in _candidates(batch, bounds, search):
+            suspect[first] = suspect[second] = True
+        nodes, masks = (batch[name].to_numpy().astype(np.uint64) for name in ("node", "mask"))
+        names = np.add.reduceat(scramble(scramble(nodes) + masks) * suspect, bounds[:-1]).view(np.int64)
+        renamed = pa.array(np.repeat(names, np.diff(bounds)))
+        yield batch.set_column(batch.schema.get_field_index("tile"), "tile", renamed).filter(suspect)
 
-    return map_groups(tiles, ["tile"], sift, tiles.schema.simpleString())
+    return map_groups(tiles, ["tile"], sift, tiles.schema.simpleString(), ["length"]).distinct()
 
 
 def _contents(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -188,28 +240,38 @@ def _verified_links(suspects: DataFrame, search: _Search) -> DataFrame:
 
     def verify(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         contents, roots = values(batch["content"]), np.arange(len(batch))
-        for start, tile in _tiles(batch, bounds):
-            forest = roots[start : start + len(tile["length"])]
-            for first, second in search.candidates(tile):
-                while (apart := forest[first] != forest[second]).any():
-                    first, second = first[apart], second[apart]
-                    pairs = zip((start + first).tolist(), (start + second).tolist(), strict=True)
-                    verdicts = (are_similar(contents[a], contents[b], search.min_similarity) for a, b in pairs)
-                    if (hit := next((n for n, similar in enumerate(verdicts) if similar), None)) is None:
-                        break
-                    forest[forest == forest[first[hit]]] = forest[second[hit]]
-                    first, second = first[hit:], second[hit:]
+        for first, second in _unconnected(_candidates(batch, bounds, search), roots):
+            possible = may_be_similar(contents, first, second, search.min_similarity)
+            for a, b in zip(first[possible].tolist(), second[possible].tolist(), strict=True):
+                if roots[a] != roots[b] and are_similar(contents[a], contents[b], search.min_similarity):
+                    roots[roots == roots[a]] = roots[b]
         nodes = batch["node"].to_numpy()
         yield pa.record_batch({"src": nodes, "dst": nodes[roots]}).filter(nodes != nodes[roots])
 
-    return map_groups(suspects, ["tile"], verify, "src long, dst long")
-
-
-def _tiles(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-    columns = {name: batch[name].to_numpy() for name in ("fingerprint", "length", "mask")}
-    for start, stop in pairwise(bounds.tolist()):
-        if stop - start > 1:
-            yield start, {name: column[start:stop] for name, column in columns.items()}
+    return map_groups(suspects, ["tile"], verify, "src long, dst long", ["length"])
+
+
+def _candidates(batch: pa.RecordBatch, bounds: np.ndarray, search: _Search) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The candidates of all tiles, as positions in the batch."""
+    columns = {name: batch[name].to_numpy() for name in ("tile", *_SKETCH, "length", "mask")}
+    yield from search.anchored_candidates(columns)
+    on_blocks = (np.diff(bounds) > 1) & (columns["mask"][bounds[:-1]] != _ANCHORED)
+    for start, stop in zip(bounds[:-1][on_blocks].tolist(), bounds[1:][on_blocks].tolist(), strict=True):
+        for first, second in search.candidates({name: column[start:stop] for name, column in columns.items()}):
+            yield start + first, start + second
+
+
+def _unconnected(pairs: Iterator[tuple[np.ndarray, np.ndarray]], roots: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs whose `roots` still differ when their turn comes, gathered into larger portions."""
+    waiting = np.zeros((2, 0), np.int64)
+    for first, second in pairs:
+        waiting = np.hstack([waiting, np.stack([first, second])[:, roots[first] != roots[second]]])
+        while waiting.shape[1] >= _PAIRS_AT_ONCE:
+            yield waiting[:, :_PAIRS_AT_ONCE]
+            waiting = waiting[:, _PAIRS_AT_ONCE:]
+            waiting = waiting[:, roots[waiting[0]] != roots[waiting[1]]]
+    if waiting.size:
+        yield waiting
 
 
 def _without_lines(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import string
 
@@ -9,8 +10,14 @@ import numpy as np
 
 from hailstone.llm.batches import run_bounds, scramble
 
+SKETCH_WORDS = 4
+ANCHORS = 32
+_ANCHOR_BITS = np.uint64(40)
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _MATCH_CHARS = 16
+_WORD_CHARS = 56
+_CHAR_CLASSES = 61
+_SCREENED_CHARS = 1536
 _PADDING = b"\n\n\n"
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
@@ -22,6 +29,11 @@ def normalise(line: bytes) -> bytes:
 
 def line_fingerprints(lines: list[bytes]) -> np.ndarray:
     """The unsigned 64-bit SimHash of each line's different four-byte shingles, its padded ends included."""
+    return line_sketches(lines, 1).ravel()
+
+
+def line_sketches(lines: list[bytes], words: int = SKETCH_WORDS) -> np.ndarray:
+    """A row of independently seeded SimHashes for each line. The first is its fingerprint."""
     data = _PADDING.join([b"", *lines, b""])
     shingles = np.ndarray(len(data) - len(_PADDING), "<u4", data, strides=(1,))
     owners = np.arange(len(lines) + 1, dtype=np.uint64) << np.uint64(32)
@@ -29,10 +41,58 @@ def line_fingerprints(lines: list[bytes]) -> np.ndarray:
     keys.sort()
     keys = keys[run_bounds(keys)[:-1]]
     bounds = np.searchsorted(keys, owners)
-    hashes = scramble(keys & np.uint64(0xFFFFFFFF))
+    keys &= np.uint64(0xFFFFFFFF)
+    return np.stack([_majorities(scramble(keys | np.uint64(seed << 32)), bounds) for seed in range(words)], 1)
+
 
+def sketch_radius(min_similarity: float) -> int:
+    """The bits in which the sketches of two similar lines may differ.
+
+    Scattered edits do the most harm: a shingle survives them only if all its four places do. This is the distance
+    to be expected then, plus a standard deviation. Edits that come in words stay far below it.
+    """
+    bits, share = 64 * SKETCH_WORDS, math.acos(min_similarity**4) / math.pi
+    return math.ceil(bits * share + math.sqrt(bits * share * (1 - share)))
+
+
+def line_anchors(lines: list[str], min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of passages, of which similar lines are likely to share one, and where each line's hashes start.
+
+    However the allowed edits fall, they leave some passage of one `step` whole. Longer lines take up to four steps,
+    so that unrelated ones rarely meet. A line also has anchors of the width that its shorter partners use.
+    """
+    step = int(np.clip(min_similarity / max(1 - min_similarity, 1e-9) + 1e-9, 1, 8))
+    lengths = np.fromiter(map(len, lines), np.int64)
+    fewest, most = (np.clip(n // (4 * step), 1, 4) for n in (np.ceil(lengths * min_similarity - 1e-9), lengths))
+    found = []
+    for steps in range(1, 5):
+        if len(rows := np.flatnonzero((fewest <= steps) & (steps <= most))):
+            found.append(_lowest_passages(lines, rows, steps * step, "\n" * (step - 1)))
+    keys = np.sort(np.concatenate(found))
+    starts = np.searchsorted(keys >> _ANCHOR_BITS, np.arange(len(lines) + 1, dtype=np.uint64))
+    return keys.astype(np.uint32).view(np.int32), starts.astype(np.int32)
+
+
+def _lowest_passages(lines: list[str], rows: np.ndarray, width: int, padding: str) -> np.ndarray:
+    """The lowest different hashes of all passages of the chosen lines, each with its line's row in the high bits."""
+    padded = [padding + lines[row] + padding for row in rows.tolist()]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
+    owners = np.repeat(rows.astype(np.uint64) << _ANCHOR_BITS, list(map(len, padded)))
+    hashes = np.zeros(count := len(codes) - width + 1, np.uint64)
+    for at in range(width):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += codes[at : at + count]
+    keys = (owners[:count] | scramble(hashes) >> (64 - _ANCHOR_BITS))[owners[:count] == owners[width - 1 :]]
+    keys.sort()
+    keys = keys[run_bounds(keys)[:-1]]
+    lowest = np.ones(len(keys), bool)
+    lowest[ANCHORS:] = (keys[ANCHORS:] ^ keys[:-ANCHORS]) >> _ANCHOR_BITS != 0
+    return keys[lowest]
+
+
+def _majorities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     # Eight bits are counted at a time, each in a byte of its own, over runs too short for a byte to overflow.
-    runs = np.union1d(bounds[:-1], np.arange(0, len(keys), 255))
+    runs = np.union1d(bounds[:-1], np.arange(0, len(hashes), 255))
     lanes = [np.add.reduceat((hashes >> np.uint64(bit)) & _LOW_BIT_OF_EACH_BYTE, runs) for bit in range(8)]
     by_run = np.stack([lane.view(np.uint8).reshape(-1, 8) for lane in lanes], 2).reshape(-1, 64)
     votes = np.add.reduceat(by_run.astype(np.int64), np.searchsorted(runs, bounds[:-1]))
@@ -44,6 +104,47 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
     return within_edits(first, second, int((1 - min_similarity) * max(len(first), len(second)) + 1e-9))
 
 
+def may_be_similar(lines: list[str], first: np.ndarray, second: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Rule out most dissimilar pairs of positions in `lines`, all at once, and never a similar one.
+
+    The start of the longer line, less the allowed edits, must be a subsequence of the start of the shorter. Longest
+    common subsequences are counted bit-parallel (Hyyro, 2004). Each word runs one character behind the word below
+    it, whose carry it needs, so that all words of all pairs advance together. Every rounding here overcounts.
+    """
+    used, pairs = np.unique(np.stack([first, second]), return_inverse=True)
+    lines = [lines[at] for at in used.tolist()]
+    lengths = np.fromiter(map(len, lines), np.int64)
+    short, long = np.where(lengths[pairs[0]] <= lengths[pairs[1]], pairs, pairs[::-1])
+    edits = ((1 - min_similarity) * lengths[long] + 1e-9).astype(np.int64)
+    reach = np.minimum(np.minimum(lengths[long], 3 * edits + 24), _SCREENED_CHARS)
+    slack = np.maximum(0, edits - lengths[long] + lengths[short]) // 2
+    words = np.minimum(lengths[short], reach + slack) // _WORD_CHARS + 1
+
+    sizes = np.minimum(lengths, (reach + slack).max()) // _WORD_CHARS + 1
+    starts = np.cumsum(sizes) - sizes
+    joined = "".join(line[:n].ljust(n, "\n") for line, n in zip(lines, (sizes * _WORD_CHARS).tolist(), strict=True))
+    codes = (np.frombuffer(joined.encode("utf-32-le"), "<u4") % _CHAR_CLASSES).astype(np.uint8)
+    places, rows = np.zeros(sizes.sum() * _CHAR_CLASSES, np.int64), np.arange(sizes.sum()) * _CHAR_CLASSES
+    for bit in range(_WORD_CHARS):
+        places[rows + codes[bit::_WORD_CHARS]] |= 1 << bit
+
+    order = np.argsort(-(reach + words))
+    pair = np.repeat(order, words[order])
+    word = np.arange(len(pair)) - np.repeat(np.cumsum(words[order]) - words[order], words[order])
+    row, begin = (starts[short[pair]] + word) * _CHAR_CLASSES, starts[long[pair]] * _WORD_CHARS - word
+    full, takes_carry = (1 << _WORD_CHARS) - 1, np.minimum(word, 1)
+    unmatched, carry = np.full(len(pair), full), np.zeros(len(pair), np.int64)
+    steps, last_word = (reach + words - 1)[pair], word.max()
+    for step, n in enumerate(np.searchsorted(-steps, -np.arange(steps[0])).tolist()):
+        hits = places.take(row[:n] + codes.take(begin[:n] + step, mode="clip")) & unmatched[:n]
+        if step < last_word:
+            hits *= word[:n] <= step
+        total = unmatched[:n] + hits + carry[:n]
+        carry[1:n] = total[:-1] >> _WORD_CHARS & takes_carry[1:n]
+        unmatched[:n] = (total | unmatched[:n] ^ hits) & full
+    return np.bincount(pair, np.bitwise_count(unmatched ^ full)) >= reach - edits
+
+
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most `limit`, by the bit-parallel method of Myers (1999).
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from hailstone.llm.batches import scramble
 from hailstone.llm.line_duplicates import block_masks, drop_repeated_lines
-from hailstone.llm.line_similarity import are_similar, line_fingerprints, normalise, within_edits
+from hailstone.llm.line_similarity import are_similar, line_fingerprints, may_be_similar, normalise, within_edits
 from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import closure, documents, prose, with_clashing_columns
 
@@ -22,14 +23,27 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def plain_removal(rows, max_distance=5, min_similarity=0.8):
+def similar_pairs(lines, min_similarity):
+    """Every similar pair. Only those are skipped that provably aren't: an edit spoils at most three trigrams."""
+    lines, holders = sorted((line.decode() for line in lines), key=len), defaultdict(list)
+    lengths = np.array(list(map(len, lines)))
+    for n, line in enumerate(lines):
+        edits, sharing = int((1 - min_similarity) * len(line) + 1e-9), []
+        for trigram, count in Counter(line[at : at + 3] for at in range(len(line) - 2)).items():
+            for repeat in range(count):
+                sharing += holders[trigram, repeat]
+                holders[trigram, repeat].append(n)
+        shared = np.bincount(np.array(sharing, int), minlength=n)
+        for other in np.flatnonzero((lengths[:n] >= len(line) - edits) & (shared >= len(line) - 2 - 3 * edits)):
+            if are_similar(lines[other], line, min_similarity):
+                yield lines[other].encode(), line.encode()
+
+
+def plain_removal(rows, min_similarity=0.8):
     """Each row's id, new text and removed lines, from all pairs of lines. Ids must be unique."""
     split = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}
     lines = sorted({normalise(line.encode()) for own in split.values() for line in own} - {b""})
-    bits = line_fingerprints(lines)
-    close = ((lines[a], lines[b]) for a, b in np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= max_distance))
-    links = [(a, b) for a, b in close if a < b and are_similar(a.decode(), b.decode(), min_similarity)]
-    groups, seen = closure(lines, links), set()
+    groups, seen = closure(lines, similar_pairs(lines, min_similarity)), set()
     for doc_id, own in split.items():
         removed = []
         for number, line in enumerate(own):
@@ -54,6 +68,20 @@ def test_the_edit_check_is_exact_for_lines_with_long_matches(seed):
     assert [within_edits(first, second, limit) for limit in range(150)] == [distance <= limit for limit in range(150)]
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 1])
+def test_screening_keeps_every_similar_pair(similarity):
+    draw, lines = random.Random(4), []
+    for n in range(300):
+        line = copy = prose(n, draw.choice([1, 3, 8, 16, 60, 500]))
+        for _ in range(int((1 - similarity) * len(line) + 1e-9)):
+            at = draw.randrange(len(copy) // (1 + n % 4) + 1)
+            copy = copy[:at] + "0" * (n % 3 > 0) + copy[at + (n % 3 < 2) :]
+        lines += [line, copy]
+    first = np.arange(0, len(lines), 2)
+    assert may_be_similar(lines, first, first + 1, similarity).all()
+    assert not may_be_similar([prose(1, 60), prose(2, 60)], first[:1], first[:1] + 1, 0.8).any()
+
+
 def test_a_similarity_on_the_threshold_passes():
     assert are_similar("abcdefghij", "abXdefgYij", 0.8)
     assert not are_similar("abcdefghij", "abXdZfgYij", 0.8)
@@ -88,6 +116,21 @@ def test_one_occurrence_of_each_connected_group_stays(spark, key_blocks, slice_r
     assert found != list(plain_removal(rows, min_similarity=1))
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.7])
+def test_similar_lines_go_even_if_their_fingerprints_are_far_apart(spark, similarity):
+    # Made-up lines, each followed by a copy in which a letter and some words are garbled on purpose.
+    draw, rows = random.Random(3), []
+    for n, size in enumerate([1, 2, 3, 5, 7, 10, 20, 60, 200] * 6):
+        words = prose(n, size).split()
+        changed = draw.sample(range(size), int(size * (1.01 - similarity)))
+        copy = " ".join(prose((n, at), 1) if at in changed else word for at, word in enumerate(words))
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, f"{copy[:2]}0{copy[3:]}")]
+    cleaned = drop_repeated_lines(documents(spark, rows), min_similarity=similarity)
+    found = tuples(cleaned.select("doc_id", "text", "removed_lines"))
+    assert found == list(plain_removal(rows, similarity))
+    assert sum(len(removed) for *_, removed in found) > 30
+
+
 def test_odd_rows(spark, no_broadcasts):
     long = prose("long", 30_000)
     many = "\n".join(["again and again"] * 20_000)
