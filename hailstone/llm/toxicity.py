@@ -49,17 +49,15 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
     return judged.select(*DOCUMENT, "verdict.*")
 
 
-def fit_grammar(
-    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000, max_insults: int = 10_000
-) -> Grammar:
+def fit_grammar(docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000) -> Grammar:
     """Learn further insults, and then the cost of each pattern, from documents that `labels` marks as ``toxic``.
 
     Words and stems are graded by how surely the documents that hold them are toxic. While the costs are fitted,
     each document meets the grades that all the others would give, so chance finds don't look better than they are.
 
-    At most `max_training_rows` labelled documents are used, those with the lowest hashes, and the `max_insults`
-    surest terms. Texts stay on the executors. Null and contradictory labels are ignored, texts that share an id
-    count once, and without labels the result is the built-in grammar.
+    At most `max_training_rows` labelled documents are used, those with the lowest hashes, and every term that earns
+    a grade in them is kept. Texts stay on the executors. Null and contradictory labels are ignored, texts that share
+    an id count once, and without labels the result is the built-in grammar.
     """
     chosen = usable_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = Lookup(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows), "doc_id")
@@ -67,7 +65,7 @@ def fit_grammar(
     sample, count = scratch.save_and_measure(labelled.agg(F.min("text").alias("text")), F.count("*"))
     if not count:
         return Grammar()
-    evidence = _telling_terms(sample, max_insults)
+    evidence = _telling_terms(sample)
     clean, toxic = (
         score_toxicity(sample.where(F.col("label") == label), Grammar(_graded(evidence, label))) for label in (0, 1)
     )
@@ -97,7 +95,7 @@ def _graded(evidence: list[tuple[str, int, int]], without_label: int | None = No
     return grades
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[tuple[str, int, int]]:
+def _telling_terms(sample: DataFrame) -> list[tuple[str, int, int]]:
     """The terms that may earn a grade, each with its toxic and clean documents. Words of other classes stay there."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +115,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[tuple[str, int, int]]:
     reserved = [word for name, words in WORDS.items() if name != "insult" for word in _terms(words.encode())]
     rated = totals.withColumn("at_best", _lowest_precision(F.col("toxic"), F.expr("greatest(0, clean - 1)")))
     telling = rated.where((F.col("at_best") > _GRADE_PRECISIONS[-1]) & ~F.col("term").isin(reserved))
-    return telling.orderBy(F.desc("at_best"), "term").limit(limit).drop("at_best").collect()
+    return sorted(telling.drop("at_best").collect())
 
 
 def _fit_costs(sample: DataFrame, scored: DataFrame) -> tuple[dict[str, float], float]:

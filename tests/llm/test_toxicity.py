@@ -58,6 +58,14 @@ def test_insults_and_costs_are_learned_and_hold_on_unlabelled_documents(spark):
     assert [row.score >= 0.5 for row in scores] == [row.doc_id % 5 < 2 for row in scores]
 
 
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    # Made-up insults, which only the toxic documents hold.
+    insults = set(prose("insults", 12_000, "bcgjkqvwxz").split())
+    docs = documents(spark, [(n, " ".join(sorted(insults)) if n < 6 else prose(n, 20)) for n in range(12)])
+    grammar = fit_grammar(docs, labels(spark, "toxic", [(n, int(n < 6)) for n in range(12)]))
+    assert len(insults & grammar.insults.keys()) == len(insults) > 10_000
+
+
 def test_odd_rows_without_labels(spark):
     rows = [(1, None, None, None), (2, ""), (None, "you fool"), (3, "you fool"), (3, "you fool")]
     docs = with_clashing_columns(documents(spark, [*rows, (4, prose(4, 30_000, "xyz") + " you fool")]))
