@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from hailstone import schemas
 from hailstone.functions.values import quoted
 from hailstone.operators.conform import conform
 from hailstone.sources import files
+from hailstone.sources.json_lists import JsonLists, literal_paths
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import Warehouse
 
@@ -37,17 +39,16 @@ class PermitTable:
 
         New fields cost no rewrite. A field that turns up in two shapes, such as object and text, is kept as JSON
         text, and only then are the earlier files read again. Spark refuses names that differ in case alone.
+        Files with one record per line are split between tasks.
         """
-        reader = self._spark.read.options(multiLine=True, primitivesAsString=True, mode="FAILFAST")
-        known = self._fields()
-        fields = merged_type(known, reader.json(list(paths)).schema)
+        downloads, known = JsonLists(self._spark, paths), self._fields()
+        fields = reduce(merged_type, downloads.schemas(), known)
         if not _only_adds(known, fields):
             loaded = self._table(known).read().select("_source_file").distinct().collect()
-            new = reader.json(list(paths), fields).select(_file_path()).distinct().collect()
-            paths = sorted({path for (path,) in loaded + new})
-        fetched_at = "coalesce(try_cast(fetched_at AS TIMESTAMP), _metadata.file_modification_time)"
-        origin = {"_source_file": _file_path(), "download_id": F.xxhash64(_file_path())}
-        records = reader.json(list(paths), fields).withColumns({"fetched_at": F.expr(fetched_at), **origin})
+            downloads = JsonLists(self._spark, literal_paths(downloads.files | {path for (path,) in loaded}))
+        fetched_at = F.expr("coalesce(try_cast(fetched_at AS TIMESTAMP), _modified_at)")
+        added = {"fetched_at": fetched_at, "download_id": F.xxhash64("_source_file")}
+        records = downloads.read(fields).withColumns(added).drop("_modified_at")
         table = self._table(fields)
         table.replace(conform(records, table.schema), clustered=True)
         files.write_note(self._spark, self._fields_note, fields.json())
@@ -105,7 +106,3 @@ def _only_adds(old: DataType, new: DataType) -> bool:
     if isinstance(old, ArrayType) and isinstance(new, ArrayType):
         return _only_adds(old.elementType, new.elementType)
     return old == new
-
-
-def _file_path() -> Column:
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")

@@ -111,6 +111,31 @@ def test_permit_fields_become_columns_in_any_order_of_files(spark, folder, tmp_p
         ]
 
 
+def test_a_permit_list_with_a_record_per_line_is_loaded_by_several_tasks(spark, folder, tmp_path):
+    lines = [json.dumps({"event_id": n, **({"last": True} if n == 299 else {})}) for n in range(300)]
+    put(f"{folder.root}/events/long [1].json", "[\n" + ",\n".join(lines) + "\n]")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        table = fields.ingest_permit_files(spark, folder.root, f"{tmp_path}/split")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tuples(table.select("event_id", "last")) == [(n, "true" if n == 299 else None) for n in range(300)]
+    assert len(table.inputFiles()) > 1
+
+
+def test_permit_lists_of_any_layout_load_whole_or_not_at_all(spark, folder, tmp_path):
+    exact = '{"fee": 0.12345678901234567890}'
+    put(f"{folder.root}/events/a.json", f'[{{"event_id":1,"x":"none"}}\n,{{"event_id":2,"x":{exact}}}]')
+    put(f"{folder.root}/events/b.json", '[{"event_id":3},{"event_id":4},\n{"event_id":5}]')
+    put(f"{folder.root}/events/c.json", '[{"event_id":6},\n{"event_id":7}]')
+    table = fields.ingest_permit_files(spark, folder.root, f"{tmp_path}/mixed")
+    assert tuples(table.select("event_id", "x")) == [(1, "none"), (2, exact), *((n, None) for n in range(3, 8))]
+    # Made up for the test: a download that broke off after a line.
+    put(f"{folder.root}/events/d.json", '[{"event_id":8}\n,{"event_id":9}\n')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        fields.ingest_permit_files(spark, folder.root, f"{tmp_path}/cut")
+
+
 def test_field_audit_walks_every_depth_of_complete_bodies(spark, data_dir):
     deep = '{"elements":[{"id":1,"tags":{"\\u00e9":"1"},"c":[[true,null],{}]},{"id":2}]}'
     bodies = [deep, '{"elements":[]}', '{"x":1']
