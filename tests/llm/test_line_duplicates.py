@@ -7,9 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hailstone.llm import line_links
 from hailstone.llm.batches import scramble
 from hailstone.llm.line_duplicates import block_masks, drop_repeated_lines
-from hailstone.llm.line_similarity import are_similar, line_fingerprints, may_be_similar, normalise, within_edits
+from hailstone.llm.line_similarity import (
+    are_plainly_similar,
+    are_similar,
+    line_fingerprints,
+    may_be_similar,
+    normalise,
+    within_edits,
+)
 from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import closure, documents, prose, with_clashing_columns
 
@@ -82,6 +90,24 @@ def test_screening_keeps_every_similar_pair(similarity):
     assert not may_be_similar([prose(1, 60), prose(2, 60)], first[:1], first[:1] + 1, 0.8).any()
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95])
+def test_the_shortcuts_never_contradict_the_exact_check(similarity):
+    # Made-up lines, each followed by a copy that is shifted and garbled on purpose, to about the threshold.
+    draw, lines = random.Random(5), []
+    for n in range(600):
+        line = prose(n, 150, "abcdé")[: draw.choice([9, 62, 63, 64, 126, 127, 400, 700])]
+        edits = round((1 - similarity) * len(line) * draw.uniform(0.5, 1.5))
+        shift = draw.randint(0, edits // 2)
+        copy = "0" * shift + line[: len(line) - shift] if n % 2 else line[shift:] + "0" * shift
+        for at in draw.choices(range(len(line)), k=edits - 2 * shift):
+            copy = copy[:at] + draw.choice(["", " ", "0", "00"]) + copy[at + 1 :]
+        lines += [line, copy]
+    first = np.arange(0, len(lines), 2)
+    for at, possible in zip(first, may_be_similar(lines, first, first + 1, similarity), strict=True):
+        pair = (lines[at], lines[at + 1], similarity)
+        assert are_plainly_similar(*pair) <= are_similar(*pair) <= possible
+
+
 def test_a_similarity_on_the_threshold_passes():
     assert are_similar("abcdefghij", "abXdefgYij", 0.8)
     assert not are_similar("abcdefghij", "abXdZfgYij", 0.8)
@@ -131,6 +157,36 @@ def test_similar_lines_go_even_if_their_fingerprints_are_far_apart(spark, simila
     assert sum(len(removed) for *_, removed in found) > 30
 
 
+def near_copies(count):
+    """Rows of one made-up line, each with three words of its own."""
+    words = prose("original", 60).split()
+    for n in range(count):
+        changed = random.Random(n).sample(range(60), 3)
+        yield n, " ".join(prose((n, at), 1) if at in changed else word for at, word in enumerate(words))
+
+
+def test_near_copies_are_not_shuffled_once_per_shared_passage(spark, monkeypatch):
+    docs, shuffled = documents(spark, near_copies(200)), []
+    repartition = type(docs).repartition
+
+    def counting(rows, *keys):
+        if "content" in rows.columns:
+            shuffled.append(rows.count())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(docs), "repartition", counting)
+    assert tuples(drop_repeated_lines(docs).where("text != ''").select("doc_id")) == [(0,)]
+    assert 200 <= sum(shuffled) < 500
+
+
+def test_a_bucket_that_crowds_one_batch_still_meets_the_other_batches(spark, monkeypatch):
+    monkeypatch.setattr(line_links, "_SHARD_ENTRIES", 8)
+    rows, parts = list(near_copies(81)), spark.sparkContext.defaultParallelism
+    crowd, last = documents(spark, rows[:80]).repartition(1), documents(spark, rows[80:]).repartition(parts)
+    cleaned = drop_repeated_lines(crowd.union(last), max_distance=0)
+    assert tuples(cleaned.select("doc_id", "text", "removed_lines")) == list(plain_removal(rows))
+
+
 def test_odd_rows(spark, no_broadcasts):
     long = prose("long", 30_000)
     many = "\n".join(["again and again"] * 20_000)
