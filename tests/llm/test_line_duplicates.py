@@ -108,6 +108,11 @@ def test_the_shortcuts_never_contradict_the_exact_check(similarity):
         assert are_plainly_similar(*pair) <= are_similar(*pair) <= possible
 
 
+def test_long_repetitive_lines_with_a_common_start_never_reach_the_exact_check():
+    lines = ["to " * 2000 + f"{word} " * 2000 for word in ("be", "as")]
+    assert not may_be_similar(lines, np.array([0]), np.array([1]), 0.8).any()
+
+
 def test_a_similarity_on_the_threshold_passes():
     assert are_similar("abcdefghij", "abXdefgYij", 0.8)
     assert not are_similar("abcdefghij", "abXdZfgYij", 0.8)
