@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hailstone import schemas, scratch
 from hailstone.functions.values import cents
+from hailstone.operators.layout import count_copies
 from hailstone.operators.lookup import Lookup
 from hailstone.operators.weather import slice_days, weather_documents
 from hailstone.periods import is_one_of
@@ -51,7 +52,8 @@ def drop_repeated_loads(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     table = Warehouse(spark, data_dir, warehouse_dir).writable(TRIPS)
     before = keep_latest_loads(table)
-    copies = table.read().groupBy("partition_date", *schemas.TRIP.names).count()
+    [stored] = before.agg(F.sum("rows_before")).first()
+    copies = count_copies(table.read().select("partition_date", *schemas.TRIP.names), stored or 0)
     after = copies.groupBy("partition_date").agg(
         F.expr("sum(count) AS rows_after"), F.expr("sum(count - 1) AS repeats_kept")
     )

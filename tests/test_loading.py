@@ -192,6 +192,12 @@ def test_repair_rewrites_only_days_with_several_loads(spark, warehouse, data_dir
     assert data_files(table.path) == written
 
 
+def test_repair_counts_nulls_nans_and_both_zeros_as_equal(spark, warehouse, data_dir):
+    tips = [None, None, float("nan"), -float("nan"), 0.0, -0.0, 1.0]
+    write_tables(data_dir, yellow_trips=[trip(tip_amount=tip) for tip in tips])
+    assert tuples(repair.drop_repeated_loads(spark, data_dir, warehouse.root))[0][1:] == (1, 7, 7, 3)
+
+
 def test_revenue_mart_catches_up_after_a_stop_between_load_and_refresh(spark, warehouse, data_dir):
     with stopping(revenue, "refresh_days"):
         revenue.refresh_daily_revenue(spark, data_dir, warehouse.root)

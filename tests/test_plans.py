@@ -1,10 +1,12 @@
 """The physical plans have the shape that the jobs rely on at scale."""
 
+import math
 import re
 
 import pytest
 
 from hailstone.catalog import JOBS
+from hailstone.operators import layout
 from hailstone.operators.lookup import Lookup
 from hailstone.plans.loading.ingest import loadable_trips
 from hailstone.plans.marts.curated import curate
@@ -49,6 +51,15 @@ def test_curating_never_shuffles_the_trips(spark, awkward_dir, plan_of):
     assert (steps.count("BroadcastHashJoin"), steps.count("Exchange")) == (3, 0)
 
 
+def test_equal_trips_are_counted_in_tasks_of_bounded_size(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10, raising=False)
+    tasks = math.ceil(Warehouse(spark, sample_dir).read(TRIPS).count() / 10)
+    plan = plan_of(JOBS["drop_repeated_loads"](spark, sample_dir))
+    steps = [step for step in operators(plan) if step in ("Exchange", "HashAggregate")]
+    assert steps[:3] == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_lookup_beyond_the_limit_is_a_salted_join(spark, plan_of):
     plan = plan_of(Lookup(spark.range(3), "id").join(spark.range(9)))
