@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hailstone import scratch
 from hailstone.llm import line_links
 from hailstone.llm.batches import scramble
 from hailstone.llm.line_duplicates import block_masks, drop_repeated_lines
@@ -18,6 +19,7 @@ from hailstone.llm.line_similarity import (
     normalise,
     within_edits,
 )
+from hailstone.sources import files
 from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import closure, documents, prose, with_clashing_columns
 
@@ -192,6 +194,60 @@ def test_a_bucket_that_crowds_one_batch_still_meets_the_other_batches(spark, mon
     assert tuples(cleaned.select("doc_id", "text", "removed_lines")) == list(plain_removal(rows))
 
 
+def edited_twins(count):
+    """Rows of made-up lines, each followed by a copy with three other words."""
+    for n in range(count):
+        yield 2 * n, f"{prose(n, 27)} {prose((n, 'own'), 3)}"
+        yield 2 * n + 1, f"{prose(n, 27)} {prose((n, 'other'), 3)}"
+
+
+def test_texts_travel_in_waves_that_lose_no_link(spark, monkeypatch):
+    rows, shuffled = list(edited_twins(150)), []
+    docs = documents(spark, rows)
+    repartition = type(docs).repartition
+
+    def counting(frame, *keys):
+        if "content" in frame.columns:
+            shuffled.append(frame.count())
+        return repartition(frame, *keys)
+
+    monkeypatch.setattr(line_links, "_MIN_WAVE_BYTES", 1, raising=False)
+    monkeypatch.setattr(type(docs), "repartition", counting)
+    assert tuples(drop_repeated_lines(docs).select("doc_id", "text", "removed_lines")) == list(plain_removal(rows))
+    assert sum(shuffled) >= len(rows) > 2 * max(shuffled)
+
+
+def test_no_copy_of_the_texts_is_left_on_disk(spark, monkeypatch):
+    save, written = scratch.save, []
+
+    def recording(frame, *args, **options):
+        table = save(frame, *args, **options)
+        if "content" in table.columns:
+            written.extend(files.locate(spark, name) for name in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(scratch, "save", recording)
+    cleaned = drop_repeated_lines(documents(spark, edited_twins(2)))
+    assert written and not any(file_system.exists(path) for file_system, path in written)
+    assert tuples(cleaned.where("text != ''").select("doc_id")) == [(0,), (2,)]
+
+
+def test_the_hashes_of_lines_without_copies_are_saved_once(spark, monkeypatch):
+    save, saved = scratch.save, []
+
+    def counting(frame, *args, **options):
+        table = save(frame, *args, **options)
+        saved.append(table.count() if "high_hash" in table.columns else 0)
+        return table
+
+    (_, line), (_, edited) = edited_twins(1)
+    rows = [(2, line), (1, edited), (0, line), *((n, prose(n, 20)) for n in range(3, 100))]
+    monkeypatch.setattr(scratch, "save", counting)
+    cleaned = drop_repeated_lines(documents(spark, rows))
+    assert tuples(cleaned.select("doc_id", "text", "removed_lines")) == list(plain_removal(rows))
+    assert len(rows) <= sum(saved) < len(rows) + 10
+
+
 def test_odd_rows(spark, no_broadcasts):
     long = prose("long", 30_000)
     many = "\n".join(["again and again"] * 20_000)
