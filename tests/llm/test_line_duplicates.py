@@ -3,13 +3,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hailstone import scratch
 from hailstone.llm import line_links
-from hailstone.llm.batches import scramble
+from hailstone.llm.batches import map_groups, scramble
 from hailstone.llm.line_duplicates import block_masks, drop_repeated_lines
 from hailstone.llm.line_similarity import (
     are_plainly_similar,
@@ -248,6 +249,17 @@ def test_the_hashes_of_lines_without_copies_are_saved_once(spark, monkeypatch):
     assert len(rows) <= sum(saved) < len(rows) + 10
 
 
+def test_small_batches_are_gathered_and_groups_stay_whole(spark):
+    def sizes(batch, bounds):
+        yield pa.record_batch({"sizes": [np.diff(bounds).tolist()]})
+
+    rows = spark.range(210_000).selectExpr("id div 7 AS tile")
+    plain, gathered = (map_groups(rows, ["tile"], sizes, "sizes array<long>", min_bytes=n) for n in (0, 400_000))
+    calls = [row["sizes"] for row in gathered.collect()]
+    assert Counter(size for call in calls for size in call) == {7: 30_000}
+    assert 2 * len(calls) < plain.count()
+
+
 def test_odd_rows(spark, no_broadcasts):
     long = prose("long", 30_000)
     many = "\n".join(["again and again"] * 20_000)
