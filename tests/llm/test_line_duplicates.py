@@ -1,4 +1,5 @@
 import random
+import string
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -9,15 +10,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hailstone import scratch
-from hailstone.llm import line_links
-from hailstone.llm.batches import map_groups, scramble
+from hailstone.llm import line_links, line_similarity
+from hailstone.llm.batches import map_groups, run_bounds, scramble, sorting_order
 from hailstone.llm.line_duplicates import block_masks, drop_repeated_lines
 from hailstone.llm.line_similarity import (
+    ANCHOR_BITS,
+    ANCHORS,
     are_plainly_similar,
     are_similar,
+    line_anchors,
     line_fingerprints,
     may_be_similar,
     normalise,
+    normalised_lines,
     within_edits,
 )
 from hailstone.sources import files
@@ -116,6 +121,88 @@ def test_long_repetitive_lines_with_a_common_start_never_reach_the_exact_check()
     assert not may_be_similar(lines, np.array([0]), np.array([1]), 0.8).any()
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijé"])
+@pytest.mark.parametrize("similarity", [0, 0.6, 0.8, 0.95])
+def test_screening_keeps_lines_that_spend_every_edit_on_shifts_and_new_characters(letters, similarity):
+    # Made-up lines, each followed by a copy that is garbled on purpose with all the edits allowed.
+    draw, lines = random.Random(6), []
+    for n in range(1500):
+        line = copy = prose(n, 120, letters)[: draw.randint(1, 600)]
+        edits = int((1 - similarity) * len(line) + 1e-9)
+        added = draw.randint(0, edits // 2)
+        dropped = draw.randint(added, edits - added)
+        for drop, add in [(dropped, 0), (0, added), *[(1, 1)] * (edits - added - dropped)]:
+            at = draw.choice([0, draw.randint(0, len(copy)), len(copy)])
+            at = max(0, min(at, len(copy) - drop))
+            copy = copy[:at] + "0" * add + copy[at + drop :]
+        lines += [line, copy or "0"]
+    first = np.arange(0, len(lines), 2)
+    assert may_be_similar(lines, first, first + 1, similarity).all()
+
+
+def test_the_characters_in_their_tails_spare_unrelated_lines_a_second_strip(monkeypatch):
+    sweep, swept = line_similarity._sweep, []
+
+    def counting(places, rows, band, carries):
+        swept.append(len(rows))
+        sweep(places, rows, band, carries)
+
+    monkeypatch.setattr(line_similarity, "_sweep", counting)
+    lines, first = [prose(n, 80)[:400] for n in range(1000)], np.arange(0, 1000, 2)
+    assert not may_be_similar(lines, first, first + 1, 0.8).any()
+    assert 0 < sum(swept) < 1.2 * len(first)
+
+
+def plain_anchors(line, width=16):
+    codes = [ord(char) for char in f"\n\n\n{line}\n\n\n"]
+    factors = [pow(0x9E3779B97F4A7C15, power, 2**64) for power in reversed(range(width))]
+    passages = (zip(codes[at : at + width], factors, strict=True) for at in range(len(codes) - width + 1))
+    sums = [sum(code * factor for code, factor in passage) % 2**64 for passage in passages]
+    return sorted(set((scramble(np.array(sums, np.uint64)) >> (64 - ANCHOR_BITS)).tolist()))[:ANCHORS]
+
+
+def test_anchors_are_the_lowest_different_hashes_even_of_repetitive_lines():
+    lines = [prose(n, words) * times for n in range(20) for words, times in [(14, 1), (90, 1), (9, 30), (1, 200)]]
+    rows, anchors = line_anchors(lines, 0.8, [4])
+    assert [sorted(anchors[rows == row].tolist()) for row in range(len(lines))] == list(map(plain_anchors, lines))
+
+
+def test_only_a_few_passages_of_a_long_line_are_sorted(monkeypatch):
+    lines, sorted_keys = [prose(n, 300) for n in range(200)], []
+
+    def counting(keys):
+        sorted_keys.append(len(keys))
+        return run_bounds(keys)
+
+    monkeypatch.setattr(line_similarity, "run_bounds", counting)
+    assert len(line_anchors(lines, 0.8, [4])[1]) == ANCHORS * len(lines)
+    assert 0 < sum(sorted_keys) < sum(map(len, lines)) / 10
+
+
+def plain_normalise(line):
+    folded = line.decode(errors="replace").casefold()
+    return b" ".join("".join(" " if char in string.punctuation else char for char in folded).encode().split())
+
+
+# The last two are broken UTF-8, made up for the test.
+TEXT_PIECES = [*map(str.encode, "aZ.- \n\t\r\v\f\x00\x1c\x85\xa0ßΣİ"), b"\xc3", b"\xe2\x82"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TEXT_PIECES), max_size=25).map(b"".join), min_size=1, max_size=5))
+def test_texts_are_normalised_together_as_line_by_line(texts):
+    lines = [(row, *own) for row, text in enumerate(texts) for own in enumerate(text.split(b"\n"))]
+    expected = [(row, number, plain) for row, number, line in lines if (plain := plain_normalise(line))]
+    assert list(zip(*normalised_lines(texts), strict=True)) == expected
+    assert all(normalise(line) == plain_normalise(line) for *_, line in lines)
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 2**60, 2**63 - 1, -1]), st.integers(0, 2)), max_size=20))
+def test_the_sorting_order_is_stable_for_keys_of_any_size(rows):
+    order = sorting_order(*np.array(rows, np.int64).reshape(-1, 2).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 def test_a_similarity_on_the_threshold_passes():
     assert are_similar("abcdefghij", "abXdefgYij", 0.8)
     assert not are_similar("abcdefghij", "abXdZfgYij", 0.8)
