stream_hourly_zone_demand: look each total up in the state once

Symptom: Over half of the task CPU went into updating the running totals, three times as much as reading the trips.
Evidence: RocksDB served 646,202 lookups for 323,101 writes on 2.76 million trips. Half of them only kept the numRowsTotal metric current.
Fix: Turn that row count off unless the session asks for it. Stream progress no longer gives numRowsTotal; totals and checkpoint format are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1684 -> 492 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 3899 -> 862 s, shuffle 0.42 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.83 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 2202 -> 444 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.48 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -32,6 +32,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup before every write, and serves only the metric numRowsTotal.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

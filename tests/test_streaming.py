@@ -4,9 +4,11 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from hailstone import schemas
 from hailstone.catalog import JOBS
@@ -14,7 +16,7 @@ from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS, Warehouse
 from hailstone.streaming import incidents, routing, runner, sql, totals
 from tests import awkward
-from tests.builders import arrow_table, at, data_files, day, deliver, stopping, trip, weather, write_tables
+from tests.builders import NAN, arrow_table, at, data_files, day, deliver, stopping, trip, weather, write_tables
 from tests.compare import assert_matches_sql, tuples
 
 # Each stream's source, and the call with which it writes a batch.
@@ -103,6 +105,25 @@ def test_superseded_totals_are_dropped_now_and_then(spark, data_dir, warehouse_d
     assert spark.read.parquet(f"{warehouse_dir}/live/hourly_zone_demand").count() == 1
 
 
+def test_a_changed_total_is_looked_up_in_the_state_once(spark, data_dir, warehouse_dir):
+    for _ in range(2):
+        deliver(data_dir, "yellow_trips", [trip(pulocationid=zone) for zone in range(1, 21)])
+    with mock.patch.object(StreamingQuery, "stop", autospec=True, side_effect=StreamingQuery.stop) as stop:
+        totals.stream_hourly_zone_demand(spark, data_dir, warehouse_dir)
+    [query] = stop.call_args.args
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert [(state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]) for state in states] == [(20, 20)] * 2
+
+
+def test_zone_hours_take_repeats_missing_values_and_empty_files(spark, data_dir, warehouse_dir):
+    untimed = trip(tpep_pickup_datetime=None)
+    rows = [trip(), trip(), trip(total_amount=None), trip(total_amount=NAN), trip(pulocationid=None), untimed]
+    for delivery in (rows, [], rows):
+        deliver(data_dir, "yellow_trips", delivery)
+        hours = totals.stream_hourly_zone_demand(spark, data_dir, warehouse_dir)
+    assert tuples(hours) == [(1, None, 2, 2, 2000), (1, at("2025-01-01 10:00"), 8, 8, 4000)]
+
+
 def test_streamed_rejects_lie_in_the_shared_quarantine_and_can_be_replayed(spark, data_dir, warehouse_dir):
     warehouse = Warehouse(spark, root=warehouse_dir)
     for batches, total in ((2, 2), (1, 3)):
