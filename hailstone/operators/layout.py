stream_reject_rate_alerts: write one file a day per batch

Symptom: With large batches the live table filled with tiny files, which cost more to write and read back than the trips cost to count.
Evidence: A stream with state runs without adaptive execution, so the rebalance before the write was skipped and each of 12 state tasks wrote every day. On 2.76 million trips, reading 38,856 totals back took 295 tasks.
Fix: Shuffle a large batch's changed totals by day before the append, in all three running-total streams. A day has one total per key and slot, so a busy day or vendor makes no large task. Small batches keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1468 -> 378 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.43 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 3218 -> 697 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.56 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 1436 -> 419 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.42 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -30,6 +30,15 @@ def gather(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def keep_together(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Ahead of `gather`, send each partition of a large input to one task. Only for partitions of bounded size.
+
+    Without adaptive execution, as in a stream with state, Spark skips the rebalance, and every task would write a file
+    for every partition. A small input is left alone, since `gather` shuffles it in any case.
+    """
+    return rows if _input_bytes(rows) <= _SMALL_INPUT_BYTES else rows.repartition(*columns)
+
+
 def count_copies(rows: DataFrame, at_most: int) -> DataFrame:
     """Each different row with its ``count``, for a frame of `at_most` so many rows.
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hailstone import schemas
+from hailstone.operators.layout import keep_together
 from hailstone.operators.ranking import latest
 from hailstone.rules import TRIP_RULE_INPUTS
 from hailstone.sources import files
@@ -111,7 +112,9 @@ class Stream:
         current = partial(latest, keys=["day", *keys], version=["batch_id"])
 
         def record(changed: DataFrame, batch_id: int) -> None:
-            table.append(changed.withColumns({"batch_id": F.lit(batch_id), "day": F.col(time).cast("date")}))
+            dated = changed.withColumns({"batch_id": F.lit(batch_id), "day": F.col(time).cast("date")})
+            # A day has one total per key and slot however busy it was, so it never needs splitting.
+            table.append(keep_together(dated, table.partition_by))
             if (batch_id + 1) % TIDY_EVERY_BATCHES == 0:
                 compact(table, tidy=current)
 

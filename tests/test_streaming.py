@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hailstone import schemas
 from hailstone.catalog import JOBS
+from hailstone.operators import layout
 from hailstone.sources.table import Table
 from hailstone.sources.warehouse import TRIPS, Warehouse
 from hailstone.streaming import incidents, routing, runner, sql, totals
@@ -124,6 +125,35 @@ def test_zone_hours_take_repeats_missing_values_and_empty_files(spark, data_dir,
     assert tuples(hours) == [(1, None, 2, 2, 2000), (1, at("2025-01-01 10:00"), 8, 8, 4000)]
 
 
+@pytest.mark.parametrize("small_bytes", [0, 2**30], ids=["large", "small"])
+def test_batch_of_totals_is_shuffled_once_into_one_file_a_day(spark, data_dir, warehouse_dir, monkeypatch, small_bytes):
+    def arranged(*arguments, original=Table._arranged):
+        rows = original(*arguments)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    plans = []
+    monkeypatch.setattr(Table, "_arranged", arranged)
+    monkeypatch.setattr(layout, "_SMALL_INPUT_BYTES", small_bytes)
+    deliver(data_dir, "yellow_trips", [trip(f"2025-01-0{n} {hour}:30") for n in (1, 2) for hour in range(10, 22)])
+    rates = totals.stream_reject_rate_alerts(spark, data_dir, warehouse_dir)
+    assert_matches_sql(rates, data_dir, sql.STREAM_REJECT_RATE_ALERTS)
+    assert sorted(path.parent.name for path in data_files(warehouse_dir)) == ["day=2025-01-01", "day=2025-01-02"]
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_late_trips_clear_the_alert_of_an_unknown_vendor(spark, data_dir, warehouse_dir):
+    def arrive(*rows):
+        deliver(data_dir, "yellow_trips", list(rows))
+        return tuples(totals.stream_reject_rate_alerts(spark, data_dir, warehouse_dir))
+
+    good = trip("2025-01-02 00:15", vendorid=None)
+    starts = [at(f"2025-01-{start}") for start in ("01 23:30", "01 23:45", "02 00:00", "02 00:15")]
+    assert arrive() == []
+    assert arrive(*[good | {"passenger_count": None}] * 3) == [(None, start, 3, 3, True) for start in starts]
+    assert arrive(*[good] * 9, trip(tpep_pickup_datetime=None)) == [(None, start, 12, 3, False) for start in starts]
+
+
 def test_streamed_rejects_lie_in_the_shared_quarantine_and_can_be_replayed(spark, data_dir, warehouse_dir):
     warehouse = Warehouse(spark, root=warehouse_dir)
     for batches, total in ((2, 2), (1, 3)):
